@@ -1,0 +1,74 @@
+"""Checks of the case sheet: against itself, against its own histories and against other sources."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docketry.functions import history
+from docketry.functions.case_numbers import is_case_number
+from docketry.functions.columns import once
+from docketry.functions.dates import calendar_parts
+from docketry.operators.derive import eviction_hearings, is_eviction
+from docketry.operators.skew import with_group_values
+from docketry.sources.sheet import load_sheet, type_cells
+
+
+def sheet_problems(sheet: DataFrame) -> DataFrame:
+    """One row per sheet row and thing to repair in it."""
+    rows = with_group_values(type_cells(sheet), ["case_number"], F.min("row_id").alias("first_row"), spread_by=["row_id"])
+    writ, evicted, calendar = F.col("writ_of_restitution"), F.col("evicted_flag"), calendar_parts("hearing_date")
+    checks = {
+        "no_case_number": ~is_case_number(),
+        "repeated_case": is_case_number() & (F.col("row_id") > F.col("first_row")),
+        "bad_date": F.isnull("hearing_date"),
+        "not_fed": ~is_eviction(),
+        "bad_flag": writ.isNull() | evicted.isNull(),
+        "evicted_without_writ": evicted & ~writ,
+        "calendar_mismatch": F.isnotnull("hearing_date") & (F.array(*calendar) != F.array(*calendar.values())),
+    }
+    problems = F.array_compact(F.array(*[F.when(applies, problem) for problem, applies in checks.items()]))
+    return rows.select("row_id", F.explode(problems).alias("problem"), "case_number")
+
+
+def stale_flags(sheet: DataFrame) -> DataFrame:
+    """The sheet rows with a flag that is unreadable or is not what their own action history gives."""
+    compared = load_sheet(sheet).select(
+        "row_id",
+        "case_number",
+        F.col("writ_of_restitution").alias("stored_writ"),
+        F.col("evicted_flag").alias("stored_evicted"),
+        once(outcome=history.outcome("action_history")),
+    )
+    writ, evicted = F.col("outcome.writ_of_restitution"), F.col("outcome.evicted_flag")
+    stale = compared.where(~(writ.eqNullSafe(F.col("stored_writ")) & evicted.eqNullSafe(F.col("stored_evicted"))))
+    return stale.withColumns({"history_writ": writ, "history_evicted": evicted}).drop("outcome")
+
+
+def reconcile(sheet: DataFrame, **others: DataFrame) -> DataFrame:
+    """Per eviction case: its rows in the sheet and in each other source, and whether the sheet is up to date.
+
+    Each keyword names the column that counts a source's rows. The ``finding`` is ``not_stored``,
+    ``only_stored``, ``behind`` if another source has a later hearing, or ``current``.
+    """
+    sources = {"num_stored": sheet, **others}
+    hearings = reduce(
+        DataFrame.union,
+        [
+            eviction_hearings(rows).select("case_number", "hearing_date", F.lit(index).alias("source"))
+            for index, rows in enumerate(sources.values())
+        ],
+    )
+    source, day = F.col("source"), F.col("hearing_date")
+    cases = hearings.groupBy("case_number").agg(
+        *[F.count_if(source == index).alias(name) for index, name in enumerate(sources)],
+        F.max(F.when(source == 0, day)).alias("stored_date"),
+        F.max(F.when(source > 0, day)).alias("source_date"),
+    )
+    finding = (
+        F.when(F.isnull("stored_date"), "not_stored")
+        .when(F.isnull("source_date"), "only_stored")
+        .when(F.col("source_date") > F.col("stored_date"), "behind")
+        .otherwise("current")
+    )
+    return cases.withColumn("finding", finding)

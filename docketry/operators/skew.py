@@ -1,0 +1,82 @@
+"""Joins that stay balanced when one key holds much of a table.
+
+Each row gets a salt from a hash of its ``spread_by`` columns, and the join runs on key and salt. The other
+side is repeated only for the salts that its key's rows have, so a key with one row costs nothing extra and
+a hot key is spread over all tasks. Salts are a function of the data, so a retried task gives the same rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docketry.functions.columns import named
+
+SALT = "_salt"
+
+# Several salts per partition even out the partitions that they hash to.
+_SALTS_PER_PARTITION = 4
+MAX_BROADCAST_ROWS = 10_000
+ROWS_PER_GRID_SIDE = 5_000
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows with a ``SALT`` column."""
+    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*map(named, spread_by)), F.lit(salts)).cast("int"))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup that has one row per key; ``how`` is ``inner`` or one of the left joins.
+
+    The key and ``spread_by`` columns of ``rows`` are read twice.
+    """
+    rows = salted(rows, spread_by)
+    lookup = rows.select(*keys, SALT).distinct().join(lookup, list(keys))
+    return rows.join(lookup, [*keys, SALT], how).drop(SALT)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_left: str, spread_right: str) -> DataFrame:
+    """An inner join in which a key may have many rows on either side or both.
+
+    Each side of a key is cut into as many parts as its row count calls for, and every two parts meet in a
+    cell of their own. An ordinary key has one cell and none of its rows is repeated.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    parts = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / ROWS_PER_GRID_SIDE).alias("_left"),
+        F.ceil(F.count_if(~F.col("_is_left")) / ROWS_PER_GRID_SIDE).alias("_right"),
+    )
+    parts = parts.where(F.least("_left", "_right") > 0)
+
+    def in_cells(rows: DataFrame, spread_by: str, own: str, opposite: str) -> DataFrame:
+        sized = spread_join(rows, parts, keys, spread_by=[spread_by])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(spread_by), own))
+        return placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+
+    left, right = in_cells(left, spread_left, "_left", "_right"), in_cells(right, spread_right, "_right", "_left")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
+def directory_join(rows: DataFrame, directory: DataFrame, key: str, *, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a directory of short names, such as the counties: broadcast if it is counted small, else salted."""
+    if directory.offset(MAX_BROADCAST_ROWS).isEmpty():
+        return rows.join(F.broadcast(directory), key, "left")
+    return spread_join(rows, directory, [key], spread_by=spread_by, how="left")
+
+
+def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Give each row aggregates of its group, as a window would, but without moving a group into one task.
+
+    Rows with a null key are left out.
+    """
+    rows = salted(rows, spread_by)
+    groups = rows.groupBy(*keys).agg(*aggregates, F.collect_set(SALT).alias(SALT))
+    return rows.join(groups.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
