@@ -28,7 +28,8 @@ def current_cases(sheet: DataFrame) -> DataFrame:
 
 def courtroom_subtotals(cases: DataFrame) -> DataFrame:
     """Totals and rates per room and month, room and year, room, and overall; ``grain`` tells which."""
-    periods = cases.withColumns({"year": F.date_format("hearing_date", "yyyy"), "month": F.date_format("hearing_date", "yyyy-MM")})
+    year, month = F.date_format("hearing_date", "yyyy"), F.date_format("hearing_date", "yyyy-MM")
+    periods = cases.withColumns({"year": year, "month": month})
     rolled_up = F.bit_count(F.grouping_id()).alias("rolled_up")
     return outcome_totals(periods.rollup("room", "year", "month"), rolled_up).select(
         F.get(F.lit(["room_month", "room_year", "room", "total"]), "rolled_up").alias("grain"),
@@ -71,7 +72,8 @@ def claim_amounts(cases: DataFrame) -> DataFrame:
     Quantiles are read off a running count over each month's distinct amounts, which is computed in ranges,
     so no task holds a month. Cases without an amount weigh nothing in it.
     """
-    counts = cases.groupBy(month_start("hearing_date").alias("month_start"), cells.amount("total_amount").alias("amount")).count()
+    month, amount = month_start("hearing_date").alias("month_start"), cells.amount("total_amount").alias("amount")
+    counts = cases.groupBy(month, amount).count()
     weighted = counts.withColumn("amounts", F.when(F.isnull("amount"), 0).otherwise(F.col("count")))
     ranked = number_rows(weighted, ["amount"], within=["month_start"], weight="amounts")
 
@@ -102,7 +104,8 @@ def rescrape_worklist(cases: DataFrame) -> DataFrame:
 
 def outreach_list(cases: DataFrame, as_of: date) -> DataFrame:
     """Each named tenant with a hearing on or after ``as_of`` who has no attorney and has not been contacted."""
-    waiting = cases.where((F.col("hearing_date") >= as_of) & ~is_filled_in("defendant_attorney") & ~is_filled_in("outreach"))
+    is_looked_after = is_filled_in("defendant_attorney") | is_filled_in("outreach")
+    waiting = cases.where((F.col("hearing_date") >= as_of) & ~is_looked_after)
     names = parties.defendant_names("defendant")
     return waiting.withColumn("defendant_code", F.explode(parties.tenant_codes(names))).select(
         "case_number",

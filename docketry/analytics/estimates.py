@@ -29,7 +29,8 @@ def distinct_tenants(records: DataFrame) -> DataFrame:
     )
     periods = months.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all"))))
     return periods.groupBy("period").agg(
-        F.sum("records").alias("num_records"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_defendants")
+        F.sum("records").alias("num_records"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_defendants"),
     )
 
 

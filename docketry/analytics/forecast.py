@@ -18,7 +18,9 @@ _NEIGHBOURS = 2
 _NEUTRAL_WEEKS = 3
 
 
-def forecast_hearings(records: DataFrame, first_monday: date, weeks: int = 13, rooms: Sequence[str] = COURTROOMS) -> DataFrame:
+def forecast_hearings(
+    records: DataFrame, first_monday: date, weeks: int = 13, rooms: Sequence[str] = COURTROOMS
+) -> DataFrame:
     """Per room and each of the ``weeks`` from ``first_monday``: the forecast, and the hearings that took place.
 
     A forecast is the room's level in the last 52 weeks times the court's season for that week of the year.

@@ -7,9 +7,9 @@ from docketry.functions import parties
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.dates import month_start
 from docketry.functions.text import code, is_filled_in, unless_blank
+from docketry.operators.joins import spread_join
 from docketry.operators.logs import case_outcomes
 from docketry.operators.numbering import number_rows
-from docketry.operators.skew import spread_join
 
 
 def with_plaintiff_code(cases: DataFrame) -> DataFrame:
@@ -106,4 +106,5 @@ def attorney_outcomes(party_lines: DataFrame, actions: DataFrame) -> DataFrame:
         F.count_if("evicted_flag").alias("num_evictions"),
     )
     rate = (F.col("num_evictions") / F.col("num_cases")).alias("eviction_rate")
-    return caseloads.join(clients, attorney).select(*attorney, "num_cases", "num_clients", "num_writs", "num_evictions", rate)
+    attorneys = caseloads.join(clients, attorney)
+    return attorneys.select(*attorney, "num_cases", "num_clients", "num_writs", "num_evictions", rate)

@@ -3,87 +3,123 @@
 Court records give no birth dates or addresses, so a name needs support before two cases are taken to be
 about one person. A tenancy is a name sued by a landlord. Two tenancies are the same person if
 
-- name and landlord together differ by a single typo,
-- the name is the same and so is the whole household of two or more, or
-- the name is the same and so rare that a namesake is unlikely.
+- they differ only by a single typo in the name or in the landlord,
+- the name is the same and so is the whole household of two or more,
+- the name is the same and so rare that a namesake is unlikely, or
+- both names are that rare, a single typo apart, and one has a spelling that no other name shares.
 
 A tenant is all the tenancies that such links connect. Namesakes with a common name stay apart.
 """
 
 import unicodedata
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.analytics.networks import MIN_TYPO_LENGTH, with_component
 from docketry.functions import parties
-from docketry.functions.text import code
+from docketry.functions.columns import once, place_of
+from docketry.functions.text import code, is_filled_in
 from docketry.operators.components import one_edit_links, shared_key_links
-from docketry.operators.skew import spread_join, with_group_values
+from docketry.operators.joins import spread_join
 from docketry.sources.scratch import checkpoint
 
 # A name counts as rare if it is expected to have fewer namesakes than this among all the names seen.
-MAX_NAMESAKES = 0.005
+MAX_NAMESAKES = 0.01
 
-_ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if letter.isupper() and len(unicodedata.normalize("NFD", letter)) > 1]
+# Each accented capital of the Latin alphabets, with its bare letter.
+_BARE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x180)) if letter.isupper()
+}
 
 
 def _plain_code(text: Column) -> Column:
     """The code of a text without the accents that clerks often leave out."""
-    return F.translate(code(text), "".join(_ACCENTED), "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED))
+    return F.translate(code(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
 
 
 def tenant_mentions(city_cases: DataFrame, county_cases: DataFrame) -> DataFrame:
-    """One row per case and tenant that it names: ``source``, ``case_number``, ``plaintiff`` and ``tenant_name``.
+    """One row per case and ``tenant_name``, with the case's ``source``, landlord, outcome and ``household``.
 
-    City cases separate their defendants by bars, and county cases by semicolons.
+    City cases separate their defendants by bars. County cases use semicolons, and their outcome is not known.
     """
-    city = city_cases.select(F.lit("city"), "case_number", "plaintiff", parties.defendant_names("defendant"))
-    county = county_cases.select(F.lit("county"), "case_number", "plaintiff", F.split("defendant", ";"))
-    cases = city.union(county).toDF("source", "case_number", "plaintiff", "names")
-    household = parties.tenant_codes("names")
-    mentions = cases.withColumn("household", F.when(F.size(household) > 1, F.md5(F.array_join(F.sort_array(household), "|"))))
-    named = mentions.withColumn("code", F.explode(household))
-    return named.withColumn("tenant_name", parties.first_name_with_code("names", F.col("code"))).drop("names", "code")
+    city = city_cases.withColumns({"source": F.lit("city"), "names": parties.defendant_names("defendant")})
+    county = county_cases.withColumns(
+        {"source": F.lit("county"), "names": F.split("defendant", ";"), "evicted_flag": F.lit(False)}
+    )
+    columns = ("source", "case_number", "plaintiff", "evicted_flag", "names")
+    cases = city.select(*columns).union(county.select(*columns)).select("*", once(codes=F.transform("names", code)))
+
+    tenants = parties.without_stand_ins("codes")
+    household = F.when(F.size(tenants) > 1, F.xxhash64(F.sort_array(tenants)))
+    first_spellings = F.transform(tenants, lambda tenant: F.trim(F.get("names", place_of("codes", tenant))))
+    return cases.withColumn("household", household).select(
+        *columns[:-1], "household", F.explode(first_spellings).alias("tenant_name")
+    )
 
 
 def _with_tenancy(mentions: DataFrame) -> DataFrame:
-    """Add the plain ``surname`` and ``given`` name, the ``landlord``, and the tenancy as ``node``."""
+    """Add the plain ``name`` as ``SURNAME|GIVEN``, the ``landlord``, and a digest of the two as ``node``."""
     surname_first = F.regexp_replace("tenant_name", r"^([^,]*[^\s,])\s+([^\s,]+)\z", "$2, $1")
-    parts = mentions.withColumns(
-        {
-            "surname": _plain_code(F.substring_index(surname_first, ",", 1)),
-            "given": _plain_code(F.regexp_extract(surname_first, r"(?s),(.*)", 1)),
-            "landlord": _plain_code(F.col("plaintiff")),
-        }
-    )
+    surname = _plain_code(F.substring_index(surname_first, ",", 1))
+    given = _plain_code(F.regexp_extract(surname_first, r"(?s),(.*)", 1))
     # An unknown landlord supports no link, so the case's digest stands in for it.
-    landlord = F.when(F.col("landlord") != "", F.col("landlord")).otherwise(F.md5("case_number"))
-    return parts.withColumn("node", F.concat_ws("|", "surname", "given", landlord))
+    landlord = F.when(is_filled_in("plaintiff"), _plain_code(F.col("plaintiff"))).otherwise(F.md5("case_number"))
+    named = mentions.withColumns({"name": F.concat_ws("|", surname, given), "landlord": landlord})
+    return named.withColumn("node", F.xxhash64("name", "landlord")).drop("plaintiff")
 
 
-def _rare_names(tenancies: DataFrame, max_namesakes: float) -> DataFrame:
-    """The full names that would seldom meet twice if surnames and given names were paired at random."""
-    names = checkpoint(tenancies.where((F.col("surname") != "") & (F.length("given") > 1)).select("surname", "given").distinct())
-    counted = with_group_values(names, ["surname"], F.count("*").alias("with_surname"), spread_by=["given"])
-    counted = spread_join(counted, names.groupBy("given").agg(F.count("*").alias("with_given")), ["given"], spread_by=["surname"])
-    return counted.where(F.col("with_surname").cast("double") * F.col("with_given") < max_namesakes * names.count())
+def _judged_names(tenancies: DataFrame, max_namesakes: float) -> DataFrame:
+    """Per name: its number of ``landlords``, its ``first`` tenancy, and whether it ``is_rare`` or ``is_odd``.
+
+    A name is rare if it would seldom recur were surnames and given names paired at random, and odd if no
+    other name has its surname, or none its given name.
+    """
+    names = tenancies.groupBy("name").agg(F.count("*").alias("landlords"), F.min("node").alias("first"))
+    parts = {"surname": F.substring_index("name", "|", 1), "given": F.substring_index("name", "|", -1)}
+    counted = names = checkpoint(names.withColumns(parts))
+    for part in parts:
+        bearers = names.groupBy(part).agg(F.count("*").cast("double").alias(f"with_{part}"))
+        counted = spread_join(counted, bearers, [part], spread_by=["name"], keys_from=names)
+    is_full_name = (F.col("surname") != "") & (F.length("given") > 1)
+    is_rare = is_full_name & (F.col("with_surname") * F.col("with_given") < max_namesakes * names.count())
+    is_odd = F.least("with_surname", "with_given") == 1
+    return counted.select("name", "landlords", "first", is_rare.alias("is_rare"), is_odd.alias("is_odd"))
+
+
+def _rare_name_links(tenancies: DataFrame) -> DataFrame:
+    rare = tenancies.where("is_rare")
+    names = rare.where(F.col("node") == F.col("first")).withColumn("node", F.struct("is_odd", "first"))
+    misspelled = one_edit_links(names, MIN_TYPO_LENGTH, "name").where(F.col("node.is_odd") | F.col("other.is_odd"))
+    return rare.select("node", "first").union(misspelled.select("node.first", "other.first")).toDF("node", "other")
+
+
+def _links(mentions: DataFrame, max_namesakes: float) -> DataFrame:
+    tenancies = mentions.select("node", "name", "landlord").distinct()
+    judged = _judged_names(tenancies, max_namesakes)
+    tenancies = checkpoint(spread_join(tenancies, judged, ["name"], spread_by=["node"]))
+    by_landlord = tenancies.withColumn("landlord", F.xxhash64("landlord"))
+    kinds = [
+        one_edit_links(by_landlord, MIN_TYPO_LENGTH, "name", within=["landlord"]),
+        one_edit_links(tenancies.where(F.col("landlords") > 1), MIN_TYPO_LENGTH, "landlord", within=["first"]),
+        shared_key_links(mentions, "node", ["name", "household"]),
+        _rare_name_links(tenancies),
+    ]
+    return reduce(DataFrame.union, kinds)
 
 
 def link_tenants(mentions: DataFrame, max_namesakes: float = MAX_NAMESAKES) -> DataFrame:
-    """Each mention with its ``tenant_id``, that tenant's number of cases, and whether they span city and county."""
+    """Each mention with its ``tenant_id``, that tenant's cases and evictions, and whether they span city and county."""
     mentions = checkpoint(_with_tenancy(mentions))
-    name = ["surname", "given"]
-    rare = spread_join(mentions, _rare_names(mentions, max_namesakes), name, spread_by=["case_number"], how="left_semi")
-    evidence = mentions.where(F.isnotnull("household")).unionByName(rare.withColumn("household", F.lit("any")))
-    links = shared_key_links(evidence.select("node", *name, "household").distinct(), "node", [*name, "household"])
-    typos = one_edit_links(mentions.select("node").distinct(), MIN_TYPO_LENGTH)
-
-    labelled = with_component(mentions.select("source", "case_number", "tenant_name", "node"), links.union(typos))
-    tenants = labelled.groupBy("component").agg(
-        F.count_distinct("source", "case_number").alias("num_cases"),
-        (F.min("source") != F.max("source")).alias("in_city_and_county"),
-    )
-    return spread_join(labelled, tenants, ["component"], spread_by=["case_number"]).select(
-        "source", "case_number", "tenant_name", F.md5("component").alias("tenant_id"), "num_cases", "in_city_and_county"
+    mention = ("source", "case_number", "tenant_name")
+    labelled = with_component(mentions.select(*mention, "evicted_flag", "node"), _links(mentions, max_namesakes))
+    cases = labelled.select("component", "source", "case_number", "evicted_flag").distinct()
+    tenants = cases.groupBy("component").agg(
+        F.count("*").alias("num_cases"),
+        F.count_if("evicted_flag").alias("num_evictions"),
+        (F.bool_or(F.col("source") == "city") & F.bool_or(F.col("source") == "county")).alias("in_city_and_county"),
     )
+    tenant_id = F.lpad(F.hex("component"), 16, "0").alias("tenant_id")
+    linked = spread_join(labelled, tenants, ["component"], spread_by=["case_number"])
+    return linked.select(*mention, tenant_id, *tenants.columns[1:])

@@ -7,9 +7,9 @@ from docketry.functions import parties
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.text import code, is_filled_in
 from docketry.operators.components import connected_components, one_edit_links, shared_key_links
+from docketry.operators.joins import spread_join, with_group_values
 from docketry.operators.logs import case_outcomes
 from docketry.operators.numbering import number_rows
-from docketry.operators.skew import spread_join, with_group_values
 from docketry.sources.scratch import checkpoint
 
 # Shorter names that differ by one character are too often different landlords.
@@ -18,7 +18,8 @@ MIN_TYPO_LENGTH = 10
 
 def _plaintiff_cases(party_lines: DataFrame) -> DataFrame:
     """The distinct pairs of plaintiff code, as ``node``, and case."""
-    lines = party_lines.where((F.col("party_type") == parties.PLAINTIFF) & is_case_number() & is_filled_in("party_name"))
+    is_named_plaintiff = (F.col("party_type") == parties.PLAINTIFF) & is_filled_in("party_name")
+    lines = party_lines.where(is_case_number() & is_named_plaintiff)
     return checkpoint(lines.select(code("party_name").alias("node"), "case_number").distinct())
 
 
@@ -50,7 +51,8 @@ def portfolios(party_lines: DataFrame, actions: DataFrame) -> DataFrame:
     labelled = with_component(filings, shared_key_links(filings, "node", ["case_number"]))
     cases = labelled.groupBy("case_number").agg(F.min("component").alias("component"))
     decided = cases.join(case_outcomes(actions), "case_number", "left")
-    groups = _with_group_figures(labelled, decided, F.count("*").alias("cases"), F.count_if("evicted_flag").alias("evictions"))
+    figures = F.count("*").alias("cases"), F.count_if("evicted_flag").alias("evictions")
+    groups = _with_group_figures(labelled, decided, *figures)
     return groups.toDF("plaintiff_code", "portfolio_code", "portfolio_size", "portfolio_cases", "portfolio_evictions")
 
 

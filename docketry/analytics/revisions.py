@@ -52,7 +52,9 @@ def outcome_versions(records: DataFrame) -> DataFrame:
         .agg(F.min("day").alias("valid_from"), F.count("*").alias("num_scrape_days"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("case_number").orderBy("version_no"))
-    return versions.select("case_number", "version_no", "state.*", "valid_from", valid_to.alias("valid_to"), "num_scrape_days")
+    return versions.select(
+        "case_number", "version_no", "state.*", "valid_from", valid_to.alias("valid_to"), "num_scrape_days"
+    )
 
 
 def monthly_totals_by_batch(records: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def landlord_profiles(cases: DataFrame, min_cases: int = 3) -> DataFrame:
 
 def _standardised_point(profiles: DataFrame) -> Column:
     axes = [F.log("num_cases"), F.col("eviction_share"), F.col("attorney_share")]
-    scales = profiles.agg(*[F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in axes]).first()
+    spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes]
+    scales = profiles.agg(*[F.struct(F.avg(axis), spread) for axis, spread in zip(axes, spreads)]).first()
     coordinates = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)]
     return array_to_vector(F.array(*coordinates))
 

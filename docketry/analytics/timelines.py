@@ -1,10 +1,12 @@
 """How cases move through court, from the action log."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import parties
-from docketry.functions.dates import readable_day
+from docketry.functions.dates import month_start, readable_day
 from docketry.functions.history import DISMISSALS, WRIT
 from docketry.functions.text import is_filled_in
 from docketry.operators.logs import coded_actions
@@ -18,12 +20,14 @@ MILESTONES = {
     "writ_on": (WRIT,),
     "dismissed_on": DISMISSALS,
 }
+# The codes of the actions by which a defendant takes part in a case.
+RESPONSES = ("ANSWERFILED", "ENTRYOFAPPEARANCE", "STIPULATIONFILED")
 
 
-def _timelines(actions: DataFrame) -> DataFrame:
-    """``milestones`` and ``last_scraped_on``, the day up to which each case has been observed."""
+def _timelines(actions: DataFrame, stages: Mapping[str, Sequence[str]] = MILESTONES) -> DataFrame:
+    """The first day of each stage and ``last_scraped_on``, the day up to which each case has been observed."""
     day = F.col("day")
-    firsts = [F.min(F.when(F.col("action_code").isin(*codes), day)).alias(name) for name, codes in MILESTONES.items()]
+    firsts = [F.min(F.when(F.col("action_code").isin(*codes), day)).alias(name) for name, codes in stages.items()]
     cases = (
         coded_actions(actions)
         .withColumn("day", readable_day("act_date"))
@@ -39,6 +43,23 @@ def milestones(actions: DataFrame) -> DataFrame:
     return _timelines(actions).drop("last_scraped_on")
 
 
+def default_judgments(actions: DataFrame) -> DataFrame:
+    """Per filing month: the judgments for possession, those given before the tenant had responded, and their writs.
+
+    Such default judgments are the evictions that outreach before the hearing can prevent.
+    """
+    cases = _timelines(actions, MILESTONES | {"responded_on": RESPONSES}).where(F.isnotnull("filed_on"))
+    is_unanswered = F.isnull("responded_on") | (F.col("responded_on") > F.col("judgment_on"))
+    is_default = F.isnotnull("judgment_on") & is_unanswered
+    months = cases.groupBy(month_start("filed_on").alias("month_start")).agg(
+        F.count("*").alias("num_cases"),
+        F.count("judgment_on").alias("num_judgments"),
+        F.count_if(is_default).alias("num_defaults"),
+        F.count_if(is_default & F.isnotnull("writ_on")).alias("num_default_writs"),
+    )
+    return months.withColumn("default_share", F.try_divide("num_defaults", "num_judgments"))
+
+
 def daily_backlog(actions: DataFrame) -> DataFrame:
     """Per calendar day: the cases filed, those resolved by a writ or dismissal, and those open at its end."""
     decided_on = F.least("writ_on", "dismissed_on")
@@ -71,11 +92,13 @@ def transitions(actions: DataFrame) -> DataFrame:
         .distinct()
     )
     in_day = Window.partitionBy("case_number", "day").orderBy("acted_at", "action_code")
-    steps = events.withColumns({"to_code": F.lead("action_code").over(in_day), "opening": F.first("action_code").over(in_day)})
+    following, opening = F.lead("action_code").over(in_day), F.first("action_code").over(in_day)
+    steps = events.withColumns({"to_code": following, "opening": opening})
 
     # Each day's last action meets the other days of its case; any other action is a partition of its own.
     ends_day = F.isnull("to_code")
-    across_days = Window.partitionBy("case_number", F.when(~ends_day, F.struct("acted_at", "action_code"))).orderBy("day")
+    unless_last = F.when(~ends_day, F.struct("acted_at", "action_code"))
+    across_days = Window.partitionBy("case_number", unless_last).orderBy("day")
     moves = steps.select(
         "case_number",
         F.col("action_code").alias("from_code"),

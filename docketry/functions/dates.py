@@ -11,29 +11,31 @@ from pyspark.sql import functions as F
 from docketry.functions.columns import ColumnOrName, as_column
 
 _DAY = r"(?:19|20)\d\d-\d\d-\d\d|\d\d?/\d\d?/(?:19|20)?\d\d"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d|(?:0?[1-9]|1[0-2]):[0-5]\d [AP]M"
-_READABLE = rf"^ *({_DAY})(?: (?:{_CLOCK}))? *\z"
+_CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5]\d [AP]M|(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_READABLE = rf"^ *(?:{_DAY})(?: (?:{_CLOCK}))? *\z"
 
 
 def readable_day(text: ColumnOrName) -> Column:
     """The day that a text names, else null. A column that already holds dates passes through."""
-    day = F.regexp_extract(as_column(text).cast("string"), _READABLE, 1)
-    day = F.regexp_replace(day, r"^(\d+)/(\d+)/(\d\d)$", "20$3-$1-$2")
-    day = F.regexp_replace(day, r"^(\d+)/(\d+)/(\d+)$", "$3-$1-$2")
-    return F.try_to_date(day)
+    text = as_column(text).cast("string")
+    day = F.substring_index(F.trim(text), " ", 1)
+    year = F.lpad(F.substring_index(day, "/", -1), 4, "20")
+    year_first = F.concat_ws("-", year, F.replace(F.substring_index(day, "/", 2), F.lit("/"), F.lit("-")))
+    return F.when(text.rlike(_READABLE), F.when(text.contains("/"), year_first).otherwise(day).try_cast("date"))
 
 
 def readable_time(text: ColumnOrName) -> Column:
     """The moment that a text names, taken as UTC, else null. A day alone means its midnight."""
     text = as_column(text)
-
-    def number(pattern: str) -> Column:
-        return F.concat(F.lit("0"), F.regexp_extract(text, pattern, 1)).cast("long")
-
-    hour = number(r" (\d\d?):")
-    hour = F.when(text.contains("AM"), hour % 12).when(text.contains("PM"), hour % 12 + 12).otherwise(hour)
-    hours = F.unix_date(readable_day(text)) * 24 + hour
-    return F.timestamp_seconds((hours * 60 + number(r":(\d\d)")) * 60 + number(r":\d\d:(\d\d)"))
+    # In a readable text, hour, minute and second stand at fixed distances from the first colon.
+    colon = F.instr(text, ":")
+    hour, minute, second = (F.substring(text, colon + offset, 2).try_cast("long") for offset in (-2, 1, 4))
+    since_midnight = (
+        F.when(colon == 0, 0)
+        .when(text.contains("M"), (hour % 12 + text.contains("PM").cast("int") * 12) * 3600 + minute * 60)
+        .otherwise(hour * 3600 + minute * 60 + second)
+    )
+    return F.timestamp_seconds(F.unix_date(readable_day(text)).cast("long") * 86400 + since_midnight)
 
 
 def week_start(day: ColumnOrName) -> Column:

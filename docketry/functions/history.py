@@ -13,6 +13,10 @@ DISMISSALS = ("DISMISSEDWITHPREJUDICE", "DISMISSEDWITHOUTPREJUDICE")
 
 ACTION_FIELDS = ("act_date", "act_description", "act_status")
 
+# The time and action of an entry whose action starts like a deciding one. Only these few need their code.
+_INITIALS = "".join(sorted({action[0] for action in (WRIT, *DISMISSALS)}))
+_CANDIDATE = rf",((?>[^,|]*)\|(?>[^\p{{L}}\p{{N}},|]*)(?i:[{_INITIALS}])[^,|]*)"
+
 
 def render_history(actions: ColumnOrName) -> Column:
     """The history text of an array of structs that have ``ACTION_FIELDS``, in the array's order."""
@@ -37,11 +41,13 @@ def eviction_stands(has_writ: ColumnOrName, latest_writ: ColumnOrName, latest_di
 
 def deciding_actions(history: ColumnOrName) -> Column:
     """The writs and dismissals of a history, as an array of ``(time text, code)``; never null."""
-    actions = F.transform(
-        F.transform(split_entries(or_blank(history)), split_fields),
-        lambda fields: F.struct(F.get(fields, 0).alias("time"), code(F.get(fields, 1)).alias("code")),
-    )
-    return F.filter(actions, lambda action: action["code"].isin(WRIT, *DISMISSALS))
+
+    def coded(entry: Column) -> Column:
+        time, action = F.substring_index(entry, "|", 1), F.substring_index(entry, "|", -1)
+        return F.struct(time.alias("time"), code(action).alias("code"))
+
+    candidates = F.regexp_extract_all(F.concat(F.lit(","), or_blank(history)), F.lit(_CANDIDATE), 1)
+    return F.filter(F.transform(candidates, coded), lambda action: action["code"].isin(WRIT, *DISMISSALS))
 
 
 def outcome(history: ColumnOrName) -> Column:

@@ -2,25 +2,25 @@
 
 Court pages are machine-written and their tables are flat, so regular expressions read them inside the JVM.
 Tag and attribute names may have any case, values any quoting, and rows and cells may lack their end tags.
-Tables inside tables are not supported. All repeats are possessive: matching needs no stack and does not
-backtrack, however long a page is.
+Tables inside tables are not supported. Repeated groups are possessive, so matching needs no stack, however
+long a page is.
 """
 
-import json
 import re
 from collections.abc import Callable, Mapping
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions.columns import ColumnOrName, after_first, as_column, let, place_of
-from docketry.functions.text import tidy
+from docketry.functions.entities import decode_entities
+from docketry.functions.text import or_blank, tidy
 
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_TAG_END = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
+_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+_TAG_END = rf"(?:>|(?>[^>=]*)(?:=\s*{_VALUE}[^>=]*)*+>)"
 _TAG = rf"</?[a-zA-Z]{_TAG_END}"
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
+_MAY_HIDE = r"<[!sS][-cCtT]"
 _VOID_TAGS = "area|br|col|embed|hr|img|input|link|meta|source|wbr"
 _SAME_TAG_DEPTH = 4
 
@@ -31,11 +31,15 @@ def _name(names: str) -> str:
 
 def _up_to(tags: str) -> str:
     """Everything before the next start or end tag with one of these names."""
-    return rf"(?:[^<]++|<(?!/?+{_name(tags)}))*+"
+    return rf"(?>[^<]*)(?:<(?!/?{_name(tags)})[^<]*)*+"
 
 
-_ROW = rf"<{_name('tr')}{_TAG_END}({_up_to('tr|table')})"
-_CELL = rf"<{_name('t[dh]')}{_TAG_END}({_up_to('t[dh]')})"
+_ROW_START = rf"<{_name('tr')}{_TAG_END}"
+_ROW = rf"{_ROW_START}({_up_to('tr|table')})"
+_CELL_CONTENT = _up_to("t[dhr]")
+_CELL = rf"<{_name('t[dh]')}{_TAG_END}({_CELL_CONTENT})"
+_CELL_END = rf"(?:</{_name('t[dh]')}{_TAG_END}{_CELL_CONTENT})*+"
+_CELL_AND_NEXT = rf"{_CELL}{_CELL_END}(?=<{_name('td')}{_TAG_END}({_CELL_CONTENT}))"
 
 
 def _attribute(name: str, value: str, *, token: bool) -> str:
@@ -57,7 +61,13 @@ def _element_content() -> str:
 
 def visible(page: ColumnOrName) -> Column:
     """A page without its comments, scripts and styles. The other functions expect pages in this form."""
-    return F.regexp_replace(page, _HIDDEN, "")
+    page = as_column(page)
+    return F.when(page.rlike(_MAY_HIDE), F.regexp_replace(page, _HIDDEN, "")).otherwise(page)
+
+
+def has_tables(page: ColumnOrName) -> Column:
+    """Whether a page has any table. One that has none is an error message; false for null."""
+    return or_blank(page).rlike(f"<{_name('table')}")
 
 
 def _table(attribute: str) -> Column:
@@ -91,6 +101,11 @@ def rows(markup: ColumnOrName) -> Column:
     return F.regexp_extract_all(markup, F.lit(_ROW), 1)
 
 
+def has_rows(markup: ColumnOrName) -> Column:
+    """Whether there is any ``tr``; false for null."""
+    return or_blank(markup).rlike(_ROW_START)
+
+
 def first_row(markup: ColumnOrName) -> Column:
     """The content of the first ``tr``; ``''`` if there is none."""
     return F.regexp_extract(markup, _ROW, 1)
@@ -105,7 +120,8 @@ def text(markup: ColumnOrName) -> Column:
     """Markup without its tags and with its entities decoded. Plain text skips both steps."""
     markup = as_column(markup)
     bare = F.when(markup.contains("<"), F.regexp_replace(markup, _TAG, "")).otherwise(markup)
-    return let(bare, lambda value: F.when(value.contains("&"), _decode_entities(value)).otherwise(value))
+    decoded = let(bare, lambda value: F.when(value.contains("&"), decode_entities(value)).otherwise(value))
+    return F.when(markup.contains("&"), decoded).otherwise(bare)
 
 
 def tidy_text(markup: ColumnOrName) -> Column:
@@ -115,13 +131,8 @@ def tidy_text(markup: ColumnOrName) -> Column:
 
 def labelled_values(table: ColumnOrName) -> Column:
     """``(label, value)`` for each ``td`` of a table and the cell directly before it in its row."""
-
-    def pairs(tagged: Column) -> Column:
-        neighbours = F.zip_with(tagged, after_first(tagged), lambda a, b: F.struct(a.alias("label"), b.alias("value")))
-        return F.filter(neighbours, lambda pair: pair["value"].substr(3, 1).isin("d", "D"))
-
-    found = F.flatten(F.transform(rows(table), lambda row: let(F.regexp_extract_all(row, F.lit(_CELL), 0), pairs)))
-    return F.transform(found, lambda pair: F.struct(*[text(pair[side]).alias(side) for side in ("label", "value")]))
+    labels, values = (F.regexp_extract_all(table, F.lit(_CELL_AND_NEXT), group) for group in (1, 2))
+    return F.arrays_zip(F.transform(labels, text).alias("label"), F.transform(values, text).alias("value"))
 
 
 def records(
@@ -150,30 +161,3 @@ def records(
         return let(F.transform(F.get(grid, 0), read), lambda header: below(grid, header))
 
     return let(F.transform(rows(table), cells), from_grid)
-
-
-# Spark searches a map from its start, so the entities that pages mostly use come first.
-_ENTITIES = json.dumps(
-    {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0"}
-    | {name: chr(point) for name, point in name2codepoint.items()}
-)
-_ENTITY_OR_TEXT = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w++);|&|[^&]++"
-
-
-def _decode_entities(value: Column) -> Column:
-    """Decode numeric and HTML 4 entities in one pass, so that ``&amp;lt;`` gives ``&lt;``. Others stay."""
-
-    def decoded(piece: Column) -> Column:
-        name = F.btrim(piece, F.lit("&;"))
-        digits = F.btrim(piece, F.lit("&#xX;"))
-        point = F.when(piece.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
-        by_name = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), name)
-        known = F.when(piece.startswith("&#"), let(point, _character)).when(piece.startswith("&"), by_name)
-        return F.coalesce(known, piece)
-
-    return F.array_join(F.transform(F.regexp_extract_all(value, F.lit(_ENTITY_OR_TEXT), 0), decoded), "")
-
-
-def _character(point: Column) -> Column:
-    is_character = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")).otherwise("\ufffd")

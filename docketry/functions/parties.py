@@ -42,9 +42,14 @@ def defendant_names(defendant: ColumnOrName) -> Column:
     return F.split(or_blank(defendant), r"\|")
 
 
+def without_stand_ins(codes: ColumnOrName) -> Column:
+    """The distinct elements of an array of defendant codes, without those that name nobody."""
+    return F.array_except(codes, F.lit(list(_STAND_INS)))
+
+
 def tenant_codes(names: ColumnOrName) -> Column:
-    """The distinct codes of an array of defendant names, without those that name nobody."""
-    return F.array_except(F.transform(names, code), F.lit(list(_STAND_INS)))
+    """The distinct codes of the people in an array of defendant names."""
+    return without_stand_ins(F.transform(names, code))
 
 
 def first_name_with_code(names: ColumnOrName, name_code: Column) -> Column:

@@ -10,13 +10,14 @@ from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import once
 from docketry.functions.dates import calendar_parts
 from docketry.operators.derive import eviction_hearings, is_eviction
-from docketry.operators.skew import with_group_values
+from docketry.operators.joins import with_group_values
 from docketry.sources.sheet import load_sheet, type_cells
 
 
 def sheet_problems(sheet: DataFrame) -> DataFrame:
     """One row per sheet row and thing to repair in it."""
-    rows = with_group_values(type_cells(sheet), ["case_number"], F.min("row_id").alias("first_row"), spread_by=["row_id"])
+    first_row = F.min("row_id").alias("first_row")
+    rows = with_group_values(type_cells(sheet), ["case_number"], first_row, spread_by=["row_id"])
     writ, evicted, calendar = F.col("writ_of_restitution"), F.col("evicted_flag"), calendar_parts("hearing_date")
     checks = {
         "no_case_number": ~is_case_number(),

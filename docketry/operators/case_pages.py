@@ -14,7 +14,8 @@ from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction
 from docketry.schema import CASE_COLUMNS, HEARING_KEY
 
-# The labels and headings under which a case page shows each value.
+# The classes of a case page's tables, and the labels and headings under which they show each value.
+STATUS_TABLE, PARTY_TABLE, ACTION_TABLE = "status", "party", "actions"
 STATUS_LABELS = {"case_title": "Case Title:", "case_type": "Type:", "total_amount": "Total:"}
 PARTY_HEADINGS = {"party_type": "Party Type", "party_name": "Name", "attorney_name": "Attorney Name"}
 ACTION_HEADINGS = {"act_date": "Act Date", "act_description": "Description", "act_status": "Status"}
@@ -25,9 +26,9 @@ PAGE_COLUMNS = ("page_id", *HEARING_KEY, "scraped_on")
 def _with_tables(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_visible", html.visible("html")).withColumns(
         {
-            "_status_table": html.first_table_of_class("_visible", "status"),
-            "_party_tables": html.tables_of_class("_visible", "party"),
-            "_action_table": html.first_table_of_class("_visible", "actions"),
+            "_status_table": html.first_table_of_class("_visible", STATUS_TABLE),
+            "_party_tables": html.tables_of_class("_visible", PARTY_TABLE),
+            "_action_table": html.first_table_of_class("_visible", ACTION_TABLE),
         }
     )
 
@@ -63,7 +64,8 @@ def with_status(pages: DataFrame) -> DataFrame:
 
 def status_values(pages: DataFrame) -> DataFrame:
     """Title, type and total of each page that has a status table."""
-    return with_status(pages).where("has_status_table").select("page_id", "case_number", *STATUS_LABELS, "repeated_label")
+    found = with_status(pages).where("has_status_table")
+    return found.select("page_id", "case_number", *STATUS_LABELS, "repeated_label")
 
 
 def _numbered_rows(pages: DataFrame, rows: Column, number: str) -> DataFrame:
@@ -86,7 +88,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = _with_tables(pages).select(
         *PAGE_COLUMNS,
         once(
-            _has_status=F.get(html.rows("_status_table"), 0).isNotNull(),
+            _has_status=html.has_rows("_status_table"),
             _labelled=html.labelled_values("_status_table"),
             _parties=_parties(),
             _actions=_actions(),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.skew import with_group_values
+from docketry.operators.joins import with_group_values
 from docketry.sources.scratch import checkpoint
 
 
@@ -19,25 +19,26 @@ def shared_key_links(members: DataFrame, node: str, keys: Sequence[str]) -> Data
     return led.select(F.col(node).alias("node"), "other")
 
 
-def one_edit_links(texts: DataFrame, min_length: int) -> DataFrame:
-    """Links that connect the distinct texts in ``node`` that differ by one inserted, deleted or replaced character.
+def one_edit_links(members: DataFrame, min_length: int, text: str = "node", within: Sequence[str] = ()) -> DataFrame:
+    """Links that connect the nodes whose ``text`` differs by one inserted, deleted or replaced character.
+
+    Only members that agree in the ``within`` columns are compared, and their texts must be distinct.
 
     Each text of at least ``min_length`` characters is filed under itself and under each variant that lacks
     one of its characters. Two texts are one edit apart exactly if one is a variant of the other or both
     lose the same position to give one variant, so there are no candidates to verify. The texts under one
     variant are bounded by its length times the alphabet, not by the data.
     """
-    node = F.col("node")
-    positions = texts.where(F.length(node) >= min_length).select(
-        node, F.explode(F.sequence(F.lit(0), F.length(node))).alias("position")
-    )
+    long_enough = members.where(F.length(text) >= min_length)
+    positions = long_enough.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
     is_whole = F.col("position") == 0
-    filed = positions.withColumn("variant", F.when(is_whole, node).otherwise(F.overlay(node, F.lit(""), "position", 1)))
+    variant = F.when(is_whole, F.col(text)).otherwise(F.overlay(text, F.lit(""), "position", 1))
+    filed = positions.select("node", *within, "position", variant.alias("variant"))
 
-    by_position = Window.partitionBy("variant").orderBy("position")
-    shorter_text = F.min(F.when(is_whole, node)).over(by_position)
-    same_position = F.min(node).over(by_position.rangeBetween(0, 0))
-    return filed.select(node, F.coalesce(shorter_text, same_position).alias("other"))
+    by_position = Window.partitionBy(*within, "variant").orderBy("position")
+    shorter_text = F.min(F.when(is_whole, F.col("node"))).over(by_position)
+    same_position = F.min("node").over(by_position.rangeBetween(0, 0))
+    return filed.select("node", F.coalesce(shorter_text, same_position).alias("other"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

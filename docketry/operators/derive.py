@@ -9,7 +9,7 @@ from docketry.functions import history
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named
 from docketry.functions.dates import calendar_parts, readable_day
-from docketry.operators.skew import with_group_values
+from docketry.operators.joins import with_group_values
 from docketry.schema import EVICTION_TYPE, EXTRA_COLUMNS, FLAG_COLUMNS
 
 

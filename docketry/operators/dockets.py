@@ -4,14 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import html
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import once
-from docketry.functions.dates import readable_day
+from docketry.functions.dates import month_start, readable_day
+from docketry.functions.requests import request_key
+from docketry.functions.text import code, or_blank, unless_blank
 from docketry.operators.derive import with_hearing_day
+from docketry.operators.latest import latest_values
 from docketry.schema import COURTROOMS, HEARING_KEY
 
 # The class of the element that holds each value of a docket line. "defendant" is used for either party.
@@ -56,9 +59,8 @@ def _page_rows(pages: DataFrame, classes: Mapping[str, str]) -> DataFrame:
     """Every ``tr`` with its ``line_no`` and values; a page without any gives one row of nulls."""
     kept = [name for name in pages.columns if name != "html"]
     rows = pages.select(*kept, F.posexplode_outer(html.rows(html.visible("html"))).alias("line_no", "row"))
-    elements = rows.select(
-        *kept, "line_no", F.array(*[html.first_element_of_class("row", name) for name in classes.values()]).alias("found")
-    )
+    found = F.array(*[html.first_element_of_class("row", name) for name in classes.values()])
+    elements = rows.select(*kept, "line_no", found.alias("found"))
     return elements.select(*kept, "line_no", once(texts=F.transform("found", html.text))).select(
         *kept, "line_no", *[F.col("texts")[index].alias(name) for index, name in enumerate(classes)]
     )
@@ -72,20 +74,20 @@ def docket_lines(pages: DataFrame, classes: Mapping[str, str] = LINE_CLASSES) ->
     return _page_rows(pages, classes).where((F.col("line_no") > 0) & F.col("case_number").isNotNull())
 
 
-def listed_cases(pages: DataFrame) -> DataFrame:
-    """The docket lines that name a case, from pages with a readable ``hearing_date``, now a date."""
-    dated = with_hearing_day(pages).where(F.col("hearing_date").isNotNull())
-    return docket_lines(dated, _CASE_NUMBER_ONLY).where(is_case_number())
-
+def listed_cases(pages: DataFrame, *values: str) -> DataFrame:
+    """The docket lines that name a case, from pages with a readable ``hearing_date``, now a date.
 
-def _request_key(**fields: str) -> Column:
-    return F.concat_ws("&", *[F.concat(F.lit(f"{key}="), F.col(name).cast("string")) for key, name in fields.items()])
+    Of the other ``LINE_CLASSES``, only the named ``values`` are parsed.
+    """
+    dated = with_hearing_day(pages).where(F.col("hearing_date").isNotNull())
+    classes = {name: LINE_CLASSES[name] for name in ("case_number", *values)}
+    return docket_lines(dated, classes).where(is_case_number())
 
 
 def case_requests(pages: DataFrame) -> DataFrame:
     """One request for a case page per case, day and room, however many parties and fetches list it."""
     requests = listed_cases(pages).groupBy(*HEARING_KEY).agg(F.count("*").alias("num_lines"))
-    return requests.withColumn("request_key", _request_key(casenumber="case_number", date="hearing_date", room="room"))
+    return requests.select("*", request_key("case_pages"))
 
 
 def with_fetched_page(requests: DataFrame, case_pages: DataFrame) -> DataFrame:
@@ -101,6 +103,19 @@ def docket_coverage(pages: DataFrame, dockets: DocketRange) -> DataFrame:
     fetched = rows.groupBy("hearing_date", "room").agg(
         F.count_if(~is_line).alias("num_pages"), F.count_if(is_line & (F.col("case_number") != "")).alias("num_listed")
     )
-    grid = dockets.dockets(pages.sparkSession).withColumn("request_key", _request_key(date="hearing_date", room="room"))
+    grid = dockets.dockets(pages.sparkSession).select("*", request_key("docket_pages"))
     coverage = F.when(F.col("num_pages") == 0, "missing").when(F.col("num_listed") == 0, "no_cases").otherwise("listed")
     return grid.join(fetched, ["hearing_date", "room"], "left").fillna(0).withColumn("coverage", coverage)
+
+
+def dispositions(pages: DataFrame) -> DataFrame:
+    """Per room, month and ``disposition``: the listed hearings that ended so, and their share of that month.
+
+    A hearing's disposition is the code of the last one that any fetch of its docket shows; ``''`` if none does.
+    """
+    lines = listed_cases(pages, "disposition").withColumn("disposition", unless_blank(code("disposition")))
+    hearings = latest_values(lines, HEARING_KEY, ["disposition"], F.struct("page_id", "line_no"))
+    month, disposition = month_start("hearing_date").alias("month_start"), or_blank("disposition").alias("disposition")
+    counts = hearings.groupBy("room", month, disposition).agg(F.count("*").alias("num_hearings"))
+    in_month = F.sum("num_hearings").over(Window.partitionBy("room", "month_start"))
+    return counts.withColumn("month_share", F.col("num_hearings") / in_month)

@@ -18,6 +18,8 @@ SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 10_000
 ROWS_PER_GRID_SIDE = 5_000
+# A key bitmap has at most 2**20 words of 64 bits, however many keys are set in it.
+_BITMAP_ADDRESS_BITS = 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -32,18 +34,25 @@ def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is ``inner`` or one of the left joins.
 
-    The key and ``spread_by`` columns of ``rows`` are read twice.
+    The key and ``spread_by`` columns of ``rows`` are read a second time, from ``keys_from`` if that is cheaper.
     """
-    rows = salted(rows, spread_by)
-    lookup = rows.select(*keys, SALT).distinct().join(lookup, list(keys))
-    return rows.join(lookup, [*keys, SALT], how).drop(SALT)
+    in_use = salted(rows if keys_from is None else keys_from, spread_by).select(*keys, SALT).distinct()
+    return salted(rows, spread_by).join(in_use.join(lookup, list(keys)), [*keys, SALT], how).drop(SALT)
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_left: str, spread_right: str) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_left: str, spread_right: str
+) -> DataFrame:
     """An inner join in which a key may have many rows on either side or both.
 
     Each side of a key is cut into as many parts as its row count calls for, and every two parts meet in a
@@ -72,7 +81,23 @@ def directory_join(rows: DataFrame, directory: DataFrame, key: str, *, spread_by
     return spread_join(rows, directory, [key], spread_by=spread_by, how="left")
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi-join that picks a small part of a large table without shuffling the rest. ``wanted`` is read twice.
+
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Only rows whose bit is set
+    go on to the exact join, so a crowded bitmap costs time and never changes the result.
+    """
+    digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    word, bit = F.shiftrightunsigned(digest, 64 - _BITMAP_ADDRESS_BITS), F.pmod(digest, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    likely = rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    return likely.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]
+) -> DataFrame:
     """Give each row aggregates of its group, as a window would, but without moving a group into one task.
 
     Rows with a null key are left out.

@@ -14,15 +14,10 @@ from docketry.functions.columns import named
 RANKS = "_ranks"
 
 
-def ranking(*columns: str) -> Column:
-    """A value that orders rows by these columns, ascending, with nulls last in each."""
-    parts = [part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
-    return F.struct(*parts)
-
-
 def recency(*arrival: str) -> Column:
-    """The order of a case's records: by hearing day, then by scrape day, then by the ``arrival`` columns."""
-    return F.struct(ranking("hearing_date", "scraped_on").alias("event"), *arrival)
+    """The order of a case's records: by hearing day and scrape day, nulls last, then by the ``arrival`` columns."""
+    undated, unscraped = F.isnull("hearing_date").alias("undated"), F.isnull("scraped_on").alias("unscraped")
+    return F.struct(undated, "hearing_date", unscraped, "scraped_on", *arrival)
 
 
 def latest_values(

@@ -11,6 +11,7 @@ from docketry.functions.case_numbers import is_case_number
 from docketry.functions.dates import readable_time
 from docketry.functions.history import DISMISSALS, WRIT
 from docketry.functions.text import code, or_blank
+from docketry.operators.derive import with_outcome_flags
 from docketry.operators.latest import latest_values
 
 
@@ -76,6 +77,19 @@ def parties_by_role(party_lines: DataFrame) -> DataFrame:
     return _lines_per_scrape(party_lines, line).withColumns(parties.party_lists("lines") | counts).drop("lines")
 
 
+def _latest_scrapes(log: DataFrame) -> DataFrame:
+    """The lines of each case's latest scrape. They are matched by scrape, so a much-read case is spread out."""
+    latest = F.max_by("scrape_id", F.struct("scraped_on", "scrape_id")).alias("scrape_id")
+    return log.join(log.groupBy("case_number").agg(latest), ["scrape_id", "case_number"], "left_semi")
+
+
+def latest_case_records(actions: DataFrame, party_lines: DataFrame) -> DataFrame:
+    """Per case of either log: its parties and history as each log last saw them, and the flags of that history."""
+    sides = parties_by_role(_latest_scrapes(party_lines)).drop("scrape_id", "num_plaintiffs", "num_defendants")
+    histories = assemble_histories(_latest_scrapes(actions)).select("case_number", "action_history")
+    return with_outcome_flags(sides.join(histories, "case_number", "full"))
+
+
 def compact_actions(actions: DataFrame) -> DataFrame:
     """One row per case, date text and action code, with its latest status and the scrapes that showed it."""
     key = ["case_number", "act_date", "action_code"]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named
-from docketry.operators.derive import with_calendar
+from docketry.functions.text import or_blank
+from docketry.operators.derive import is_eviction, with_calendar, with_outcome_flags
+from docketry.operators.joins import SALT, salted
 from docketry.operators.latest import latest_values, recency
-from docketry.operators.skew import SALT, salted
 from docketry.schema import CALENDAR_COLUMNS, DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
 from docketry.sources.headers import with_table_names
 
@@ -61,6 +62,27 @@ def collapse_cases(records: DataFrame, columns: Sequence[str], rank: Column, *ag
     return with_calendar(values.join(last_hearings(records), "case_number"))
 
 
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """The eviction cases of a typed sheet with one row each, since a merge keeps repeated rows for good.
+
+    Every column, notes included, takes its latest value that is not blank, so a note written on any copy
+    survives unless a later copy has one too. The calendar and the flags are computed afresh. A case keeps
+    its first ``row_id``; one without any date drops out.
+    """
+    rows = stored.where(is_eviction())
+    texts = [name for name in carried_columns(rows) if name not in FLAG_COLUMNS]
+    cases = latest_values(
+        rows.withColumns({name: F.when(F.trim(named(name)) != "", named(name)) for name in texts}),
+        ["case_number"],
+        ["hearing_date", "num_hearings", *texts],
+        F.struct("hearing_date", "scraped_on", "row_id"),
+        F.min("row_id").alias("row_id"),
+    )
+    filled = cases.withColumns({name: or_blank(named(name)) for name in texts})
+    dated = filled.where(F.isnotnull("hearing_date")).withColumn("num_hearings", F.coalesce("num_hearings", F.lit(1)))
+    return in_table_order(with_outcome_flags(with_calendar(dated)))
+
+
 def _as_batch(batch: DataFrame, row_id: str) -> DataFrame:
     return with_table_names(batch).withColumn("row_id", F.col(row_id)).drop(*DELIVERY_COLUMNS)
 

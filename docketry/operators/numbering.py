@@ -22,7 +22,8 @@ def number_rows(
     checkpointed before they are used twice.
     """
     ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    ranges = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    ranges = checkpoint(ranges)
     piece = [*within, "_range"]
 
     subtotals = ranges.groupBy(*piece).agg(

@@ -34,7 +34,8 @@ def build_payloads(
         F.struct("row_no", F.struct(*order).alias("member"), element.alias("element")).alias("record"),
     )
     key = [*within, "payload_no"]
+    in_order = F.sort_array(F.collect_list("record")).alias("records")
     # Grouping by ranges leaves the bodies in order without a further shuffle.
-    grouped = numbered.repartitionByRange(*key).groupBy(*key).agg(F.sort_array(F.collect_list("record")).alias("records"))
+    grouped = numbered.repartitionByRange(*key).groupBy(*key).agg(in_order).sortWithinPartitions(*key)
     body = F.concat(F.lit('{"records":['), F.array_join(F.col("records.element"), ","), F.lit("]}"))
-    return grouped.select(*key, F.col("records.member").alias("members"), body.alias("payload")).sortWithinPartitions(*key)
+    return grouped.select(*key, F.col("records.member").alias("members"), body.alias("payload"))

@@ -23,7 +23,8 @@ def first_record_per_hearing(records: DataFrame) -> DataFrame:
 def latest_known_values(records: DataFrame) -> DataFrame:
     """One row per case of any type, each column holding its latest non-null value, with ``num_records``."""
     dated = with_hearing_day(records.where(is_case_number()))
-    return latest_values(dated, ["case_number"], CASE_COLUMNS[1:], recency("record_id"), F.count("*").alias("num_records"))
+    num_records = F.count("*").alias("num_records")
+    return latest_values(dated, ["case_number"], CASE_COLUMNS[1:], recency("record_id"), num_records)
 
 
 def latest_records(records: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ class Scrape:
 
     def fingerprint(self) -> str:
         """A text that is equal for scrapes that used the same pages for the same requests."""
-        requests, digest = self.outcomes.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("request_key", "page_id")))).first()
+        pages_used = F.hex(F.bit_xor(F.xxhash64("request_key", "page_id")))
+        requests, digest = self.outcomes.agg(F.count("*"), pages_used).first()
         return f"{requests}-{digest or 0}"
 
 

@@ -9,5 +9,6 @@ def fill_gaps(counts: DataFrame, day: str, step_days: int = 1) -> DataFrame:
     next_day = F.lead(day).over(Window.orderBy(day))
     spans = counts.withColumn("_span", F.coalesce(F.datediff(next_day, day) - 1, F.lit(0)))
     steps = spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_span", F.lit(step_days))))
-    values = [F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in counts.columns if name != day]
+    is_given = F.col("_offset") == 0
+    values = [F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in counts.columns if name != day]
     return steps.select(F.date_add(day, "_offset").alias(day), *values)

@@ -8,8 +8,8 @@ from docketry.functions.columns import let
 from docketry.functions.parties import in_role
 from docketry.functions.text import unless_blank
 from docketry.operators.county import COUNTY_CASE_KEY
+from docketry.operators.joins import directory_join
 from docketry.operators.latest import latest_rows
-from docketry.operators.skew import directory_join
 
 # The id of the party table, the headings of its columns and its names for the two sides.
 PARTY_TABLE = "partyTable"
@@ -58,7 +58,21 @@ def with_terminal_parties(docket: DataFrame, pages: DataFrame) -> DataFrame:
         .when(~F.col("has_parties"), "failed")
         .otherwise("not_fetched")
     )
-    return cases.join(_lookups(pages), "case_number", "left").select(*cases.columns, *ROLES, state.alias("lookup_state"))
+    looked_up = cases.join(_lookups(pages), "case_number", "left")
+    return looked_up.select(*cases.columns, *ROLES, state.alias("lookup_state"))
+
+
+def lookup_requests(cases: DataFrame, pages: DataFrame) -> DataFrame:
+    """The well-formed state numbers among the cases whose parties no page shows yet, with their ``lookup_path``.
+
+    ``num_attempts`` counts the pages that were fetched for a number in vain.
+    """
+    attempts = pages.groupBy("case_number").agg(
+        F.count("*").alias("num_attempts"), F.bool_or(_party_table().isNotNull()).alias("found")
+    )
+    wanted = cases.select("case_number").distinct().withColumn("lookup_path", case_numbers.lookup_path("case_number"))
+    tried = wanted.join(attempts, "case_number", "left").fillna({"num_attempts": 0, "found": False})
+    return tried.where(F.isnotnull("lookup_path") & ~F.col("found")).drop("found")
 
 
 def split_case_numbers(cases: DataFrame, counties: DataFrame) -> DataFrame:

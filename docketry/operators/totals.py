@@ -62,8 +62,8 @@ def weekly_totals(cases: DataFrame) -> DataFrame:
 def iso_weekly_totals(cases: DataFrame) -> DataFrame:
     """Totals per Monday-to-Sunday week."""
     totals = outcome_totals(_dated(cases).groupBy(week_start("hearing_date").alias("week_start")))
-    iso_year = F.extract(F.lit("YEAROFWEEK"), F.col("week_start"))
-    return totals.select("week_start", iso_year.alias("iso_year"), F.weekofyear("week_start").alias("iso_week"), *MEASURES)
+    iso_year = F.extract(F.lit("YEAROFWEEK"), F.col("week_start")).alias("iso_year")
+    return totals.select("week_start", iso_year, F.weekofyear("week_start").alias("iso_week"), *MEASURES)
 
 
 def monthly_totals(cases: DataFrame) -> DataFrame:

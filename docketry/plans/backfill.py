@@ -37,7 +37,8 @@ def _usable_rows(files: DataFrame, run_date: date | str, missing_as_blank: bool
 def _with_note_columns(rows: DataFrame) -> DataFrame:
     """Replace the map of notes by one column for each heading in use."""
     notes = note_columns(rows.select(F.map_keys(backups.NOTES).alias("headings")), always=FILE_NOTES)
-    return rows.withColumns({name: F.col(backups.NOTES)[heading] for name, heading in notes.items()}).drop(backups.NOTES)
+    columns = {name: F.col(backups.NOTES)[heading] for name, heading in notes.items()}
+    return rows.withColumns(columns).drop(backups.NOTES)
 
 
 def _values_of(rows: DataFrame) -> list[str]:
@@ -81,7 +82,9 @@ def upload_files(files: DataFrame, location: str, run_date: date | str, skip: Co
     return TableStore(files.sparkSession, location).apply_unseen(wanted, "file_name", UPLOADED_FILES, apply)
 
 
-def replay_folder(spark: SparkSession, folder: str, location: str, run_date: date | str, pattern: str = "*.csv") -> Snapshot:
+def replay_folder(
+    spark: SparkSession, folder: str, location: str, run_date: date | str, pattern: str = "*.csv"
+) -> Snapshot:
     """``replay_files`` for the matching files of a folder."""
     return replay_files(backups.files_in_folder(spark, folder, pattern), location, run_date)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from docketry.functions.text import folder_name
 from docketry.operators import county
 from docketry.operators.derive import is_eviction
+from docketry.operators.joins import directory_join
 from docketry.operators.payloads import RECORDS_PER_PAYLOAD, build_payloads
-from docketry.operators.skew import directory_join
 from docketry.schema import CASE_COLUMNS
 from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore

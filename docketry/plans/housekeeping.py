@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from docketry.operators import case_pages, logs
 from docketry.operators.derive import is_eviction
-from docketry.operators.skew import spread_join
+from docketry.operators.joins import rows_with_keys, spread_join
+from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore
 
 ARCHIVE = "archived_pages"
@@ -16,16 +17,16 @@ COMPACT_ACTIONS = "compact_actions"
 def archive_eviction_pages(pages: DataFrame, location: str) -> Snapshot:
     """Publish, unchanged, all pages of the cases that any page shows to be evictions.
 
-    Most of them say so themselves and are copied by the task that reads them. Only the others, such as
-    failed fetches, are shuffled to meet the list of eviction cases.
+    Most of them say so themselves and are copied by the task that reads them. The others, such as failed
+    fetches, are found by their keys, so no page is parsed twice and only those few are shuffled.
     """
-    typed = case_pages.with_status(pages)
     with TableStore(pages.sparkSession, location).transaction() as transaction:
-        transaction.replace(ARCHIVE, typed.where(is_eviction()).select(*pages.columns))
-        evictions = transaction.read(ARCHIVE).select("case_number").distinct()
-        their_pages = spread_join(pages.select("page_id", "case_number"), evictions, ["case_number"], spread_by=["page_id"])
-        others = typed.where(~is_eviction().eqNullSafe(True)).join(their_pages, "page_id", "left_semi")
-        transaction.append(ARCHIVE, others.select(*pages.columns))
+        transaction.replace(ARCHIVE, case_pages.with_status(pages).where(is_eviction()).select(*pages.columns))
+        copied = transaction.read(ARCHIVE)
+        others = pages.select("page_id", "case_number").join(copied, "page_id", "left_anti")
+        evictions = copied.select("case_number").distinct()
+        wanted = checkpoint(spread_join(others, evictions, ["case_number"], spread_by=["page_id"]))
+        transaction.append(ARCHIVE, rows_with_keys(pages, wanted, ["page_id"]))
     return transaction
 
 

@@ -2,16 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import totals
 from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch
 from docketry.operators.numbering import number_rows
 from docketry.schema import TABLE_COLUMNS
+from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.headers import with_table_names
 from docketry.sources.scratch import new_folder
-from docketry.sources.sheet import load_sheet, report_on_sheet
+from docketry.sources.sheet import as_cells, load_sheet, report_on_sheet
 from docketry.sources.store import Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side
 
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 ALL_CASES = "all_cases"
 WEEKLY_TOTALS = "weekly_totals"
 MONTHLY_TOTALS = "monthly_totals"
+SHEET = "sheet"
 
 
 def stored_cases(snapshot: Snapshot, like: DataFrame) -> DataFrame:
@@ -44,13 +46,14 @@ def _write_with_totals(transaction: Transaction, cases: DataFrame) -> None:
     )
 
 
-def write_case_table(transaction: Transaction, cases: DataFrame) -> None:
-    """Replace the case table, ordered by hearing date, and both totals, computed from what was written.
+def _by_hearing_date(cases: DataFrame) -> DataFrame:
+    """The tie-breakers let a crowded day be cut into several ranges."""
+    return cases.orderBy(*[name for name in ("hearing_date", "row_id", "case_number") if name in cases.columns])
 
-    The tie-breakers let a crowded day be cut into several ranges.
-    """
-    order = [name for name in ("hearing_date", "row_id", "case_number") if name in cases.columns]
-    _write_with_totals(transaction, cases.orderBy(*order))
+
+def write_case_table(transaction: Transaction, cases: DataFrame) -> None:
+    """Replace the case table, ordered by hearing date, and both totals, computed from what was written."""
+    _write_with_totals(transaction, _by_hearing_date(cases))
 
 
 def merge_into(transaction: Transaction, batch: DataFrame, row_id: str) -> None:
@@ -70,6 +73,17 @@ def import_sheet(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
     return TableStore(sheet.sparkSession, location).apply_once(f"sheet:{download_id}", load)
 
 
+def export_sheet(spark: SparkSession, location: str) -> str:
+    """Write the store's case table as a CSV sheet for volunteers to add notes to, and return its folder.
+
+    Rows are in order of hearing date across the files. ``read_sheet`` and ``import_sheet`` bring it back.
+    """
+    with TableStore(spark, location).transaction() as transaction:
+        cells = as_cells(_by_hearing_date(transaction.read(ALL_CASES)))
+        transaction.replace(SHEET, cells, format="csv", options=CSV_OPTIONS)
+    return transaction.folders(SHEET)[0]
+
+
 def ingest_batch(batch: DataFrame, location: str, batch_id: str, row_id: str = "record_id") -> Snapshot:
     """Merge a batch of flagged hearings into the store and publish the result, once per ``batch_id``.
 

@@ -45,7 +45,7 @@ SELECT file_name, len(records) AS num_rows, coalesce(usable, 0) AS num_usable,
     list_sort(list_distinct(list_filter(header, lambda name:
         NOT list_contains({["", "party_disposition", *_CASE_HEADINGS, *_EXTRA_HEADINGS]}, name)))) AS note_columns
 FROM ({_FILES})
-    LEFT JOIN (SELECT file_name, count(*) AS usable FROM ({_USABLE_BACKUP_ROWS}) GROUP BY file_name) USING (file_name)"""
+    LEFT JOIN (SELECT file_name, count(*) AS usable FROM ({_USABLE_BACKUP_ROWS}) GROUP BY 1) USING (file_name)"""
 
 WRITE_DOCKET_BACKUPS = f"""
 SELECT hearing_date, coalesce(nullif(room, ''), 'unknown') AS room, count(*) AS num_rows,

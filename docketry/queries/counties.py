@@ -52,3 +52,9 @@ def case_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The looked-up case numbers split into county, year and serial, strictly and loosely."""
     pages = read_table(spark, data_dir, "terminal_pages")
     return terminal.split_case_numbers(pages, read_table(spark, data_dir, "counties"))
+
+
+def terminal_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal paths of the county eviction cases whose parties are still to be fetched."""
+    cases = county.eviction_lines(read_table(spark, data_dir, "county_pages"))
+    return terminal.lookup_requests(cases, read_table(spark, data_dir, "terminal_pages"))

@@ -112,3 +112,11 @@ FROM (
         regexp_extract_all(case_number, 'C([0-9]+)', 1)[2] AS loose_serial
     FROM terminal_pages)
     LEFT JOIN counties USING (county_code)"""
+
+TERMINAL_LOOKUP_REQUESTS = rf"""
+SELECT case_number, regexp_replace(case_number, '{_STATE_NUMBER}', '\1/C/\2/C/\3') AS lookup_path,
+    count(page_id) AS num_attempts
+FROM (SELECT case_number FROM ({_EVICTION_LINES}) EXCEPT SELECT case_number FROM ({TERMINAL_CASE_PARTIES}))
+    LEFT JOIN terminal_pages USING (case_number)
+WHERE regexp_matches(case_number, '{_STATE_NUMBER}')
+GROUP BY case_number"""

@@ -1,8 +1,9 @@
-"""Queries on the docket and case pages of the city court."""
+"""Queries on the docket and case pages of the city court, and on how the fetching of all pages is going."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import case_pages, dockets
+from docketry.functions.requests import REQUEST_FIELDS
+from docketry.operators import case_pages, dockets, fetches
 from docketry.plans import daily, housekeeping
 from docketry.queries.settings import DOCKETS
 from docketry.schema import TABLE_COLUMNS
@@ -65,3 +66,19 @@ def scrape_docket_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "docket_pages"), read_table(spark, data_dir, "case_pages")
     published = daily.publish_scrape(*pages, DOCKETS, new_folder(spark, "scrape"))
     return published.read(daily.SCRAPED_CASES).select(*TABLE_COLUMNS)
+
+
+def docket_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each courtroom's listed hearings ended, month by month: held, continued, vacated or not yet said."""
+    return dockets.dispositions(read_table(spark, data_dir, "docket_pages"))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for pages of any kind whose latest fetch failed."""
+    return fetches.failed_requests(**{name: read_table(spark, data_dir, name) for name in REQUEST_FIELDS})
+
+
+def page_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the courts' tables have had, to notice a change before it empties a column."""
+    names = ("case_pages", "county_pages", "terminal_pages")
+    return fetches.table_layouts(*[read_table(spark, data_dir, name) for name in names])

@@ -159,3 +159,57 @@ SCRAPE_DOCKET_CASES = f"""
 SELECT {sql.CASE_LIST}, {sql.CALENDAR}, writ_of_restitution, evicted_flag,
     count(*) OVER (PARTITION BY case_number, hearing_date) AS num_hearings
 FROM ({SCRAPED_PAGES})"""
+
+DOCKET_DISPOSITIONS = f"""
+WITH hearings AS (
+    SELECT case_number, day, room,
+        coalesce(last(outcome ORDER BY page_id, line_no) FILTER (WHERE outcome <> ''), '') AS disposition
+    FROM (SELECT *, {sql.day("hearing_date")} AS day, {sql.code("disposition")} AS outcome FROM ({DOCKET_LINES}))
+    WHERE {sql.HAS_CASE_NUMBER} AND day IS NOT NULL
+    GROUP BY case_number, day, room)
+SELECT *, num_hearings / sum(num_hearings) OVER (PARTITION BY room, month_start) AS month_share
+FROM (
+    SELECT room, date_trunc('month', day)::DATE AS month_start, disposition, count(*) AS num_hearings
+    FROM hearings GROUP BY ALL)"""
+
+REFETCH_QUEUE = rf"""
+WITH attempts AS (
+    SELECT 'docket_pages' AS page_table, 'date=' || hearing_date || '&room=' || room AS request_key,
+        page_id, scraped_on, html
+    FROM docket_pages
+    UNION ALL SELECT 'case_pages', 'casenumber=' || case_number || '&date=' || hearing_date || '&room=' || room,
+        page_id, scraped_on, html
+    FROM case_pages
+    UNION ALL SELECT 'county_pages', 'county=' || county || '&location=' || court_location, page_id, scraped_on, html
+    FROM county_pages
+    UNION ALL SELECT 'terminal_pages', 'casenumber=' || case_number, page_id, scraped_on, html FROM terminal_pages)
+SELECT page_table, request_key, count(*) AS num_attempts, count(*) FILTER (WHERE failed) AS num_failures,
+    last(scraped_on ORDER BY page_id) AS last_attempt_on,
+    last(scraped_on ORDER BY page_id) FILTER (WHERE NOT failed) AS last_success_on
+FROM (SELECT *, NOT regexp_matches(coalesce({sql.VISIBLE_HTML}, ''), '(?i)<table\b') AS failed FROM attempts)
+GROUP BY page_table, request_key
+HAVING last(failed ORDER BY page_id)"""
+
+
+def _tables_of(pages: str, page_part: str, tables: str, needed: list[str]) -> str:
+    return f"""
+    SELECT page_id, scraped_on, '{page_part}' AS page_part, {needed} AS needed, unnest({tables}) AS markup
+    FROM {pages}"""
+
+
+_DOCKET_HEADINGS = ["Case #", "Date", "Time", "Duration", "Name", "Hearing Type", "Location", "Division"]
+_HEADED_TABLES = [
+    ("case_pages", "party", sql.tables(sql.has_class("party")), ["Party Type", "Name", "Attorney Name"]),
+    ("case_pages", "actions", sql.tables(sql.has_class("actions")), ["Act Date", "Description", "Status"]),
+    ("county_pages", "dockettable", sql.tables(sql.has_id("dockettable")) + "[:1]", _DOCKET_HEADINGS),
+    ("terminal_pages", "partyTable", sql.tables(sql.has_id("partyTable")) + "[:1]", ["Party Name", "Party Type"]),
+]
+
+PAGE_TABLE_LAYOUTS = f"""
+SELECT page_part, headings, count(DISTINCT page_id) AS num_pages, min(scraped_on) AS first_seen,
+    max(scraped_on) AS last_seen,
+    list_filter(needed, lambda heading: NOT list_contains(headings, heading)) AS missing_headings
+FROM (
+    SELECT *, coalesce({sql.grid("markup", sql.tidy_text)}[1], []) AS headings
+    FROM ({" UNION ALL ".join(_tables_of(*table) for table in _HEADED_TABLES)}))
+GROUP BY page_part, headings, needed"""

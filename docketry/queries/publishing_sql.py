@@ -33,7 +33,8 @@ versions AS (
         WITH current_table AS (SELECT * FROM versions),
         next_batch AS (SELECT * FROM turns WHERE turn = (SELECT max(turn) + 1 FROM current_table))
         SELECT * FROM ({_merged("current_table", "next_batch")}), (SELECT DISTINCT turn FROM next_batch)))
-SELECT * EXCLUDE (row_id, turn) FROM versions WHERE turn = (SELECT max(turn) FROM versions) AND case_number IS NOT NULL"""
+SELECT * EXCLUDE (row_id, turn) FROM versions
+WHERE turn = (SELECT max(turn) FROM versions) AND case_number IS NOT NULL"""
 
 PUBLISHED_TOTALS = f"""
 WITH published AS ({INGEST_BATCH_PUBLISH})

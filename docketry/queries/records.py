@@ -71,3 +71,9 @@ def compact_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the action log without the repeats that scraping causes, and return it."""
     actions = read_table(spark, data_dir, "case_actions")
     return housekeeping.compact_action_log(actions, new_folder(spark, "actions")).read(housekeeping.COMPACT_ACTIONS)
+
+
+def case_records_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged case with the parties, history and outcome of its latest scrape."""
+    actions, party_lines = read_table(spark, data_dir, "case_actions"), read_table(spark, data_dir, "case_parties")
+    return logs.latest_case_records(actions, party_lines)

@@ -113,3 +113,16 @@ SELECT case_number, coalesce(act_date, '') AS act_date, action_code, acted_at,
     min(scraped_on) AS first_seen, max(scraped_on) AS last_seen, count(DISTINCT scrape_id) AS num_scrapes
 FROM ({sql.CODED_ACTIONS})
 GROUP BY 1, 2, 3, 4"""
+
+
+def _of_latest_scrape(query: str, log: str) -> str:
+    return f"""
+    SELECT * FROM ({query}) JOIN (SELECT DISTINCT scrape_id, case_number, scraped_on FROM {log})
+        USING (scrape_id, case_number)
+    QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY scraped_on DESC, scrape_id DESC) = 1"""
+
+
+CASE_RECORDS_FROM_LOGS = sql.with_flags(f"""
+SELECT case_number, plaintiff, defendant, plaintiff_attorney, defendant_attorney, action_history
+FROM ({_of_latest_scrape(PARTY_LISTS_BY_ROLE, "case_parties")})
+    FULL JOIN ({_of_latest_scrape(ACTION_HISTORY_ASSEMBLY, "case_actions")}) USING (case_number)""")

@@ -79,6 +79,11 @@ def case_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.milestones(read_table(spark, data_dir, "case_actions"))
 
 
+def default_judgments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing month, how many judgments were given against tenants who had not responded."""
+    return timelines.default_judgments(read_table(spark, data_dir, "case_actions"))
+
+
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which action follows which, how often and after how long."""
     return timelines.transitions(read_table(spark, data_dir, "case_actions"))

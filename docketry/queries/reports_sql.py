@@ -174,6 +174,19 @@ SELECT case_number,
 FROM ({sql.CODED_ACTIONS}) WHERE acted_at IS NOT NULL
 GROUP BY case_number"""
 
+DEFAULT_JUDGMENTS = f"""
+WITH responses AS (
+    SELECT case_number, acted_at::DATE AS day FROM ({sql.CODED_ACTIONS})
+    WHERE action_code IN ('ANSWERFILED', 'ENTRYOFAPPEARANCE', 'STIPULATIONFILED'))
+SELECT date_trunc('month', filed_on)::DATE AS month_start, count(*) AS num_cases, count(judgment_on) AS num_judgments,
+    count(*) FILTER (WHERE by_default) AS num_defaults, count(writ_on) FILTER (WHERE by_default) AS num_default_writs,
+    num_defaults / nullif(num_judgments, 0) AS default_share
+FROM (
+    SELECT *, judgment_on IS NOT NULL AND NOT EXISTS (
+        SELECT * FROM responses WHERE case_number = cases.case_number AND day <= judgment_on) AS by_default
+    FROM ({CASE_MILESTONES}) AS cases WHERE filed_on IS NOT NULL)
+GROUP BY 1"""
+
 ACTION_TRANSITIONS = f"""
 SELECT from_code, to_code, count(*) AS num_transitions, count(DISTINCT case_number) AS num_cases,
     avg(gap) AS avg_days, max(gap)::INTEGER AS max_days

@@ -1,9 +1,12 @@
-"""Queries on the downloaded case sheet: loading it, checking it and totalling it."""
+"""Queries on the downloaded case sheet: loading, checking, tidying, exporting and totalling it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators import audits, totals
-from docketry.sources.sheet import load_sheet, report_on_sheet
+from docketry.operators.merge import without_repeats
+from docketry.plans.ingest import export_sheet
+from docketry.queries.inputs import store_with_sheet
+from docketry.sources.sheet import load_sheet, read_sheet, report_on_sheet
 from docketry.sources.tables import read_table
 
 
@@ -24,6 +27,16 @@ def stale_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_flags(read_table(spark, data_dir, "stored_cases"))
 
 
+def deduplicated_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet with one row per eviction case, keeping the notes written on any of its copies."""
+    return without_repeats(load_sheet(read_table(spark, data_dir, "stored_cases")))
+
+
+def export_case_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the case table as a CSV sheet for volunteers, and return what loading that sheet again gives."""
+    return load_sheet(read_sheet(spark, export_sheet(spark, store_with_sheet(spark, data_dir))))
+
+
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hearings, writs, evictions and their rates per calendar year and ISO week number."""
     return totals.weekly_totals(load_sheet(read_table(spark, data_dir, "stored_cases")))

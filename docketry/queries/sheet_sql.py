@@ -29,6 +29,28 @@ SELECT row_id, case_number, stored_writ, stored_evicted,
 FROM ({sql.with_flags(_SAVED_FLAGS)})
 WHERE stored_writ IS DISTINCT FROM writ_of_restitution OR stored_evicted IS DISTINCT FROM evicted_flag"""
 
+_TEXTS = (*sql.DETAILS, "outreach", "volunteer", "remarks")
+_OLDEST_FIRST = "hearing_date NULLS FIRST, CASE WHEN trim(seen, ' ') <> '' THEN seen END NULLS FIRST, row_id"
+_LAST_FILLED_IN = ", ".join(
+    f"coalesce(last({name} ORDER BY {_OLDEST_FIRST}) FILTER (WHERE trim({name}, ' ') <> ''), '') AS {name}"
+    for name in _TEXTS
+)
+
+_ONE_ROW_PER_CASE = f"""
+SELECT min(row_id) AS row_id, case_number, {_LAST_FILLED_IN},
+    {sql.last_values(("hearing_date", "num_hearings"), _OLDEST_FIRST)}
+FROM (SELECT *, scraped_on AS seen FROM ({sql.LOADED_SHEET})) WHERE case_type = 'FED'
+GROUP BY case_number"""
+
+DEDUPLICATED_SHEET = f"""
+SELECT row_id, {sql.CASE_LIST}, {sql.CALENDAR}, writ_of_restitution, evicted_flag,
+    coalesce(num_hearings, 1) AS num_hearings, outreach, volunteer, remarks
+FROM ({sql.with_flags(_ONE_ROW_PER_CASE)})
+WHERE hearing_date IS NOT NULL"""
+
+EXPORT_CASE_SHEET = f"""
+SELECT * REPLACE (row_number() OVER (ORDER BY hearing_date NULLS FIRST, row_id) AS row_id) FROM ({sql.LOADED_SHEET})"""
+
 _DATED = f"""
 SELECT hearing_date, {sql.CALENDAR}, writ_of_restitution, evicted_flag
 FROM ({sql.LOADED_SHEET}) WHERE hearing_date IS NOT NULL"""

@@ -13,8 +13,9 @@ from docketry.functions import csv_text
 from docketry.functions.columns import ColumnOrName, once, place_of
 from docketry.functions.text import folder_name, or_blank, unless_blank
 from docketry.operators.derive import is_eviction_hearing
-from docketry.operators.skew import shuffle_width
+from docketry.operators.joins import shuffle_width
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
+from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.store import Snapshot, Transaction
 
 # Field texts that stand for a missing value.
@@ -30,17 +31,6 @@ _READ_COLUMNS = (*CASE_COLUMNS, *FLAG_COLUMNS)
 BACKUPS = "backups"
 UNKNOWN_ROOM = "unknown"
 _FOLDERS = ("docket_month", "docket_date", "docket_room")
-_CSV_OPTIONS = {
-    "header": "true",
-    "quoteAll": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    # A file whose fields span lines cannot be split between tasks, so a huge docket gets several.
-    "maxRecordsPerFile": "100000",
-}
 
 
 def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -130,7 +120,7 @@ def write_backups(transaction: Transaction, cases: DataFrame, row_id: str) -> No
     order = (*_FOLDERS, row_id)
     filed = filed.repartitionByRange(shuffle_width(cases.sparkSession), *order).sortWithinPartitions(*order)
     spelled = filed.select(*[F.col(column).alias(header_name(column)) for column in TABLE_COLUMNS], *_FOLDERS)
-    transaction.upsert(BACKUPS, spelled, key=_FOLDERS, partition_by=_FOLDERS, format="csv", options=_CSV_OPTIONS)
+    transaction.upsert(BACKUPS, spelled, key=_FOLDERS, partition_by=_FOLDERS, format="csv", options=CSV_OPTIONS)
 
 
 def read_backups(snapshot: Snapshot, docket: tuple[str, str] | None = None) -> DataFrame:

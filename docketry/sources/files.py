@@ -29,6 +29,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def last_match(self) -> str | None:
+        """For a path that is a glob pattern: the name of the match that sorts last, if there is any."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -3,13 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import cells
 from docketry.functions.case_numbers import MISSING_CASE_NUMBER, is_case_number
+from docketry.functions.columns import named
 from docketry.functions.dates import readable_day
-from docketry.schema import CALENDAR_COLUMNS, FLAG_COLUMNS
+from docketry.functions.text import or_blank
+from docketry.schema import CALENDAR_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
+from docketry.sources.csv_files import read_csv
 from docketry.sources.headers import with_table_names
 
 log = logging.getLogger(__name__)
@@ -26,6 +29,25 @@ class SheetReport:
     unreadable_flags: int
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A download of the sheet as CSV, under the case table's names. Columns that it lacks are blank."""
+    sheet = with_table_names(read_csv(spark, path))
+    return sheet.withColumns({name: F.lit("") for name in TABLE_COLUMNS if name not in sheet.columns})
+
+
+def as_cells(cases: DataFrame) -> DataFrame:
+    """A typed case table as the sheet shows it: under the sheet's headings, with text in every cell."""
+
+    def cell(name: str) -> Column:
+        text = named(name).cast("string")
+        return or_blank(F.initcap(text) if name in FLAG_COLUMNS else text)
+
+    def heading(name: str) -> str:
+        return name if header_name(name) in cases.columns else header_name(name)
+
+    return cases.select(*[cell(name).alias(heading(name)) for name in cases.columns if name != "row_id"])
+
+
 def type_cells(sheet: DataFrame) -> DataFrame:
     """Every row of the sheet, with its date, flags and numbers typed; null where they are unreadable."""
     sheet = with_table_names(sheet)

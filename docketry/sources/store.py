@@ -2,7 +2,7 @@
 
 Spark writes each table into a folder of its own that never changes afterwards::
 
-    LOCATION/all_cases/segment=0000000007-5f3a9c1e/part-....parquet
+    LOCATION/all_cases/segment=0000000007-000-5f3a9c1e/part-....parquet
     LOCATION/_commits/0000000007.json
 
 The newest commit file says which folders make up each table and which inputs they include. It is written
@@ -11,6 +11,7 @@ table it reads. One job at a time may write to a location. Nothing is ever remov
 lists what a retention policy can clear.
 """
 
+import itertools
 import json
 import logging
 import uuid
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.columns import named
+from docketry.operators.joins import rows_with_keys
 from docketry.sources.files import Location
 from docketry.sources.scratch import checkpoint
 from docketry.threads import side_by_side
@@ -51,6 +53,9 @@ class _Table:
         """Oldest first."""
         return sorted(self.generations)
 
+    def of_generation(self, generation: int) -> list[str]:
+        return [segment for segment in self.segments if self.generations[segment] == generation]
+
 
 class Snapshot:
     """The tables of a location as one commit left them.
@@ -62,9 +67,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        commits = [name for name in Location(spark, f"{self.location}/_commits").names() if name.endswith(".json")]
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        state = json.loads(self._commit_file(self.version).read_text()) if commits else {}
+        newest = Location(spark, f"{self.location}/_commits/*.json").last_match()
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        state = json.loads(self._commit_file(self.version).read_text()) if newest else {}
         self.applied: list[str] = state.get("applied", [])
         self.increments: int = state.get("increments", 0)
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
@@ -84,9 +89,10 @@ class Snapshot:
         return self._resolve(name, self._tables[name].segments)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of an upserted table whose key occurs in ``wanted``, without resolving the others."""
+        """The rows of an upserted table whose key occurs in ``wanted``. The others are not shuffled."""
         table = self._tables[name]
-        rows = self._scan(name, table.segments).join(wanted.select(*table.key).distinct(), list(table.key), "left_semi")
+        rows = rows_with_keys(self._scan(name, table.segments), wanted, table.key)
+        # A key occurs once per folder at most.
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_SEGMENT)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _SEGMENT)
 
@@ -119,6 +125,10 @@ class Transaction(Snapshot):
     ``layout`` may give a new table's ``format``, ``options`` and ``partition_by``.
     """
 
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._writes = itertools.count()
+
     def replace(self, name: str, rows: DataFrame, **layout) -> None:
         """Make the rows the whole table."""
         self._tables[name] = _Table(rows.schema.jsonValue(), **layout)
@@ -142,14 +152,15 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, generation: int = 0) -> None:
         table = self._tables[name]
-        segment = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(self._folder(name, segment), table.format, partitionBy=list(table.partition_by), **table.options)
+        segment = f"{self.version + 1:010d}-{next(self._writes):03d}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.format(table.format).options(**table.options).partitionBy(*table.partition_by)
+        writer.save(self._folder(name, segment))
         table.generations[segment] = generation
 
     def _compact(self, name: str) -> None:
         table = self._tables[name]
         generation = 0
-        while len(peers := [s for s in table.segments if table.generations[s] == generation]) >= SEGMENTS_PER_GENERATION:
+        while len(peers := table.of_generation(generation)) >= SEGMENTS_PER_GENERATION:
             generation += 1
             self._write(name, self._resolve(name, peers).hint("rebalance", *table.partition_by), generation)
             for segment in peers:
@@ -202,7 +213,7 @@ class TableStore:
             new_keys = checkpoint(inputs.select(key).join(transaction.read(ledger), key, "left_anti"))
             if new_keys.isEmpty():
                 return transaction
-            inputs = inputs.join(new_keys, key, "left_semi")
+            inputs = rows_with_keys(inputs, new_keys, [key])
         side_by_side(lambda: write(inputs, transaction), lambda: transaction.append(ledger, inputs.select(key)))
         transaction.commit()
         return transaction

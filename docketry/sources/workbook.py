@@ -14,7 +14,7 @@ from docketry.functions.columns import place_of
 from docketry.functions.dates import readable_day
 from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction
-from docketry.operators.skew import spread_join
+from docketry.operators.joins import spread_join
 from docketry.schema import TABLE_COLUMNS, header_name
 
 # Words in the titles of tabs that hold reports rather than cases.

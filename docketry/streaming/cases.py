@@ -21,6 +21,8 @@ COUNTED_RECORDS = "counted_records"
 MONTHLY_TOTALS = "monthly_totals"
 WEEKLY_HEARINGS = "weekly_hearings"
 
+_COUNTED_COLUMNS = ("case_number", "hearing_date", "scraped_on", "record_id", *FLAG_COLUMNS)
+
 
 def keep_case_table(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per eviction case with its latest known values; read it with ``read_case_table``.
@@ -54,8 +56,10 @@ def keep_monthly_totals(records: DataFrame, location: str, every: str | None = N
     month, counts = ["hearing_year", "hearing_month"], totals.MEASURES[:3]
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        rows = flagged_hearings(increment).select("case_number", "hearing_date", "scraped_on", "record_id", *FLAG_COLUMNS)
-        earlier = checkpoint(transaction.lookup(COUNTED_RECORDS, rows)) if COUNTED_RECORDS in transaction else rows.limit(0)
+        rows = flagged_hearings(increment).select(*_COUNTED_COLUMNS)
+        earlier = rows.limit(0)
+        if COUNTED_RECORDS in transaction:
+            earlier = checkpoint(transaction.lookup(COUNTED_RECORDS, rows))
         latest = checkpoint(latest_rows(rows.unionByName(earlier), ["case_number"], recency("record_id")))
 
         withdrawn = totals.monthly_totals(earlier).withColumns({name: -F.col(name) for name in counts})
@@ -77,7 +81,8 @@ def keep_weekly_hearings(records: DataFrame, location: str, every: str | None =
     hearings = eviction_hearings(records).select("case_number", "hearing_date", or_blank("room").alias("room"))
 
     def apply(new_hearings: DataFrame, transaction: Transaction) -> None:
-        parts = new_hearings.select(week_start("hearing_date").alias("week_start"), "room", F.lit(1).alias("num_hearings"))
+        week = week_start("hearing_date").alias("week_start")
+        parts = new_hearings.select(week, "room", F.lit(1).alias("num_hearings"))
         if WEEKLY_HEARINGS in transaction:
             parts = parts.unionByName(transaction.read(WEEKLY_HEARINGS))
         counts = parts.groupBy("week_start", "room").agg(F.sum("num_hearings").alias("num_hearings"))

@@ -49,9 +49,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_increment", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_increment") == F.max("_increment")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-def on_all_cores(increment: DataFrame, key: str) -> DataFrame:
-    """Deal out an increment of a few files of pages, which would otherwise be parsed by as few tasks."""
-    cores = increment.sparkSession.sparkContext.defaultParallelism
-    return increment.repartition(cores, key) if 2 * increment.rdd.getNumPartitions() <= cores else increment

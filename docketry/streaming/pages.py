@@ -9,11 +9,11 @@ from docketry.functions.text import or_blank
 from docketry.operators.case_pages import conceal_other_cases, failures_of, parse_pages, records_of
 from docketry.operators.derive import dated_hearings, flagged_hearings
 from docketry.operators.dockets import listed_cases
-from docketry.operators.skew import grid_join
+from docketry.operators.joins import grid_join
 from docketry.schema import HEARING_KEY
 from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Transaction
-from docketry.streaming.increments import on_all_cores, publish_increments
+from docketry.streaming.increments import publish_increments
 from docketry.threads import side_by_side
 
 ACCEPTED_RECORDS = "accepted_records"
@@ -31,7 +31,7 @@ def take_in_case_pages(pages: DataFrame, location: str, every: str | None = None
     """
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        parsed = checkpoint(conceal_other_cases(parse_pages(on_all_cores(increment, "page_id"))))
+        parsed = checkpoint(conceal_other_cases(parse_pages(increment)))
         side_by_side(
             lambda: transaction.append(ACCEPTED_RECORDS, flagged_hearings(records_of(parsed))),
             lambda: transaction.append(ERRORS, failures_of(parsed)),
@@ -40,19 +40,23 @@ def take_in_case_pages(pages: DataFrame, location: str, every: str | None = None
     return publish_increments(pages, location, apply, every)
 
 
-def match_pages(docket_pages: DataFrame, case_pages: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def match_pages(
+    docket_pages: DataFrame, case_pages: DataFrame, location: str, every: str | None = None
+) -> StreamingQuery:
     """Append to ``page_pairs`` each docket page with each case page that it lists, fetched the same day.
 
     Either side may come first and by any delay. A stream-stream join would have to hold every page in
     executor state for ever, so the keys seen so far are kept in the table ``sightings`` instead, and an
     increment reads only those of its own scrape days.
     """
-    fetches = case_pages.select("page_id", *HEARING_KEY, "scraped_on", (or_blank("html") != "").alias("has_content"))
-    both = docket_pages.unionByName(fetches, allowMissingColumns=True)
-    pages = both.withColumn("scrape_day", readable_day("scraped_on")).where(F.isnotnull("scrape_day")).drop("scraped_on")
+    listings = listed_cases(docket_pages).drop("line_no")
+    fetches = dated_hearings(case_pages).withColumn("has_content", or_blank("html") != "").drop("html")
+    # A sighting with a null has_content is a line of a docket page; any other is a case page.
+    both = listings.unionByName(fetches, allowMissingColumns=True).withColumn("scrape_day", readable_day("scraped_on"))
+    sightings = both.where(F.isnotnull("scrape_day")).select("page_id", *_MATCH_KEY, "has_content")
 
     def apply(increment: DataFrame, transaction: Transaction) -> None:
-        new = checkpoint(_sightings(on_all_cores(increment, "page_id")))
+        new = checkpoint(increment.distinct())
         pairs = _pairs(new, new)
         if SIGHTINGS in transaction:
             first_day, last_day = new.agg(F.min("scrape_day"), F.max("scrape_day")).first()
@@ -63,14 +67,7 @@ def match_pages(docket_pages: DataFrame, case_pages: DataFrame, location: str, e
             lambda: transaction.append(SIGHTINGS, new.sortWithinPartitions("scrape_day")),
         )
 
-    return publish_increments(pages, location, apply, every)
-
-
-def _sightings(pages: DataFrame) -> DataFrame:
-    """One row per case page, and one with a null ``has_content`` per docket page and case that it lists."""
-    is_docket = F.isnull("has_content")
-    listings = listed_cases(pages.where(is_docket).drop("case_number")).drop("line_no").distinct()
-    return listings.unionByName(dated_hearings(pages.where(~is_docket)).drop("html"))
+    return publish_increments(sightings, location, apply, every)
 
 
 def _pairs(docket_side: DataFrame, case_side: DataFrame) -> DataFrame:
