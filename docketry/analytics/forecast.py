@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.derive import eviction_hearings
@@ -11,6 +11,7 @@ from docketry.schema import COURTROOMS, HEARING_KEY
 from docketry.sources.scratch import checkpoint
 
 _YEAR = 52
+_CALENDAR_YEAR = 365.25 / 7
 _YEARS_OF_HISTORY = 5
 # A week's season is judged together with this many weeks on either side.
 _NEIGHBOURS = 2
@@ -33,7 +34,7 @@ def forecast_hearings(
     hearings = eviction_hearings(records.where(F.col("room").isin(*rooms))).select(*HEARING_KEY).distinct()
     calendar = records.sparkSession.range(-_YEARS_OF_HISTORY * _YEAR, weeks, numPartitions=1).select(
         F.col("id").alias("week"),
-        F.pmod("id", F.lit(_YEAR)).alias("week_of_year"),
+        _week_of_year("id"),
         F.explode(F.array_distinct(F.lit(list(rooms)))).alias("room"),
     )
     counts = checkpoint(calendar.join(hearings.groupBy("room", week).count(), ["room", "week"], "left").fillna(0))
@@ -52,6 +53,11 @@ def forecast_hearings(
     )
 
 
+def _week_of_year(week: str) -> Column:
+    """A number shared by the weeks nearest to one calendar date, which 52 weeks would miss more each year."""
+    return (F.round(F.pmod(week, F.lit(_CALENDAR_YEAR))).cast("int") % _YEAR).alias("week_of_year")
+
+
 def _season(past: DataFrame) -> DataFrame:
     """Per ``week_of_year``, how busy the court is compared with an ordinary week of the same year.
 
@@ -64,4 +70,4 @@ def _season(past: DataFrame) -> DataFrame:
     near = ratios.withColumn("near", F.explode(F.sequence(F.col("week") - _NEIGHBOURS, F.col("week") + _NEIGHBOURS)))
     evidence = F.count("ratio")
     season = (evidence * F.median("ratio") + _NEUTRAL_WEEKS) / (evidence + _NEUTRAL_WEEKS)
-    return near.groupBy(F.pmod("near", F.lit(_YEAR)).alias("week_of_year")).agg(season.alias("season"))
+    return near.groupBy(_week_of_year("near")).agg(season.alias("season"))

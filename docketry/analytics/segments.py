@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.analytics.landlords import with_plaintiff_code
+from docketry.functions.columns import place_of
 from docketry.functions.text import is_filled_in
 from docketry.sources.scratch import checkpoint
 from docketry.threads import side_by_side
@@ -31,7 +32,18 @@ def _standardised_point(profiles: DataFrame) -> Column:
     spreads = [F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for axis in axes]
     scales = profiles.agg(*[F.struct(F.avg(axis), spread) for axis, spread in zip(axes, spreads)]).first()
     coordinates = [(axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)]
-    return array_to_vector(F.array(*coordinates))
+    return F.array(*coordinates)
+
+
+def _centres(points: DataFrame, kinds: int) -> list[list[float]]:
+    """Up to ``kinds`` centres for distinct points that are weighted by their ``count``."""
+    first_few = [row.point for row in points.take(kinds + 1)]
+    if len(first_few) <= kinds:
+        return first_few
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    starts = [KMeans(k=kinds, weightCol="count", seed=seed, maxIter=50) for seed in range(_STARTS)]
+    models = side_by_side(*[partial(start.fit, vectors) for start in starts])
+    return [centre.tolist() for centre in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
 
 
 def segment_landlords(profiles: DataFrame, kinds: int = 4) -> DataFrame:
@@ -43,15 +55,8 @@ def segment_landlords(profiles: DataFrame, kinds: int = 4) -> DataFrame:
     profiles = checkpoint(profiles)
     point = _standardised_point(profiles)
     points = profiles.groupBy("num_cases", "eviction_share", "attorney_share").count()
-    points = checkpoint(points.withColumn("features", point))
-    if points.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-
-    starts = [KMeans(k=kinds, weightCol="count", seed=seed, maxIter=50) for seed in range(_STARTS)]
-    models = side_by_side(*[partial(start.fit, points) for start in starts])
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+    centres = sorted(_centres(checkpoint(points.withColumn("point", point)), kinds))
 
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = model.transform(profiles.withColumn("features", point))
-    return assigned.select(*profiles.columns, F.get(numbers, "prediction").alias("segment"))
+    distances = [sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres]
+    distances = F.array(*distances).cast("array<double>")
+    return profiles.withColumn("segment", place_of(distances, F.array_min(distances)))

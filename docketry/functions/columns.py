@@ -41,6 +41,6 @@ def after_first(items: ColumnOrName) -> Column:
     return F.filter(items, lambda _, index: index > 0)
 
 
-def place_of(header: ColumnOrName, name: Column | str) -> Column:
-    """The index from 0 of the first header cell with this name; -1 if there is none, where ``get`` gives null."""
-    return (F.array_position(header, name) - 1).cast("int")
+def place_of(items: ColumnOrName, value: Column | str) -> Column:
+    """The index from 0 of an array's first element with this value; -1 if there is none, where ``get`` gives null."""
+    return (F.array_position(items, value) - 1).cast("int")

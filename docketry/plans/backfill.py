@@ -45,36 +45,48 @@ def _values_of(rows: DataFrame) -> list[str]:
     return [name for name in carried_columns(rows) if name not in (*_FILE_ORDER, IS_NEW)]
 
 
+def _with_flags(rows: DataFrame, keep_saved: bool) -> DataFrame:
+    """Type the flags of files that have all six extra columns if ``keep_saved``; compute all others."""
+    flags = history.outcome("action_history")
+    if keep_saved:
+        saved = F.struct(*[cells.flag(name).alias(name) for name in FLAG_COLUMNS])
+        flags = F.when(F.col("needs_derive"), flags).otherwise(saved)
+    return rows.withColumn("flags", flags).select(*_FILE_ORDER, *CASE_COLUMNS, "flags.*", backups.NOTES)
+
+
 def replay_files(files: DataFrame, location: str, run_date: date | str) -> Snapshot:
     """Rebuild the case table and its totals from CSV backups alone.
 
     A file with all six extra columns keeps its own flags, which may have been corrected by hand; others
     get them from their histories. Files without ``scraped_on`` get ``run_date``. Each file is parsed once,
     into ``replayed_rows``, and the table is built from all those rows, so it does not matter in which
-    order or in how many runs the files arrive.
+    order or in how many runs the files arrive. Raises ``ValueError`` if the store holds cases of any other
+    origin, which rebuilding would lose.
     """
 
     def apply(new_files: DataFrame, transaction: Transaction) -> None:
-        saved = F.struct(*[cells.flag(name).alias(name) for name in FLAG_COLUMNS])
-        flags = F.when(F.col("needs_derive"), history.outcome("action_history")).otherwise(saved)
-        new_rows = _usable_rows(new_files, run_date).withColumn("flags", flags)
-        transaction.append(REPLAYED_ROWS, new_rows.select(*_FILE_ORDER, *CASE_COLUMNS, "flags.*", backups.NOTES))
+        if transaction.applied or UPLOADED_FILES in transaction:
+            raise ValueError(f"{location} holds cases that no replay brought; upload the files to it instead.")
+        transaction.append(REPLAYED_ROWS, _with_flags(_usable_rows(new_files, run_date), keep_saved=True))
         rows = _with_note_columns(transaction.read(REPLAYED_ROWS))
         write_case_table(transaction, collapse_cases(rows, _values_of(rows), recency(*_FILE_ORDER)))
 
     return TableStore(files.sparkSession, location).apply_unseen(files, "file_name", REPLAYED_FILES, apply)
 
 
-def upload_files(files: DataFrame, location: str, run_date: date | str, skip: Collection[str] = ()) -> Snapshot:
-    """Merge CSV files, except those named in ``skip``, into the store's case table, recomputing their flags.
+def upload_files(
+    files: DataFrame, location: str, run_date: date | str, skip: Collection[str] = (), *, keep_saved_flags: bool = False
+) -> Snapshot:
+    """Merge CSV files, except those named in ``skip``, into the store's case table. A name is taken once.
 
-    The files' notes count as values, so each case ends with one row holding its latest note of each kind.
-    An empty field overwrites an older value; a column that a file lacks does not.
+    Flags are recomputed, unless ``keep_saved_flags`` has them treated as in ``replay_files``. The files'
+    notes count as values, so each case ends with one row holding its latest note of each kind. An empty
+    field overwrites an older value; a column that a file lacks does not.
     """
 
     def apply(new_files: DataFrame, transaction: Transaction) -> None:
-        flagged = with_outcome_flags(_usable_rows(new_files, run_date, missing_as_blank=True))
-        new_rows = _with_note_columns(checkpoint(flagged.drop(*backups.LAYOUT_COLUMNS)))
+        flagged = _with_flags(_usable_rows(new_files, run_date, missing_as_blank=True), keep_saved_flags)
+        new_rows = _with_note_columns(checkpoint(flagged))
         rows = pool(stored_cases(transaction, like=new_rows), new_rows)
         write_case_table(transaction, collapse_cases(rows, _values_of(rows), recency(IS_NEW, "row_id", *_FILE_ORDER)))
 

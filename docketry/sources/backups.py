@@ -16,6 +16,7 @@ from docketry.operators.derive import is_eviction_hearing
 from docketry.operators.joins import shuffle_width
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
 from docketry.sources.csv_files import CSV_OPTIONS
+from docketry.sources.files import Location, literally
 from docketry.sources.store import Snapshot, Transaction
 
 # Field texts that stand for a missing value.
@@ -34,13 +35,15 @@ _FOLDERS = ("docket_month", "docket_date", "docket_room")
 
 
 def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The non-empty files of a folder whose names match the pattern. ``folder`` may also be a single file.
+    """The non-empty files in and below a folder whose names match the pattern, or the one file that it names.
 
-    Selecting only ``file_name`` opens none of them.
+    A ``file_name`` is the path from the folder down. Selecting only that column opens no file.
     """
-    files = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=pattern)
+    root = Location(spark, str(folder))
+    files = spark.read.load(literally(str(root)), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    above = root.qualified().rpartition("/")[0] if root.is_file() else root.qualified().rstrip("/")
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), text.alias("csv_text"))
+    return files.select(F.substr("path", F.lit(len(above) + 2)).alias("file_name"), text.alias("csv_text"))
 
 
 def _spelled(columns: Sequence[str]) -> Column:

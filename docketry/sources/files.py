@@ -1,10 +1,16 @@
 """Small files and folder listings on whichever file system Spark reads a path from."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached with the session's own Hadoop settings and credentials."""
 
@@ -16,6 +22,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the paths of files."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

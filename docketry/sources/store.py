@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from docketry.functions.columns import named
 from docketry.operators.joins import rows_with_keys
-from docketry.sources.files import Location
+from docketry.sources.files import Location, literally
 from docketry.sources.scratch import checkpoint
 from docketry.threads import side_by_side
 
@@ -67,7 +67,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        newest = Location(spark, f"{self.location}/_commits/*.json").last_match()
+        newest = Location(spark, f"{literally(self.location)}/_commits/*.json").last_match()
         self.version = int(newest.removesuffix(".json")) if newest else 0
         state = json.loads(self._commit_file(self.version).read_text()) if newest else {}
         self.applied: list[str] = state.get("applied", [])
@@ -86,6 +86,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table. Raises ``KeyError`` if none of that name is published."""
+        if name not in self:
+            raise KeyError(f"{self.location} has no table {name}; it has {list(self) or 'none'}.")
         return self._resolve(name, self._tables[name].segments)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ class Snapshot:
     def _scan(self, name: str, segments: Sequence[str]) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table.schema).add(_SEGMENT, "string")
-        folders = [self._folder(name, segment) for segment in segments]
+        folders = [literally(self._folder(name, segment)) for segment in segments]
         rows = self.spark.read.load(folders, table.format, schema, basePath=f"{self.location}/{name}", **table.options)
         return rows.select(*map(named, schema.names)) if table.partition_by else rows
 
@@ -149,6 +151,7 @@ class Transaction(Snapshot):
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = {"applied": self.applied, "increments": self.increments, "tables": tables}
         self._commit_file(self.version + 1).create_text(json.dumps(state))
+        self.version += 1
 
     def _write(self, name: str, rows: DataFrame, generation: int = 0) -> None:
         table = self._tables[name]

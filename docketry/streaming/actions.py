@@ -24,7 +24,7 @@ def keep_case_flags(actions: DataFrame, location: str, every: str | None = None)
         transaction.upsert(CASE_FLAGS, touched, ["case_number"])
 
     flags = case_outcomes(actions).select("case_number", *FLAG_COLUMNS, "last_action_at")
-    return publish_increments(flags, location, apply, every)
+    return publish_increments(flags, location, CASE_FLAGS, apply, every)
 
 
 def raise_writ_alerts(actions: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -35,4 +35,4 @@ def raise_writ_alerts(actions: DataFrame, location: str, every: str | None = Non
 
     writs = coded_actions(actions).where(F.col("action_code") == WRIT)
     alerts = first_sightings(writs.select("case_number", F.col("acted_at").alias("writ_at")))
-    return publish_increments(alerts, location, apply, every)
+    return publish_increments(alerts, location, WRIT_ALERTS, apply, every)

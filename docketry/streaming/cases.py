@@ -39,7 +39,7 @@ def keep_case_table(records: DataFrame, location: str, every: str | None = None)
         cases = fold_ranked(rows, ["case_number"]).join(last_hearings(rows, F.col("num_hearings")), "case_number")
         transaction.upsert(CASES, with_calendar(cases).select(*TABLE_COLUMNS, RANKS), ["case_number"])
 
-    return publish_increments(records, location, apply, every)
+    return publish_increments(records, location, CASES, apply, every)
 
 
 def read_case_table(snapshot: Snapshot) -> DataFrame:
@@ -73,7 +73,7 @@ def keep_monthly_totals(records: DataFrame, location: str, every: str | None = N
             lambda: transaction.replace(MONTHLY_TOTALS, monthly.orderBy(*month)),
         )
 
-    return publish_increments(records, location, apply, every)
+    return publish_increments(records, location, MONTHLY_TOTALS, apply, every)
 
 
 def keep_weekly_hearings(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -88,4 +88,4 @@ def keep_weekly_hearings(records: DataFrame, location: str, every: str | None =
         counts = parts.groupBy("week_start", "room").agg(F.sum("num_hearings").alias("num_hearings"))
         transaction.replace(WEEKLY_HEARINGS, counts)
 
-    return publish_increments(first_sightings(hearings), location, apply, every)
+    return publish_increments(first_sightings(hearings), location, WEEKLY_HEARINGS, apply, every)

@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docketry.sources.files import Location
 from docketry.sources.store import Transaction
 
 
 def publish_increments(
     stream: DataFrame,
     location: str,
+    name: str,
     apply: Callable[[DataFrame, Transaction], None],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that lets ``apply`` write each increment and commits that together with its number.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running; otherwise it takes what has arrived and
-    stops. Spark's progress is kept inside ``location``, so a location belongs to one stream. If the query
-    stops between the store's commit and Spark's, the increment comes again and is not applied again.
+    stops. If it stops between the store's commit and Spark's, the increment comes again and is not applied
+    again. Spark's progress is kept inside ``location``, which belongs to the first stream that feeds it: a
+    stream of another ``name`` raises ``ValueError``.
     """
+    progress = f"{location}/_streams"
+    if others := [other for other in Location(stream.sparkSession, progress).names() if other != name]:
+        raise ValueError(f"{location} is already fed by the stream of {others[0]}.")
 
     def on_increment(increment: DataFrame, number: int) -> None:
         transaction = Transaction(increment.sparkSession, location)
@@ -37,7 +43,7 @@ def publish_increments(
 
     writer = stream.writeStream.foreachBatch(on_increment).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{location}/_stream")
+    return writer.start(checkpointLocation=f"{progress}/{name}")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

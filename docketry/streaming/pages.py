@@ -37,7 +37,7 @@ def take_in_case_pages(pages: DataFrame, location: str, every: str | None = None
             lambda: transaction.append(ERRORS, failures_of(parsed)),
         )
 
-    return publish_increments(pages, location, apply, every)
+    return publish_increments(pages, location, ACCEPTED_RECORDS, apply, every)
 
 
 def match_pages(
@@ -67,7 +67,7 @@ def match_pages(
             lambda: transaction.append(SIGHTINGS, new.sortWithinPartitions("scrape_day")),
         )
 
-    return publish_increments(sightings, location, apply, every)
+    return publish_increments(sightings, location, PAGE_PAIRS, apply, every)
 
 
 def _pairs(docket_side: DataFrame, case_side: DataFrame) -> DataFrame:
