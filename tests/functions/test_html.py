@@ -88,4 +88,5 @@ def test_records_go_by_the_first_heading_of_a_name(spark):
     columns = {"a": "A", "b": "B", "c": "C"}
     whole, short = {"a": "2", "b": "1", "c": None}, {"a": None, "b": "short", "c": None}
     assert evaluate(spark, lambda text: html.records(text, columns), [table])[table] == [whole]
-    assert evaluate(spark, lambda text: html.records(text, columns, drop_ragged=False), [table])[table] == [whole, short]
+    with_ragged = evaluate(spark, lambda text: html.records(text, columns, drop_ragged=False), [table])
+    assert with_ragged[table] == [whole, short]

@@ -1,0 +1,30 @@
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
+
+import pytest
+
+from docketry.sources import scratch
+from docketry.threads import side_by_side
+
+
+def test_checkpoints_are_files_in_the_shared_folder(spark):
+    rows = scratch.checkpoint(spark.range(3))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert folder.is_relative_to(urlparse(scratch.shared_folder(spark)).path)
+    assert any(folder.glob("rdd-*/part-*"))
+    assert rows.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_run_side_by_side_all_finish_before_an_error_is_raised(spark):
+    done = []
+    assert side_by_side(lambda: 1, lambda: 2) == [1, 2]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+    assert done == [3]

@@ -20,7 +20,6 @@ SETTLED = f"{EVICTED}, 03/12/2020|Dismissed With Prejudice|"
 PARTIES = (("PLAINTIFF", "OAK FLATS LLC", "LEE"), ("DEFENDANT", "DOE, ANN", ""))
 ACTIONS = (("02/20/2020", "Complaint Filed", "Complete"),)
 COUNTY_HEADER = ("Date", "Name", "Case #", "Hearing Type")
-CASE_HEADINGS = [header_name(column) for column in CASE_COLUMNS]
 
 _TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "array<string>": pa.list_(pa.string())}
 

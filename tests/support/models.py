@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 _CLOCKS = {"": "", r" \d\d:\d\d:\d\d": " %H:%M:%S", r" \d\d?:\d\d [AP]M": " %I:%M %p"}
 _DAYS = {r"\d{4}-\d\d-\d\d": "%Y-%m-%d", r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y"}
+_DISMISSAL = "DISMISSEDWITH(OUT)?PREJUDICE"
 
 
 def moment(text: str | None) -> datetime | None:
@@ -28,14 +29,15 @@ def code(text: str | None) -> str:
 def outcome(history: str | None) -> dict[str, bool]:
     entries = [(entry + "|").split("|") for entry in (history or "").split(",")]
     writs = [moment(time) for time, what, *_ in entries if code(what) == "WRITOFRESTITUTION"]
-    dismissals = [moment(time) for time, what, *_ in entries if re.fullmatch("DISMISSEDWITH(OUT)?PREJUDICE", code(what))]
+    dismissals = [moment(time) for time, what, *_ in entries if re.fullmatch(_DISMISSAL, code(what))]
     timed_writs = list(filter(None, writs))
     undone = bool(timed_writs) and any(time and time >= max(timed_writs) for time in dismissals)
     return {"writ_of_restitution": bool(writs), "evicted_flag": bool(writs) and not undone}
 
 
 def is_eviction_hearing(row: dict) -> bool:
-    return row["case_type"] == "FED" and row["case_number"] not in (None, "", "nan") and bool(moment(row["hearing_date"]))
+    has_number = row["case_number"] not in (None, "", "nan")
+    return row["case_type"] == "FED" and has_number and bool(moment(row["hearing_date"]))
 
 
 def components(links: Iterable[tuple[Hashable, Hashable]]) -> dict:

@@ -88,7 +88,8 @@ class _Draws(random.Random):
 
     def party(self) -> tuple[str, str, str]:
         role = self.pick("PLAINTIFF", "PLAINTIFF", "DEFENDANT", "DEFENDANT", "Defendant")
-        return role, self.choice(_LANDLORDS if role == "PLAINTIFF" else _TENANTS), self.pick("", "", "LEE", "Lee.", "KIM")
+        name = self.choice(_LANDLORDS if role == "PLAINTIFF" else _TENANTS)
+        return role, name, self.pick("", "", "LEE", "Lee.", "KIM")
 
     def action(self) -> tuple[str, str, str]:
         return self.pick(self.day(), *_TIMES[:2], self.choice(_TIMES)), self.choice(_ACTIONS), self.pick("", "Done")
@@ -103,7 +104,8 @@ class _Draws(random.Random):
 
     def case_page(self, page_id: int) -> dict:
         parties = [*self.some(self.party, 2), *builders.PARTIES[self.pick(0, 0, 0, 1) :], ("ragged",)]
-        html = builders.case_html(self.pick("FED", "FED", "FED", "MONEY"), parties, self.some(self.action, 5), "A & <B>")
+        case_type = self.pick("FED", "FED", "FED", "MONEY")
+        html = builders.case_html(case_type, parties, self.some(self.action, 5), title="A & <B>")
         html = html.replace("Total:", self.pick(*["Total:"] * 6, "Type:", "Sum:"))
         return self.or_failed(builders.case_page(page_id, self.number(6), html=html, **self.asked()))
 
@@ -167,7 +169,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "docket_pages": [draws.docket_page(number) for number in range(60)],
         "case_pages": [draws.case_page(number) for number in range(120)],
         "case_records": [
-            {"record_id": number, "batch_no": draws.pick(-1, 2, 10)} | draws.holed(draws.case()) for number in range(300)
+            {"record_id": number, "batch_no": draws.pick(-1, 2, 10)} | draws.holed(draws.case())
+            for number in range(300)
         ],
         "stored_cases": [draws.sheet_row(number) for number in range(90)],
         "backup_files": [draws.backup_file(number) for number in range(50)],

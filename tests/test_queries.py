@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
 
 import pytest
 
@@ -86,5 +87,10 @@ def test_reports_scan_only_the_rows_and_columns_that_they_need(spark, odd_data,
 
 
 def test_top_filers_are_cut_before_the_shuffle(spark, odd_data):
-    limits = [line for line in plan_of(QUERIES["top_filers_by_month"](spark, str(odd_data))).splitlines() if "Limit" in line]
-    assert any("Partial" in line for line in limits)
+    plan = plan_of(QUERIES["top_filers_by_month"](spark, str(odd_data)))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    assert [line for line in listed if line.startswith("- ")] == [f"- `{n}`: {q.__doc__}" for n, q in QUERIES.items()]
