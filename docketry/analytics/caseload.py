@@ -106,11 +106,9 @@ def outreach_list(cases: DataFrame, as_of: date) -> DataFrame:
     """Each named tenant with a hearing on or after ``as_of`` who has no attorney and has not been contacted."""
     is_looked_after = is_filled_in("defendant_attorney") | is_filled_in("outreach")
     waiting = cases.where((F.col("hearing_date") >= as_of) & ~is_looked_after)
-    names = parties.defendant_names("defendant")
-    return waiting.withColumn("defendant_code", F.explode(parties.tenant_codes(names))).select(
+    return waiting.select(
         "case_number",
-        "defendant_code",
-        parties.first_name_with_code(names, F.col("defendant_code")).alias("defendant_name"),
+        F.inline(parties.tenants(parties.defendant_names("defendant"))).alias("defendant_code", "defendant_name"),
         "hearing_date",
         F.datediff("hearing_date", F.lit(as_of)).alias("days_until"),
         "room",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docketry.analytics.networks import MIN_TYPO_LENGTH, with_component
 from docketry.functions import parties
-from docketry.functions.columns import once, place_of
+from docketry.functions.columns import once
 from docketry.functions.text import code, is_filled_in
 from docketry.operators.components import one_edit_links, shared_key_links
 from docketry.operators.joins import spread_join
@@ -48,15 +48,11 @@ def tenant_mentions(city_cases: DataFrame, county_cases: DataFrame) -> DataFrame
     county = county_cases.withColumns(
         {"source": F.lit("county"), "names": F.split("defendant", ";"), "evicted_flag": F.lit(False)}
     )
-    columns = ("source", "case_number", "plaintiff", "evicted_flag", "names")
-    cases = city.select(*columns).union(county.select(*columns)).select("*", once(codes=F.transform("names", code)))
-
-    tenants = parties.without_stand_ins("codes")
-    household = F.when(F.size(tenants) > 1, F.xxhash64(F.sort_array(tenants)))
-    first_spellings = F.transform(tenants, lambda tenant: F.trim(F.get("names", place_of("codes", tenant))))
-    return cases.withColumn("household", household).select(
-        *columns[:-1], "household", F.explode(first_spellings).alias("tenant_name")
-    )
+    columns = ("source", "case_number", "plaintiff", "evicted_flag")
+    cases = city.select(*columns, "names").union(county.select(*columns, "names"))
+    household = F.when(F.size("tenants") > 1, F.xxhash64(F.sort_array("tenants.code")))
+    households = cases.select(*columns, once(tenants=parties.tenants("names"))).withColumn("household", household)
+    return households.select(*columns, "household", F.explode("tenants.name").alias("tenant_name"))
 
 
 def _with_tenancy(mentions: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def import_sheet(spark: SparkSession, csv: str, store: str, batch_id: str) -> Sn
     return ingest.import_sheet(read_sheet(spark, csv), store, batch_id)
 
 
+def import_notes(spark: SparkSession, csv: str, store: str, batch_id: str) -> Snapshot:
+    """Take over only the notes of a CSV download of the case sheet."""
+    return ingest.import_notes(read_sheet(spark, csv), store, batch_id)
+
+
 def export_sheet(spark: SparkSession, store: str) -> str:
     """Write the store's case table as a CSV sheet."""
     return ingest.export_sheet(spark, store)

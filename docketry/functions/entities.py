@@ -1,41 +1,34 @@
 """Decoding HTML character references such as ``&amp;``, ``&#39;`` and ``&#xE9;``."""
 
-import json
 from html import unescape
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import ColumnOrName, let
+from docketry.functions.columns import ColumnOrName
 
 # Spark searches a map from its start, so the names that pages mostly use come before the rest of HTML 4.
-_NAMES = ("amp", "lt", "gt", "quot", "apos", "nbsp", "AMP", "LT", "GT", "QUOT", *name2codepoint)
-_NAMED = json.dumps({name: unescape(f"&{name};") for name in _NAMES})
-_REFERENCE_OR_TEXT = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w++);|&|[^&]++"
+_NAMES = dict.fromkeys(("amp", "lt", "gt", "quot", "apos", "nbsp", "AMP", "LT", "GT", "QUOT", *name2codepoint))
+_POINTS = ",".join(f"{name}:{ord(unescape(f'&{name};'))}" for name in _NAMES)
+
+# Browsers read the numbers 128 to 159 as Windows-1252, which is what old pages mean: &#146; is an apostrophe.
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
-# Browsers read these numbers as Windows-1252, which is what old pages mean by them: &#146; is an apostrophe.
-_WINDOWS_POINTS = range(0x80, 0xA0)
+_REFERENCE_OR_TEXT = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w++);|&|[^&]++"
+_POINT_OF_PIECE = f"""int(CASE
+    WHEN piece ILIKE '&#x%' THEN conv(btrim(piece, '&#xX;'), 16, 10)
+    WHEN piece LIKE '&#%' THEN btrim(piece, '&#;')
+    WHEN piece LIKE '&%' THEN try_element_at(str_to_map('{_POINTS}'), btrim(piece, '&;')) END)"""
+_CHARACTER_OF_POINT = f"""CASE
+    WHEN point IS NULL THEN piece
+    WHEN point = 0 OR point > {0x10FFFF} OR point BETWEEN {0xD800} AND {0xDFFF} THEN '\N{REPLACEMENT CHARACTER}'
+    WHEN point BETWEEN 128 AND 159 THEN substr('{_WINDOWS_CHARACTERS}', point - 127, 1)
+    ELSE decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32') END"""
 
 
 def decode_entities(text: ColumnOrName) -> Column:
     """Decode numeric and named references in one pass, so that ``&amp;lt;`` gives ``&lt;``. Unknown ones stay."""
-
-    def decoded(piece: Column) -> Column:
-        digits = F.btrim(piece, F.lit("&#xX;"))
-        point = F.when(piece.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
-        by_name = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), F.btrim(piece, F.lit("&;")))
-        known = F.when(piece.startswith("&#"), let(point, _character)).when(piece.startswith("&"), by_name)
-        return F.coalesce(known, piece)
-
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0), decoded), "")
-
-
-def _character(point: Column) -> Column:
-    windows = F.lit("".join(unescape(f"&#{number};") for number in _WINDOWS_POINTS))
-    first, last = _WINDOWS_POINTS[0], _WINDOWS_POINTS[-1]
-    return (
-        F.when(~point.between(1, 0x10FFFF) | point.between(0xD800, 0xDFFF), "�")
-        .when(point.between(first, last), F.substring(windows, point - first + 1, 1))
-        .otherwise(F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
-    )
+    pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
+    decoded = F.expr(f"piece -> transform(array({_POINT_OF_PIECE}), point -> {_CHARACTER_OF_POINT})[0]")
+    return F.array_join(F.call_function("transform", pieces, decoded), "")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import ColumnOrName
+from docketry.functions.columns import ColumnOrName, let, place_of
 from docketry.functions.text import code, or_blank
 
 PLAINTIFF = "PLAINTIFF"
@@ -42,16 +42,20 @@ def defendant_names(defendant: ColumnOrName) -> Column:
     return F.split(or_blank(defendant), r"\|")
 
 
-def without_stand_ins(codes: ColumnOrName) -> Column:
-    """The distinct elements of an array of defendant codes, without those that name nobody."""
+def _without_stand_ins(codes: Column) -> Column:
     return F.array_except(codes, F.lit(list(_STAND_INS)))
 
 
 def tenant_codes(names: ColumnOrName) -> Column:
-    """The distinct codes of the people in an array of defendant names."""
-    return without_stand_ins(F.transform(names, code))
+    """The distinct codes of an array of defendant names, without those that name nobody."""
+    return _without_stand_ins(F.transform(names, code))
 
 
-def first_name_with_code(names: ColumnOrName, name_code: Column) -> Column:
-    """The first of the names that has this code, without outer spaces."""
-    return F.trim(F.get(F.filter(names, lambda name: code(name) == name_code), 0))
+def tenants(names: ColumnOrName) -> Column:
+    """The ``tenant_codes`` as structs of ``code`` and ``name``, its first spelling without outer spaces."""
+
+    def first_of_each(people: Column, codes: Column) -> Column:
+        return F.transform(_without_stand_ins(codes), lambda tenant: people[place_of(codes, tenant)])
+
+    coded = F.transform(names, lambda name: F.struct(code(name).alias("code"), F.trim(name).alias("name")))
+    return let(coded, lambda people: let(people["code"], lambda codes: first_of_each(people, codes)))

@@ -16,7 +16,7 @@ SALT = "_salt"
 
 # Several salts per partition even out the partitions that they hash to.
 _SALTS_PER_PARTITION = 4
-MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_ROWS = 50_000
 ROWS_PER_GRID_SIDE = 5_000
 # A key bitmap has at most 2**20 words of 64 bits, however many keys are set in it.
 _BITMAP_ADDRESS_BITS = 20
@@ -74,25 +74,34 @@ def grid_join(
     return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame of keys and numbers is counted to have few enough rows to broadcast."""
+    return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
+
+
 def directory_join(rows: DataFrame, directory: DataFrame, key: str, *, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a directory of short names, such as the counties: broadcast if it is counted small, else salted."""
-    if directory.offset(MAX_BROADCAST_ROWS).isEmpty():
+    """Left-join a directory of short names, such as the counties: broadcast if it is small, else salted."""
+    if is_small(directory):
         return rows.join(F.broadcast(directory), key, "left")
     return spread_join(rows, directory, [key], spread_by=spread_by, how="left")
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi-join that picks a small part of a large table without shuffling the rest. ``wanted`` is read twice.
+def rows_likely_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and some others, picked where they are read.
 
-    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. Only rows whose bit is set
-    go on to the exact join, so a crowded bitmap costs time and never changes the result.
+    The wanted keys are hashed into a bitmap of bounded size, which is broadcast. The more of them there are,
+    the more other rows pass too.
     """
     digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     word, bit = F.shiftrightunsigned(digest, 64 - _BITMAP_ADDRESS_BITS), F.pmod(digest, F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    likely = rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
-    return likely.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi-join that picks a small part of a large table without shuffling the rest. ``wanted`` is read twice."""
+    return rows_likely_with_keys(rows, wanted, keys).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def with_group_values(

@@ -48,6 +48,7 @@ def fold_ranked(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     were grouped or in which order they came.
     """
     columns = rows.schema[RANKS].dataType.names
-    values = [F.max_by(name, F.col(RANKS)[name]).alias(name) for name in columns]
-    ranks = F.struct(*[F.max(F.col(RANKS)[name]).alias(name) for name in columns])
-    return rows.groupBy(*keys).agg(*values, *aggregates, ranks.alias(RANKS))
+    pairs = {name: F.struct(F.col(RANKS)[name].alias("rank"), F.col(name).alias("value")) for name in columns}
+    folded = rows.withColumns(pairs).groupBy(*keys).agg(*[F.max(name).alias(name) for name in columns], *aggregates)
+    ranks = F.struct(*[F.col(name)["rank"].alias(name) for name in columns])
+    return folded.withColumns({RANKS: ranks} | {name: F.col(name)["value"] for name in columns})

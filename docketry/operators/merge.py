@@ -9,8 +9,8 @@ from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named
 from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction, with_calendar, with_outcome_flags
-from docketry.operators.joins import SALT, salted
-from docketry.operators.latest import latest_values, recency
+from docketry.operators.joins import SALT, salted, spread_join
+from docketry.operators.latest import latest_rows, latest_values, recency
 from docketry.schema import CALENDAR_COLUMNS, DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
 from docketry.sources.headers import with_table_names
 
@@ -32,11 +32,13 @@ def in_table_order(cases: DataFrame) -> DataFrame:
     return cases.select(*leading, *[named(name) for name in cases.columns if name not in leading])
 
 
+def _with_row_id(stored: DataFrame) -> DataFrame:
+    return stored if "row_id" in stored.columns else stored.withColumn("row_id", F.lit(None).cast("long"))
+
+
 def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored and new rows in one frame, told apart by ``IS_NEW``. Columns that a side lacks are null."""
-    if "row_id" not in stored.columns:
-        stored = stored.withColumn("row_id", F.lit(None).cast("long"))
-    stored, new = stored.withColumn(IS_NEW, F.lit(False)), new.withColumn(IS_NEW, F.lit(True))
+    stored, new = _with_row_id(stored).withColumn(IS_NEW, F.lit(False)), new.withColumn(IS_NEW, F.lit(True))
     return stored.unionByName(new, allowMissingColumns=True).where(is_case_number())
 
 
@@ -106,6 +108,21 @@ def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id")
     return in_table_order(merged.drop(SALT))
 
 
+def with_notes_of(stored: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The case table with the notes of a typed sheet that was exported from it, perhaps several merges ago.
+
+    A stored case that is in the sheet gets one row per row there, with that row's notes and ``row_id``.
+    Everything else stays as stored: case values, notes that the sheet has no column for, and other cases.
+    """
+    stored = _with_row_id(with_table_names(stored))
+    edited = sheet.select("case_number", *[named(name) for name in sheet.columns if name not in TABLE_COLUMNS])
+    cases = latest_rows(stored, ["case_number"], F.struct("hearing_date", "row_id")).drop(*edited.columns[1:])
+    annotated = spread_join(edited, cases, ["case_number"], spread_by=["row_id"])
+    listed = sheet.select("case_number").distinct()
+    others = spread_join(stored, listed, ["case_number"], spread_by=["row_id"], how="left_anti")
+    return in_table_order(others.unionByName(annotated, allowMissingColumns=True))
+
+
 def preview_merge(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
     """Per case of the batch: whether ``merge_batch`` would insert it, update it or leave it, and what would change.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.columns import ColumnOrName
+from docketry.operators.joins import is_small
 from docketry.sources.scratch import checkpoint
 
 
@@ -40,7 +41,10 @@ def number_rows(
         F.sum("_weight").over(whole).alias("group_weight"),
     )
 
-    numbered = ranges.join(offsets if within else F.broadcast(offsets), piece)
+    # Without groups there is one offset per range. With many, the rows are shuffled in pieces of at most a range.
+    if within:
+        offsets = checkpoint(offsets)
+    numbered = ranges.join(F.broadcast(offsets) if not within or is_small(offsets) else offsets, piece)
     numbered = numbered.withColumn("row_no", F.col("_place") + F.col("_shift"))
     if weight:
         in_range = F.sum(weight).over(Window.partitionBy(*piece).orderBy("_place"))

@@ -6,41 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.case_pages import conceal_other_cases, parse_pages
-from docketry.operators.derive import derive_columns, with_hearing_day
-from docketry.operators.dockets import DocketRange, case_requests
-from docketry.operators.latest import latest_rows
+from docketry.operators.derive import derive_columns
+from docketry.operators.dockets import DocketRange, case_requests, with_fetched_page
+from docketry.operators.joins import rows_likely_with_keys
 from docketry.schema import CASE_COLUMNS, HEARING_KEY
 from docketry.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
 class Scrape:
-    """What became of each request for a case page. It holds no party of any but eviction cases."""
+    """What became of the requests for case pages. Neither frame holds a party of any but eviction cases.
 
-    outcomes: DataFrame
+    ``cases`` are the eviction records with their extra columns and the ``page_id`` that each was read from.
+    ``errors`` are the requests whose page is missing or failed, with the ``reason``, to be fetched again.
+    """
+
+    cases: DataFrame
+    errors: DataFrame
 
-    def cases(self) -> DataFrame:
-        """The eviction records with their extra columns and the ``page_id`` that each was read from."""
-        return derive_columns(self.outcomes.select("page_id", *CASE_COLUMNS), row_id="page_id")
 
-    def errors(self) -> DataFrame:
-        """The requests whose page is missing or failed, with the ``reason``, so that they can be fetched again."""
-        return self.outcomes.where(F.isnotnull("reason")).select(*HEARING_KEY, "request_key", "page_id", "reason")
+def plan_requests(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange) -> DataFrame:
+    """Each hearing that the dockets list, with the ``page_id`` of its latest case page if it has any."""
+    in_range = dockets.covers_page()
+    requests = with_fetched_page(case_requests(docket_pages.where(in_range)), case_pages.where(in_range))
+    return checkpoint(requests.select(*HEARING_KEY, "request_key", F.col("case_page_id").alias("page_id")))
 
-    def fingerprint(self) -> str:
-        """A text that is equal for scrapes that used the same pages for the same requests."""
-        pages_used = F.hex(F.bit_xor(F.xxhash64("request_key", "page_id")))
-        requests, digest = self.outcomes.agg(F.count("*"), pages_used).first()
-        return f"{requests}-{digest or 0}"
 
+def fingerprint(requests: DataFrame) -> str:
+    """A text that is equal for runs that use the same pages for the same requests."""
+    count, digest = requests.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("request_key", "page_id")))).first()
+    return f"{count}-{digest or 0}"
 
-def scrape(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange) -> Scrape:
-    """Read the latest case page of every case that the dockets list. An earlier page is no fallback.
 
-    Pages are parsed where they are read, so only records are shuffled and never HTML.
+def scrape(requests: DataFrame, case_pages: DataFrame) -> Scrape:
+    """Read the page of each of the ``plan_requests``. An earlier page is no fallback for one that failed.
+
+    Pages are picked and parsed where they are read, so HTML is never shuffled and few are parsed in vain.
     """
-    requests = case_requests(docket_pages.where(dockets.covers_page()))
-    parsed = conceal_other_cases(parse_pages(with_hearing_day(case_pages.where(dockets.covers_page()))))
-    outcomes = requests.join(latest_rows(parsed, HEARING_KEY, F.col("page_id")), list(HEARING_KEY), "left")
-    reason = F.when(F.isnull("page_id"), "missing_page").otherwise(F.col("reason"))
-    return Scrape(checkpoint(outcomes.withColumn("reason", reason)))
+    fetched = requests.where(F.isnotnull("page_id"))
+    parsed = conceal_other_cases(parse_pages(rows_likely_with_keys(case_pages, fetched, ["page_id"])))
+    read = checkpoint(fetched.join(parsed.drop(*HEARING_KEY), "page_id"))
+
+    missing = requests.where(F.isnull("page_id")).withColumn("reason", F.lit("missing_page"))
+    failed = read.where(F.isnotnull("reason")).select(*missing.columns)
+    return Scrape(derive_columns(read.select("page_id", *CASE_COLUMNS), row_id="page_id"), failed.union(missing))

@@ -12,10 +12,10 @@ from docketry.functions.text import or_blank, unless_blank
 from docketry.operators.derive import eviction_hearings, with_calendar, with_outcome_flags
 from docketry.operators.latest import latest_values, recency
 from docketry.operators.merge import IS_NEW, carried_columns, collapse_cases, in_table_order, pool
+from docketry.operators.notes import NOTES, spread_notes, with_other_notes
 from docketry.plans.ingest import stored_cases, write_case_table
-from docketry.schema import CASE_COLUMNS, DETAIL_COLUMNS, FILE_NOTES, FLAG_COLUMNS, header_name
+from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
 from docketry.sources import backups, workbook
-from docketry.sources.headers import note_columns
 from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore, Transaction
 
@@ -34,15 +34,11 @@ def _usable_rows(files: DataFrame, run_date: date | str, missing_as_blank: bool
     return rows.withColumn("scraped_on", F.when(lacks_scrape_day, str(run_date)).otherwise(F.col("scraped_on")))
 
 
-def _with_note_columns(rows: DataFrame) -> DataFrame:
-    """Replace the map of notes by one column for each heading in use."""
-    notes = note_columns(rows.select(F.map_keys(backups.NOTES).alias("headings")), always=FILE_NOTES)
-    columns = {name: F.col(backups.NOTES)[heading] for name, heading in notes.items()}
-    return rows.withColumns(columns).drop(backups.NOTES)
-
-
-def _values_of(rows: DataFrame) -> list[str]:
-    return [name for name in carried_columns(rows) if name not in (*_FILE_ORDER, IS_NEW)]
+def _collapsed(rows: DataFrame, *arrival: str) -> DataFrame:
+    """One row per case, in which notes count as values. Rows of the same days rank by ``arrival``, then by file."""
+    values = [name for name in carried_columns(rows) if name not in (*_FILE_ORDER, IS_NEW)]
+    rank = recency(*arrival, *_FILE_ORDER)
+    return with_other_notes(collapse_cases(rows, values, rank), rows, rank)
 
 
 def _with_flags(rows: DataFrame, keep_saved: bool) -> DataFrame:
@@ -51,7 +47,7 @@ def _with_flags(rows: DataFrame, keep_saved: bool) -> DataFrame:
     if keep_saved:
         saved = F.struct(*[cells.flag(name).alias(name) for name in FLAG_COLUMNS])
         flags = F.when(F.col("needs_derive"), flags).otherwise(saved)
-    return rows.withColumn("flags", flags).select(*_FILE_ORDER, *CASE_COLUMNS, "flags.*", backups.NOTES)
+    return rows.withColumn("flags", flags).select(*_FILE_ORDER, *CASE_COLUMNS, "flags.*", NOTES)
 
 
 def replay_files(files: DataFrame, location: str, run_date: date | str) -> Snapshot:
@@ -68,8 +64,7 @@ def replay_files(files: DataFrame, location: str, run_date: date | str) -> Snaps
         if transaction.applied or UPLOADED_FILES in transaction:
             raise ValueError(f"{location} holds cases that no replay brought; upload the files to it instead.")
         transaction.append(REPLAYED_ROWS, _with_flags(_usable_rows(new_files, run_date), keep_saved=True))
-        rows = _with_note_columns(transaction.read(REPLAYED_ROWS))
-        write_case_table(transaction, collapse_cases(rows, _values_of(rows), recency(*_FILE_ORDER)))
+        write_case_table(transaction, _collapsed(spread_notes(transaction.read(REPLAYED_ROWS))))
 
     return TableStore(files.sparkSession, location).apply_unseen(files, "file_name", REPLAYED_FILES, apply)
 
@@ -86,9 +81,9 @@ def upload_files(
 
     def apply(new_files: DataFrame, transaction: Transaction) -> None:
         flagged = _with_flags(_usable_rows(new_files, run_date, missing_as_blank=True), keep_saved_flags)
-        new_rows = _with_note_columns(checkpoint(flagged))
+        new_rows = spread_notes(checkpoint(flagged))
         rows = pool(stored_cases(transaction, like=new_rows), new_rows)
-        write_case_table(transaction, collapse_cases(rows, _values_of(rows), recency(IS_NEW, "row_id", *_FILE_ORDER)))
+        write_case_table(transaction, _collapsed(rows, IS_NEW, "row_id"))
 
     wanted = files.where(~F.col("file_name").isin(list(skip)))
     return TableStore(files.sparkSession, location).apply_unseen(wanted, "file_name", UPLOADED_FILES, apply)
@@ -130,16 +125,16 @@ def consolidate_tabs(
     with TableStore(tabs.sparkSession, location).transaction() as transaction:
         transaction.replace(TAB_SCREENING, workbook.screen_tabs(tabs, rows, ignored_titles))
         used = workbook.used_tabs(tabs, transaction.read(TAB_SCREENING))
-        notes = note_columns(workbook.note_headings(used), always=FILE_NOTES)
-        headings = {column: header_name(column) for column in CASE_COLUMNS} | notes
-        values = [*DETAIL_COLUMNS, *notes]
-
-        hearings = eviction_hearings(workbook.name_cells(used, rows, headings))
-        if not blanks_overwrite:
-            hearings = hearings.withColumns({name: unless_blank(named(name)) for name in values})
-        rank = F.struct("hearing_date", "tab_id", "row_id")
-        cases = latest_values(hearings, ["case_number"], ["hearing_date", *values], rank)
-        filled = cases.withColumns({name: or_blank(named(name)) for name in values})
-        derived = with_outcome_flags(with_calendar(filled)).withColumn("num_hearings", F.lit(1).cast("long"))
-        transaction.replace(CONSOLIDATED_CASES, in_table_order(derived))
+        hearings = spread_notes(checkpoint(eviction_hearings(workbook.name_cells(used, rows, CASE_COLUMNS))))
+        transaction.replace(CONSOLIDATED_CASES, _latest_of_tabs(hearings, blanks_overwrite))
     return transaction
+
+
+def _latest_of_tabs(hearings: DataFrame, blanks_overwrite: bool) -> DataFrame:
+    values = [name for name in carried_columns(hearings) if name != "tab_id"]
+    if not blanks_overwrite:
+        hearings = hearings.withColumns({name: unless_blank(named(name)) for name in values})
+    rank = F.struct("hearing_date", "tab_id", "row_id")
+    cases = with_other_notes(latest_values(hearings, ["case_number"], ["hearing_date", *values], rank), hearings, rank)
+    filled = cases.withColumns({name: or_blank(named(name)) for name in values})
+    return in_table_order(with_outcome_flags(with_calendar(filled)).withColumn("num_hearings", F.lit(1).cast("long")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.dockets import DocketRange
-from docketry.operators.scrape import scrape
+from docketry.operators.scrape import fingerprint, plan_requests, scrape
 from docketry.plans.ingest import merge_into
 from docketry.sources.backups import write_backups
 from docketry.sources.scratch import checkpoint
@@ -17,9 +17,9 @@ ERRORS = "errors"
 
 def publish_scrape(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange, location: str) -> Snapshot:
     """Publish the eviction records of a range of dockets as ``scraped_cases``, and its bad pages as ``errors``."""
-    scraped = scrape(docket_pages, case_pages, dockets)
+    scraped = scrape(plan_requests(docket_pages, case_pages, dockets), case_pages.where(dockets.covers_page()))
     store = TableStore(docket_pages.sparkSession, location)
-    return store.publish({SCRAPED_CASES: scraped.cases(), ERRORS: scraped.errors()})
+    return store.publish({SCRAPED_CASES: scraped.cases, ERRORS: scraped.errors})
 
 
 def run_daily(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange, location: str) -> Snapshot:
@@ -29,15 +29,16 @@ def run_daily(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRan
     run's rows of ``errors``. A run is known by the pages that it used: restarted, it merges nothing twice,
     while newly fetched pages of the same dockets make a new run.
     """
-    scraped = scrape(docket_pages, case_pages, dockets)
-    run_id = f"scrape:{dockets.first_date}:{dockets.last_date}:{scraped.fingerprint()}"
+    requests = plan_requests(docket_pages, case_pages, dockets)
+    run_id = f"scrape:{dockets.first_date}:{dockets.last_date}:{fingerprint(requests)}"
 
     def write(transaction: Transaction) -> None:
-        cases = checkpoint(scraped.cases())
+        scraped = scrape(requests, case_pages.where(dockets.covers_page()))
+        cases = checkpoint(scraped.cases)
         side_by_side(
             lambda: merge_into(transaction, cases, row_id="page_id"),
             lambda: write_backups(transaction, cases, row_id="page_id"),
-            lambda: transaction.append(ERRORS, scraped.errors().withColumn("run_id", F.lit(run_id))),
+            lambda: transaction.append(ERRORS, scraped.errors.withColumn("run_id", F.lit(run_id))),
         )
 
     return TableStore(docket_pages.sparkSession, location).apply_once(run_id, write)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import totals
-from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch
+from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch, with_notes_of
 from docketry.operators.numbering import number_rows
 from docketry.schema import TABLE_COLUMNS
 from docketry.sources.csv_files import CSV_OPTIONS
@@ -38,7 +38,7 @@ def _write_with_totals(transaction: Transaction, cases: DataFrame) -> None:
 
     def replace(name: str, rows: DataFrame) -> None:
         # One row per week or month makes one small file, in calendar order.
-        transaction.replace(name, rows.coalesce(1).sortWithinPartitions(*rows.columns[:2]))
+        transaction.replace(name, rows.repartition(1).sortWithinPartitions(*rows.columns[:2]))
 
     side_by_side(
         lambda: replace(WEEKLY_TOTALS, totals.weekly_totals(written)),
@@ -73,10 +73,19 @@ def import_sheet(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
     return TableStore(sheet.sparkSession, location).apply_once(f"sheet:{download_id}", load)
 
 
+def import_notes(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
+    """Take over the notes of an edited sheet without undoing the merges made since it was exported."""
+
+    def annotate(transaction: Transaction) -> None:
+        write_case_table(transaction, with_notes_of(transaction.read(ALL_CASES), load_sheet(sheet)))
+
+    return TableStore(sheet.sparkSession, location).apply_once(f"notes:{download_id}", annotate)
+
+
 def export_sheet(spark: SparkSession, location: str) -> str:
     """Write the store's case table as a CSV sheet for volunteers to add notes to, and return its folder.
 
-    Rows are in order of hearing date across the files. ``read_sheet`` and ``import_sheet`` bring it back.
+    Rows are in order of hearing date across the files. ``read_sheet`` and ``import_notes`` bring the notes back.
     """
     with TableStore(spark, location).transaction() as transaction:
         cells = as_cells(_by_hearing_date(transaction.read(ALL_CASES)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.audits import reconcile
 from docketry.operators.derive import derive_columns
+from docketry.operators.notes import NOTES
 from docketry.plans import backfill, daily
 from docketry.plans.ingest import ALL_CASES
 from docketry.queries.inputs import store_with_sheet
@@ -22,7 +23,7 @@ def _workbook(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def read_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV backups as one table of text, each file read by its own header."""
     rows = backups.backup_rows(read_table(spark, data_dir, "backup_files"))
-    notes = [F.col(backups.NOTES)[name].alias(name) for name in FILE_NOTES]
+    notes = [F.col(NOTES)[name].alias(name) for name in FILE_NOTES]
     return rows.select("file_name", "line_no", *CASE_COLUMNS, *FLAG_COLUMNS, *notes)
 
 

@@ -4,8 +4,6 @@ Files are handled as a frame of ``file_name`` and ``csv_text``, one row per file
 its own header and a million of them still make one scan.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,11 @@ from docketry.functions.columns import ColumnOrName, once, place_of
 from docketry.functions.text import folder_name, or_blank, unless_blank
 from docketry.operators.derive import is_eviction_hearing
 from docketry.operators.joins import shuffle_width
+from docketry.operators.notes import NOTES
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
 from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.files import Location, literally
+from docketry.sources.headers import headings_of
 from docketry.sources.store import Snapshot, Transaction
 
 # Field texts that stand for a missing value.
@@ -25,7 +25,6 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 # A column of early backups that is no longer kept.
 RETIRED_COLUMNS = ("party_disposition",)
 
-NOTES = "_notes"
 LAYOUT_COLUMNS = ("missing_columns", "needs_derive", "note_columns")
 _READ_COLUMNS = (*CASE_COLUMNS, *FLAG_COLUMNS)
 
@@ -46,10 +45,6 @@ def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     return files.select(F.substr("path", F.lit(len(above) + 2)).alias("file_name"), text.alias("csv_text"))
 
 
-def _spelled(columns: Sequence[str]) -> Column:
-    return F.lit([header_name(column) for column in columns])
-
-
 def _with_layouts(files: DataFrame) -> DataFrame:
     """Add what each file's header says: where its columns are, which it lacks and which are notes."""
 
@@ -57,10 +52,10 @@ def _with_layouts(files: DataFrame) -> DataFrame:
         return F.transform(headings, lambda heading: place_of("header", heading))
 
     layout = {
-        "places": places(_spelled(_READ_COLUMNS)),
-        "missing_columns": F.sort_array(F.array_except(_spelled(CASE_COLUMNS), "header")),
-        "needs_derive": F.size(F.array_except(_spelled(EXTRA_COLUMNS), "header")) > 0,
-        "note_columns": F.sort_array(F.array_except("header", _spelled(("", *RETIRED_COLUMNS, *TABLE_COLUMNS)))),
+        "places": places(headings_of(_READ_COLUMNS)),
+        "missing_columns": F.sort_array(F.array_except(headings_of(CASE_COLUMNS), "header")),
+        "needs_derive": F.size(F.array_except(headings_of(EXTRA_COLUMNS), "header")) > 0,
+        "note_columns": F.sort_array(F.array_except("header", headings_of(("", *RETIRED_COLUMNS, *TABLE_COLUMNS)))),
     }
     headers = files.withColumn("header", csv_text.header("csv_text"))
     return headers.withColumns(layout).withColumn("note_places", places("note_columns"))

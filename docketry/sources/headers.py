@@ -1,19 +1,13 @@
-"""Turning the headers that people write into column names."""
+"""Translating between the headers that people write and column names."""
 
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.schema import TABLE_COLUMNS, header_name
 
-# No sheet has more columns than this. More distinct names mean that data rows were taken for headers.
-MAX_NOTE_COLUMNS = 1000
-
-# Names that the jobs and the store give to columns of their own.
-_TAKEN = (*TABLE_COLUMNS, "row_id", "tab_id", "file_name", "line_no", "segment")
-
 
 def with_table_names(rows: DataFrame) -> DataFrame:
     """Lower-case all column names and translate header spellings such as ``date`` and ``type``.
@@ -28,21 +22,6 @@ def with_table_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[translations.get(name, name) for name in names])
 
 
-def note_columns(headers: DataFrame, always: Sequence[str] = ()) -> dict[str, str]:
-    """Map a column name to each note heading, given a frame whose only column holds arrays of headings.
-
-    ``always`` comes first and the rest is sorted. A heading is its own column name unless that is taken,
-    ignoring case; then it gets the prefix ``note_``.
-    """
-    distinct = headers.select(F.explode(headers.columns[0])).distinct()
-    found = {row[0] for row in distinct.limit(MAX_NOTE_COLUMNS + 1).collect()}
-    if len(found) > MAX_NOTE_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_NOTE_COLUMNS} note columns.")
-    columns, taken = {}, set(_TAKEN)
-    for heading in [*always, *sorted(found.difference(always))]:
-        name = heading
-        while name.lower() in taken or name.startswith("_"):
-            name = f"note_{name}"
-        taken.add(name.lower())
-        columns[name] = heading
-    return columns
+def headings_of(columns: Sequence[str]) -> Column:
+    """An array of the headings under which files and tabs hold these columns."""
+    return F.lit([header_name(column) for column in columns])

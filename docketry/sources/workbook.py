@@ -4,9 +4,9 @@
 ``cells``. Both grow with the workbook and one tab may hold most rows, so they meet in a salted join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
@@ -15,7 +15,9 @@ from docketry.functions.dates import readable_day
 from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction
 from docketry.operators.joins import spread_join
-from docketry.schema import TABLE_COLUMNS, header_name
+from docketry.operators.notes import NOTES
+from docketry.schema import TABLE_COLUMNS
+from docketry.sources.headers import headings_of
 
 # Words in the titles of tabs that hold reports rather than cases.
 IGNORED_TITLES = (
@@ -34,21 +36,33 @@ RETIRED_COLUMNS = ("case number", "party_disposition", "initial_disposition")
 # Date cells that are empty or were too narrow to show their date. They cost their row, not their tab.
 _LOST_DATES = ("", "########")
 
-NEEDED_COLUMNS = {column: header_name(column) for column in ("case_type", "case_number", "hearing_date")}
+NEEDED_COLUMNS = ("case_type", "case_number", "hearing_date")
 USED = "used"
 
 
-def name_cells(tabs: DataFrame, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """``tab_id``, ``row_id`` and the cells under the headings that ``columns`` maps its names to.
+def name_cells(tabs: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``tab_id``, ``row_id``, the cells of these case columns, and as ``NOTES`` those under unknown headings.
 
-    A column is null in a tab without that heading, and ``''`` in a row that lacks the cell. Rows of other
+    A column is null in a tab without its heading, and ``''`` in a row that lacks the cell. Rows of other
     tabs are left out.
     """
-    places = F.transform(F.lit(list(columns.values())), lambda heading: place_of("header_cells", heading))
-    placed = spread_join(rows, tabs.select("tab_id", places.alias("places")), ["tab_id"], spread_by=["row_id"])
-    values = F.transform("places", lambda place: F.when(place >= 0, or_blank(F.get("cells", place))))
-    return placed.select("tab_id", "row_id", values.alias("values")).select(
-        "tab_id", "row_id", *[F.col("values")[index].alias(name) for index, name in enumerate(columns)]
+
+    def places(headings: Column) -> Column:
+        return F.transform(headings, lambda heading: place_of("header_cells", heading))
+
+    def cell(place: Column) -> Column:
+        return F.when(place >= 0, or_blank(F.get("cells", place)))
+
+    notes = F.array_except(F.array_compact("header_cells"), headings_of(("", *RETIRED_COLUMNS, *TABLE_COLUMNS)))
+    layouts = tabs.select(
+        "tab_id", places(headings_of(columns)).alias("places"), notes.alias("notes"), places(notes).alias("note_places")
+    )
+    placed = spread_join(rows, layouts, ["tab_id"], spread_by=["row_id"])
+    return placed.withColumn("values", F.transform("places", cell)).select(
+        "tab_id",
+        "row_id",
+        *[F.col("values")[index].alias(name) for index, name in enumerate(columns)],
+        F.map_from_arrays("notes", F.transform("note_places", cell)).alias(NOTES),
     )
 
 
@@ -74,7 +88,7 @@ def screen_tabs(tabs: DataFrame, rows: DataFrame, ignored_titles: Sequence[str]
     verdict = (
         F.when(F.exists(words, lambda word: F.lower("tab_title").contains(word)), "ignored_title")
         .when(F.col("num_rows").isNull(), "empty")
-        .when(F.size(F.array_except(F.lit(list(NEEDED_COLUMNS.values())), "header_cells")) > 0, "missing_columns")
+        .when(F.size(F.array_except(headings_of(NEEDED_COLUMNS), "header_cells")) > 0, "missing_columns")
         .when(F.col("has_bad_date"), "bad_date")
         .otherwise(USED)
     )
@@ -90,9 +104,3 @@ def screen_tabs(tabs: DataFrame, rows: DataFrame, ignored_titles: Sequence[str]
 def used_tabs(tabs: DataFrame, screening: DataFrame) -> DataFrame:
     """The tabs that passed ``screen_tabs``."""
     return tabs.join(screening.where(F.col("verdict") == USED), "tab_id", "left_semi")
-
-
-def note_headings(tabs: DataFrame) -> DataFrame:
-    """Per tab, the array of its headings that name neither a table column nor a retired one."""
-    known = F.lit(["", *RETIRED_COLUMNS, *map(header_name, TABLE_COLUMNS)])
-    return tabs.select(F.array_except(F.array_compact("header_cells"), known).alias("headings"))

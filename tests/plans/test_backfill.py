@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from docketry.operators import notes
 from docketry.operators.derive import derive_columns
 from docketry.plans import backfill, daily, ingest
 from docketry.schema import FILE_NOTES, TABLE_COLUMNS
@@ -41,8 +42,8 @@ def test_a_replay_takes_each_file_once_whenever_it_arrives(spark, folder, store)
         backfill.replay_folder(spark, str(folder), store, RUN_DATE)
     backfill.replay_folder(spark, str(folder), store, RUN_DATE)
 
-    notes = {"party_disposition": "x", "Phone No.": "555"}
-    old = [case("A", hearing_date="1/1/20", **notes), case("B", action_history=EVICTED), case("C", case_type="MONEY")]
+    extra = {"party_disposition": "x", "Phone No.": "555"}
+    old = [case("A", hearing_date="1/1/20", **extra), case("B", action_history=EVICTED), case("C", case_type="MONEY")]
     (folder / "a.csv").write_text(csv_text(old, without=["scraped_on"]))
     backfill.replay_folder(spark, str(folder), store, RUN_DATE)
     published = backfill.replay_folder(spark, str(folder), store, RUN_DATE)
@@ -118,3 +119,16 @@ def test_tabs_are_consolidated_and_bad_ones_reported(spark, store, blanks_overwr
     assert (found["hearing_date"], found["room"]) == (date(2020, 2, 5), room)
     assert (found["pets"], found["plaintiff"]) == ("dog", "")
     assert "case number" not in found
+
+
+def test_no_note_is_lost_when_there_are_more_headings_than_columns(spark, folder, store, monkeypatch):
+    monkeypatch.setattr(notes, "MAX_NOTE_COLUMNS", 1)
+    (folder / "1.csv").write_text(csv_text([case("A", row_id="x", pets="cat", car="red")]))
+    (folder / "2.csv").write_text(csv_text([case("B", row_id="y")]))
+    backfill.upload_folder(spark, str(folder), store, RUN_DATE)
+    (folder / "3.csv").write_text(csv_text([case("A", outreach="called", pets="dog")]))
+    cases = backfill.upload_folder(spark, str(folder), store, RUN_DATE).read(ingest.ALL_CASES)
+    assert tuples(cases, "note_row_id", "outreach", notes.OTHER_NOTES) == [
+        ("x", "called", '{"car":"red","pets":"dog"}'),
+        ("y", None, None),
+    ]

@@ -80,3 +80,17 @@ def test_an_exported_sheet_loads_back_unchanged(spark, store):
     sheet = table(spark, "stored_cases", [sheet_row(number, remarks=note) for number, note in enumerate(notes, 1)])
     ingest.import_sheet(sheet, store, "monday")
     assert bag(load_sheet(read_sheet(spark, ingest.export_sheet(spark, store)))) == bag(load_sheet(sheet))
+
+
+def test_edited_notes_come_back_without_undoing_later_merges(spark, store):
+    ingest.import_sheet(table(spark, "stored_cases", [sheet_row(1, "A", remarks="kept")]), store, "monday")
+    ingest.ingest_batch(batch(spark, record(1, "A", room="170"), record(2, "new")), store, "tuesday")
+
+    rows = [sheet_row(1, "A", outreach="called"), sheet_row(2, "A", outreach="visited"), sheet_row(3, "unknown")]
+    edited = table(spark, "stored_cases", rows).withColumnRenamed("remarks", "Phone No.")
+    cases = ingest.import_notes(edited, store, "wednesday").read(ingest.ALL_CASES)
+    assert tuples(cases, "case_number", "room", "outreach", "remarks", "phone no.") == [
+        ("A", "170", "called", "kept", ""),
+        ("A", "170", "visited", "kept", ""),
+        ("new", "104", None, None, None),
+    ]
