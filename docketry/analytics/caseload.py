@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions import cells, history, parties
-from docketry.functions.columns import named
+from docketry.functions.columns import quoted
 from docketry.functions.dates import month_start, readable_day, week_start
 from docketry.functions.text import is_filled_in
 from docketry.operators.derive import is_eviction
@@ -22,8 +22,8 @@ def current_cases(sheet: DataFrame) -> DataFrame:
     Each column is an aggregate of its own, so a report reads and shuffles only those that it uses.
     """
     rows = load_sheet(sheet).where(is_eviction() & F.isnotnull("hearing_date"))
-    values = [F.max_by(named(name), "row_id").alias(name) for name in rows.columns if name != "case_number"]
-    return rows.groupBy("case_number").agg(*values)
+    names = [quoted(name) for name in rows.columns if name != "case_number"]
+    return rows.groupBy("case_number").agg(*[F.expr(f"max_by({name}, row_id) AS {name}") for name in names])
 
 
 def courtroom_subtotals(cases: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import named
+from docketry.functions.columns import named, quoted
 
 SALT = "_salt"
 
@@ -86,22 +86,23 @@ def directory_join(rows: DataFrame, directory: DataFrame, key: str, *, spread_by
     return spread_join(rows, directory, [key], spread_by=spread_by, how="left")
 
 
-def rows_likely_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``wanted`` and some others, picked where they are read.
+def sift_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they are read, into those whose key may occur in ``wanted`` and those whose key does not.
 
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast. The more of them there are,
-    the more other rows pass too.
+    the more rows that are not wanted fall into the first part.
     """
-    digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    word, bit = F.shiftrightunsigned(digest, 64 - _BITMAP_ADDRESS_BITS), F.pmod(digest, F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+    word, bit = f"shiftrightunsigned({digest}, {64 - _BITMAP_ADDRESS_BITS})", f"int(pmod({digest}, 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A semi-join that picks a small part of a large table without shuffling the rest. ``wanted`` is read twice."""
-    return rows_likely_with_keys(rows, wanted, keys).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    likely, _ = sift_by_keys(rows, wanted, keys)
+    return likely.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def with_group_values(

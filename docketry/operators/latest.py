@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import named
+from docketry.functions.columns import quoted
 
 RANKS = "_ranks"
 
@@ -24,15 +24,15 @@ def latest_values(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank: Column, *aggregates: Column
 ) -> DataFrame:
     """One row per key, in which each column separately has its non-null value of highest rank."""
-    values = [F.max_by(named(name), F.when(named(name).isNotNull(), F.col("_rank"))).alias(name) for name in columns]
+    values = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, _rank)) AS {name}") for name in map(quoted, columns)]
     return rows.withColumn("_rank", rank).groupBy(*keys).agg(*values, *aggregates)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], rank: Column, *aggregates: Column) -> DataFrame:
     """The whole row of highest rank per key. Select the needed columns first: all of them are shuffled."""
-    whole = F.struct(*[named(name) for name in rows.columns if name not in keys])
+    whole = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
     latest = rows.groupBy(*keys).agg(F.max_by(whole, rank).alias("_row"), *aggregates)
-    return latest.select(*["_row.*" if name == "_row" else name for name in latest.columns])
+    return latest.selectExpr(*["_row.*" if name == "_row" else quoted(name) for name in latest.columns])
 
 
 def with_ranks(rows: DataFrame, columns: Sequence[str], rank: Column) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
-from docketry.functions.columns import named
+from docketry.functions.columns import named, quoted
 from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction, with_calendar, with_outcome_flags
-from docketry.operators.joins import SALT, salted, spread_join
+from docketry.operators.joins import SALT, salted, sift_by_keys, spread_join
 from docketry.operators.latest import latest_rows, latest_values, recency
 from docketry.schema import CALENDAR_COLUMNS, DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
 from docketry.sources.headers import with_table_names
@@ -29,7 +29,7 @@ def carried_columns(cases: DataFrame) -> list[str]:
 def in_table_order(cases: DataFrame) -> DataFrame:
     """``row_id`` if there is one, the case columns, the extra columns, and notes last."""
     leading = [name for name in ("row_id", *TABLE_COLUMNS) if name in cases.columns]
-    return cases.select(*leading, *[named(name) for name in cases.columns if name not in leading])
+    return cases.selectExpr(*leading, *[quoted(name) for name in cases.columns if name not in leading])
 
 
 def _with_row_id(stored: DataFrame) -> DataFrame:
@@ -96,8 +96,18 @@ def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id")
     new, and then by ``row_id``; each column of the batch takes its last non-null value. Stored columns that
     the batch lacks are notes. Every stored row keeps its own, so a case stored twice stays twice. A new case
     gets one row, with null notes and a null ``row_id``. Cases without any hearing date drop out.
+
+    A stored row that is alone with its case, as most are, has nothing to be merged with and is not shuffled.
     """
     stored, batch = with_table_names(stored), _as_batch(batch, row_id)
+    sizes = stored.select("case_number").union(batch.select("case_number")).groupBy("case_number").count()
+    to_merge, alone = sift_by_keys(stored, sizes.where("count > 1"), ["case_number"])
+    alone = with_calendar(alone.where(is_case_number() & F.isnotnull("hearing_date")))
+    merged = _merge(to_merge, batch).unionByName(alone.withColumn("num_hearings", F.lit(1)), allowMissingColumns=True)
+    return in_table_order(merged)
+
+
+def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     notes = [name for name in carried_columns(stored) if name not in batch.columns]
     pooled = salted(pool(stored, batch), ["row_id"])
 
@@ -105,7 +115,7 @@ def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id")
     merged = collapse_cases(pooled, carried_columns(batch), recency(IS_NEW, "row_id"), stored_salts)
     stored_notes = pooled.where(~F.col(IS_NEW)).select("case_number", SALT, "row_id", *map(named, notes))
     merged = merged.withColumn(SALT, F.explode_outer(SALT)).join(stored_notes, ["case_number", SALT], "left")
-    return in_table_order(merged.drop(SALT))
+    return merged.drop(SALT)
 
 
 def with_notes_of(stored: DataFrame, sheet: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.operators.case_pages import conceal_other_cases, parse_pages
 from docketry.operators.derive import derive_columns
 from docketry.operators.dockets import DocketRange, case_requests, with_fetched_page
-from docketry.operators.joins import rows_likely_with_keys
+from docketry.operators.joins import sift_by_keys
 from docketry.schema import CASE_COLUMNS, HEARING_KEY
 from docketry.sources.scratch import checkpoint
 
@@ -44,7 +44,8 @@ def scrape(requests: DataFrame, case_pages: DataFrame) -> Scrape:
     Pages are picked and parsed where they are read, so HTML is never shuffled and few are parsed in vain.
     """
     fetched = requests.where(F.isnotnull("page_id"))
-    parsed = conceal_other_cases(parse_pages(rows_likely_with_keys(case_pages, fetched, ["page_id"])))
+    likely_needed, _ = sift_by_keys(case_pages, fetched, ["page_id"])
+    parsed = conceal_other_cases(parse_pages(likely_needed))
     read = checkpoint(fetched.join(parsed.drop(*HEARING_KEY), "page_id"))
 
     missing = requests.where(F.isnull("page_id")).withColumn("reason", F.lit("missing_page"))
