@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.columns import ColumnOrName, after_first, as_column, let, place_of
 from docketry.functions.entities import decode_entities
-from docketry.functions.text import or_blank, tidy
+from docketry.functions.text import or_blank, tidy, unless_blank
 
 _VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
 _TAG_END = rf"(?:>|(?>[^>=]*)(?:=\s*{_VALUE}[^>=]*)*+>)"
@@ -126,7 +126,8 @@ def text(markup: ColumnOrName) -> Column:
 
 def tidy_text(markup: ColumnOrName) -> Column:
     """The text of markup as a browser lays it out: trimmed, with single spaces; null if empty."""
-    return tidy(text(markup))
+    is_plain = ~as_column(markup).rlike(r"[<&\t\r\n]|  ")
+    return F.when(is_plain, unless_blank(F.trim(markup))).otherwise(tidy(text(markup)))
 
 
 def labelled_values(table: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from docketry.functions.text import or_blank
 from docketry.operators.case_pages import conceal_other_cases, failures_of, parse_pages, records_of
 from docketry.operators.derive import dated_hearings, flagged_hearings
 from docketry.operators.dockets import listed_cases
-from docketry.operators.joins import grid_join
+from docketry.operators.joins import grid_join, sift_by_keys
 from docketry.schema import HEARING_KEY
 from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Transaction
@@ -60,7 +60,8 @@ def match_pages(
         pairs = _pairs(new, new)
         if SIGHTINGS in transaction:
             first_day, last_day = new.agg(F.min("scrape_day"), F.max("scrape_day")).first()
-            old = transaction.read(SIGHTINGS).where(F.col("scrape_day").between(first_day, last_day))
+            same_days = transaction.read(SIGHTINGS).where(F.col("scrape_day").between(first_day, last_day))
+            old, _ = sift_by_keys(same_days, new, _MATCH_KEY)
             pairs = _pairs(new, new.unionByName(old)).unionByName(_pairs(old, new))
         side_by_side(
             lambda: transaction.append(PAGE_PAIRS, pairs),
