@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.derive import eviction_hearings
 from docketry.schema import COURTROOMS, HEARING_KEY
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 _YEAR = 52
 _CALENDAR_YEAR = 365.25 / 7

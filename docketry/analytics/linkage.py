@@ -23,7 +23,7 @@ from docketry.functions.columns import once
 from docketry.functions.text import code, is_filled_in
 from docketry.operators.components import one_edit_links, shared_key_links
 from docketry.operators.joins import spread_join
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 # A name counts as rare if it is expected to have fewer namesakes than this among all the names seen.
 MAX_NAMESAKES = 0.01

@@ -10,7 +10,7 @@ from docketry.operators.components import connected_components, one_edit_links,
 from docketry.operators.joins import spread_join, with_group_values
 from docketry.operators.logs import case_outcomes
 from docketry.operators.numbering import number_rows
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 # Shorter names that differ by one character are too often different landlords.
 MIN_TYPO_LENGTH = 10

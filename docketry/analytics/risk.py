@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions import cells, parties
 from docketry.functions.text import code, is_filled_in
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 # Names are hashed, so the model has this many weights however many landlords there are.
 _FEATURE_SLOTS = 1 << 16

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docketry.analytics.landlords import with_plaintiff_code
 from docketry.functions.columns import place_of
 from docketry.functions.text import is_filled_in
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.threads import side_by_side
 
 # K-means stops in a local optimum, so the best of several starts is taken.

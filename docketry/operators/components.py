@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import with_group_values
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 
 def shared_key_links(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named, quoted
-from docketry.functions.text import or_blank
-from docketry.operators.derive import is_eviction, with_calendar, with_outcome_flags
-from docketry.operators.joins import SALT, salted, sift_by_keys, spread_join
-from docketry.operators.latest import latest_rows, latest_values, recency
+from docketry.operators.derive import with_calendar
+from docketry.operators.headers import with_table_names
+from docketry.operators.joins import SALT, salted, sift_by_keys
+from docketry.operators.latest import latest_values, recency
 from docketry.schema import CALENDAR_COLUMNS, DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
-from docketry.sources.headers import with_table_names
 
 # Columns that say how a record was delivered and are not published.
 DELIVERY_COLUMNS = ("record_id", "batch_no", "page_id")
@@ -32,13 +31,14 @@ def in_table_order(cases: DataFrame) -> DataFrame:
     return cases.selectExpr(*leading, *[quoted(name) for name in cases.columns if name not in leading])
 
 
-def _with_row_id(stored: DataFrame) -> DataFrame:
+def with_row_id(stored: DataFrame) -> DataFrame:
+    """The case table with a ``row_id``, which is null for rows that did not come from a sheet."""
     return stored if "row_id" in stored.columns else stored.withColumn("row_id", F.lit(None).cast("long"))
 
 
 def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored and new rows in one frame, told apart by ``IS_NEW``. Columns that a side lacks are null."""
-    stored, new = _with_row_id(stored).withColumn(IS_NEW, F.lit(False)), new.withColumn(IS_NEW, F.lit(True))
+    stored, new = with_row_id(stored).withColumn(IS_NEW, F.lit(False)), new.withColumn(IS_NEW, F.lit(True))
     return stored.unionByName(new, allowMissingColumns=True).where(is_case_number())
 
 
@@ -64,27 +64,6 @@ def collapse_cases(records: DataFrame, columns: Sequence[str], rank: Column, *ag
     return with_calendar(values.join(last_hearings(records), "case_number"))
 
 
-def without_repeats(stored: DataFrame) -> DataFrame:
-    """The eviction cases of a typed sheet with one row each, since a merge keeps repeated rows for good.
-
-    Every column, notes included, takes its latest value that is not blank, so a note written on any copy
-    survives unless a later copy has one too. The calendar and the flags are computed afresh. A case keeps
-    its first ``row_id``; one without any date drops out.
-    """
-    rows = stored.where(is_eviction())
-    texts = [name for name in carried_columns(rows) if name not in FLAG_COLUMNS]
-    cases = latest_values(
-        rows.withColumns({name: F.when(F.trim(named(name)) != "", named(name)) for name in texts}),
-        ["case_number"],
-        ["hearing_date", "num_hearings", *texts],
-        F.struct("hearing_date", "scraped_on", "row_id"),
-        F.min("row_id").alias("row_id"),
-    )
-    filled = cases.withColumns({name: or_blank(named(name)) for name in texts})
-    dated = filled.where(F.isnotnull("hearing_date")).withColumn("num_hearings", F.coalesce("num_hearings", F.lit(1)))
-    return in_table_order(with_outcome_flags(with_calendar(dated)))
-
-
 def _as_batch(batch: DataFrame, row_id: str) -> DataFrame:
     return with_table_names(batch).withColumn("row_id", F.col(row_id)).drop(*DELIVERY_COLUMNS)
 
@@ -108,6 +87,7 @@ def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id")
 
 
 def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Collapse each case, then give it its stored rows' notes in a salted join, since it may have very many."""
     notes = [name for name in carried_columns(stored) if name not in batch.columns]
     pooled = salted(pool(stored, batch), ["row_id"])
 
@@ -118,21 +98,6 @@ def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.drop(SALT)
 
 
-def with_notes_of(stored: DataFrame, sheet: DataFrame) -> DataFrame:
-    """The case table with the notes of a typed sheet that was exported from it, perhaps several merges ago.
-
-    A stored case that is in the sheet gets one row per row there, with that row's notes and ``row_id``.
-    Everything else stays as stored: case values, notes that the sheet has no column for, and other cases.
-    """
-    stored = _with_row_id(with_table_names(stored))
-    edited = sheet.select("case_number", *[named(name) for name in sheet.columns if name not in TABLE_COLUMNS])
-    cases = latest_rows(stored, ["case_number"], F.struct("hearing_date", "row_id")).drop(*edited.columns[1:])
-    annotated = spread_join(edited, cases, ["case_number"], spread_by=["row_id"])
-    listed = sheet.select("case_number").distinct()
-    others = spread_join(stored, listed, ["case_number"], spread_by=["row_id"], how="left_anti")
-    return in_table_order(others.unionByName(annotated, allowMissingColumns=True))
-
-
 def preview_merge(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
     """Per case of the batch: whether ``merge_batch`` would insert it, update it or leave it, and what would change.
 

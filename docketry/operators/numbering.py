@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.columns import ColumnOrName
 from docketry.operators.joins import is_small
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 
 def number_rows(

@@ -10,7 +10,7 @@ from docketry.operators.derive import derive_columns
 from docketry.operators.dockets import DocketRange, case_requests, with_fetched_page
 from docketry.operators.joins import sift_by_keys
 from docketry.schema import CASE_COLUMNS, HEARING_KEY
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 
 
 @dataclass(frozen=True)

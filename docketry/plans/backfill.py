@@ -15,8 +15,8 @@ from docketry.operators.merge import IS_NEW, carried_columns, collapse_cases, in
 from docketry.operators.notes import NOTES, spread_notes, with_other_notes
 from docketry.plans.ingest import stored_cases, write_case_table
 from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
+from docketry.scratch import checkpoint
 from docketry.sources import backups, workbook
-from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore, Transaction
 
 REPLAYED_FILES = "replayed_files"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketry.functions.text import folder_name
 from docketry.operators import county, terminal
 from docketry.operators.latest import RANKS
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore, Transaction
 
 COUNTY_DOCKET = "county_docket"

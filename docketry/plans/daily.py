@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from docketry.operators.dockets import DocketRange
 from docketry.operators.scrape import fingerprint, plan_requests, scrape
 from docketry.plans.ingest import merge_into
+from docketry.scratch import checkpoint
 from docketry.sources.backups import write_backups
-from docketry.sources.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side
 

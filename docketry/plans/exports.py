@@ -13,7 +13,7 @@ from docketry.operators.derive import is_eviction
 from docketry.operators.joins import directory_join
 from docketry.operators.payloads import RECORDS_PER_PAYLOAD, build_payloads
 from docketry.schema import CASE_COLUMNS
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore
 from docketry.threads import side_by_side
 

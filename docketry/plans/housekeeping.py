@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketry.operators import case_pages, logs
 from docketry.operators.derive import is_eviction
 from docketry.operators.joins import rows_with_keys, spread_join
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.sources.store import Snapshot, TableStore
 
 ARCHIVE = "archived_pages"

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import totals
-from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch, with_notes_of
+from docketry.operators.headers import with_table_names
+from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch
 from docketry.operators.numbering import number_rows
+from docketry.operators.upkeep import with_notes_of
 from docketry.schema import TABLE_COLUMNS
+from docketry.scratch import new_folder
 from docketry.sources.csv_files import CSV_OPTIONS
-from docketry.sources.headers import with_table_names
-from docketry.sources.scratch import new_folder
 from docketry.sources.sheet import as_cells, load_sheet, report_on_sheet
 from docketry.sources.store import Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side

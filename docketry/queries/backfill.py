@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.operators.audits import reconcile
+from docketry.analytics.audits import reconcile
 from docketry.operators.derive import derive_columns
 from docketry.operators.notes import NOTES
 from docketry.plans import backfill, daily
@@ -11,8 +11,8 @@ from docketry.plans.ingest import ALL_CASES
 from docketry.queries.inputs import store_with_sheet
 from docketry.queries.settings import RUN_DATE
 from docketry.schema import CASE_COLUMNS, FILE_NOTES, FLAG_COLUMNS, TABLE_COLUMNS
+from docketry.scratch import new_folder
 from docketry.sources import backups, workbook
-from docketry.sources.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators import county, terminal
 from docketry.plans import counties, exports
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

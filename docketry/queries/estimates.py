@@ -7,7 +7,7 @@ from docketry.operators import terminal
 from docketry.plans import scoring
 from docketry.queries.inputs import sheet_cases
 from docketry.queries.settings import FORECAST_FROM, SCORED_FROM
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.analytics.caseload import current_cases
 from docketry.plans.ingest import import_sheet
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

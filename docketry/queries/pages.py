@@ -7,7 +7,7 @@ from docketry.operators import case_pages, dockets, fetches
 from docketry.plans import daily, housekeeping
 from docketry.queries.settings import DOCKETS
 from docketry.schema import TABLE_COLUMNS
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from docketry.plans import daily, ingest
 from docketry.queries.inputs import store_with_sheet
 from docketry.queries.settings import DOCKETS
 from docketry.schema import FLAG_COLUMNS, HEARING_KEY
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.sheet import load_sheet
 from docketry.sources.store import Snapshot
 from docketry.sources.tables import read_table

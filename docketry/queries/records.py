@@ -6,7 +6,7 @@ from docketry.operators import derive, logs, records
 from docketry.plans import exports, housekeeping
 from docketry.queries.settings import RUN_DATE
 from docketry.schema import CASE_COLUMNS
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.operators import audits, totals
-from docketry.operators.merge import without_repeats
+from docketry.analytics import audits
+from docketry.operators import totals
+from docketry.operators.upkeep import without_repeats
 from docketry.plans.ingest import export_sheet
 from docketry.queries.inputs import store_with_sheet
 from docketry.sources.sheet import load_sheet, read_sheet, report_on_sheet

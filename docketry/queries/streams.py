@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.sources.scratch import new_folder
+from docketry.scratch import new_folder
 from docketry.sources.store import Snapshot
 from docketry.sources.tables import stream_table
 from docketry.streaming import actions, cases, pages

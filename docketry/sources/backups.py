@@ -11,12 +11,12 @@ from docketry.functions import csv_text
 from docketry.functions.columns import ColumnOrName, once, place_of
 from docketry.functions.text import folder_name, or_blank, unless_blank
 from docketry.operators.derive import is_eviction_hearing
+from docketry.operators.headers import headings_of
 from docketry.operators.joins import shuffle_width
 from docketry.operators.notes import NOTES
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
 from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.files import Location, literally
-from docketry.sources.headers import headings_of
 from docketry.sources.store import Snapshot, Transaction
 
 # Field texts that stand for a missing value.

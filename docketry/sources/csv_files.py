@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     # A file whose fields span lines cannot be split between tasks, so a large table gets several.
     "maxRecordsPerFile": "100000",
+    # People edit these files. On a local disk, Hadoop would keep a checksum beside each and reject it after an edit.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 

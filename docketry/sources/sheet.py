@@ -11,9 +11,9 @@ from docketry.functions.case_numbers import MISSING_CASE_NUMBER, is_case_number
 from docketry.functions.columns import named
 from docketry.functions.dates import readable_day
 from docketry.functions.text import or_blank
+from docketry.operators.headers import with_table_names
 from docketry.schema import CALENDAR_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
 from docketry.sources.csv_files import read_csv
-from docketry.sources.headers import with_table_names
 
 log = logging.getLogger(__name__)
 

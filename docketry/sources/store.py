@@ -26,8 +26,8 @@ from pyspark.sql.types import StructType
 
 from docketry.functions.columns import named
 from docketry.operators.joins import rows_with_keys
+from docketry.scratch import checkpoint
 from docketry.sources.files import Location, literally
-from docketry.sources.scratch import checkpoint
 from docketry.threads import side_by_side
 
 log = logging.getLogger(__name__)

@@ -14,10 +14,10 @@ from docketry.functions.columns import place_of
 from docketry.functions.dates import readable_day
 from docketry.functions.text import or_blank
 from docketry.operators.derive import is_eviction
+from docketry.operators.headers import headings_of
 from docketry.operators.joins import spread_join
 from docketry.operators.notes import NOTES
 from docketry.schema import TABLE_COLUMNS
-from docketry.sources.headers import headings_of
 
 # Words in the titles of tabs that hold reports rather than cases.
 IGNORED_TITLES = (

@@ -11,7 +11,7 @@ from docketry.operators.derive import eviction_hearings, flagged_hearings, with_
 from docketry.operators.latest import RANKS, fold_ranked, latest_rows, recency, with_ranks
 from docketry.operators.merge import last_hearings
 from docketry.schema import DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.sources.store import Snapshot, Transaction
 from docketry.streaming.increments import first_sightings, publish_increments
 from docketry.threads import side_by_side

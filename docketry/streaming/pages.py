@@ -11,7 +11,7 @@ from docketry.operators.derive import dated_hearings, flagged_hearings
 from docketry.operators.dockets import listed_cases
 from docketry.operators.joins import grid_join, sift_by_keys
 from docketry.schema import HEARING_KEY
-from docketry.sources.scratch import checkpoint
+from docketry.scratch import checkpoint
 from docketry.sources.store import Transaction
 from docketry.streaming.increments import publish_increments
 from docketry.threads import side_by_side

@@ -4,9 +4,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators import audits
+from docketry.analytics import audits
 from docketry.operators.derive import flagged_hearings
-from docketry.operators.merge import merge_batch, preview_merge, without_repeats
+from docketry.operators.merge import merge_batch, preview_merge
+from docketry.operators.upkeep import without_repeats
 from docketry.schema import DETAIL_COLUMNS, FLAG_COLUMNS, SHEET_NOTES, TABLE_COLUMNS
 from docketry.sources.sheet import as_cells, load_sheet
 from tests.support.builders import EVICTED, record, sheet_row, table

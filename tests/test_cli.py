@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from docketry.cli.main import build_parser, main
+from docketry.sources.store import TableStore
 from tests.support.builders import case, case_page, csv_text, docket_page, write_table
 from tests.support.odd_tables import write_odd_tables
 from tests.support.results import tuples
@@ -15,7 +18,7 @@ def run(spark, capsys):
     return run
 
 
-def test_a_day_of_work_from_the_downloaded_sheet_to_the_exported_one(spark, run, tmp_path, store):
+def test_a_day_of_work_from_the_downloaded_sheet_to_notes_edited_in_the_exported_one(spark, run, tmp_path, store):
     (tmp_path / "sheet.csv").write_text(csv_text([case("A", hearing_date="2/2/20", outreach="called")]))
     write_table(tmp_path, "docket_pages", [docket_page(1, "A", "B")])
     write_table(tmp_path, "case_pages", [case_page(1, "A"), case_page(2, "B")])
@@ -23,15 +26,17 @@ def test_a_day_of_work_from_the_downloaded_sheet_to_the_exported_one(spark, run,
     run(f"import-sheet --csv {tmp_path}/sheet.csv --store {store} --batch-id monday")
     printed = run(f"daily-run --tables {tmp_path} --store {store} --first-date 2020-03-03 --last-date 2020-03-03")
     assert "version 2" in printed and "weekly_totals" in printed
-
-    exported = spark.read.csv(run(f"export-sheet --store {store}").strip(), header=True)
-    assert tuples(exported, "case_number", "date", "evicted_flag", "outreach") == [
-        ("A", "2020-03-03", "False", "called"),
-        ("B", "2020-03-03", "False", None),
-    ]
     assert "2020-03-02" in run(f"show --store {store} --table weekly_totals")
     assert len(run(f"superseded --store {store}").splitlines()) == 3
 
+    [exported] = Path(run(f"export-sheet --store {store}").strip()).glob("*.csv")
+    exported.write_text(exported.read_text().replace("called", "called twice"))
+    run(f"import-notes --csv {exported} --store {store} --batch-id tuesday")
+    assert tuples(TableStore(spark, store).read("all_cases"), "case_number", "hearing_month", "outreach") == [
+        ("A", 3, "called twice"),
+        ("B", 3, ""),
+    ]
+
 
 def test_a_query_is_written_to_a_new_folder_only(spark, run, tmp_path):
     write_odd_tables(tmp_path)

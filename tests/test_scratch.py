@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from docketry.sources import scratch
+from docketry import scratch
 from docketry.threads import side_by_side
 
 
