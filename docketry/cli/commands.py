@@ -182,8 +182,9 @@ def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
 
 
 def show(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """Read a published table."""
-    return TableStore(spark, store).read(table)
+    """Read a published table, without the columns that a job keeps for its own use."""
+    rows = TableStore(spark, store).read(table)
+    return rows.drop(*[name for name in rows.columns if name.startswith("_")])
 
 
 def superseded(spark: SparkSession, store: str) -> str:

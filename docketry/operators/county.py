@@ -1,5 +1,7 @@
 """Weekly docket pages of other counties, whose table has one row per party and hearing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def docket_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def eviction_lines(pages: DataFrame, *columns: str) -> DataFrame:
-    """The docket rows of eviction hearings, with the page's columns, ``case_number`` and the named ``HEADINGS``."""
-    headings = {name: HEADINGS[name] for name in (*_NEEDED, *columns)}
+def eviction_lines(pages: DataFrame, **headings: str) -> DataFrame:
+    """The docket rows of eviction hearings: the page's columns, ``case_number``, and a column per given heading."""
+    headings = {name: HEADINGS[name] for name in _NEEDED} | headings
     rows = html.records("table", headings, read=html.tidy_text, drop_ragged=False)
     lines = _docket_tables(pages).select("page_id", *_PAGE_COLUMNS, F.inline(rows))
     return lines.where((F.col("hearing_type") == EVICTION_HEARING) & F.isnotnull("case_number"))
@@ -68,10 +70,13 @@ def distinct_texts(name: str) -> Column:
     return F.nullif(F.array_join(F.sort_array(F.collect_set(name)), "; "), F.lit(""))
 
 
-def eviction_docket(pages: DataFrame) -> DataFrame:
-    """One row per page and eviction case. A group never reaches beyond its page, which bounds its texts."""
-    columns = [name for name in HEADINGS if name != "case_number"]
-    cases = eviction_lines(pages, *columns).groupBy("page_id", "case_number", *_PAGE_COLUMNS)
+def eviction_docket(pages: DataFrame, headings: Mapping[str, str] = HEADINGS) -> DataFrame:
+    """One row per page and eviction case, with the distinct texts under each of the ``headings``.
+
+    A group never reaches beyond its page, which bounds its texts.
+    """
+    columns = [name for name in headings if name != "case_number"]
+    cases = eviction_lines(pages, **headings).groupBy("page_id", "case_number", *_PAGE_COLUMNS)
     return cases.agg(*[distinct_texts(name).alias(name) for name in columns])
 
 
@@ -107,8 +112,8 @@ def fold_case_states(states: DataFrame) -> DataFrame:
 def weekly_cases(pages: DataFrame) -> DataFrame:
     """Per county and week: its eviction cases, hearings and locations, and the cases first heard that week."""
     hearings = (
-        eviction_lines(pages, "hearing_dates")
-        .select(*COUNTY_CASE_KEY, "court_location", readable_day("hearing_dates").alias("day"))
+        eviction_lines(pages, day=HEADINGS["hearing_dates"])
+        .select(*COUNTY_CASE_KEY, "court_location", readable_day("day").alias("day"))
         .where(F.isnotnull("day"))
         .distinct()
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docketry.functions.dates import week_start
 from docketry.operators.derive import with_calendar
 
+# The three counts and three rates of every table of totals.
 MEASURES = (
     "num_fed_hearings",
     "num_writ_restitution",

@@ -1,8 +1,10 @@
 """Column names of the case table, and the declared schemas of the input tables."""
 
+# The courts' type for evictions, "forcible entry and detainer", and the city courtrooms that hear them.
 EVICTION_TYPE = "FED"
 COURTROOMS = ("104", "170", "186", "175")
 
+# The columns that a scrape gives, and after them those that are derived, in the order of the sheet.
 CASE_COLUMNS = (
     "case_number",
     "hearing_date",

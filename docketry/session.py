@@ -1,8 +1,9 @@
-"""A Spark session set up for this library's jobs. Any other session works too."""
+"""A Spark session set up for this library's jobs. Any other session gives the same results."""
 
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -12,8 +13,18 @@ _SETTINGS = {
     # Streams remember every case for good, which is more than executors can keep on their heaps.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every Column makes the parsing expressions slow to build.
+    # The parsing expressions are large, so recording their call sites and describing them at length is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Successive batches and increments run the same plans, and so can share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
@@ -24,5 +35,4 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    return get_session(local | (settings or {}))
+    return get_session({"spark.master": f"local[{cores}]"} | _LOCAL_SETTINGS | (settings or {}))
