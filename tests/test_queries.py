@@ -17,6 +17,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if importlib.util.find_spec(f"{query.__module__}_sql")
 }
+DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 # Together these read every kind of page and file, whose real forms only the sample tables have.
 ON_SAMPLES = (
@@ -62,6 +63,7 @@ def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_data, as_if_large, nam
     result, expected = QUERIES[name](spark, str(odd_data)), run_sql(STATEMENTS[name], odd_data)
     assert expected.num_rows > 0
     assert bag(result) == bag(expected)
+    assert f"{QUERIES[name].__doc__}\n  - `{', '.join(result.columns)}`" in DOCUMENTATION
     plan = plan_of(result)
     assert not [step for step in ("Python", "CartesianProduct", "NestedLoopJoin") if step in plan]
 
@@ -92,5 +94,5 @@ def test_top_filers_are_cut_before_the_shuffle(spark, odd_data):
 
 
 def test_the_documentation_lists_every_query():
-    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
-    assert [line for line in listed if line.startswith("- ")] == [f"- `{n}`: {q.__doc__}" for n, q in QUERIES.items()]
+    listed = [line for line in DOCUMENTATION.splitlines() if line.startswith("- ")]
+    assert listed == [f"- `{name}`: {query.__doc__}" for name, query in QUERIES.items()]
