@@ -99,7 +99,7 @@ def _links(mentions: DataFrame, max_namesakes: float) -> DataFrame:
     kinds = [
         one_edit_links(by_landlord, MIN_TYPO_LENGTH, "name", within=["landlord"]),
         one_edit_links(tenancies.where(F.col("landlords") > 1), MIN_TYPO_LENGTH, "landlord", within=["first"]),
-        shared_key_links(mentions, "node", ["name", "household"]),
+        shared_key_links(mentions.select("node", "name", "household").distinct(), "node", ["name", "household"]),
         _rare_name_links(tenancies),
     ]
     return reduce(DataFrame.union, kinds)

@@ -14,7 +14,7 @@ from docketry.scratch import checkpoint
 
 
 def shared_key_links(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
-    """Links that connect all values of ``node`` having the same ``keys``."""
+    """Links that connect all values of ``node`` having the same ``keys``. Members should not repeat."""
     led = with_group_values(members.select(node, *keys), keys, F.min(node).alias("other"), spread_by=[node])
     return led.select(F.col(node).alias("node"), "other")
 

@@ -77,16 +77,15 @@ def parties_by_role(party_lines: DataFrame) -> DataFrame:
     return _lines_per_scrape(party_lines, line).withColumns(parties.party_lists("lines") | counts).drop("lines")
 
 
-def _latest_scrapes(log: DataFrame) -> DataFrame:
-    """The lines of each case's latest scrape. They are matched by scrape, so a much-read case is spread out."""
+def _of_latest_scrapes(scrapes: DataFrame, log: DataFrame) -> DataFrame:
     latest = F.max_by("scrape_id", F.struct("scraped_on", "scrape_id")).alias("scrape_id")
-    return log.join(log.groupBy("case_number").agg(latest), ["scrape_id", "case_number"], "left_semi")
+    return scrapes.join(log.groupBy("case_number").agg(latest), ["scrape_id", "case_number"]).drop("scrape_id")
 
 
 def latest_case_records(actions: DataFrame, party_lines: DataFrame) -> DataFrame:
     """Per case of either log: its parties and history as each log last saw them, and the flags of that history."""
-    sides = parties_by_role(_latest_scrapes(party_lines)).drop("scrape_id", "num_plaintiffs", "num_defendants")
-    histories = assemble_histories(_latest_scrapes(actions)).select("case_number", "action_history")
+    sides = _of_latest_scrapes(parties_by_role(party_lines), party_lines).drop("num_plaintiffs", "num_defendants")
+    histories = _of_latest_scrapes(assemble_histories(actions), actions).select("case_number", "action_history")
     return with_outcome_flags(sides.join(histories, "case_number", "full"))
 
 
