@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from docketry.functions.columns import ColumnOrName
 
 # Possessive repeats keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED = r'"(?>[^"]*)(?:""[^"]*)*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+"
 # A record starts anywhere but at a byte order mark, a line end or the end of the text.
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
