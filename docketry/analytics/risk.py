@@ -20,6 +20,8 @@ _FEATURE_SLOTS = 1 << 16
 _PRIOR_PRECISION = 4.0
 # Claims enter as the logarithm of their ratio to a usual one, which keeps that weight apart from the intercept.
 _USUAL_CLAIM = 2000
+# Each pass reads all examples, and after about twenty the loss no longer changes in its fourth decimal.
+_PASSES = 25
 _RISK_STEPS = 10_000
 
 
@@ -50,7 +52,8 @@ def train(cases: DataFrame) -> PipelineModel:
     prior = cases.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     examples = checkpoint(labelled.unionByName(prior, allowMissingColumns=True))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / examples.count(), standardization=False, tol=1e-5)
+    penalty = _PRIOR_PRECISION / examples.count()
+    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=_PASSES)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

@@ -1,7 +1,7 @@
 """Decoding HTML character references such as ``&amp;``, ``&#39;`` and ``&#xE9;``."""
 
 from html import unescape
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ _POINTS = ",".join(f"{name}:{ord(unescape(f'&{name};'))}" for name in _NAMES)
 # Browsers read the numbers 128 to 159 as Windows-1252, which is what old pages mean: &#146; is an apostrophe.
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
-_REFERENCE_OR_TEXT = r"&(?:#\d{1,7}|#[xX]\p{XDigit}{1,6}|\w++);|&|[^&]++"
+# Numbers, and the oldest names, count without their semicolon too.
+_BARE_NAMES = "|".join(name for name in _NAMES if name in html5)
+_REFERENCE_OR_TEXT = rf"&(?:#\d{{1,7}}(?!\d);?|#[xX]\p{{XDigit}}{{1,6}};?|\w++;|{_BARE_NAMES})?|[^&]++"
 _POINT_OF_PIECE = f"""int(CASE
     WHEN piece ILIKE '&#x%' THEN conv(btrim(piece, '&#xX;'), 16, 10)
     WHEN piece LIKE '&#%' THEN btrim(piece, '&#;')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named, quoted
-from docketry.operators.derive import with_calendar
+from docketry.operators.derive import with_calendar, with_hearing_day
 from docketry.operators.headers import with_table_names
 from docketry.operators.joins import SALT, salted, sift_by_keys
 from docketry.operators.latest import latest_values, recency
@@ -65,11 +65,12 @@ def collapse_cases(records: DataFrame, columns: Sequence[str], rank: Column, *ag
 
 
 def _as_batch(batch: DataFrame, row_id: str) -> DataFrame:
-    return with_table_names(batch).withColumn("row_id", F.col(row_id)).drop(*DELIVERY_COLUMNS)
+    batch = with_table_names(batch).withColumn("row_id", F.col(row_id)).drop(*DELIVERY_COLUMNS)
+    return batch if dict(batch.dtypes)["hearing_date"] == "date" else with_hearing_day(batch)
 
 
 def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
-    """The case table after merging a batch of typed records into it.
+    """The case table after merging a batch of flagged records into it, whose dates may still be text.
 
     Column names match ignoring case. A case's rows are ordered by hearing day, scrape day, stored before
     new, and then by ``row_id``; each column of the batch takes its last non-null value. Stored columns that

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import totals
+from docketry.operators.derive import with_hearing_day
 from docketry.operators.headers import with_table_names
 from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch
 from docketry.operators.numbering import number_rows
@@ -29,7 +30,7 @@ def stored_cases(snapshot: Snapshot, like: DataFrame) -> DataFrame:
     """The store's case table. A store without one gives no rows, with the table columns of ``like``."""
     if ALL_CASES in snapshot:
         return snapshot.read(ALL_CASES)
-    like = with_table_names(like)
+    like = with_hearing_day(with_table_names(like))
     return like.select(*[name for name in TABLE_COLUMNS if name in like.columns]).limit(0)
 
 

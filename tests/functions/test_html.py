@@ -56,7 +56,7 @@ def test_missing_end_tags_and_missing_tables(spark):
 
 def test_entities_are_decoded_as_a_browser_does(spark):
     texts = ["&amp;lt; &nbsp;&eacute;&AMP;", "&#39;&#x1F600;&#X4e2d;&#0233;", "&#146;&#129;", "&#0;&#xD800;&#9999999;"]
-    texts += ["A & B &; &zzz; &#; &#xg;", "&"]
+    texts += ["A & B &; &zzz; &#; &#xg;", "&", "A&nbspB &amp C&#39S &#x41 AT&T &euro"]
     assert evaluate(spark, html.text, texts) == {text: unescape(text) for text in texts}
 
 

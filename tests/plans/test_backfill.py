@@ -61,8 +61,8 @@ def test_a_store_can_be_rebuilt_from_the_backups_that_it_wrote(spark, tmp_path):
     rows = [record(1, "A"), record(2, "A", hearing_date="4/1/20", action_history=EVICTED), record(3, "B", room="170")]
     derived = derive_columns(table(spark, "case_records", rows))
     lost = ingest.ingest_batch(derived, str(tmp_path / "lost"), "first")
-    [folder] = daily.back_up(derived, str(tmp_path / "kept")).folders(backups.BACKUPS)
-    rebuilt = backfill.replay_folder(spark, folder, str(tmp_path / "rebuilt"), RUN_DATE)
+    daily.back_up(derived, str(tmp_path / "kept"))
+    rebuilt = backfill.replay_folder(spark, str(tmp_path / "kept" / "backups"), str(tmp_path / "rebuilt"), RUN_DATE)
     # An empty CSV field is read as null.
     restored = rebuilt.read(ingest.ALL_CASES).select(*TABLE_COLUMNS).fillna("")
     assert bag(restored) == bag(lost.read(ingest.ALL_CASES).drop("row_id"))

@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from docketry.operators.derive import derive_columns, flagged_hearings
+from docketry.operators.derive import derive_columns, flagged_hearings, with_outcome_flags
 from docketry.plans import ingest
 from docketry.sources.sheet import load_sheet, read_sheet
 from docketry.sources.store import Snapshot
@@ -46,6 +46,12 @@ def test_the_case_table_is_written_in_order_of_hearing_date(spark, store, as_if_
     assert len(days) == 60 and days == sorted(days)
 
 
+def test_a_batch_may_bring_its_dates_as_text(spark, store):
+    rows = [record(1, hearing_date="10/1/20"), record(2, hearing_date="9/1/20"), record(3, "B", hearing_date="TBD")]
+    published = ingest.ingest_batch(with_outcome_flags(table(spark, "case_records", rows)), store, "first")
+    assert tuples(published.read(ingest.ALL_CASES), "hearing_date") == [(date(2020, 10, 1),)]
+
+
 def test_batches_in_turn_resume_with_the_first_that_is_not_applied(spark, store):
     batches = batch(
         spark,
