@@ -1,4 +1,4 @@
-"""How cases move through court, from the action log."""
+"""How cases move through court: in the city from the action log, and elsewhere from dockets and the terminal."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +9,7 @@ from docketry.functions import parties
 from docketry.functions.dates import month_start, readable_day
 from docketry.functions.history import DISMISSALS, WRIT
 from docketry.functions.text import is_filled_in
+from docketry.operators import county, terminal
 from docketry.operators.logs import coded_actions
 from docketry.operators.series import fill_gaps
 
@@ -140,3 +141,19 @@ def writ_survival(actions: DataFrame, party_lines: DataFrame) -> DataFrame:
     return endings.withColumn("num_at_risk", at_risk).select(
         "represented", "duration_days", "num_at_risk", "num_writs", "num_censored", survival.alias("survival")
     )
+
+
+def days_to_hearing(county_pages: DataFrame, terminal_pages: DataFrame) -> DataFrame:
+    """Per county and filing year: the days from complaint to first hearing, which is the time left for outreach.
+
+    Cases that were not looked up, or whose complaint is dated after their first hearing, do not count.
+    """
+    heard = county.hearing_days(county_pages).groupBy(*county.COUNTY_CASE_KEY).agg(F.min("day").alias("heard_on"))
+    cases = heard.join(terminal.filing_days(terminal_pages), "case_number")
+    waits = cases.withColumn("days", F.datediff("heard_on", "filed_on")).where(F.col("days") >= 0)
+    return waits.groupBy("county", F.year("filed_on").alias("filing_year")).agg(
+        F.count("*").alias("num_cases"),
+        F.min("days").alias("min_days"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )

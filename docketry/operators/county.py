@@ -109,14 +109,15 @@ def fold_case_states(states: DataFrame) -> DataFrame:
     )
 
 
+def hearing_days(pages: DataFrame) -> DataFrame:
+    """The county, case, ``court_location`` and ``day`` of each eviction line with a readable date."""
+    lines = eviction_lines(pages, day=HEADINGS["hearing_dates"]).withColumn("day", readable_day("day"))
+    return lines.where(F.isnotnull("day")).select(*COUNTY_CASE_KEY, "court_location", "day")
+
+
 def weekly_cases(pages: DataFrame) -> DataFrame:
     """Per county and week: its eviction cases, hearings and locations, and the cases first heard that week."""
-    hearings = (
-        eviction_lines(pages, day=HEADINGS["hearing_dates"])
-        .select(*COUNTY_CASE_KEY, "court_location", readable_day("day").alias("day"))
-        .where(F.isnotnull("day"))
-        .distinct()
-    )
+    hearings = hearing_days(pages).distinct()
     # Without repeats, a case has one row per day and courthouse, however many pages list it.
     first_day = F.min("day").over(Window.partitionBy(*COUNTY_CASE_KEY))
     return (

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docketry.functions import case_numbers, html
 from docketry.functions.columns import let
+from docketry.functions.dates import readable_day
 from docketry.functions.parties import in_role
-from docketry.functions.text import unless_blank
+from docketry.functions.text import code, unless_blank
 from docketry.operators.county import COUNTY_CASE_KEY
 from docketry.operators.joins import directory_join
 from docketry.operators.latest import latest_rows
@@ -16,6 +17,11 @@ PARTY_TABLE = "partyTable"
 HEADINGS = {"party_name": "Party Name", "party_type": "Party Type"}
 ROLES = {"plaintiff": "Plaintiff", "defendant": "Defendant"}
 
+# The id of the table of events, the headings of its columns and the code of the event that opens a case.
+HISTORY_TABLE = "caseHistoryTable"
+HISTORY_HEADINGS = {"day": "Date", "event": "Event"}
+COMPLAINT = "COMPLAINT"
+
 
 def _party_table() -> Column:
     return html.first_table_with_id(html.visible("html"), PARTY_TABLE)
@@ -39,6 +45,14 @@ def case_parties(pages: DataFrame) -> DataFrame:
     return _lookups(pages).where("has_parties").select("case_number", "page_id", path, *ROLES)
 
 
+def filing_days(pages: DataFrame) -> DataFrame:
+    """Per case number: ``filed_on``, the first day on which any of its pages shows a complaint."""
+    table = html.first_table_with_id(html.visible("html"), HISTORY_TABLE)
+    events = pages.withColumn("table", table).select("case_number", F.inline(html.records("table", HISTORY_HEADINGS)))
+    complaints = events.where(code("event") == COMPLAINT)
+    return complaints.groupBy("case_number").agg(F.min(readable_day("day")).alias("filed_on"))
+
+
 def page_problems(pages: DataFrame) -> DataFrame:
     """One row per page and problem: ``malformed_case_number`` or ``no_party_table``."""
     problems = F.array(

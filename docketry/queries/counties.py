@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.analytics import timelines
 from docketry.operators import county, terminal
 from docketry.plans import counties, exports
 from docketry.scratch import new_folder
@@ -58,3 +59,9 @@ def terminal_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal paths of the county eviction cases whose parties are still to be fetched."""
     cases = county.eviction_lines(read_table(spark, data_dir, "county_pages"))
     return terminal.lookup_requests(cases, read_table(spark, data_dir, "terminal_pages"))
+
+
+def county_days_to_hearing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each county leaves between a complaint and its first hearing."""
+    dockets = read_table(spark, data_dir, "county_pages")
+    return timelines.days_to_hearing(dockets, read_table(spark, data_dir, "terminal_pages"))

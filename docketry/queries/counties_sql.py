@@ -120,3 +120,19 @@ FROM (SELECT case_number FROM ({_EVICTION_LINES}) EXCEPT SELECT case_number FROM
     LEFT JOIN terminal_pages USING (case_number)
 WHERE regexp_matches(case_number, '{_STATE_NUMBER}')
 GROUP BY case_number"""
+
+COUNTY_DAYS_TO_HEARING = f"""
+WITH heard AS (
+    SELECT county, case_number, min({sql.day(sql.under("Date"))}) AS heard_on FROM ({_EVICTION_LINES}) GROUP BY 1, 2),
+events AS (
+    SELECT case_number, grid[1] AS header, unnest(grid[2:]) AS line
+    FROM ({_grids("terminal_pages", "caseHistoryTable")})),
+filed AS (
+    SELECT case_number, min({sql.day(sql.under("Date"))}) AS filed_on
+    FROM events WHERE {sql.code(sql.under("Event"))} = 'COMPLAINT' GROUP BY case_number)
+SELECT county, year(filed_on)::INTEGER AS filing_year, count(*) AS num_cases,
+    min(heard_on - filed_on)::INTEGER AS min_days, avg(heard_on - filed_on) AS avg_days,
+    max(heard_on - filed_on)::INTEGER AS max_days
+FROM heard JOIN filed USING (case_number)
+WHERE heard_on >= filed_on
+GROUP BY 1, 2"""

@@ -126,7 +126,10 @@ class _Draws(random.Random):
 
     def terminal_page(self, page_id: int) -> dict:
         parties = self.some(lambda: (self.choice(_TENANTS), self.pick("Plaintiff", " Defendant", "Witness")), 4)
-        return self.or_failed(builders.terminal_page(page_id, self.state_number(), *parties))
+        events = self.some(lambda: (self.pick("Complaint", "complaint.", "Summons"), self.day()), 3)
+        page = builders.terminal_page(page_id, self.state_number(), *parties)
+        history = builders.html_table('id="caseHistoryTable"', ("Event", "Date"), *events)
+        return self.or_failed(page | {"html": history + page["html"]})
 
     def backup_file(self, number: int) -> dict:
         notes = self.sample(["Outreach", "remarks", "unit_address", "party_disposition", "Phone No."], 2)
