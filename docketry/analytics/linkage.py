@@ -3,7 +3,7 @@
 Court records give no birth dates or addresses, so a name needs support before two cases are taken to be
 about one person. A tenancy is a name sued by a landlord. Two tenancies are the same person if
 
-- they differ only by a single typo in the name or in the landlord,
+- they differ only by a single typo in the name or in the landlord, unless that is very short,
 - the name is the same and so is the whole household of two or more,
 - the name is the same and so rare that a namesake is unlikely, or
 - both names are that rare, a single typo apart, and one has a spelling that no other name shares.

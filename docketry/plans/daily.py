@@ -12,14 +12,15 @@ from docketry.sources.store import Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side
 
 SCRAPED_CASES = "scraped_cases"
+SCRAPE_ERRORS = "scrape_errors"
 ERRORS = "errors"
 
 
 def publish_scrape(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange, location: str) -> Snapshot:
-    """Publish the eviction records of a range of dockets as ``scraped_cases``, and its bad pages as ``errors``."""
+    """Publish the dockets' eviction records as ``scraped_cases``, and their bad pages as ``scrape_errors``."""
     scraped = scrape(plan_requests(docket_pages, case_pages, dockets), case_pages.where(dockets.covers_page()))
     store = TableStore(docket_pages.sparkSession, location)
-    return store.publish({SCRAPED_CASES: scraped.cases, ERRORS: scraped.errors})
+    return store.publish({SCRAPED_CASES: scraped.cases, SCRAPE_ERRORS: scraped.errors})
 
 
 def run_daily(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRange, location: str) -> Snapshot:

@@ -137,8 +137,10 @@ class Transaction(Snapshot):
         self._write(name, rows)
 
     def append(self, name: str, rows: DataFrame, **layout) -> None:
-        """Add the rows to the table."""
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), **layout))
+        """Add the rows to the table. Raises ``ValueError`` if it has other columns."""
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), **layout))
+        if different := set(rows.columns).symmetric_difference(StructType.fromJson(table.schema).names):
+            raise ValueError(f"The rows and the table {name} differ in the columns {sorted(different)}.")
         self._write(name, rows)
         self._compact(name)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.sources.files import Location
-from docketry.sources.store import Transaction
+from docketry.sources.store import Snapshot, Transaction
 
 
 def publish_increments(
@@ -28,8 +28,11 @@ def publish_increments(
     stream of another ``name`` raises ``ValueError``.
     """
     progress = f"{location}/_streams"
-    if others := [other for other in Location(stream.sparkSession, progress).names() if other != name]:
+    feeders = Location(stream.sparkSession, progress).names()
+    if others := [other for other in feeders if other != name]:
         raise ValueError(f"{location} is already fed by the stream of {others[0]}.")
+    if not feeders and Snapshot(stream.sparkSession, location).increments:
+        raise ValueError(f"{progress} is gone, so it is not known which files are included. Start a new location.")
 
     def on_increment(increment: DataFrame, number: int) -> None:
         transaction = Transaction(increment.sparkSession, location)

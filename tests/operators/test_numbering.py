@@ -2,12 +2,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from docketry.operators import joins
 from docketry.operators.numbering import number_rows
 from tests.support.results import tuples
 
 
-@pytest.mark.parametrize("within", [[], ["group"]])
-def test_numbering_by_ranges_gives_what_a_window_gives(spark, as_if_large, within):
+@pytest.mark.parametrize("within, broadcast_limit", [([], 100), (["group"], 100), (["group"], 10)])
+def test_numbering_by_ranges_gives_what_a_window_gives(spark, as_if_large, monkeypatch, within, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     group = F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 40)
     rows = spark.range(1000).withColumns({"group": group, "weight": F.pmod(F.hash("id"), F.lit(9))})
     order = [F.desc("weight"), "id"]

@@ -95,6 +95,13 @@ def test_an_upload_recomputes_flags_and_keeps_each_note_with_its_case(spark, fol
     assert tuples(cases, "case_number", "num_hearings", "pets") == [("A", 1, "dog"), ("B", 1, None), ("kept", 1, None)]
 
 
+def test_an_upload_can_keep_flags_that_were_corrected_by_hand(spark, store):
+    corrected = csv_text([sheet_row(1, action_history=EVICTED, evicted_flag="False")], without=["row_id"])
+    files = table(spark, "backup_files", [{"file_name": "a.csv", "csv_text": corrected}])
+    published = backfill.upload_files(files, store, RUN_DATE, keep_saved_flags=True)
+    assert tuples(published.read(ingest.ALL_CASES), "evicted_flag") == [(False,)]
+
+
 @pytest.mark.parametrize("blanks_overwrite, room", [(True, ""), (False, "104")])
 def test_tabs_are_consolidated_and_bad_ones_reported(spark, store, blanks_overwrite, room):
     needed = ["type", "case_number", "date"]

@@ -45,6 +45,12 @@ def test_an_unknown_table_is_named_with_those_that_exist(spark, tables):
         tables.read("letters")
 
 
+def test_rows_with_other_columns_are_not_appended(spark, tables):
+    tables.publish({"numbers": spark.range(1)})
+    with pytest.raises(ValueError, match="extra"), tables.transaction() as transaction:
+        transaction.append("numbers", spark.range(1).withColumn("extra", F.lit(1)))
+
+
 def test_upserts_and_appends_survive_being_packed_into_fewer_folders(spark, tables, monkeypatch):
     monkeypatch.setattr(store_module, "SEGMENTS_PER_GENERATION", 2)
     latest, log = {}, []

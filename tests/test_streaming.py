@@ -1,12 +1,14 @@
 """Each streaming job ends where one pass over all its input ends, however that is cut and wherever it stops."""
 
+import shutil
+
 import pytest
 
 from docketry.queries import streams_sql
 from docketry.sources.store import Snapshot
 from docketry.sources.tables import stream_table
 from docketry.streaming import actions, cases, pages
-from tests.support.builders import action, record, write_table
+from tests.support.builders import action, case_html, case_page, record, write_table
 from tests.support.failures import stopped_at_commit
 from tests.support.odd_tables import odd_tables
 from tests.support.results import bag, run_sql, tuples
@@ -54,6 +56,16 @@ def test_stops_before_and_after_a_commit_lose_nothing_and_repeat_nothing(tmp_pat
     assert bag(published.read(result).select(*expected.column_names)) == bag(expected)
 
 
+def test_page_intake_sets_failures_aside_and_keeps_nothing_of_other_cases(tmp_path, catch_up):
+    # The pages and their parties are made up for the test.
+    other, broken = case_html("MONEY", title="PRIVATE"), case_html("MONEY", actions=(), title="PRIVATE")
+    write_table(tmp_path, "case_pages", [case_page(1), case_page(2, html=other), case_page(3, html=broken)])
+    published = catch_up(pages.take_in_case_pages)
+    assert tuples(published.read(pages.ACCEPTED_RECORDS), "page_id") == [(1,)]
+    assert tuples(published.read(pages.ERRORS), "page_id", "reason") == [(3, "no_actions")]
+    assert "PRIVATE" not in str([tuples(published.read(name)) for name in published])
+
+
 def test_a_continued_case_leaves_its_old_month(tmp_path, catch_up):
     months = []
     for record_id, day in enumerate(["2020-03-03", "2020-04-07"]):
@@ -84,8 +96,12 @@ def test_a_query_with_an_interval_keeps_running_and_takes_files_one_by_one(spark
     assert (published.increments, published.read(actions.WRIT_ALERTS).count()) == (2, 1)
 
 
-def test_a_location_that_one_job_feeds_is_refused_to_another(tmp_path, catch_up):
+def test_a_location_is_refused_to_another_job_and_without_its_progress(spark, tmp_path, store, catch_up):
     write_table(tmp_path, "case_records", [record(1)])
     catch_up(cases.keep_monthly_totals)
     with pytest.raises(ValueError, match=cases.MONTHLY_TOTALS):
         catch_up(cases.keep_case_table)
+
+    copy = shutil.copytree(store, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(ValueError, match="is gone"):
+        cases.keep_monthly_totals(stream_table(spark, str(tmp_path), "case_records"), str(copy))
