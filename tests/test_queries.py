@@ -17,7 +17,6 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if importlib.util.find_spec(f"{query.__module__}_sql")
 }
-DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 # Together these read every kind of page and file, whose real forms only the sample tables have.
 ON_SAMPLES = (
@@ -63,7 +62,6 @@ def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_data, as_if_large, nam
     result, expected = QUERIES[name](spark, str(odd_data)), run_sql(STATEMENTS[name], odd_data)
     assert expected.num_rows > 0
     assert bag(result) == bag(expected)
-    assert f"{QUERIES[name].__doc__}\n  - `{', '.join(result.columns)}`" in DOCUMENTATION
     plan = plan_of(result)
     assert not [step for step in ("Python", "CartesianProduct", "NestedLoopJoin") if step in plan]
 
@@ -93,6 +91,9 @@ def test_top_filers_are_cut_before_the_shuffle(spark, odd_data):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
-def test_the_documentation_lists_every_query():
-    listed = [line for line in DOCUMENTATION.splitlines() if line.startswith("- ")]
-    assert listed == [f"- `{name}`: {query.__doc__}" for name, query in QUERIES.items()]
+def test_the_documentation_lists_every_query_with_its_columns(odd_data):
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    entries = {name: f"- `{name}`: {query.__doc__}" for name, query in QUERIES.items()}
+    assert [line for line in text.splitlines() if line.startswith("- ")] == list(entries.values())
+    for name, statement in STATEMENTS.items():
+        assert f"{entries[name]}\n  - `{', '.join(run_sql(statement, odd_data).column_names)}`" in text
