@@ -39,6 +39,15 @@ def test_each_column_takes_its_own_latest_value(spark):
     ]
 
 
+def test_on_the_same_days_new_beats_stored_and_an_unknown_scrape_day_beats_both(spark):
+    stored = [sheet_row(8, "A", room="stored"), sheet_row(9, "B", room="stored")]
+    new = [record(1, "A", room="new"), record(2, "B", room="unknown day", scraped_on=None), record(3, "B", room="new")]
+    assert tuples(merge_batch(*inputs(spark, stored, new)), "case_number", "room", "num_hearings") == [
+        ("A", "new", 2),
+        ("B", "unknown day", 3),
+    ]
+
+
 def test_every_stored_row_keeps_its_own_notes(spark):
     stored = [
         sheet_row(1, "A", outreach="called"),
