@@ -47,6 +47,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def portions(sizes: np.ndarray, size: int) -> list[slice]:
+    """Runs of whole rows that have about ``size`` elements together."""
+    starts, counts = runs(offsets_of(sizes)[:-1] // size)
+    return [slice(start, start + count) for start, count in zip(starts.tolist(), counts.tolist())]
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and size of each run of places at which no column changes."""
     changes = np.zeros(len(columns[0]), bool)

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketry.functions.columns import named
+from docketry.llm.arrays import portions
 from docketry.operators.joins import sift_by_keys
 from docketry.scratch import checkpoint
 
@@ -75,10 +76,8 @@ def arrow_schema(columns: str) -> pa.Schema:
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of whole rows with about ``size`` bytes of ``text``."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), size):
+            yield batch[portion]
 
 
 def map_chunks(rows: DataFrame, function: Callable[..., dict], columns: str, size: int = CHUNK_BYTES) -> DataFrame:
@@ -90,3 +89,9 @@ def map_chunks(rows: DataFrame, function: Callable[..., dict], columns: str, siz
             yield pa.RecordBatch.from_pydict(function(*chunk.columns), schema)
 
     return rows.mapInArrow(apply, columns)
+
+
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], dict], columns: str) -> DataFrame:
+    """Call ``function`` with the rows of each group, whose size the caller bounds. It returns ``columns`` by name."""
+    schema = arrow_schema(columns)
+    return groups.applyInArrow(lambda rows: pa.Table.from_pydict(function(rows), schema), columns)

@@ -13,6 +13,7 @@ SCHEMAS = {
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

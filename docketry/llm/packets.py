@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from docketry.llm.arrays import runs
-from docketry.llm.corpus import arrow_schema
+from docketry.llm.corpus import map_groups
 
 PACKETS = "group long, packet array<binary>"
 RECORDS_PER_GROUP = 1 << 20
@@ -21,9 +21,9 @@ RECORDS_PER_GROUP = 1 << 20
 BYTES_PER_WORD = 6
 
 
-def groups_for(text_bytes: int, records_per_group: int = RECORDS_PER_GROUP) -> int:
+def groups_for(text_bytes: int) -> int:
     """The number of groups for one record per word of a corpus."""
-    return text_bytes // (BYTES_PER_WORD * records_per_group) + 1
+    return text_bytes // (BYTES_PER_WORD * RECORDS_PER_GROUP) + 1
 
 
 def group_of(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -63,10 +63,9 @@ class Layout:
         return [np.concatenate(column) for column in pieces]
 
     def reduce(self, packets: DataFrame, function: Callable[..., dict], columns: str) -> DataFrame:
-        """Call ``function`` with the record columns of each group. It returns ``columns`` by name."""
-        schema = arrow_schema(columns)
-        return packets.groupBy("group").applyInArrow(
-            lambda group: pa.Table.from_pydict(function(*self.unpack(group)), schema), columns
+        """Call ``function`` with the number and the record columns of each group. It returns ``columns`` by name."""
+        return map_groups(
+            packets.groupBy("group"), lambda rows: function(rows["group"][0].as_py(), *self.unpack(rows)), columns
         )
 
 

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.llm.decontamination import ContaminationSearch
 from docketry.llm.digests import span_digests
 from docketry.llm.exact import DigestIndex
-from docketry.llm.inputs import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_corpus_table, training_vocabulary
+from docketry.llm.inputs import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOXIC_FROM, read_corpus_table, training_vocabulary
+from docketry.llm.jaccard import JaccardJoin
+from docketry.llm.likelihood import MaskedModel
 from docketry.llm.packing import cut_pieces, place_pieces
 from docketry.llm.pii import find_pii
 from docketry.llm.secret_scan import KNOWN_FORMS, SecretScanner
+from docketry.llm.substrings import remove_repeats
+from docketry.llm.toxicity import ToxicityModel
 from docketry.llm.vocabulary import vocabulary_path
 from docketry.scratch import new_folder
 
@@ -30,6 +35,38 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the smallest id that it reaches over links of 0.85 Jaccard similarity in four-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in passages of 35 or more that occur twice, and a digest of the others."""
+    rewritten = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=35)
+    return rewritten.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity under a model that never sees the labels of the third that is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its masked pseudo-likelihood under a model trained on all documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return MaskedModel.fit(docs).score(docs)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that it contains with at most a fifth of their words edited."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ContaminationSearch().flag(docs, benchmark)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, a checksum of its ids and its place in the training sequences."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -39,6 +39,10 @@ class BytePairs:
             raise ValueError(f"{path} is not a byte-level vocabulary that takes texts as they are.")
         self.size = tokenizer.get_vocab_size()
 
+    def __getstate__(self) -> dict:
+        """A pickled tokenizer would forget its settings, so each task builds its own."""
+        return {"_definition": self._definition, "size": self.size}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark runs one task per core already.
@@ -106,5 +110,6 @@ class TokenCounter:
         return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        return len(self._encoding.encode_ordinary(text))
+        """The number of tokens of a text, taken in pieces because an endless word would overflow the encoder."""
+        starts = range(0, len(text), _BYTES_PER_CALL)
+        return sum(len(self._encoding.encode_ordinary(text[start : start + _BYTES_PER_CALL])) for start in starts)
