@@ -21,7 +21,8 @@ from docketry.llm.words import Words
 _STEM_BYTES = (4, 5, 6)
 _TALLIES = Layout(feature=np.uint64, texts=np.uint32, toxic=np.bool_)
 # Each cue is fitted as if so many more clean texts had it, which fades out those that others explain.
-_PENALTY = 0.5
+_PENALTY = 0.1
+_MOST_OVERLOOKED = 0.1
 _STEPS, _DAMPING = 300, 0.15
 
 
@@ -41,7 +42,7 @@ def _cues_in(restored: pa.Array, cues: HashLookup) -> tuple[np.ndarray, np.ndarr
 
 
 class ToxicityModel:
-    """A deobfuscator, and the weights of the cues and of no cue, whose sum z gives the score 1 - exp(-z)."""
+    """A deobfuscator, the weights of the cues and a baseline. A text's sum z of these scores 1 - exp(-z)."""
 
     def __init__(self, deobfuscator: Deobfuscator, cues: HashLookup, weights: np.ndarray, baseline: float):
         self.deobfuscator = deobfuscator
@@ -123,17 +124,22 @@ def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
 def _fit_noisy_or(kinds: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     """The likeliest weights, given the ``count`` of examples of each ``cues`` and ``toxic``.
 
-    The likelihood is concave, and at its peak a weight's pull from toxic texts equals its number of clean ones.
+    At the likelihood's peak, a weight's pull from the toxic texts with its cue equals the number of clean ones.
+    Labellers overlook some toxic texts. Their share is estimated along the way, and a text labelled clean counts
+    as toxic by the chance that it is one of them, or else a few of them would hold all weights down.
     """
-    cues, counts, is_toxic = kinds["cues"].combine_chunks(), kinds["count"].to_numpy(), kinds["toxic"].to_numpy()
+    cues, counts, labelled = kinds["cues"].combine_chunks(), kinds["count"].to_numpy(), kinds["toxic"].to_numpy()
     # The baseline is fitted as one more cue that every example has.
     row = np.append(pc.list_parent_indices(cues).to_numpy(), np.arange(len(kinds)))
     cue = np.append(cues.flatten().to_numpy(), np.full(len(kinds), n_cues))
-    push = np.bincount(cue, (counts * ~is_toxic)[row], n_cues + 1) + _PENALTY
-    row, cue = row[is_toxic[row]], cue[is_toxic[row]]
+    if not labelled.any():
+        return np.zeros(n_cues), 0.0
 
-    weights = np.full(n_cues + 1, 0.1)
+    weights, overlooked = np.full(n_cues + 1, 0.1), _MOST_OVERLOOKED / 2
     for _ in range(_STEPS):
-        sums = np.bincount(row, weights[cue], len(kinds)).clip(1e-12, 50)
-        weights *= (np.bincount(cue, (counts / np.expm1(sums))[row], n_cues + 1) / push) ** _DAMPING
+        odds = np.expm1(np.bincount(row, weights[cue]).clip(1e-12, 50))
+        toxic = counts * np.where(labelled, 1, overlooked * odds / (overlooked * odds + 1))
+        overlooked = min(toxic[~labelled].sum() / toxic.sum(), _MOST_OVERLOOKED)
+        pull, push = np.bincount(cue, (toxic / odds)[row]), np.bincount(cue, (counts - toxic)[row]) + _PENALTY
+        weights *= (pull / push) ** _DAMPING
     return weights[:-1], float(weights[-1])
