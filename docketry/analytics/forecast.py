@@ -12,7 +12,6 @@ from docketry.scratch import checkpoint
 
 _YEAR = 52
 _CALENDAR_YEAR = 365.25 / 7
-_YEARS_OF_HISTORY = 5
 # A week's season is judged together with this many weeks on either side.
 _NEIGHBOURS = 2
 # The season is pulled towards "no season" as if by this many ordinary weeks.
@@ -25,19 +24,21 @@ def forecast_hearings(
     """Per room and each of the ``weeks`` from ``first_monday``: the forecast, and the hearings that took place.
 
     A forecast is the room's level in the last 52 weeks times the court's season for that week of the year.
-    Both are learned only from hearings before ``first_monday``. All work after counting the hearings is on
+    Both are learned from all hearings before ``first_monday``. All work after counting the hearings is on
     one row per room and week.
     """
     if first_monday.weekday() != 0:
         raise ValueError(f"{first_monday} is not a Monday.")
     week = F.floor(F.datediff("hearing_date", F.lit(first_monday)) / 7).alias("week")
     hearings = eviction_hearings(records.where(F.col("room").isin(*rooms))).select(*HEARING_KEY).distinct()
-    calendar = records.sparkSession.range(-_YEARS_OF_HISTORY * _YEAR, weeks, numPartitions=1).select(
+    heard = checkpoint(hearings.groupBy("room", week).count())
+    first_week = heard.agg(F.least(F.min("week"), F.lit(0))).first()[0]
+    calendar = records.sparkSession.range(first_week, weeks, numPartitions=1).select(
         F.col("id").alias("week"),
         _week_of_year("id"),
         F.explode(F.array_distinct(F.lit(list(rooms)))).alias("room"),
     )
-    counts = checkpoint(calendar.join(hearings.groupBy("room", week).count(), ["room", "week"], "left").fillna(0))
+    counts = calendar.join(heard, ["room", "week"], "left").fillna(0)
 
     seasonal = counts.join(_season(counts.where(F.col("week") < 0)), "week_of_year", "left").fillna({"season": 1.0})
     in_room = Window.partitionBy("room")

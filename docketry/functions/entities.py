@@ -1,36 +1,36 @@
 """Decoding HTML character references such as ``&amp;``, ``&#39;`` and ``&#xE9;``."""
 
 from html import unescape
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions.columns import ColumnOrName
 
-# Spark searches a map from its start, so the names that pages mostly use come before the rest of HTML 4.
-_NAMES = dict.fromkeys(("amp", "lt", "gt", "quot", "apos", "nbsp", "AMP", "LT", "GT", "QUOT", *name2codepoint))
-_POINTS = ",".join(f"{name}:{ord(unescape(f'&{name};'))}" for name in _NAMES)
+# Every name of HTML5, followed by its UTF-8 bytes in hex. It is searched from its end, where the oldest names are.
+_NAMES = sorted((name for name in html5 if name.endswith(";")), key=lambda name: (name[:-1] in html5, -len(name)))
+_NAME_TABLE = "".join(f"&{name}{html5[name].encode().hex()}" for name in _NAMES)
 
 # Browsers read the numbers 128 to 159 as Windows-1252, which is what old pages mean: &#146; is an apostrophe.
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
 # Numbers, and the oldest names, count without their semicolon too.
-_BARE_NAMES = "|".join(name for name in _NAMES if name in html5)
+_BARE_NAMES = "|".join(name for name in html5 if not name.endswith(";"))
 _REFERENCE_OR_TEXT = rf"&(?:#\d{{1,7}}(?!\d);?|#[xX]\p{{XDigit}}{{1,6}};?|\w++;|{_BARE_NAMES})?|[^&]++"
-_POINT_OF_PIECE = f"""int(CASE
-    WHEN piece ILIKE '&#x%' THEN conv(btrim(piece, '&#xX;'), 16, 10)
-    WHEN piece LIKE '&#%' THEN btrim(piece, '&#;')
-    WHEN piece LIKE '&%' THEN try_element_at(str_to_map('{_POINTS}'), btrim(piece, '&;')) END)"""
+_POINT_OF_PIECE = "int(IF(piece ILIKE '&#x%', conv(btrim(piece, '&#xX;'), 16, 10), btrim(piece, '&#;')))"
 _CHARACTER_OF_POINT = f"""CASE
-    WHEN point IS NULL THEN piece
     WHEN point = 0 OR point > {0x10FFFF} OR point BETWEEN {0xD800} AND {0xDFFF} THEN '\N{REPLACEMENT CHARACTER}'
     WHEN point BETWEEN 128 AND 159 THEN substr('{_WINDOWS_CHARACTERS}', point - 127, 1)
     ELSE decode(unhex(lpad(hex(point), 8, '0')), 'UTF-32') END"""
+_HEX_OF_PIECE = f"substring_index(substring_index('{_NAME_TABLE}', btrim(piece, ';') || ';', -1), '&', 1)"
+_DECODED = f"""piece -> CASE
+    WHEN piece LIKE '&#%' THEN transform(array({_POINT_OF_PIECE}), point -> {_CHARACTER_OF_POINT})[0]
+    WHEN piece LIKE '&_%' THEN transform(array({_HEX_OF_PIECE}), hex -> IF(hex = '', piece, string(unhex(hex))))[0]
+    ELSE piece END"""
 
 
 def decode_entities(text: ColumnOrName) -> Column:
     """Decode numeric and named references in one pass, so that ``&amp;lt;`` gives ``&lt;``. Unknown ones stay."""
     pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
-    decoded = F.expr(f"piece -> transform(array({_POINT_OF_PIECE}), point -> {_CHARACTER_OF_POINT})[0]")
-    return F.array_join(F.call_function("transform", pieces, decoded), "")
+    return F.array_join(F.call_function("transform", pieces, F.expr(_DECODED)), "")

@@ -7,7 +7,7 @@ long a page is.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ _TAG = rf"</?[a-zA-Z]{_TAG_END}"
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*+>|\z))"
 _MAY_HIDE = r"<[!sS][-cCtT]"
 _VOID_TAGS = "area|br|col|embed|hr|img|input|link|meta|source|wbr"
-_SAME_TAG_DEPTH = 4
 
 
 def _name(names: str) -> str:
@@ -50,15 +49,6 @@ def _attribute(name: str, value: str, *, token: bool) -> str:
     return rf"{others}\s*+(?i:{name})\s*+=\s*+(?:{'|'.join(quoted)}|{value}(?=[\s>])){_TAG_END}"
 
 
-def _element_content() -> str:
-    """The content of the element whose tag name is group 1, which may hold elements of the same name."""
-    flat = _up_to(r"\1|t[dh]")
-    content = flat
-    for _ in range(_SAME_TAG_DEPTH):
-        content = rf"{flat}(?:<(?!{_name('t[dh]')})(?i:\1){_TAG_END}{content}</(?i:\1)\s*+>{flat})*+"
-    return content
-
-
 def visible(page: ColumnOrName) -> Column:
     """A page without its comments, scripts and styles. The other functions expect pages in this form."""
     page = as_column(page)
@@ -89,11 +79,35 @@ def first_table_with_id(page: ColumnOrName, name: str) -> Column:
     return F.regexp_substr(page, _table(_attribute("id", name, token=False)))
 
 
-def first_element_of_class(row: ColumnOrName, name: str) -> Column:
-    """The first element in a table row that has this class token, whatever its tag, else null."""
+def first_elements_of_classes(row: ColumnOrName, names: Sequence[str]) -> Column:
+    """For each class token, the first element in a table row that has it, whatever its tag, else null."""
+    return F.transform(F.array(*[F.regexp_substr(row, F.lit(_element(name))) for name in names]), _up_to_own_end)
+
+
+def _element(name: str) -> str:
+    """An element of this class. If it holds another with its tag, the match runs on to the end of the cell."""
     rest = _attribute("class", name, token=True)
-    filled = rf"(?!{_name(_VOID_TAGS)})([a-zA-Z][^\s/>]*+){rest}(?:(?<=/>)|{_element_content()})"
-    return F.regexp_substr(row, F.lit(rf"<(?:{filled}|{_name(_VOID_TAGS)}{rest})"))
+    content = rf"{_up_to(r'\1|t[dh]')}(?:(?=<{_name(r'\1')}){_up_to('t[dh]')})?"
+    filled = rf"(?!{_name(_VOID_TAGS)})([a-zA-Z][^\s/>]*+){rest}(?:(?<=/>)|{content})"
+    return rf"<(?:{filled}|{_name(_VOID_TAGS)}{rest})"
+
+
+def _up_to_own_end(element: Column) -> Column:
+    """Cut a match of ``_element`` where as many of its tags have been closed as opened."""
+
+    def tag_name(markup: Column) -> Column:
+        return F.lower(F.regexp_extract(markup, r"^</?([^\s/>]+)", 1))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        is_own = (tag_name(piece) == so_far["name"]) & ~piece.endswith("/>")
+        depth = so_far["depth"] + F.when(~is_own, 0).when(piece.startswith("</"), -1).otherwise(1)
+        longer = so_far.withField("depth", depth).withField("length", so_far["length"] + F.length(piece))
+        return F.when((so_far["depth"] > 0) | (so_far["length"] == 0), longer).otherwise(so_far)
+
+    start = F.struct(tag_name(element).alias("name"), F.lit(0).alias("depth"), F.lit(0).alias("length"))
+    length = F.aggregate(F.regexp_extract_all(element, F.lit(f"{_TAG}|<|[^<]++"), 0), start, step)["length"]
+    is_nested = element.rlike(r"(?is)^<([^\s/>]++).*?<\1[\s/>]")
+    return F.when(is_nested, F.left(element, length)).otherwise(element)
 
 
 def rows(markup: ColumnOrName) -> Column:

@@ -16,6 +16,7 @@ from docketry.functions.text import code, or_blank, unless_blank
 from docketry.operators.derive import with_hearing_day
 from docketry.operators.latest import latest_values
 from docketry.schema import COURTROOMS, HEARING_KEY
+from docketry.scratch import checkpoint
 
 # The class of the element that holds each value of a docket line. "defendant" is used for either party.
 LINE_CLASSES = {
@@ -59,9 +60,8 @@ def _page_rows(pages: DataFrame, classes: Mapping[str, str]) -> DataFrame:
     """Every ``tr`` with its ``line_no`` and values; a page without any gives one row of nulls."""
     kept = [name for name in pages.columns if name != "html"]
     rows = pages.select(*kept, F.posexplode_outer(html.rows(html.visible("html"))).alias("line_no", "row"))
-    found = F.array(*[html.first_element_of_class("row", name) for name in classes.values()])
-    elements = rows.select(*kept, "line_no", found.alias("found"))
-    return elements.select(*kept, "line_no", once(texts=F.transform("found", html.text))).select(
+    found = html.first_elements_of_classes("row", list(classes.values()))
+    return rows.select(*kept, "line_no", once(texts=F.transform(found, html.text))).select(
         *kept, "line_no", *[F.col("texts")[index].alias(name) for index, name in enumerate(classes)]
     )
 

@@ -1,52 +1,34 @@
 """Hand-written columns, whose headings differ from file to file and from tab to tab.
 
-Readers give each row its notes as a map, ``NOTES``. The most used headings become columns. Should there be
-more than a table can bear, as when a data row was taken for a header, the rest are kept as a JSON object in
-``other_notes``.
+Readers give each row its notes as a map, ``NOTES``. In a case table, every heading is a column.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.latest import latest_values
 from docketry.schema import FILE_NOTES, TABLE_COLUMNS
 
 NOTES = "_notes"
-OTHER_NOTES = "other_notes"
-MAX_NOTE_COLUMNS = 100
 
 # Names that the jobs and the store give to columns of their own.
-_TAKEN = (*TABLE_COLUMNS, OTHER_NOTES, "row_id", "tab_id", "file_name", "line_no", "segment")
+_TAKEN = (*TABLE_COLUMNS, "row_id", "tab_id", "file_name", "line_no", "segment")
 
 
 def spread_notes(rows: DataFrame) -> DataFrame:
-    """Replace ``NOTES`` by columns: the usual notes, then the others in use by name. The rows are read twice.
+    """Replace ``NOTES`` by columns: the usual notes, then all others in use by name. The rows are read twice.
 
-    A heading is its own column name unless that is taken, ignoring case; then it gets the prefix ``note_``.
+    A column is named by its heading in lower case. A name that the jobs use themselves gets the prefix ``note_``,
+    and so does the later of two headings that differ only in case.
     """
-    uses = rows.select(F.explode(F.map_keys(NOTES)).alias("heading")).groupBy("heading").count()
-    most_used = [row.heading for row in uses.orderBy(F.desc("count"), "heading").take(MAX_NOTE_COLUMNS + 1)]
-    headings = [*FILE_NOTES, *sorted(set(most_used[:MAX_NOTE_COLUMNS]).difference(FILE_NOTES))]
-
-    columns, taken = {}, set(_TAKEN)
-    for heading in headings:
-        name = heading
-        while name.lower() in taken or name.startswith("_"):
+    in_use = {heading for [heading] in rows.select(F.explode(F.map_keys(NOTES))).distinct().collect()}
+    columns = {}
+    for heading in [*FILE_NOTES, *sorted(in_use.difference(FILE_NOTES))]:
+        name = heading.lower()
+        if re.sub("^(note_)+", "", name) in _TAKEN or re.match("(note_)*_", name):
+            name = f"note_{name}"
+        while name in columns:
             name = f"note_{name}"
-        taken.add(name.lower())
         columns[name] = F.col(NOTES)[heading]
-    if len(most_used) > MAX_NOTE_COLUMNS:
-        columns[OTHER_NOTES] = F.to_json(F.map_filter(NOTES, lambda heading, _: ~heading.isin(headings)))
     return rows.withColumns(columns).drop(NOTES)
-
-
-def with_other_notes(cases: DataFrame, rows: DataFrame, rank: Column) -> DataFrame:
-    """If the rows have ``other_notes``, give each case the non-null note of highest rank under each heading."""
-    if OTHER_NOTES not in rows.columns:
-        return cases
-    entries = F.explode(F.from_json(OTHER_NOTES, "map<string,string>")).alias("heading", "note")
-    notes = rows.select("case_number", rank.alias("rank"), entries).where(F.isnotnull("note"))
-    latest = latest_values(notes, ["case_number", "heading"], ["note"], F.col("rank"))
-    by_heading = F.map_from_entries(F.sort_array(F.collect_list(F.struct("heading", "note"))))
-    gathered = latest.groupBy("case_number").agg(F.to_json(by_heading).alias(OTHER_NOTES))
-    return cases.drop(OTHER_NOTES).join(gathered, "case_number", "left")

@@ -12,7 +12,7 @@ from docketry.functions.text import or_blank, unless_blank
 from docketry.operators.derive import eviction_hearings, with_calendar, with_outcome_flags
 from docketry.operators.latest import latest_values, recency
 from docketry.operators.merge import IS_NEW, carried_columns, collapse_cases, in_table_order, pool
-from docketry.operators.notes import NOTES, spread_notes, with_other_notes
+from docketry.operators.notes import NOTES, spread_notes
 from docketry.plans.ingest import stored_cases, write_case_table
 from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
 from docketry.scratch import checkpoint
@@ -37,8 +37,7 @@ def _usable_rows(files: DataFrame, run_date: date | str, missing_as_blank: bool
 def _collapsed(rows: DataFrame, *arrival: str) -> DataFrame:
     """One row per case, in which notes count as values. Rows of the same days rank by ``arrival``, then by file."""
     values = [name for name in carried_columns(rows) if name not in (*_FILE_ORDER, IS_NEW)]
-    rank = recency(*arrival, *_FILE_ORDER)
-    return with_other_notes(collapse_cases(rows, values, rank), rows, rank)
+    return collapse_cases(rows, values, recency(*arrival, *_FILE_ORDER))
 
 
 def _with_flags(rows: DataFrame, keep_saved: bool) -> DataFrame:
@@ -135,6 +134,6 @@ def _latest_of_tabs(hearings: DataFrame, blanks_overwrite: bool) -> DataFrame:
     if not blanks_overwrite:
         hearings = hearings.withColumns({name: unless_blank(named(name)) for name in values})
     rank = F.struct("hearing_date", "tab_id", "row_id")
-    cases = with_other_notes(latest_values(hearings, ["case_number"], ["hearing_date", *values], rank), hearings, rank)
+    cases = latest_values(hearings, ["case_number"], ["hearing_date", *values], rank)
     filled = cases.withColumns({name: or_blank(named(name)) for name in values})
     return in_table_order(with_outcome_flags(with_calendar(filled)).withColumn("num_hearings", F.lit(1).cast("long")))

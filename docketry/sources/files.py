@@ -29,10 +29,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it does not exist."""
         if not self._files.exists(self._path):

@@ -5,37 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.schema import INPUT_SCHEMAS
 from docketry.sources.files import Location
 
-# Tables whose rows take far longer to parse than to read. A day's pages fit in a few Parquet row groups, each of
-# which one task would parse alone, so a small table is dealt out to all cores. A large one is parsed where it is read.
-_RAW_TEXT_TABLES = {"docket_pages", "case_pages", "county_pages", "terminal_pages", "backup_files"}
-_SMALL_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table."""
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    return _dealt_out(table) if name in _RAW_TEXT_TABLES and _is_few_small_files(table, path) else table
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_increment: int | None = None) -> DataFrame:
     """An input table as a stream of its files, those present now and those that arrive later."""
-    path, schema = f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name]
+    path = f"{data_dir}/{name}.parquet"
     # By default Spark overlooks a file that is a week older than the newest, as a late copy may be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    stream = reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Location(spark, path).is_file() else path)
-    if name in _RAW_TEXT_TABLES and _is_few_small_files(spark.read.schema(schema).parquet(path), path):
-        return _dealt_out(stream)
-    return stream
-
-
-def _is_few_small_files(table: DataFrame, path: str) -> bool:
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return len(table.inputFiles()) < cores and Location(table.sparkSession, path).size() < cores * _SMALL_BYTES_PER_CORE
-
-
-def _dealt_out(table: DataFrame) -> DataFrame:
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Location(spark, path).is_file() else path)

@@ -78,6 +78,19 @@ def test_the_forecast_follows_level_and_season_and_never_looks_ahead(spark):
     assert [row[2] for row in with_future] == pytest.approx([20] * 13 + [0] * 13, rel=0.15)
 
 
+def test_the_forecast_learns_the_season_from_all_of_eight_years(spark):
+    def first_forecast(early_autumn_cases: int) -> float:
+        rows = []
+        for week in range(-8 * 52, 0):
+            day = FORECAST_FROM + timedelta(weeks=week)
+            cases = early_autumn_cases if week < -5 * 52 and day.month >= 9 else 2
+            rows += [record(0, f"C{case}", hearing_date=str(day)) for case in range(cases) if not -260 <= week < -52]
+        found = forecast_hearings(table(spark, "case_records", rows), FORECAST_FROM, weeks=3, rooms=["104"])
+        return tuples(found, "week_start", "forecast_hearings")[-1][1]
+
+    assert first_forecast(2) == pytest.approx(2) and first_forecast(6) > 2.5
+
+
 def test_a_forecast_starts_on_a_monday(spark):
     with pytest.raises(ValueError, match="Monday"):
         forecast_hearings(table(spark, "case_records", []), date(2021, 10, 5))

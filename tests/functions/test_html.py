@@ -2,6 +2,7 @@
 
 import random
 from html import escape, unescape
+from html.entities import html5
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,7 @@ def test_missing_end_tags_and_missing_tables(spark):
 def test_entities_are_decoded_as_a_browser_does(spark):
     texts = ["&amp;lt; &nbsp;&eacute;&AMP;", "&#39;&#x1F600;&#X4e2d;&#0233;", "&#146;&#129;", "&#0;&#xD800;&#9999999;"]
     texts += ["A & B &; &zzz; &#; &#xg;", "&", "A&nbspB &amp C&#39S &#x41 AT&T &euro"]
+    texts += ["DVO&Rcaron;AK&comma; A", "".join(f"&{name} " for name in html5)]
     assert evaluate(spark, html.text, texts) == {text: unescape(text) for text in texts}
 
 
@@ -70,11 +72,14 @@ def test_an_element_is_found_by_a_whole_class_token_and_ends_at_its_own_end_tag(
     expected = {
         '<td class="x_old">no</td><td class="a x"><a href="?class=x">1</a>2</td><td class="x">3</td>': "12",
         '<td><span class="x">a<span>b</span>c</span>d</td>': "abc",
+        f'<td><span class="x">DOE{"<SPAN>" * 20},{"</span>" * 20}<span/> JANE</span>after<span>too</span>': "DOE, JANE",
+        '<td><b class="x">never<b> closed</b><td>next': "never closed",
         '<td><img class="x">after</td>': "",
         '<td class="x">a<td>b': "a",
         '<td title="class=x">no</td>': None,
     }
-    assert evaluate(spark, lambda row: html.text(html.first_element_of_class(row, "x")), list(expected)) == expected
+    found = evaluate(spark, lambda row: html.text(html.first_elements_of_classes(row, ["x"])[0]), list(expected))
+    assert found == expected
 
 
 def test_a_value_is_the_td_directly_after_its_label_in_the_same_row(spark):

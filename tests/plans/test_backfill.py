@@ -2,7 +2,6 @@ from datetime import date
 
 import pytest
 
-from docketry.operators import notes
 from docketry.operators.derive import derive_columns
 from docketry.plans import backfill, daily, ingest
 from docketry.schema import FILE_NOTES, TABLE_COLUMNS
@@ -128,14 +127,11 @@ def test_tabs_are_consolidated_and_bad_ones_reported(spark, store, blanks_overwr
     assert "case number" not in found
 
 
-def test_no_note_is_lost_when_there_are_more_headings_than_columns(spark, folder, store, monkeypatch):
-    monkeypatch.setattr(notes, "MAX_NOTE_COLUMNS", 1)
-    (folder / "1.csv").write_text(csv_text([case("A", row_id="x", pets="cat", car="red")]))
-    (folder / "2.csv").write_text(csv_text([case("B", row_id="y")]))
+def test_each_of_very_many_headings_keeps_its_latest_note(spark, folder, store):
+    old = {f"note {number:03d}": "old" for number in range(150)}
+    new = {f"note {number:03d}": "new" for number in range(5, 155)}
+    (folder / "1.csv").write_text(csv_text([case(row_id="x", **old)]))
     backfill.upload_folder(spark, str(folder), store, RUN_DATE)
-    (folder / "3.csv").write_text(csv_text([case("A", outreach="called", pets="dog")]))
-    cases = backfill.upload_folder(spark, str(folder), store, RUN_DATE).read(ingest.ALL_CASES)
-    assert tuples(cases, "note_row_id", "outreach", notes.OTHER_NOTES) == [
-        ("x", "called", '{"car":"red","pets":"dog"}'),
-        ("y", None, None),
-    ]
+    (folder / "2.csv").write_text(csv_text([case(note_row_id="y", **new)]))
+    [found] = by_key(backfill.upload_folder(spark, str(folder), store, RUN_DATE).read(ingest.ALL_CASES)).values()
+    assert (old | new | {"note_row_id": "x", "note_note_row_id": "y"}).items() <= found.items()
