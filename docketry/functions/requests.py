@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.functions.dates import readable_day, week_start
+
 # For each table of pages: the parameters of a request, and the columns that hold their values.
 REQUEST_FIELDS = {
     "docket_pages": {"date": "hearing_date", "room": "room"},
@@ -13,7 +15,13 @@ REQUEST_FIELDS = {
 
 
 def request_key(page_table: str) -> Column:
-    """The key of a request for a page of this table, such as ``date=2020-03-03&room=104``."""
+    """The key of a request for a page of this table, such as ``date=2020-03-03&room=104``.
+
+    A county shows the docket of the current week, and on a weekend that of the next, so its key has that Monday.
+    """
     fields = REQUEST_FIELDS[page_table].items()
     pairs = [F.concat(F.lit(f"{key}="), F.col(column).cast("string")) for key, column in fields]
+    if page_table == "county_pages":
+        monday = week_start(F.date_add(readable_day("scraped_on"), 2)).cast("string")
+        pairs.append(F.concat(F.lit("week="), F.coalesce(monday, "scraped_on")))
     return F.concat_ws("&", *pairs).alias("request_key")

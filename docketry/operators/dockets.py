@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,9 +43,15 @@ class DocketRange:
             raise ValueError(f"The last date {self.last_date} is before the first, {self.first_date}.")
 
     def covers_page(self) -> Column:
-        """A filter on a page's ``hearing_date`` and ``room``."""
-        in_range = readable_day("hearing_date").between(self.first_date, self.last_date)
-        return F.col("room").isin(*self.rooms) & in_range
+        """A filter on a page's ``hearing_date`` and ``room``.
+
+        Parquet cannot parse dates, so it is first given a wider test on their text, by which it skips other days.
+        """
+        text = F.col("hearing_date")
+        sorts_in_range = (text >= str(self.first_date)) & (text < str(self.last_date + timedelta(days=1)))
+        may_be_in_range = sorts_in_range | text.contains("/") | text.startswith(" ")
+        in_range = readable_day(text).between(self.first_date, self.last_date)
+        return F.col("room").isin(*self.rooms) & may_be_in_range & in_range
 
     def dockets(self, spark: SparkSession) -> DataFrame:
         """One row per ``hearing_date`` and ``room``."""
@@ -74,14 +80,10 @@ def docket_lines(pages: DataFrame, classes: Mapping[str, str] = LINE_CLASSES) ->
     return _page_rows(pages, classes).where((F.col("line_no") > 0) & F.col("case_number").isNotNull())
 
 
-def listed_cases(pages: DataFrame, *values: str) -> DataFrame:
-    """The docket lines that name a case, from pages with a readable ``hearing_date``, now a date.
-
-    Of the other ``LINE_CLASSES``, only the named ``values`` are parsed.
-    """
+def listed_cases(pages: DataFrame) -> DataFrame:
+    """The docket lines that name a case, from pages with a readable ``hearing_date``, now a date."""
     dated = with_hearing_day(pages).where(F.col("hearing_date").isNotNull())
-    classes = {name: LINE_CLASSES[name] for name in ("case_number", *values)}
-    return docket_lines(dated, classes).where(is_case_number())
+    return docket_lines(dated, _CASE_NUMBER_ONLY).where(is_case_number())
 
 
 def case_requests(pages: DataFrame) -> DataFrame:
@@ -112,10 +114,20 @@ def dispositions(pages: DataFrame) -> DataFrame:
     """Per room, month and ``disposition``: the listed hearings that ended so, and their share of that month.
 
     A hearing's disposition is the code of the last one that any fetch of its docket shows; ``''`` if none does.
+    A vacated hearing has lost its case number, so it is known by its docket and listed time, and counts as often
+    as any one fetch shows it.
     """
-    lines = listed_cases(pages, "disposition").withColumn("disposition", unless_blank(code("disposition")))
-    hearings = latest_values(lines, HEARING_KEY, ["disposition"], F.struct("page_id", "line_no"))
+    classes = {name: LINE_CLASSES[name] for name in ("case_number", "disposition", "listed_time")}
+    lines = docket_lines(with_hearing_day(pages).where(F.isnotnull("hearing_date")), classes)
+    lines = checkpoint(lines.withColumn("disposition", unless_blank(code("disposition"))))
+    named = latest_values(lines.where(is_case_number()), HEARING_KEY, ["disposition"], F.struct("page_id", "line_no"))
+
+    slot = ["hearing_date", "room", "listed_time", "disposition"]
+    shown = lines.where(~is_case_number() & F.isnotnull("disposition")).groupBy(*slot, "page_id").count()
+    unnamed = shown.groupBy(*slot).agg(F.max("count").alias("count"))
+    hearings = named.withColumn("count", F.lit(1)).unionByName(unnamed, allowMissingColumns=True)
+
     month, disposition = month_start("hearing_date").alias("month_start"), or_blank("disposition").alias("disposition")
-    counts = hearings.groupBy("room", month, disposition).agg(F.count("*").alias("num_hearings"))
+    counts = hearings.groupBy("room", month, disposition).agg(F.sum("count").alias("num_hearings"))
     in_month = F.sum("num_hearings").over(Window.partitionBy("room", "month_start"))
     return counts.withColumn("month_share", F.col("num_hearings") / in_month)

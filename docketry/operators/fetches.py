@@ -7,33 +7,45 @@ from pyspark.sql import functions as F
 
 from docketry.functions import html
 from docketry.functions.requests import request_key
+from docketry.functions.text import or_blank
 from docketry.operators import case_pages as city
 from docketry.operators import county, terminal
 
+# For each table that is read by heading: the headings that are read, and those that its rows are of use without.
+_HEADINGS = {
+    city.PARTY_TABLE: city.PARTY_HEADINGS,
+    city.ACTION_TABLE: city.ACTION_HEADINGS,
+    county.DOCKET_TABLE: county.HEADINGS,
+    terminal.PARTY_TABLE: terminal.HEADINGS,
+    terminal.HISTORY_TABLE: terminal.HISTORY_HEADINGS,
+}
+_OPTIONAL_HEADINGS = [county.HEADINGS[name] for name in ("hearing_times", "durations", "locations", "divisions")]
+
+
+def _attempts(name: str, pages: DataFrame) -> DataFrame:
+    if name == "case_pages":
+        judged = city.parse_pages(pages)
+    else:
+        is_message = ~html.has_tables(html.visible("html"))
+        judged = pages.withColumn("reason", F.when(or_blank("html") == "", "no_content").when(is_message, "no_tables"))
+    return judged.select(F.lit(name).alias("page_table"), request_key(name), "page_id", "scraped_on", "reason")
+
 
 def failed_requests(**page_tables: DataFrame) -> DataFrame:
-    """The requests whose latest fetch gave nothing or only a message, with their attempts so far.
+    """The requests whose latest fetch failed, with their attempts so far and the ``reason``.
 
-    Each keyword names a table of pages. Only a flag per page is shuffled.
+    A fetch has failed if it gave nothing or only a message, or a case page that yields no record, as one that
+    was cut off does. Each keyword names a table of pages. No HTML is shuffled.
     """
-    succeeded = html.has_tables(html.visible("html")).alias("succeeded")
-    attempts = [
-        pages.select(F.lit(name).alias("page_table"), request_key(name), "page_id", "scraped_on", succeeded)
-        for name, pages in page_tables.items()
-    ]
-    success_id = F.when(F.col("succeeded"), F.col("page_id"))
-    requests = (
-        reduce(DataFrame.union, attempts)
-        .groupBy("page_table", "request_key")
-        .agg(
-            F.count("*").alias("num_attempts"),
-            F.count_if(~F.col("succeeded")).alias("num_failures"),
-            F.max_by("scraped_on", "page_id").alias("last_attempt_on"),
-            F.max_by("scraped_on", success_id).alias("last_success_on"),
-            F.max_by("succeeded", "page_id").alias("succeeded"),
-        )
+    attempts = reduce(DataFrame.union, [_attempts(name, pages) for name, pages in page_tables.items()])
+    requests = attempts.groupBy("page_table", "request_key").agg(
+        F.count("*").alias("num_attempts"),
+        F.count("reason").alias("num_failures"),
+        F.max_by("scraped_on", "page_id").alias("last_attempt_on"),
+        F.max_by("scraped_on", F.when(F.isnull("reason"), F.col("page_id"))).alias("last_success_on"),
+        F.max_by("reason", "page_id").alias("reason"),
     )
-    return requests.where(~F.col("succeeded")).drop("succeeded")
+    return requests.where(F.isnotnull("reason"))
 
 
 def _headers(pages: DataFrame, **tables: Column) -> DataFrame:
@@ -53,22 +65,23 @@ def table_layouts(case_pages: DataFrame, county_pages: DataFrame, terminal_pages
     """Each header seen on the tables that are read by heading: on how many pages, when, and what it lacks.
 
     A court that renames a column makes the parsers give nulls rather than fail. Here it shows as a new
-    layout with ``missing_headings``.
+    layout with ``missing_headings``. Those that a county may well leave out are ``missing_optional_headings``.
     """
-    needed = {
-        city.PARTY_TABLE: city.PARTY_HEADINGS,
-        city.ACTION_TABLE: city.ACTION_HEADINGS,
-        county.DOCKET_TABLE: county.HEADINGS,
-        terminal.PARTY_TABLE: terminal.HEADINGS,
-    }
     headers = _headers(
         case_pages, **{name: html.tables_of_class("html", name) for name in (city.PARTY_TABLE, city.ACTION_TABLE)}
     )
-    for pages, name in ((county_pages, county.DOCKET_TABLE), (terminal_pages, terminal.PARTY_TABLE)):
-        headers = headers.union(_headers(pages, **{name: F.array(html.first_table_with_id("html", name))}))
+    by_id = (county_pages, [county.DOCKET_TABLE]), (terminal_pages, [terminal.PARTY_TABLE, terminal.HISTORY_TABLE])
+    for pages, names in by_id:
+        tables = {name: F.array(html.first_table_with_id("html", name)) for name in names}
+        headers = headers.union(_headers(pages, **tables))
 
     layouts = headers.groupBy("page_part", "headings").agg(
         F.count("*").alias("num_pages"), F.min("scraped_on").alias("first_seen"), F.max("scraped_on").alias("last_seen")
     )
-    expected = F.map_from_arrays(F.lit(list(needed)), F.lit([list(headings.values()) for headings in needed.values()]))
-    return layouts.withColumn("missing_headings", F.array_except(expected[F.col("page_part")], "headings"))
+    read = F.map_from_arrays(F.lit(list(_HEADINGS)), F.lit([list(some.values()) for some in _HEADINGS.values()]))
+    missing, optional = F.array_except(read[F.col("page_part")], "headings"), F.lit(_OPTIONAL_HEADINGS)
+    return layouts.select(
+        "*",
+        F.array_except(missing, optional).alias("missing_headings"),
+        F.array_intersect(missing, optional).alias("missing_optional_headings"),
+    )

@@ -3,6 +3,8 @@
 Rows with the same ``action_id`` or ``party_id`` are one line delivered twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from docketry.functions.dates import readable_time
 from docketry.functions.history import DISMISSALS, WRIT
 from docketry.functions.text import code, or_blank
 from docketry.operators.derive import with_outcome_flags
+from docketry.operators.joins import sift_by_keys
 from docketry.operators.latest import latest_values
 
 
@@ -77,15 +80,18 @@ def parties_by_role(party_lines: DataFrame) -> DataFrame:
     return _lines_per_scrape(party_lines, line).withColumns(parties.party_lists("lines") | counts).drop("lines")
 
 
-def _of_latest_scrapes(scrapes: DataFrame, log: DataFrame) -> DataFrame:
+def _of_latest_scrapes(log: DataFrame, assemble: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Assemble only each case's latest scrape. Lines of earlier ones are mostly dropped where they are read."""
     latest = F.max_by("scrape_id", F.struct("scraped_on", "scrape_id")).alias("scrape_id")
-    return scrapes.join(log.groupBy("case_number").agg(latest), ["scrape_id", "case_number"]).drop("scrape_id")
+    key, wanted = ["scrape_id", "case_number"], log.groupBy("case_number").agg(latest)
+    likely, _ = sift_by_keys(log, wanted, key)
+    return assemble(likely).join(wanted, key).drop("scrape_id")
 
 
 def latest_case_records(actions: DataFrame, party_lines: DataFrame) -> DataFrame:
     """Per case of either log: its parties and history as each log last saw them, and the flags of that history."""
-    sides = _of_latest_scrapes(parties_by_role(party_lines), party_lines).drop("num_plaintiffs", "num_defendants")
-    histories = _of_latest_scrapes(assemble_histories(actions), actions).select("case_number", "action_history")
+    sides = _of_latest_scrapes(party_lines, parties_by_role).drop("num_plaintiffs", "num_defendants")
+    histories = _of_latest_scrapes(actions, assemble_histories).select("case_number", "action_history")
     return with_outcome_flags(sides.join(histories, "case_number", "full"))
 
 

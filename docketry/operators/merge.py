@@ -25,6 +25,11 @@ def carried_columns(cases: DataFrame) -> list[str]:
     return [name for name in cases.columns if name not in _NOT_CARRIED]
 
 
+def note_columns(cases: DataFrame) -> list[str]:
+    """The hand-written columns of a case table."""
+    return [name for name in cases.columns if name not in ("row_id", *TABLE_COLUMNS)]
+
+
 def in_table_order(cases: DataFrame) -> DataFrame:
     """``row_id`` if there is one, the case columns, the extra columns, and notes last."""
     leading = [name for name in ("row_id", *TABLE_COLUMNS) if name in cases.columns]

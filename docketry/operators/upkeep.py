@@ -1,6 +1,6 @@
 """Changes to the case table that follow from volunteers' work on the sheet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.columns import named
@@ -9,36 +9,51 @@ from docketry.operators.derive import is_eviction, with_calendar, with_outcome_f
 from docketry.operators.headers import with_table_names
 from docketry.operators.joins import spread_join
 from docketry.operators.latest import latest_rows, latest_values
-from docketry.operators.merge import carried_columns, in_table_order, with_row_id
-from docketry.schema import FLAG_COLUMNS, TABLE_COLUMNS
+from docketry.operators.merge import carried_columns, in_table_order, note_columns, with_row_id
+from docketry.schema import DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
 
 
 def without_repeats(stored: DataFrame) -> DataFrame:
     """The eviction cases of a typed sheet with one row each, since a merge keeps repeated rows for good.
 
-    Every column, notes included, takes its latest value that is not blank, so a note written on any copy
-    survives unless a later copy has one too. The calendar and the flags are computed afresh. A case keeps
-    its first ``row_id``; one without any date drops out.
+    A note is the distinct notes of all copies in sheet order, joined by ``'; '``. Every other column takes its
+    latest value that is not blank, and the calendar and the flags are computed afresh. A case keeps its first
+    ``row_id``; one without any date drops out.
     """
+    texts = [name for name in carried_columns(stored) if name not in FLAG_COLUMNS]
     rows = stored.where(is_eviction())
-    texts = [name for name in carried_columns(rows) if name not in FLAG_COLUMNS]
+    rows = rows.withColumns({name: F.when(F.trim(named(name)) != "", named(name)) for name in texts})
     cases = latest_values(
-        rows.withColumns({name: F.when(F.trim(named(name)) != "", named(name)) for name in texts}),
+        rows,
         ["case_number"],
-        ["hearing_date", "num_hearings", *texts],
+        ["hearing_date", "num_hearings", *DETAIL_COLUMNS],
         F.struct("hearing_date", "scraped_on", "row_id"),
         F.min("row_id").alias("row_id"),
     )
+    if notes := note_columns(stored):
+        cases = cases.join(_joined_notes(rows, notes), "case_number", "left")
     filled = cases.withColumns({name: or_blank(named(name)) for name in texts})
     dated = filled.where(F.isnotnull("hearing_date")).withColumn("num_hearings", F.coalesce("num_hearings", F.lit(1)))
     return in_table_order(with_outcome_flags(with_calendar(dated)))
 
 
+def _joined_notes(rows: DataFrame, notes: list[str]) -> DataFrame:
+    written = rows.select("case_number", "row_id", F.posexplode(F.array(*map(named, notes))).alias("column", "note"))
+    distinct = written.dropna(subset="note").groupBy("case_number", "column", "note").agg(F.min("row_id").alias("row"))
+
+    def joined(column: int) -> Column:
+        own = F.collect_list(F.when(F.col("column") == column, F.struct("row", "note")))
+        return F.array_join(F.sort_array(own)["note"], "; ")
+
+    return distinct.groupBy("case_number").agg(*[joined(column).alias(name) for column, name in enumerate(notes)])
+
+
 def with_notes_of(stored: DataFrame, sheet: DataFrame) -> DataFrame:
     """The case table with the notes of a typed sheet that was exported from it, perhaps several merges ago.
 
     A stored case that is in the sheet gets one row per row there, with that row's notes and ``row_id``.
     Everything else stays as stored: case values, notes that the sheet has no column for, and other cases.
+    Dated rows of the sheet whose case is not stored were added by hand, and are taken as they are.
     """
     stored = with_row_id(with_table_names(stored))
     edited = sheet.select("case_number", *[named(name) for name in sheet.columns if name not in TABLE_COLUMNS])
@@ -46,4 +61,8 @@ def with_notes_of(stored: DataFrame, sheet: DataFrame) -> DataFrame:
     annotated = spread_join(edited, cases, ["case_number"], spread_by=["row_id"])
     listed = sheet.select("case_number").distinct()
     others = spread_join(stored, listed, ["case_number"], spread_by=["row_id"], how="left_anti")
-    return in_table_order(others.unionByName(annotated, allowMissingColumns=True))
+    known = stored.select("case_number").distinct()
+    added = spread_join(sheet, known, ["case_number"], spread_by=["row_id"], how="left_anti")
+    added = with_calendar(added.where(F.isnotnull("hearing_date")))
+    table = others.unionByName(annotated, allowMissingColumns=True)
+    return in_table_order(table.unionByName(added, allowMissingColumns=True))

@@ -161,34 +161,44 @@ SELECT {sql.CASE_LIST}, {sql.CALENDAR}, writ_of_restitution, evicted_flag,
 FROM ({SCRAPED_PAGES})"""
 
 DOCKET_DISPOSITIONS = f"""
-WITH hearings AS (
-    SELECT case_number, day, room,
-        coalesce(last(outcome ORDER BY page_id, line_no) FILTER (WHERE outcome <> ''), '') AS disposition
-    FROM (SELECT *, {sql.day("hearing_date")} AS day, {sql.code("disposition")} AS outcome FROM ({DOCKET_LINES}))
-    WHERE {sql.HAS_CASE_NUMBER} AND day IS NOT NULL
-    GROUP BY case_number, day, room)
+WITH lines AS (
+    SELECT *, {sql.day("hearing_date")} AS day, {sql.code("disposition")} AS outcome FROM ({DOCKET_LINES})),
+hearings AS (
+    SELECT day, room, coalesce(last(outcome ORDER BY page_id, line_no) FILTER (WHERE outcome <> ''), '') AS disposition
+    FROM lines WHERE {sql.HAS_CASE_NUMBER} GROUP BY case_number, day, room
+    UNION ALL SELECT day, room, outcome FROM (
+        SELECT DISTINCT day, room, outcome, listed_time, row_number() OVER (PARTITION BY page_id, outcome, listed_time)
+        FROM lines WHERE NOT {sql.HAS_CASE_NUMBER} AND outcome <> ''))
 SELECT *, num_hearings / sum(num_hearings) OVER (PARTITION BY room, month_start) AS month_share
 FROM (
     SELECT room, date_trunc('month', day)::DATE AS month_start, disposition, count(*) AS num_hearings
-    FROM hearings GROUP BY ALL)"""
+    FROM hearings WHERE day IS NOT NULL GROUP BY ALL)"""
 
-REFETCH_QUEUE = rf"""
+_FETCH_FAILURE = rf"""CASE WHEN coalesce(html, '') = '' THEN 'no_content'
+    WHEN NOT regexp_matches({sql.VISIBLE_HTML}, '(?i)<table\b') THEN 'no_tables' END"""
+_DOCKET_WEEK = f"coalesce(date_trunc('week', {sql.day('scraped_on')} + 2)::DATE::VARCHAR, scraped_on)"
+
+REFETCH_QUEUE = f"""
 WITH attempts AS (
     SELECT 'docket_pages' AS page_table, 'date=' || hearing_date || '&room=' || room AS request_key,
-        page_id, scraped_on, html
+        page_id, scraped_on, {_FETCH_FAILURE} AS failure
     FROM docket_pages
     UNION ALL SELECT 'case_pages', 'casenumber=' || case_number || '&date=' || hearing_date || '&room=' || room,
-        page_id, scraped_on, html
-    FROM case_pages
-    UNION ALL SELECT 'county_pages', 'county=' || county || '&location=' || court_location, page_id, scraped_on, html
+        page_id, scraped_on, reason
+    FROM case_pages LEFT JOIN (SELECT page_id, reason FROM ({CASE_PAGE_FAILURES})) USING (page_id)
+    UNION ALL SELECT 'county_pages',
+        'county=' || county || '&location=' || court_location || '&week=' || {_DOCKET_WEEK},
+        page_id, scraped_on, {_FETCH_FAILURE}
     FROM county_pages
-    UNION ALL SELECT 'terminal_pages', 'casenumber=' || case_number, page_id, scraped_on, html FROM terminal_pages)
-SELECT page_table, request_key, count(*) AS num_attempts, count(*) FILTER (WHERE failed) AS num_failures,
+    UNION ALL SELECT 'terminal_pages', 'casenumber=' || case_number, page_id, scraped_on, {_FETCH_FAILURE}
+    FROM terminal_pages)
+SELECT page_table, request_key, count(*) AS num_attempts, count(failure) AS num_failures,
     last(scraped_on ORDER BY page_id) AS last_attempt_on,
-    last(scraped_on ORDER BY page_id) FILTER (WHERE NOT failed) AS last_success_on
-FROM (SELECT *, NOT regexp_matches(coalesce({sql.VISIBLE_HTML}, ''), '(?i)<table\b') AS failed FROM attempts)
+    last(scraped_on ORDER BY page_id) FILTER (WHERE failure IS NULL) AS last_success_on,
+    last(failure ORDER BY page_id) AS reason
+FROM attempts
 GROUP BY page_table, request_key
-HAVING last(failed ORDER BY page_id)"""
+HAVING reason IS NOT NULL"""
 
 
 def _tables_of(pages: str, page_part: str, tables: str, needed: list[str]) -> str:
@@ -203,12 +213,16 @@ _HEADED_TABLES = [
     ("case_pages", "actions", sql.tables(sql.has_class("actions")), ["Act Date", "Description", "Status"]),
     ("county_pages", "dockettable", sql.tables(sql.has_id("dockettable")) + "[:1]", _DOCKET_HEADINGS),
     ("terminal_pages", "partyTable", sql.tables(sql.has_id("partyTable")) + "[:1]", ["Party Name", "Party Type"]),
+    ("terminal_pages", "caseHistoryTable", sql.tables(sql.has_id("caseHistoryTable")) + "[:1]", ["Date", "Event"]),
 ]
+_OPTIONAL = "('Time', 'Duration', 'Location', 'Division')"
 
 PAGE_TABLE_LAYOUTS = f"""
 SELECT page_part, headings, count(DISTINCT page_id) AS num_pages, min(scraped_on) AS first_seen,
     max(scraped_on) AS last_seen,
-    list_filter(needed, lambda heading: NOT list_contains(headings, heading)) AS missing_headings
+    list_filter(needed, lambda name: NOT list_contains(headings, name) AND name NOT IN {_OPTIONAL}) AS missing_headings,
+    list_filter(needed, lambda name: NOT list_contains(headings, name) AND name IN {_OPTIONAL})
+        AS missing_optional_headings
 FROM (
     SELECT *, coalesce({sql.grid("markup", sql.tidy_text)}[1], []) AS headings
     FROM ({" UNION ALL ".join(_tables_of(*table) for table in _HEADED_TABLES)}))

@@ -29,17 +29,23 @@ SELECT row_id, case_number, stored_writ, stored_evicted,
 FROM ({sql.with_flags(_SAVED_FLAGS)})
 WHERE stored_writ IS DISTINCT FROM writ_of_restitution OR stored_evicted IS DISTINCT FROM evicted_flag"""
 
-_TEXTS = (*sql.DETAILS, "outreach", "volunteer", "remarks")
+_NOTES = ("outreach", "volunteer", "remarks")
 _OLDEST_FIRST = "hearing_date NULLS FIRST, CASE WHEN trim(seen, ' ') <> '' THEN seen END NULLS FIRST, row_id"
 _LAST_FILLED_IN = ", ".join(
     f"coalesce(last({name} ORDER BY {_OLDEST_FIRST}) FILTER (WHERE trim({name}, ' ') <> ''), '') AS {name}"
-    for name in _TEXTS
+    for name in sql.DETAILS
+)
+_FIRST_ROWS = ", ".join(f"min(row_id) OVER (PARTITION BY case_number, {name}) AS first_{name}" for name in _NOTES)
+_ALL_NOTES = ", ".join(
+    f"""coalesce(string_agg({name}, '; ' ORDER BY row_id)
+        FILTER (WHERE trim({name}, ' ') <> '' AND row_id = first_{name}), '') AS {name}"""
+    for name in _NOTES
 )
 
 _ONE_ROW_PER_CASE = f"""
-SELECT min(row_id) AS row_id, case_number, {_LAST_FILLED_IN},
+SELECT min(row_id) AS row_id, case_number, {_LAST_FILLED_IN}, {_ALL_NOTES},
     {sql.last_values(("hearing_date", "num_hearings"), _OLDEST_FIRST)}
-FROM (SELECT *, scraped_on AS seen FROM ({sql.LOADED_SHEET})) WHERE case_type = 'FED'
+FROM (SELECT *, scraped_on AS seen, {_FIRST_ROWS} FROM ({sql.LOADED_SHEET}) WHERE case_type = 'FED')
 GROUP BY case_number"""
 
 DEDUPLICATED_SHEET = f"""

@@ -99,4 +99,5 @@ def test_edited_notes_come_back_without_undoing_later_merges(spark, store):
         ("A", "170", "called", "kept", ""),
         ("A", "170", "visited", "kept", ""),
         ("new", "104", None, None, None),
+        ("unknown", "104", "", None, ""),
     ]
