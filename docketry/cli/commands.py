@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from docketry.analytics import caseload, forecast
 from docketry.operators import derive, terminal
 from docketry.operators.dockets import DocketRange
-from docketry.plans import backfill, counties, daily, exports, housekeeping, ingest, scoring
+from docketry.plans import backfill, counties, daily, exports, housekeeping, ingest, scoring, sync
 from docketry.queries.catalog import QUERIES
 from docketry.queries.inputs import sheet_cases
+from docketry.sources.backups import files_in_folder
 from docketry.sources.csv_files import read_csv
 from docketry.sources.sheet import read_sheet
 from docketry.sources.store import Snapshot, TableStore
@@ -56,12 +57,17 @@ def import_sheet(spark: SparkSession, csv: str, store: str, batch_id: str) -> Sn
 
 
 def import_notes(spark: SparkSession, csv: str, store: str, batch_id: str) -> Snapshot:
-    """Take over only the notes of a CSV download of the case sheet."""
+    """Take over only the notes and added cases of a CSV download of the case sheet."""
     return ingest.import_notes(read_sheet(spark, csv), store, batch_id)
 
 
+def sync_sheet(spark: SparkSession, handed_out: str, csv: str, store: str, batch_id: str) -> Snapshot:
+    """Take over the notes, corrections, deletions and added cases of an edited sheet."""
+    return sync.sync_sheet(read_sheet(spark, handed_out), read_sheet(spark, csv), store, batch_id)
+
+
 def export_sheet(spark: SparkSession, store: str) -> str:
-    """Write the store's case table as a CSV sheet."""
+    """Write the store's case table and its totals as CSV sheets, and print the folder of the cases."""
     return ingest.export_sheet(spark, store)
 
 
@@ -91,9 +97,11 @@ def replay(spark: SparkSession, folder: str, pattern: str, store: str, run_date:
     return backfill.replay_folder(spark, folder, store, run_date, pattern)
 
 
-def upload(spark: SparkSession, folder: str, pattern: str, skip: list[str], store: str, run_date: date) -> Snapshot:
-    """Merge a folder of CSV files and their notes into the store, recomputing their flags."""
-    return backfill.upload_folder(spark, folder, store, run_date, skip, pattern)
+def upload(
+    spark: SparkSession, folder: str, pattern: str, skip: list[str], keep_saved_flags: bool, store: str, run_date: date
+) -> Snapshot:
+    """Merge a folder of CSV files and their notes into the store, by default recomputing their flags."""
+    return backfill.upload_folder(spark, folder, store, run_date, skip, pattern, keep_saved_flags=keep_saved_flags)
 
 
 def consolidate(spark: SparkSession, tables: str, store: str, ignore_titles: list[str]) -> Snapshot:
@@ -101,6 +109,21 @@ def consolidate(spark: SparkSession, tables: str, store: str, ignore_titles: lis
     return backfill.consolidate_tabs(*_read(spark, tables, "old_tabs", "old_tab_rows"), store, ignore_titles)
 
 
+def backfill_store(
+    spark: SparkSession, backups: str | None, workbook: str | None, store: str, batch_id: str, run_date: date
+) -> Snapshot:
+    """Bring the store's case table up to date from CSV backups, an old workbook or both."""
+    files = files_in_folder(spark, backups) if backups else None
+    tabs = tuple(_read(spark, workbook, "old_tabs", "old_tab_rows")) if workbook else None
+    return backfill.backfill_store(TableStore(spark, store), batch_id, run_date, files, tabs)
+
+
+def region(spark: SparkSession, tables: str, store: str) -> Snapshot:
+    """Publish the eviction cases of the city and all counties as one table."""
+    pages = _read(spark, tables, "county_pages", "terminal_pages")
+    return counties.publish_region(sheet_cases(spark, tables), *pages, store)
+
+
 def county_docket(spark: SparkSession, tables: str, store: str, county: str | None) -> Snapshot:
     """Publish the eviction cases on the docket pages of one county or all."""
     return counties.publish_county_docket(read_table(spark, tables, "county_pages"), store, county)

@@ -30,9 +30,13 @@ _OPTIONS = {
     "rooms": {"help": "courtrooms", "nargs": "+", "default": COURTROOMS},
     "batch_id": {"help": "name of this delivery; a store takes each name once"},
     "csv": {"help": "CSV file with a header, or a folder of files with the same header"},
+    "handed_out": {"help": "the sheet as it was before the edits, as CSV"},
+    "backups": {"help": "folder of CSV backups, or a store that has some", "default": None},
+    "workbook": {"help": "folder of old_tabs.parquet and old_tab_rows.parquet", "default": None},
     "folder": {"help": "folder of CSV files, each with a header of its own"},
     "pattern": {"help": "pattern of the file names to read", "default": "*.csv"},
     "skip": {"help": "names of files to leave out", "nargs": "*", "default": ()},
+    "keep_saved_flags": {"help": "trust the flags of files that have them", "action": "store_true", "default": False},
     "ignore_titles": {"help": "words that mark a tab as a report", "nargs": "*", "default": IGNORED_TITLES},
     "county": {"help": "only this county", "default": None},
     "size": {"help": "most records in one body", "type": int, "default": RECORDS_PER_PAYLOAD},

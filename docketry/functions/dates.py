@@ -48,6 +48,11 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_label(day: ColumnOrName) -> Column:
+    """A day's month as ``yyyy-MM``; for null ``0000-00``, which sorts first as null does."""
+    return F.coalesce(as_column(day).cast("string").substr(1, 7), F.lit("0000-00"))
+
+
 def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
     """The calendar year, month and ISO week of a day, under their names in the case table."""
     return {"hearing_year": F.year(day), "hearing_month": F.month(day), "hearing_week": F.weekofyear(day)}

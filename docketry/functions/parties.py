@@ -42,6 +42,11 @@ def defendant_names(defendant: ColumnOrName) -> Column:
     return F.split(or_blank(defendant), r"\|")
 
 
+def named_people(names: ColumnOrName) -> Column:
+    """An array of defendant names without outer spaces, and without those that name nobody. Repeats stay."""
+    return F.filter(F.transform(names, lambda name: F.trim(name)), lambda name: ~code(name).isin(*_STAND_INS))
+
+
 def _without_stand_ins(codes: Column) -> Column:
     return F.array_except(codes, F.lit(list(_STAND_INS)))
 

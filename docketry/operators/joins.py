@@ -79,11 +79,11 @@ def is_small(rows: DataFrame) -> bool:
     return rows.offset(MAX_BROADCAST_ROWS).isEmpty()
 
 
-def directory_join(rows: DataFrame, directory: DataFrame, key: str, *, spread_by: Sequence[str]) -> DataFrame:
+def directory_join(rows: DataFrame, directory: DataFrame, *keys: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a directory of short names, such as the counties: broadcast if it is small, else salted."""
     if is_small(directory):
-        return rows.join(F.broadcast(directory), key, "left")
-    return spread_join(rows, directory, [key], spread_by=spread_by, how="left")
+        return rows.join(F.broadcast(directory), list(keys), "left")
+    return spread_join(rows, directory, keys, spread_by=spread_by, how="left")
 
 
 def sift_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import is_case_number
 from docketry.functions.columns import named, quoted
+from docketry.functions.dates import calendar_parts, month_label
+from docketry.functions.text import unless_blank
 from docketry.operators.derive import with_calendar, with_hearing_day
 from docketry.operators.headers import with_table_names
 from docketry.operators.joins import SALT, salted, sift_by_keys
 from docketry.operators.latest import latest_values, recency
 from docketry.schema import CALENDAR_COLUMNS, DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
+from docketry.scratch import checkpoint
 
 # Columns that say how a record was delivered and are not published.
 DELIVERY_COLUMNS = ("record_id", "batch_no", "page_id")
 
 IS_NEW = "_is_new"
+SOURCE = "_source"
 _NOT_CARRIED = ("row_id", "case_number", "hearing_date", *CALENDAR_COLUMNS, "num_hearings")
 
 
@@ -74,7 +78,31 @@ def _as_batch(batch: DataFrame, row_id: str) -> DataFrame:
     return batch if dict(batch.dtypes)["hearing_date"] == "date" else with_hearing_day(batch)
 
 
-def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
+def changing_cases(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
+    """The cases that merging the batch may change, with the ``months`` in which their stored and new rows fall.
+
+    A case that the batch lacks stays as it is if its rows are dated, agree with each other, and already have the
+    right calendar and count. Only a hash of each row's values is shuffled to see that.
+    """
+    batch = _as_batch(batch, row_id)
+    new = batch.select("case_number", "hearing_date", F.lit(True).alias(IS_NEW))
+    rows = with_table_names(stored).withColumn(IS_NEW, F.lit(False)).unionByName(new, allowMissingColumns=True)
+    rows = rows.withColumns({name: F.lit(None) for name in _NOT_CARRIED if name not in rows.columns})
+
+    compared = [quoted(name) for name in ("hearing_date", *carried_columns(batch)) if name in rows.columns]
+    values = F.expr(f"xxhash64(num_hearings, {', '.join(f'{name}, {name} IS NULL' for name in compared)})")
+    is_right = ~F.col(IS_NEW) & is_case_number() & F.isnotnull("num_hearings")
+    for name, part in calendar_parts("hearing_date").items():
+        is_right &= F.col(name) == part
+    hashed = rows.withColumns({"_values": values, "_is_right": is_right.eqNullSafe(True)})
+    stays = "bool_and(_is_right) AND min(_values) = max(_values) AND max(num_hearings) = count(*) AS stays"
+    cases = hashed.groupBy("case_number").agg(F.expr(stays), F.collect_set(month_label("hearing_date")).alias("months"))
+    return cases.where(~F.col("stays")).drop("stays")
+
+
+def merge_batch(
+    stored: DataFrame, batch: DataFrame, row_id: str = "record_id", changing: DataFrame | None = None
+) -> DataFrame:
     """The case table after merging a batch of flagged records into it, whose dates may still be text.
 
     Column names match ignoring case. A case's rows are ordered by hearing day, scrape day, stored before
@@ -82,20 +110,18 @@ def merge_batch(stored: DataFrame, batch: DataFrame, row_id: str = "record_id")
     the batch lacks are notes. Every stored row keeps its own, so a case stored twice stays twice. A new case
     gets one row, with null notes and a null ``row_id``. Cases without any hearing date drop out.
 
-    A stored row that is alone with its case, as most are, has nothing to be merged with and is not shuffled.
+    Only the rows of the ``changing_cases`` are shuffled. Pass these as ``changing`` if they are already known.
     """
-    stored, batch = with_table_names(stored), _as_batch(batch, row_id)
-    sizes = stored.select("case_number").union(batch.select("case_number")).groupBy("case_number").count()
-    to_merge, alone = sift_by_keys(stored, sizes.where("count > 1"), ["case_number"])
-    alone = with_calendar(alone.where(is_case_number() & F.isnotnull("hearing_date")))
-    merged = _merge(to_merge, batch).unionByName(alone.withColumn("num_hearings", F.lit(1)), allowMissingColumns=True)
-    return in_table_order(merged)
+    if changing is None:
+        changing = checkpoint(changing_cases(stored, batch, row_id))
+    to_merge, unchanged = sift_by_keys(with_table_names(stored), changing, ["case_number"])
+    return in_table_order(_merge(to_merge, _as_batch(batch, row_id)).unionByName(unchanged, allowMissingColumns=True))
 
 
 def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Collapse each case, then give it its stored rows' notes in a salted join, since it may have very many."""
     notes = [name for name in carried_columns(stored) if name not in batch.columns]
-    pooled = salted(pool(stored, batch), ["row_id"])
+    pooled = checkpoint(salted(pool(stored, batch), ["row_id"]))
 
     stored_salts = F.collect_set(F.when(~F.col(IS_NEW), F.col(SALT))).alias(SALT)
     merged = collapse_cases(pooled, carried_columns(batch), recency(IS_NEW, "row_id"), stored_salts)
@@ -104,6 +130,33 @@ def _merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.drop(SALT)
 
 
+def merge_sources(stored: DataFrame, others: Sequence[DataFrame], file_order: Sequence[str]) -> DataFrame:
+    """The case table after pooling it with rows whose ``SOURCE`` is ``tabs`` or ``backup``.
+
+    Values are merged as in ``merge_batch``, with tabs before the stored rows and backups after them in
+    ``file_order``. A note that a stored row lacks is the case's last filled-in one of the other sources.
+    ``SOURCE`` becomes that of the case's last dated row.
+    """
+    rows = with_row_id(stored).withColumn(SOURCE, F.lit("stored")).where(is_case_number())
+    for more in others:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    notes = [name for name in note_columns(rows) if name not in (SOURCE, *file_order)]
+    precedence = F.array_position(F.lit(["tabs", "stored", "backup"]), F.col(SOURCE))
+    rows = rows.withColumns({name: unless_blank(named(name)) for name in notes} | {"_precedence": precedence})
+    rows, is_stored = salted(rows, ["row_id"]), F.col(SOURCE) == "stored"
+
+    offered = {name: F.when(~is_stored, named(name)) for name in notes}
+    offered |= {SOURCE: F.when(F.isnotnull("hearing_date"), F.col(SOURCE)), SALT: F.when(is_stored, F.col(SALT))}
+    rank = recency("_precedence", "row_id", *[name for name in file_order if name in rows.columns])
+    values = [*DETAIL_COLUMNS, *FLAG_COLUMNS, *notes, SOURCE]
+    cases = collapse_cases(rows.withColumns(offered), values, rank, F.collect_set(SALT).alias(SALT))
+
+    own = rows.where(is_stored).select("case_number", SALT, F.struct("row_id", *map(named, notes)).alias("_own"))
+    merged = cases.withColumn(SALT, F.explode_outer(SALT)).join(own, ["case_number", SALT], "left")
+    kept = {name: F.coalesce(F.col("_own")[name], named(name)) for name in notes} | {"row_id": F.col("_own.row_id")}
+    return in_table_order(merged.withColumns(kept).drop(SALT, "_own"))
+
+
 def preview_merge(stored: DataFrame, batch: DataFrame, row_id: str = "record_id") -> DataFrame:
     """Per case of the batch: whether ``merge_batch`` would insert it, update it or leave it, and what would change.
 

@@ -46,8 +46,14 @@ def outcome_totals(groups: GroupedData, *leading: Column) -> DataFrame:
     return with_rates(groups.agg(*leading, *outcome_counts()))
 
 
-def _dated(cases: DataFrame) -> DataFrame:
-    return with_calendar(cases.where(F.col("hearing_date").isNotNull()))
+def daily_counts(cases: DataFrame) -> DataFrame:
+    """The three counts per ``hearing_date``. Days are few, so they are in one partition and are not shuffled again."""
+    days = cases.where(F.col("hearing_date").isNotNull()).groupBy("hearing_date")
+    return days.agg(*outcome_counts()).coalesce(1)
+
+
+def _summed(days: GroupedData, *leading: Column) -> DataFrame:
+    return with_rates(days.agg(*leading, *[F.sum(name).alias(name) for name in MEASURES[:3]]))
 
 
 def weekly_totals(cases: DataFrame) -> DataFrame:
@@ -56,20 +62,30 @@ def weekly_totals(cases: DataFrame) -> DataFrame:
     A week that spans New Year is split, and its December days may join the first week of their own year.
     ``iso_weekly_totals`` does neither.
     """
-    weeks = _dated(cases).groupBy("hearing_year", "hearing_week")
-    return outcome_totals(weeks, week_start(F.min("hearing_date")).alias("week_start"))
+    return weeks_of(daily_counts(cases))
+
+
+def weeks_of(days: DataFrame) -> DataFrame:
+    """The ``weekly_totals`` from ``daily_counts``."""
+    weeks = with_calendar(days).groupBy("hearing_year", "hearing_week")
+    return _summed(weeks, week_start(F.min("hearing_date")).alias("week_start"))
 
 
 def iso_weekly_totals(cases: DataFrame) -> DataFrame:
     """Totals per Monday-to-Sunday week."""
-    totals = outcome_totals(_dated(cases).groupBy(week_start("hearing_date").alias("week_start")))
+    totals = _summed(daily_counts(cases).groupBy(week_start("hearing_date").alias("week_start")))
     iso_year = F.extract(F.lit("YEAROFWEEK"), F.col("week_start")).alias("iso_year")
     return totals.select("week_start", iso_year, F.weekofyear("week_start").alias("iso_week"), *MEASURES)
 
 
 def monthly_totals(cases: DataFrame) -> DataFrame:
     """Totals per calendar month."""
-    return outcome_totals(_dated(cases).groupBy("hearing_year", "hearing_month"))
+    return months_of(daily_counts(cases))
+
+
+def months_of(days: DataFrame) -> DataFrame:
+    """The ``monthly_totals`` from ``daily_counts``."""
+    return _summed(with_calendar(days).groupBy("hearing_year", "hearing_month"))
 
 
 def stack_totals(weekly: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -11,19 +11,29 @@ from docketry.functions.columns import named
 from docketry.functions.text import or_blank, unless_blank
 from docketry.operators.derive import eviction_hearings, with_calendar, with_outcome_flags
 from docketry.operators.latest import latest_values, recency
-from docketry.operators.merge import IS_NEW, carried_columns, collapse_cases, in_table_order, pool
+from docketry.operators.merge import (
+    IS_NEW,
+    SOURCE,
+    carried_columns,
+    collapse_cases,
+    in_table_order,
+    merge_sources,
+    pool,
+)
 from docketry.operators.notes import NOTES, spread_notes
-from docketry.plans.ingest import stored_cases, write_case_table
+from docketry.plans.ingest import ALL_CASES, stored_cases, write_case_table
 from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
 from docketry.scratch import checkpoint
 from docketry.sources import backups, workbook
 from docketry.sources.store import Snapshot, TableStore, Transaction
+from docketry.threads import side_by_side
 
 REPLAYED_FILES = "replayed_files"
 REPLAYED_ROWS = "replayed_rows"
 UPLOADED_FILES = "uploaded_files"
 TAB_SCREENING = "tab_screening"
 CONSOLIDATED_CASES = "consolidated_cases"
+BACKFILL_SOURCES = "backfill_sources"
 
 _FILE_ORDER = ("file_name", "line_no")
 
@@ -102,9 +112,12 @@ def upload_folder(
     run_date: date | str,
     skip: Collection[str] = (),
     pattern: str = "*.csv",
+    *,
+    keep_saved_flags: bool = False,
 ) -> Snapshot:
     """``upload_files`` for the matching files of a folder."""
-    return upload_files(backups.files_in_folder(spark, folder, pattern), location, run_date, skip)
+    files = backups.files_in_folder(spark, folder, pattern)
+    return upload_files(files, location, run_date, skip, keep_saved_flags=keep_saved_flags)
 
 
 def consolidate_tabs(
@@ -122,13 +135,20 @@ def consolidate_tabs(
     and any other named column is kept as a note. ``tab_screening`` tells why a tab was skipped.
     """
     with TableStore(tabs.sparkSession, location).transaction() as transaction:
-        transaction.replace(TAB_SCREENING, workbook.screen_tabs(tabs, rows, ignored_titles))
-        used = workbook.used_tabs(tabs, transaction.read(TAB_SCREENING))
-        hearings = spread_notes(checkpoint(eviction_hearings(workbook.name_cells(used, rows, CASE_COLUMNS))))
+        hearings = _screened_hearings(transaction, tabs, rows, ignored_titles)
         transaction.replace(CONSOLIDATED_CASES, _latest_of_tabs(hearings, blanks_overwrite))
     return transaction
 
 
+def _screened_hearings(
+    transaction: Transaction, tabs: DataFrame, rows: DataFrame, ignored_titles: Sequence[str]
+) -> DataFrame:
+    """Write ``tab_screening``, and give the eviction rows of the tabs that passed."""
+    transaction.replace(TAB_SCREENING, workbook.screen_tabs(tabs, rows, ignored_titles))
+    used = workbook.used_tabs(tabs, transaction.read(TAB_SCREENING))
+    return spread_notes(checkpoint(eviction_hearings(workbook.name_cells(used, rows, CASE_COLUMNS))))
+
+
 def _latest_of_tabs(hearings: DataFrame, blanks_overwrite: bool) -> DataFrame:
     values = [name for name in carried_columns(hearings) if name != "tab_id"]
     if not blanks_overwrite:
@@ -137,3 +157,42 @@ def _latest_of_tabs(hearings: DataFrame, blanks_overwrite: bool) -> DataFrame:
     cases = latest_values(hearings, ["case_number"], ["hearing_date", *values], rank)
     filled = cases.withColumns({name: or_blank(named(name)) for name in values})
     return in_table_order(with_outcome_flags(with_calendar(filled)).withColumn("num_hearings", F.lit(1).cast("long")))
+
+
+def backfill_store(
+    store: TableStore,
+    backfill_id: str,
+    run_date: date | str,
+    files: DataFrame | None = None,
+    tabs: tuple[DataFrame, DataFrame] | None = None,
+    ignored_titles: Sequence[str] = workbook.IGNORED_TITLES,
+) -> Snapshot:
+    """Bring an existing case table up to date from CSV ``files``, a workbook's ``tabs`` and their rows, or both.
+
+    Files are read as in ``replay_files``, saved flags included, and tabs as in ``consolidate_tabs``. Among rows of
+    the same days, files outrank the table and the table outranks the tabs. Stored rows keep their own notes, and
+    notes that they lack are filled in from tabs and files. ``backfill_sources`` tells where each case's latest
+    row came from, and ``tab_screening`` why a tab was skipped. A ``backfill_id`` is applied once.
+    """
+    if files is None and tabs is None:
+        raise ValueError("Give CSV files, a workbook or both.")
+
+    def apply(transaction: Transaction) -> None:
+        def from_files() -> DataFrame:
+            rows = spread_notes(checkpoint(_with_flags(_usable_rows(files, run_date), keep_saved=True)))
+            return rows.withColumn(SOURCE, F.lit("backup"))
+
+        def from_tabs() -> DataFrame:
+            cases = _latest_of_tabs(_screened_hearings(transaction, *tabs, ignored_titles), blanks_overwrite=True)
+            return checkpoint(cases).withColumn(SOURCE, F.lit("tabs"))
+
+        readers = [read for read, given in ((from_files, files), (from_tabs, tabs)) if given is not None]
+        cases = checkpoint(merge_sources(transaction.read(ALL_CASES), side_by_side(*readers), _FILE_ORDER))
+        side_by_side(
+            lambda: write_case_table(transaction, cases.drop(SOURCE)),
+            lambda: transaction.replace(
+                BACKFILL_SOURCES, cases.select("case_number", F.col(SOURCE).alias("latest_source")).distinct()
+            ),
+        )
+
+    return store.apply_once(f"backfill:{backfill_id}", apply)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.analytics.region import regional_cases
 from docketry.functions.text import folder_name
 from docketry.operators import county, terminal
 from docketry.operators.latest import RANKS
@@ -15,6 +16,7 @@ COUNTY_CASES = "county_cases"
 LOADED_PAGES = "loaded_pages"
 CASE_PARTIES = "case_parties"
 TERMINAL_PAGE_PROBLEMS = "terminal_page_problems"
+REGIONAL_CASES = "regional_cases"
 
 _FOLDER = "county_folder"
 
@@ -37,9 +39,9 @@ def upsert_county_cases(pages: DataFrame, location: str) -> Snapshot:
     def apply(new_pages: DataFrame, transaction: Transaction) -> None:
         states = county.fold_case_states(county.as_case_states(county.eviction_docket(new_pages)))
         if COUNTY_CASES in transaction:
-            states = checkpoint(states)
-            states = county.fold_case_states(states.unionByName(transaction.lookup(COUNTY_CASES, states).drop(_FOLDER)))
-        filed = states.withColumn(_FOLDER, folder_name("county"))
+            states = checkpoint(states.withColumn(_FOLDER, folder_name("county")))
+            states = county.fold_case_states(states.unionByName(transaction.lookup(COUNTY_CASES, states)))
+        filed = states.withColumn(_FOLDER, folder_name("county")).orderBy(_FOLDER, "case_number")
         transaction.upsert(COUNTY_CASES, filed, county.COUNTY_CASE_KEY, partition_by=[_FOLDER])
 
     return TableStore(pages.sparkSession, location).apply_unseen(pages, "page_id", LOADED_PAGES, apply)
@@ -57,3 +59,20 @@ def publish_terminal_parties(pages: DataFrame, location: str) -> Snapshot:
     """Publish the parties of each looked-up state case, and the lookups with a bad number or no party table."""
     tables = {CASE_PARTIES: terminal.case_parties(pages), TERMINAL_PAGE_PROBLEMS: terminal.page_problems(pages)}
     return TableStore(pages.sparkSession, location).publish(tables)
+
+
+def publish_region(city_cases: DataFrame, county_pages: DataFrame, terminal_pages: DataFrame, location: str) -> Snapshot:
+    """Replace ``regional_cases``, the eviction cases of all courts, which has a folder per court and county."""
+    cases = regional_cases(city_cases, county_pages, terminal_pages).withColumn(_FOLDER, folder_name("county"))
+    with TableStore(city_cases.sparkSession, location).transaction() as transaction:
+        transaction.replace(REGIONAL_CASES, cases, partition_by=["court", _FOLDER])
+    return transaction
+
+
+def read_region(snapshot: Snapshot, only_court: tuple[str, str] | None = None) -> DataFrame:
+    """The cases of the region, or those of one ``(court, county)`` from its own folder. The city's county is ``''``."""
+    cases = snapshot.read(REGIONAL_CASES)
+    if only_court:
+        court, name = only_court
+        cases = cases.where((F.col("court") == court) & (F.col(_FOLDER) == folder_name(F.lit(name))))
+    return cases.drop(_FOLDER)

@@ -48,5 +48,5 @@ def run_daily(docket_pages: DataFrame, case_pages: DataFrame, dockets: DocketRan
 def back_up(cases: DataFrame, location: str, row_id: str = "record_id") -> Snapshot:
     """Publish CSV backups of derived records on their own. A rerun replaces the backups of its dockets."""
     with TableStore(cases.sparkSession, location).transaction() as transaction:
-        write_backups(transaction, cases, row_id)
+        write_backups(transaction, checkpoint(cases), row_id)
     return transaction

@@ -1,21 +1,24 @@
 """Merging batches into a store, which publishes the case table together with its weekly and monthly totals."""
 
 import logging
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.dates import month_label
 from docketry.operators import totals
 from docketry.operators.derive import with_hearing_day
 from docketry.operators.headers import with_table_names
-from docketry.operators.merge import DELIVERY_COLUMNS, in_table_order, merge_batch
+from docketry.operators.merge import DELIVERY_COLUMNS, changing_cases, in_table_order, merge_batch
 from docketry.operators.numbering import number_rows
 from docketry.operators.upkeep import with_notes_of
 from docketry.schema import TABLE_COLUMNS
-from docketry.scratch import new_folder
+from docketry.scratch import checkpoint, new_folder
 from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.sheet import as_cells, load_sheet, report_on_sheet
-from docketry.sources.store import Snapshot, TableStore, Transaction
+from docketry.sources.store import PART, Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,7 @@ ALL_CASES = "all_cases"
 WEEKLY_TOTALS = "weekly_totals"
 MONTHLY_TOTALS = "monthly_totals"
 SHEET = "sheet"
+TOTALS_SHEETS = {WEEKLY_TOTALS: "weekly_sheet", MONTHLY_TOTALS: "monthly_sheet"}
 
 
 def stored_cases(snapshot: Snapshot, like: DataFrame) -> DataFrame:
@@ -34,33 +38,40 @@ def stored_cases(snapshot: Snapshot, like: DataFrame) -> DataFrame:
     return like.select(*[name for name in TABLE_COLUMNS if name in like.columns]).limit(0)
 
 
-def _write_with_totals(transaction: Transaction, cases: DataFrame) -> None:
-    transaction.replace(ALL_CASES, in_table_order(cases))
-    written = transaction.read(ALL_CASES)
+def _write_with_totals(transaction: Transaction, ordered: DataFrame, kept_months: Collection[str] = ()) -> None:
+    transaction.replace_parts(ALL_CASES, in_table_order(ordered), kept_months)
+    days = checkpoint(totals.daily_counts(transaction.read(ALL_CASES))).coalesce(1)
 
     def replace(name: str, rows: DataFrame) -> None:
-        # One row per week or month makes one small file, in calendar order.
-        transaction.replace(name, rows.repartition(1).sortWithinPartitions(*rows.columns[:2]))
+        transaction.replace(name, rows.sortWithinPartitions(*rows.columns[:2]))
 
     side_by_side(
-        lambda: replace(WEEKLY_TOTALS, totals.weekly_totals(written)),
-        lambda: replace(MONTHLY_TOTALS, totals.monthly_totals(written)),
+        lambda: replace(WEEKLY_TOTALS, totals.weeks_of(days)), lambda: replace(MONTHLY_TOTALS, totals.months_of(days))
     )
 
 
 def _by_hearing_date(cases: DataFrame) -> DataFrame:
-    """The tie-breakers let a crowded day be cut into several ranges."""
-    return cases.orderBy(*[name for name in ("hearing_date", "row_id", "case_number") if name in cases.columns])
+    """The cases in order, with their month as ``PART``. Tie-breakers let a crowded day be cut into several ranges."""
+    order = [name for name in ("hearing_date", "row_id", "case_number") if name in cases.columns]
+    return cases.withColumn(PART, month_label("hearing_date")).orderBy(PART, *order)
 
 
 def write_case_table(transaction: Transaction, cases: DataFrame) -> None:
-    """Replace the case table, ordered by hearing date, and both totals, computed from what was written."""
+    """Replace the case table, ordered by hearing date in a folder per month, and both totals of what was written."""
     _write_with_totals(transaction, _by_hearing_date(cases))
 
 
 def merge_into(transaction: Transaction, batch: DataFrame, row_id: str) -> None:
-    """Replace the case table and its totals by the result of merging the batch into it."""
-    write_case_table(transaction, merge_batch(stored_cases(transaction, like=batch), batch, row_id))
+    """Replace the case table and its totals by the result of merging the batch into it.
+
+    A month in which no case changes keeps its folder, and is neither shuffled nor written again.
+    """
+    stored = stored_cases(transaction, like=batch)
+    changing = checkpoint(changing_cases(stored, batch, row_id))
+    months = {month for [month] in changing.select(F.explode("months")).distinct().collect()}
+    if kept_months := set(transaction.parts(ALL_CASES)) - months:
+        stored = transaction.read(ALL_CASES, months)
+    _write_with_totals(transaction, _by_hearing_date(merge_batch(stored, batch, row_id, changing)), kept_months)
 
 
 def import_sheet(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
@@ -70,7 +81,7 @@ def import_sheet(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
     """
 
     def load(transaction: Transaction) -> None:
-        side_by_side(lambda: report_on_sheet(sheet), lambda: _write_with_totals(transaction, load_sheet(sheet)))
+        side_by_side(lambda: report_on_sheet(sheet), lambda: write_case_table(transaction, load_sheet(sheet)))
 
     return TableStore(sheet.sparkSession, location).apply_once(f"sheet:{download_id}", load)
 
@@ -88,10 +99,13 @@ def export_sheet(spark: SparkSession, location: str) -> str:
     """Write the store's case table as a CSV sheet for volunteers to add notes to, and return its folder.
 
     Rows are in order of hearing date across the files. ``read_sheet`` and ``import_notes`` bring the notes back.
+    The totals of the same version are written beside it, as the CSV tables ``weekly_sheet`` and ``monthly_sheet``.
     """
     with TableStore(spark, location).transaction() as transaction:
-        cells = as_cells(_by_hearing_date(transaction.read(ALL_CASES)))
-        transaction.replace(SHEET, cells, format="csv", options=CSV_OPTIONS)
+        cells = as_cells(_by_hearing_date(transaction.read(ALL_CASES)).drop(PART))
+        sheets = {SHEET: cells} | {sheet: transaction.read(name) for name, sheet in TOTALS_SHEETS.items()}
+        write = partial(transaction.replace, format="csv", options=CSV_OPTIONS)
+        side_by_side(*[partial(write, name, rows) for name, rows in sheets.items()])
     return transaction.folders(SHEET)[0]
 
 
@@ -134,7 +148,8 @@ def first_load(batch: DataFrame, location: str, batch_id: str, row_id: str = "re
         if not stored_cases(transaction, like=batch).isEmpty():
             raise ValueError(f"{location} already holds cases; merge into it with ingest_batch.")
         table = numbered.drop(row_id, *DELIVERY_COLUMNS).withColumnRenamed("row_no", "row_id")
-        _write_with_totals(transaction, table.sortWithinPartitions("row_id"))
+        table = table.withColumn(PART, month_label("hearing_date"))
+        _write_with_totals(transaction, table.sortWithinPartitions(PART, "row_id"))
 
     TableStore(batch.sparkSession, location).apply_once(f"batch:{batch_id}", load)
     return numbered.withColumnRenamed("row_no", "sheet_row")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.analytics.audits import reconcile
 from docketry.operators.derive import derive_columns
+from docketry.operators.joins import spread_join
 from docketry.operators.notes import NOTES
 from docketry.plans import backfill, daily
 from docketry.plans.ingest import ALL_CASES
@@ -13,6 +14,7 @@ from docketry.queries.settings import RUN_DATE
 from docketry.schema import CASE_COLUMNS, FILE_NOTES, FLAG_COLUMNS, TABLE_COLUMNS
 from docketry.scratch import new_folder
 from docketry.sources import backups, workbook
+from docketry.sources.store import TableStore
 from docketry.sources.tables import read_table
 
 
@@ -62,6 +64,15 @@ def consolidate_old_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read(backfill.CONSOLIDATED_CASES).select(*TABLE_COLUMNS, *FILE_NOTES)
 
 
+def backfill_existing_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the sheet up to date from the backups and old tabs, and return the case table with each case's source."""
+    store, files = TableStore(spark, store_with_sheet(spark, data_dir)), read_table(spark, data_dir, "backup_files")
+    published = backfill.backfill_store(store, "archive", RUN_DATE, files, _workbook(spark, data_dir))
+    cases, sources = published.read(ALL_CASES), published.read(backfill.BACKFILL_SOURCES)
+    sourced = spread_join(cases, sources, ["case_number"], spread_by=["row_id"])
+    return sourced.select("row_id", *TABLE_COLUMNS, *FILE_NOTES, sources["latest_source"])
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per case, whether new records, backups or old tabs would add it to the sheet or advance it."""
     tabs, rows = _workbook(spark, data_dir)

@@ -131,3 +131,24 @@ FROM (
     UNION ALL SELECT case_number, hearing_date, 'backups' FROM ({_USABLE_BACKUP_ROWS})
     UNION ALL SELECT case_number, hearing_date, 'tabs' FROM ({_USABLE_TAB_ROWS}))
 GROUP BY case_number"""
+
+_SOURCE_ORDER = "hearing_date NULLS LAST, scraped_on NULLS LAST, side, row_id, file_name, line_no"
+_OFFERED_NOTES = ", ".join(
+    f"last({name} ORDER BY {_SOURCE_ORDER}) FILTER (WHERE {name} <> '' AND source <> 'stored') AS {name}"
+    for name in _NOTES
+)
+
+BACKFILL_EXISTING_STORE = f"""
+WITH sheet AS (SELECT *, NULL::VARCHAR AS unit_address FROM ({sql.LOADED_SHEET})),
+pooled AS MATERIALIZED (
+    SELECT *, 1 AS side, 'tabs' AS source FROM ({CONSOLIDATE_OLD_TABS})
+    UNION ALL BY NAME SELECT *, 2 AS side, 'stored' AS source FROM sheet
+    UNION ALL BY NAME SELECT *, 3 AS side, 'backup' AS source FROM ({_WITH_SAVED_FLAGS})),
+offered AS (
+    SELECT case_number, {_OFFERED_NOTES},
+        last(source ORDER BY {_SOURCE_ORDER}) FILTER (WHERE hearing_date IS NOT NULL) AS latest_source
+    FROM pooled GROUP BY case_number)
+SELECT row_id, cases.*,
+    {", ".join(f"coalesce(nullif(sheet.{name}, ''), offered.{name}) AS {name}" for name in _NOTES)}, latest_source
+FROM ({sql.collapsed("FROM pooled", "side, row_id, file_name, line_no")}) AS cases
+    JOIN offered USING (case_number) LEFT JOIN sheet USING (case_number)"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.analytics import timelines
 from docketry.operators import county, terminal
 from docketry.plans import counties, exports
+from docketry.queries.inputs import sheet_cases
 from docketry.scratch import new_folder
 from docketry.sources.tables import read_table
 
@@ -65,3 +66,10 @@ def county_days_to_hearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each county leaves between a complaint and its first hearing."""
     dockets = read_table(spark, data_dir, "county_pages")
     return timelines.days_to_hearing(dockets, read_table(spark, data_dir, "terminal_pages"))
+
+
+def regional_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eviction cases of the city and all counties as one table, with each landlord's reach."""
+    pages = read_table(spark, data_dir, "county_pages"), read_table(spark, data_dir, "terminal_pages")
+    published = counties.publish_region(sheet_cases(spark, data_dir), *pages, new_folder(spark, "region"))
+    return counties.read_region(published)

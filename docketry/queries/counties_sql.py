@@ -136,3 +136,23 @@ SELECT county, year(filed_on)::INTEGER AS filing_year, count(*) AS num_cases,
 FROM heard JOIN filed USING (case_number)
 WHERE heard_on >= filed_on
 GROUP BY 1, 2"""
+
+
+def _people(separator: str) -> str:
+    pieces = f"list_transform(string_split(coalesce(defendant, ''), '{separator}'), lambda piece: trim(piece, ' '))"
+    return f"list_filter({pieces}, lambda name: {sql.code('name')} NOT IN ('', 'ALLOTHEROCCUPANTS'))"
+
+
+REGIONAL_CASE_TABLE = f"""
+WITH last_days AS (
+    SELECT county, case_number, max({sql.day(sql.under("Date"))}) AS day FROM ({_EVICTION_LINES}) GROUP BY 1, 2),
+cases AS (
+    SELECT 'city' AS court, '' AS county, case_number, hearing_date, room AS location, plaintiff,
+        {_people("|")} AS defendants, writ_of_restitution, evicted_flag
+    FROM ({sql.SHEET_CASES})
+    UNION ALL SELECT 'county', county, case_number, day, court_location, plaintiff, {_people(";")}, NULL, NULL
+    FROM ({COUNTY_CASES_WITH_PARTIES}) JOIN last_days USING (county, case_number))
+SELECT * EXCLUDE (landlord), CASE WHEN landlord <> '' THEN count(*) OVER same END AS plaintiff_cases,
+    CASE WHEN landlord <> '' THEN count(DISTINCT (court, county)) OVER same END AS plaintiff_courts
+FROM (SELECT *, {sql.code("plaintiff")} AS landlord FROM cases)
+WINDOW same AS (PARTITION BY landlord)"""

@@ -1,14 +1,16 @@
 """Queries that merge records into a store and return what it then publishes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.operators.derive import derive_columns, flagged_hearings
+from docketry.operators.joins import spread_join
 from docketry.operators.merge import preview_merge
 from docketry.operators.totals import stack_totals
-from docketry.plans import daily, ingest
+from docketry.plans import daily, ingest, sync
 from docketry.queries.inputs import store_with_sheet
 from docketry.queries.settings import DOCKETS
-from docketry.schema import FLAG_COLUMNS, HEARING_KEY
+from docketry.schema import FILE_NOTES, FLAG_COLUMNS, HEARING_KEY, TABLE_COLUMNS
 from docketry.scratch import new_folder
 from docketry.sources.sheet import load_sheet
 from docketry.sources.store import Snapshot
@@ -57,3 +59,13 @@ def first_load_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the scraped records would add to the sheet or change in it. Nothing is written."""
     return preview_merge(load_sheet(read_table(spark, data_dir, "stored_cases")), _batch(spark, data_dir))
+
+
+def sync_edited_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the edited sheet into a store that has merged a batch since, and return the table with its conflicts."""
+    sheets = read_table(spark, data_dir, "stored_cases"), read_table(spark, data_dir, "edited_cases")
+    published = sync.sync_sheet(*sheets, _after_one_merge(spark, data_dir).location, download_id="edited_cases")
+    columns = ["row_id", *TABLE_COLUMNS, *FILE_NOTES]
+    cases, report = published.read(ingest.ALL_CASES).select(columns), published.read(sync.SYNC_REPORT)
+    reported = spread_join(cases, report, ["case_number"], spread_by=["row_id"], how="left")
+    return reported.select(*columns, F.coalesce("conflicts", F.array()).alias("conflicts"))

@@ -68,3 +68,34 @@ FROM (
         list_sort(list_filter([{_DIFFERENCES}], lambda name: name IS NOT NULL)) AS changed_columns
     FROM merged LEFT JOIN was USING (case_number)
     WHERE case_number IN (SELECT case_number FROM batch))"""
+
+_SYNCED = ("hearing_date", *sql.DETAILS, *sql.FLAGS)
+
+
+def _for_synced(template: str) -> str:
+    return ", ".join(template.replace("@", name) for name in _SYNCED)
+
+
+_IS_NEW = "@::VARCHAR <> '' AND NOT coalesce(list_contains(handed_@, @), false)"
+
+SYNC_EDITED_SHEET = f"""
+WITH handed AS (SELECT case_number, {_for_synced("list(@) AS handed_@")} FROM ({sql.LOADED_SHEET}) GROUP BY 1),
+edited AS ({sql.LOADED_SHEET.replace("stored_cases", "edited_cases")}),
+store AS (
+    SELECT DISTINCT case_number, num_hearings, {_for_synced(f"@ AS kept_@, CASE WHEN {_IS_NEW} THEN @ END AS new_@")}
+    FROM ({INGEST_BATCH_PUBLISH}) LEFT JOIN handed USING (case_number)),
+edits AS (
+    SELECT case_number, {_for_synced("last(@ ORDER BY row_id) AS last_@")},
+        {_for_synced(f"last(@ ORDER BY row_id) FILTER (WHERE {_IS_NEW}) AS edit_@")}
+    FROM edited LEFT JOIN handed USING (case_number) GROUP BY case_number),
+cases AS (
+    SELECT case_number, coalesce(num_hearings, 1) AS num_hearings,
+        {_for_synced("coalesce(new_@, edit_@, kept_@, last_@) AS @")},
+        list_sort(list_distinct([{_for_synced("CASE WHEN new_@ <> edit_@ THEN '@' END")}])) AS conflicts,
+        list_bool_or([{_for_synced("new_@ IS NOT NULL")}]) AS has_news
+    FROM store FULL JOIN edits USING (case_number))
+SELECT row_id, {sql.CASE_LIST}, {sql.CALENDAR}, writ_of_restitution, evicted_flag, num_hearings,
+    outreach, volunteer, remarks, unit_address, conflicts
+FROM cases
+    LEFT JOIN (SELECT case_number, row_id, outreach, volunteer, remarks, unit_address FROM edited) USING (case_number)
+WHERE hearing_date IS NOT NULL AND (row_id IS NOT NULL OR has_news)"""

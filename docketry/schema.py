@@ -56,6 +56,7 @@ INPUT_SCHEMAS = {
     "case_pages": "page_id bigint, " + _texts(*HEARING_KEY, "scraped_on", "html"),
     "case_records": "record_id bigint, batch_no int, " + _texts(*CASE_COLUMNS),
     "stored_cases": "row_id bigint, " + _texts(*TABLE_COLUMNS, *SHEET_NOTES),
+    "edited_cases": "row_id bigint, " + _texts(*TABLE_COLUMNS, *FILE_NOTES),
     "backup_files": _texts("file_name", "csv_text"),
     "old_tabs": "tab_id bigint, tab_title string, header_cells array<string>",
     "old_tab_rows": "row_id bigint, tab_id bigint, cells array<string>",

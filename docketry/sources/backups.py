@@ -12,9 +12,10 @@ from docketry.functions.columns import ColumnOrName, once, place_of
 from docketry.functions.text import folder_name, or_blank, unless_blank
 from docketry.operators.derive import is_eviction_hearing
 from docketry.operators.headers import headings_of
-from docketry.operators.joins import shuffle_width
+from docketry.operators.joins import directory_join, shuffle_width
 from docketry.operators.notes import NOTES
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
+from docketry.scratch import checkpoint
 from docketry.sources.csv_files import CSV_OPTIONS
 from docketry.sources.files import Location, literally
 from docketry.sources.store import Snapshot, Transaction
@@ -37,14 +38,35 @@ def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     """The non-empty files in and below a folder whose names match the pattern, or the one file that it names.
 
     A ``file_name`` is the path from the folder down. Selecting only that column opens no file.
+
+    Of a store, or its ``backups`` folder, only the backups that are published now are taken, and none that was
+    replaced or never finished. That cannot be told of a store's folders in any other place, so they are refused.
     """
     root = Location(spark, str(folder))
-    files = spark.read.load(literally(str(root)), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     above = root.qualified().rpartition("/")[0] if root.is_file() else root.qualified().rstrip("/")
+    if not root.is_file() and BACKUPS in (store := Snapshot(spark, above.removesuffix(f"/{BACKUPS}"))):
+        return _current_files(_files(spark, store.folders(BACKUPS), f"{store.location}/{BACKUPS}", pattern))
+    files = _files(spark, [str(root)], above, pattern)
+    if not files.where(F.col("file_name").rlike("(^|/)segment=")).isEmpty():
+        raise ValueError(f"{folder} holds folders of a store. Name a store with backups to read its current ones.")
+    return files
+
+
+def _files(spark: SparkSession, paths: list[str], above: str, pattern: str) -> DataFrame:
+    files = spark.read.load(list(map(literally, paths)), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(F.substr("path", F.lit(len(above) + 2)).alias("file_name"), text.alias("csv_text"))
 
 
+def _current_files(files: DataFrame) -> DataFrame:
+    """Of files named by run, docket folders and part, those of each docket's last run."""
+    run, docket = F.substring_index("file_name", "/", 1), F.regexp_extract("file_name", "/(.*)/", 1)
+    filed = files.withColumn("docket", docket)
+    last_runs = checkpoint(filed.groupBy("docket").agg(F.max(run).alias("last_run")))
+    dated = directory_join(filed, last_runs, "docket", spread_by=["file_name"])
+    return dated.where(run == F.col("last_run")).select(*files.columns)
+
+
 def _with_layouts(files: DataFrame) -> DataFrame:
     """Add what each file's header says: where its columns are, which it lacks and which are notes."""
 

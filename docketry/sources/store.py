@@ -15,7 +15,7 @@ import itertools
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.columns import named
-from docketry.operators.joins import rows_with_keys
+from docketry.operators.joins import directory_join, rows_with_keys
 from docketry.scratch import checkpoint
 from docketry.sources.files import Location, literally
 from docketry.threads import side_by_side
@@ -33,6 +33,9 @@ from docketry.threads import side_by_side
 log = logging.getLogger(__name__)
 
 _SEGMENT = "segment"
+# For ``replace_parts``: a short plain text that names the folder of a row.
+PART = "_part"
+_MOST_PUSHED_KEYS = 200
 
 # This many segments of one generation are rewritten as one of the next. A table that grows by small
 # increments thus stays in few folders, and each row is rewritten only a logarithmic number of times.
@@ -47,6 +50,12 @@ class _Table:
     partition_by: Sequence[str] = ()
     key: Sequence[str] = ()
     generations: dict[str, int] = field(default_factory=dict)
+    parts: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def is_keyed_by_folder(self) -> bool:
+        """Whether a key is a whole folder, of any number of rows, rather than one row."""
+        return bool(self.key) and set(self.key) <= set(self.partition_by)
 
     @property
     def segments(self) -> list[str]:
@@ -84,16 +93,34 @@ class Snapshot:
         """The folders that hold a table, oldest first."""
         return [self._folder(name, segment) for segment in self._tables[name].segments]
 
-    def read(self, name: str) -> DataFrame:
-        """A table. Raises ``KeyError`` if none of that name is published."""
+    def parts(self, name: str) -> list[str]:
+        """The parts of a table that was written by ``replace_parts``; none for any other name."""
+        return sorted(self._tables[name].parts) if name in self else []
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of its ``parts``. Raises ``KeyError`` if none of that name is published."""
         if name not in self:
             raise KeyError(f"{self.location} has no table {name}; it has {list(self) or 'none'}.")
-        return self._resolve(name, self._tables[name].segments)
+        table = self._tables[name]
+        if PART not in table.partition_by:
+            return self._resolve(name, table.segments)
+        wanted = [f"'{segment}/{part}'" for part, segment in table.parts.items() if parts is None or part in parts]
+        is_wanted = f"{_SEGMENT} || '/' || {PART} IN ({', '.join(wanted) or 'NULL'})"
+        return self._scan(name, table.segments).where(is_wanted).drop(_SEGMENT, PART)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of an upserted table whose key occurs in ``wanted``. The others are not shuffled."""
+        """The rows of an upserted table whose key occurs in ``wanted``, which is read several times.
+
+        The others are not shuffled. Where few values of a key or partition column are wanted, they are also given
+        to the scan, which then skips most of a table that was written in key order.
+        """
         table = self._tables[name]
-        rows = rows_with_keys(self._scan(name, table.segments), wanted, table.key)
+        rows = self._scan(name, table.segments)
+        for column in (*table.partition_by, *table.key):
+            values = [value for [value] in wanted.select(column).distinct().take(_MOST_PUSHED_KEYS + 1)]
+            if len(values) <= _MOST_PUSHED_KEYS:
+                rows = rows.where(F.col(column).isin(values))
+        rows = rows_with_keys(rows, wanted, table.key)
         # A key occurs once per folder at most.
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_SEGMENT)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _SEGMENT)
@@ -113,11 +140,16 @@ class Snapshot:
 
     def _resolve(self, name: str, segments: Sequence[str]) -> DataFrame:
         """The rows of the segments, without those whose key a newer one of them has too."""
-        rows, key = self._scan(name, segments), list(self._tables[name].key)
+        table = self._tables[name]
+        rows, key = self._scan(name, segments), list(table.key)
         if key and len(segments) > 1:
             newest = self._scan(name, segments[1:]).groupBy(*key).agg(F.max(_SEGMENT).alias("_newest"))
+            if table.is_keyed_by_folder:
+                dated = directory_join(rows, checkpoint(newest), *key, spread_by=rows.columns)
+            else:
+                dated = rows.join(newest, key, "left")
             is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col(_SEGMENT))
-            rows = rows.join(newest, key, "left").where(is_current).select(*map(named, rows.columns))
+            rows = dated.where(is_current).select(*map(named, rows.columns))
         return rows.drop(_SEGMENT)
 
 
@@ -136,6 +168,15 @@ class Transaction(Snapshot):
         self._tables[name] = _Table(rows.schema.jsonValue(), **layout)
         self._write(name, rows)
 
+    def replace_parts(self, name: str, rows: DataFrame, kept: Collection[str] = ()) -> None:
+        """Make the rows, in one folder per ``PART``, and the ``kept`` parts as they are, the whole table."""
+        parts = {part: self._tables[name].parts[part] for part in kept}
+        table = _Table(rows.schema.jsonValue(), partition_by=[PART], generations=dict.fromkeys(parts.values(), 0))
+        self._tables[name] = table
+        segment = self._write(name, rows)
+        folders = Location(self.spark, self._folder(name, segment)).names()
+        table.parts = parts | {folder.partition("=")[2]: segment for folder in folders if folder.startswith(f"{PART}=")}
+
     def append(self, name: str, rows: DataFrame, **layout) -> None:
         """Add the rows to the table. Raises ``ValueError`` if it has other columns."""
         table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), **layout))
@@ -155,15 +196,19 @@ class Transaction(Snapshot):
         self._commit_file(self.version + 1).create_text(json.dumps(state))
         self.version += 1
 
-    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> None:
+    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> str:
         table = self._tables[name]
         segment = f"{self.version + 1:010d}-{next(self._writes):03d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(table.format).options(**table.options).partitionBy(*table.partition_by)
         writer.save(self._folder(name, segment))
         table.generations[segment] = generation
+        return segment
 
     def _compact(self, name: str) -> None:
         table = self._tables[name]
+        if table.is_keyed_by_folder:
+            # Each key needs a file of its own anyway.
+            return
         generation = 0
         while len(peers := table.of_generation(generation)) >= SEGMENTS_PER_GENERATION:
             generation += 1

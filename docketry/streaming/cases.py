@@ -8,8 +8,7 @@ from docketry.functions.dates import week_start
 from docketry.functions.text import or_blank
 from docketry.operators import totals
 from docketry.operators.derive import eviction_hearings, flagged_hearings, with_calendar
-from docketry.operators.latest import RANKS, fold_ranked, latest_rows, recency, with_ranks
-from docketry.operators.merge import last_hearings
+from docketry.operators.latest import latest_rows, latest_values, recency
 from docketry.schema import DETAIL_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS
 from docketry.scratch import checkpoint
 from docketry.sources.store import Snapshot, Transaction
@@ -17,6 +16,7 @@ from docketry.streaming.increments import first_sightings, publish_increments
 from docketry.threads import side_by_side
 
 CASES = "cases"
+HEARING_COUNTS = "hearing_counts"
 COUNTED_RECORDS = "counted_records"
 MONTHLY_TOTALS = "monthly_totals"
 WEEKLY_HEARINGS = "weekly_hearings"
@@ -27,40 +27,48 @@ _COUNTED_COLUMNS = ("case_number", "hearing_date", "scraped_on", "record_id", *F
 def keep_case_table(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per eviction case with its latest known values; read it with ``read_case_table``.
 
-    Each stored value remembers the rank of its record, so a late record overrides exactly the values that
-    are older than it. An increment writes only the cases that it touches.
+    Spark's state store holds each case's values with the ranks of their records, so a late record overrides
+    exactly the values that are older than it, and beside them the case's count for each day. An increment reads
+    and writes only what it touches.
     """
+    values = (*DETAIL_COLUMNS, *FLAG_COLUMNS, "hearing_date")
+    # A stream allows one such aggregation, so each record enters it twice: for its day, and without a day for its case.
+    rows = flagged_hearings(records).withColumn("day", F.explode(F.array(F.lit(None), "hearing_date")))
+    is_case = F.isnull("day")
+    rows = rows.withColumns({name: F.when(is_case, F.col(name)) for name in values})
+    states = latest_values(rows, ["case_number", "day"], values, recency("record_id"), F.count("*").alias("records"))
+
+    def apply(touched: DataFrame, transaction: Transaction) -> None:
+        touched = checkpoint(touched)
+        counts = touched.where(~is_case).selectExpr("case_number", "day AS hearing_date", "records AS num_hearings")
+        side_by_side(
+            lambda: transaction.upsert(CASES, touched.where(is_case).drop("day", "records"), ["case_number"]),
+            lambda: transaction.upsert(HEARING_COUNTS, counts, ["case_number", "hearing_date"]),
+        )
 
-    def apply(increment: DataFrame, transaction: Transaction) -> None:
-        ranked = with_ranks(flagged_hearings(increment), (*DETAIL_COLUMNS, *FLAG_COLUMNS), recency("record_id"))
-        rows = ranked.withColumn("num_hearings", F.lit(1))
-        if CASES in transaction:
-            rows = rows.unionByName(checkpoint(transaction.lookup(CASES, rows)), allowMissingColumns=True)
-        cases = fold_ranked(rows, ["case_number"]).join(last_hearings(rows, F.col("num_hearings")), "case_number")
-        transaction.upsert(CASES, with_calendar(cases).select(*TABLE_COLUMNS, RANKS), ["case_number"])
-
-    return publish_increments(records, location, CASES, apply, every)
+    return publish_increments(states, location, CASES, apply, every)
 
 
 def read_case_table(snapshot: Snapshot) -> DataFrame:
     """The table that ``keep_case_table`` publishes."""
-    return snapshot.read(CASES).drop(RANKS)
+    cases = snapshot.read(CASES).join(snapshot.read(HEARING_COUNTS), ["case_number", "hearing_date"])
+    return with_calendar(cases).select(*TABLE_COLUMNS)
 
 
 def keep_monthly_totals(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep ``monthly_totals``, in which each case counts once, with its latest record.
 
-    ``counted_records`` holds that record of each case. An increment withdraws the earlier records of the
-    cases that it touches and adds their latest, so the totals are never recounted.
+    Spark's state store finds that record, and ``counted_records`` holds, in case order, the one that was counted.
+    An increment withdraws those of the cases that it touches and adds their latest, so nothing is recounted.
     """
     month, counts = ["hearing_year", "hearing_month"], totals.MEASURES[:3]
+    states = latest_rows(flagged_hearings(records).select(*_COUNTED_COLUMNS), ["case_number"], recency("record_id"))
 
-    def apply(increment: DataFrame, transaction: Transaction) -> None:
-        rows = flagged_hearings(increment).select(*_COUNTED_COLUMNS)
-        earlier = rows.limit(0)
+    def apply(touched: DataFrame, transaction: Transaction) -> None:
+        latest = checkpoint(touched)
+        earlier = latest.limit(0)
         if COUNTED_RECORDS in transaction:
-            earlier = checkpoint(transaction.lookup(COUNTED_RECORDS, rows))
-        latest = checkpoint(latest_rows(rows.unionByName(earlier), ["case_number"], recency("record_id")))
+            earlier = transaction.lookup(COUNTED_RECORDS, latest)
 
         withdrawn = totals.monthly_totals(earlier).withColumns({name: -F.col(name) for name in counts})
         parts = totals.monthly_totals(latest).unionByName(withdrawn)
@@ -69,11 +77,11 @@ def keep_monthly_totals(records: DataFrame, location: str, every: str | None = N
         summed = parts.groupBy(*month).agg(*[F.sum(name).alias(name) for name in counts])
         monthly = totals.with_rates(summed.where(F.col("num_fed_hearings") > 0))
         side_by_side(
-            lambda: transaction.upsert(COUNTED_RECORDS, latest, ["case_number"]),
+            lambda: transaction.upsert(COUNTED_RECORDS, latest.orderBy("case_number"), ["case_number"]),
             lambda: transaction.replace(MONTHLY_TOTALS, monthly.orderBy(*month)),
         )
 
-    return publish_increments(records, location, MONTHLY_TOTALS, apply, every)
+    return publish_increments(states, location, MONTHLY_TOTALS, apply, every)
 
 
 def keep_weekly_hearings(records: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

@@ -99,7 +99,7 @@ def test_only_requests_whose_latest_fetch_failed_are_queued(spark):
         docket_page(4, room="170", html="Busy", scraped_on="2020-03-09"),
     ]
     assert tuples(fetches.failed_requests(docket_pages=table(spark, "docket_pages", rows))) == [
-        ("docket_pages", "date=2020-03-03&room=170", 2, 1, "2020-03-09", "2020-03-03")
+        ("docket_pages", "date=2020-03-03&room=170", 2, 1, "2020-03-09", "2020-03-03", "no_tables")
     ]
 
 

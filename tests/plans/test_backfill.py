@@ -6,6 +6,7 @@ from docketry.operators.derive import derive_columns
 from docketry.plans import backfill, daily, ingest
 from docketry.schema import FILE_NOTES, TABLE_COLUMNS
 from docketry.sources import backups
+from docketry.sources.store import TableStore
 from tests.support.builders import EVICTED, case, csv_text, record, sheet_row, table
 from tests.support.failures import stopped_at_commit
 from tests.support.results import bag, by_key, tuples
@@ -67,6 +68,52 @@ def test_a_store_can_be_rebuilt_from_the_backups_that_it_wrote(spark, tmp_path):
     assert bag(restored) == bag(lost.read(ingest.ALL_CASES).drop("row_id"))
 
 
+def test_a_restore_takes_neither_replaced_nor_unfinished_backups(spark, tmp_path, as_if_large):
+    def back_up(*rows: dict) -> None:
+        daily.back_up(derive_columns(table(spark, "case_records", rows)), str(tmp_path / "kept"))
+
+    back_up(record(1, "A", plaintiff="WRONG"), record(2, "removed"), record(3, "elsewhere", room="170"))
+    back_up(record(1, "A", plaintiff="RIGHT"))
+    with stopped_at_commit():
+        back_up(record(4, "unfinished"))
+
+    for number, source in enumerate([tmp_path / "kept", tmp_path / "kept" / "backups"]):
+        restored = backfill.replay_folder(spark, str(source), str(tmp_path / f"restored{number}"), RUN_DATE)
+        assert tuples(restored.read(ingest.ALL_CASES), "case_number", "plaintiff", "num_hearings") == [
+            ("A", "RIGHT", 1),
+            ("elsewhere", "OAK FLATS LLC", 1),
+        ]
+    with pytest.raises(ValueError, match="folders of a store"):
+        backups.files_in_folder(spark, str(tmp_path))
+
+
+def test_a_backfill_keeps_saved_flags_and_stored_notes_and_fills_in_the_others(spark, store):
+    stored = [sheet_row(1, "A", outreach="mine"), sheet_row(2, "A"), sheet_row(3, "B", room="175")]
+    ingest.import_sheet(table(spark, "stored_cases", stored), store, "monday")
+    saved = sheet_row(0, "A", action_history=EVICTED, evicted_flag="False", outreach="theirs", pets="dog")
+    files = table(spark, "backup_files", [{"file_name": "a.csv", "csv_text": csv_text([saved], without=["row_id"])}])
+    header = ["type", "case_number", "date", "outreach"]
+    tabs = [{"tab_id": tab_id, "tab_title": title, "header_cells": header} for tab_id, title in enumerate("AB")]
+    lines = [["FED", "B", "1/5/20", "long ago"], ["FED", "C", "1/5/20", ""]]
+    rows = [{"row_id": number, "tab_id": 0, "cells": cells} for number, cells in enumerate(lines)]
+    inputs = "archive", RUN_DATE, files, (table(spark, "old_tabs", tabs), table(spark, "old_tab_rows", rows))
+
+    with stopped_at_commit(after=True):
+        backfill.backfill_store(TableStore(spark, store), *inputs)
+    published = backfill.backfill_store(TableStore(spark, store), *inputs)
+    assert tuples(published.read(ingest.ALL_CASES), "row_id", "room", "evicted_flag", "outreach", "pets") == [
+        (None, "", False, None, None),
+        (1, "104", False, "mine", "dog"),
+        (2, "104", False, "theirs", "dog"),
+        (3, "175", False, "long ago", None),
+    ]
+    assert tuples(published.read(backfill.BACKFILL_SOURCES)) == [("A", "backup"), ("B", "stored"), ("C", "tabs")]
+    assert tuples(published.read(backfill.TAB_SCREENING), "verdict") == [("empty",), ("used",)]
+    for source in ({"files": inputs[2]}, {"tabs": inputs[3]}):
+        again = backfill.backfill_store(TableStore(spark, store), str(list(source)), RUN_DATE, **source)
+        assert again.read(ingest.ALL_CASES).count() == 4
+
+
 def test_a_replay_does_not_replace_cases_that_came_another_way(spark, folder, store):
     ingest.import_sheet(table(spark, "stored_cases", [sheet_row(1)]), store, "monday")
     (folder / "a.csv").write_text(csv_text([case("B")]))

@@ -10,9 +10,10 @@ from docketry.operators.dockets import DocketRange
 from docketry.plans import daily, housekeeping, ingest
 from docketry.sources import backups
 from docketry.sources.store import Snapshot
-from tests.support.builders import case_html, case_page, docket_page, record, sheet_row, table
+from docketry.sources.tables import read_table
+from tests.support.builders import case_html, case_page, docket_page, record, sheet_row, table, write_table
 from tests.support.failures import stopped_at_commit
-from tests.support.results import bag, rows_of, tuples
+from tests.support.results import bag, plan_of, rows_of, tuples
 
 MARCH = DocketRange(date(2020, 3, 1), date(2020, 3, 31), ["104", "170"])
 OTHER_CASE = case_html("MONEY", [("PLAINTIFF", "PRIVATE A", ""), ("DEFENDANT", "PRIVATE B", "")], title="PRIVATE")
@@ -90,3 +91,14 @@ def test_the_archive_has_all_pages_of_eviction_cases_and_no_others(spark, store)
     archive = housekeeping.archive_eviction_pages(pages, store).read(housekeeping.ARCHIVE)
     assert bag(archive) == bag(pages.where("case_number != 'money'"))
     assert tuples(housekeeping.archive_account(pages, archive)) == [("2020-03-03", 7, 2, 1)]
+
+
+def test_the_scan_skips_other_days_yet_finds_a_day_however_it_is_written(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    days = ["2020-03-03", "3/3/20", " 2020-03-03 ", "2020-03-03 23:59:59", "2020-03-04", "3/2/20"]
+    write_table(tmp_path, "docket_pages", [docket_page(number, hearing_date=day) for number, day in enumerate(days)])
+    one_day = DocketRange(date(2020, 3, 3), date(2020, 3, 3))
+    pages = read_table(spark, str(tmp_path), "docket_pages").where(one_day.covers_page())
+    pushed = "GreaterThanOrEqual(hearing_date,2020-03-03),LessThan(hearing_date,2020-03-04)"
+    assert pushed in plan_of(pages).split("PushedFilters")[1]
+    assert tuples(pages, "page_id") == [(0,), (1,), (2,), (3,)]

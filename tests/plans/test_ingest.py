@@ -18,7 +18,7 @@ def batch(spark, *rows):
 
 
 def as_written(snapshot: Snapshot, column: str) -> list:
-    files = sorted(Path(snapshot.folders(ingest.ALL_CASES)[0]).glob("*.parquet"))
+    files = sorted(Path(snapshot.folders(ingest.ALL_CASES)[0]).rglob("*.parquet"))
     return [value for file in files for value in pq.ParquetFile(file).read()[column].to_pylist()]
 
 
@@ -46,6 +46,33 @@ def test_the_case_table_is_written_in_order_of_hearing_date(spark, store, as_if_
     assert len(days) == 60 and days == sorted(days)
 
 
+def test_an_imported_sheet_is_written_in_order_too(spark, store, as_if_large):
+    rows = [sheet_row(number, f"C{number}", hearing_date=f"3/{number * 7 % 30 + 1}/20") for number in range(60)]
+    days = as_written(ingest.import_sheet(table(spark, "stored_cases", rows), store, "monday"), "hearing_date")
+    assert len(days) == 60 and days == sorted(days)
+
+
+def test_a_merge_writes_only_the_months_in_which_a_case_changes(spark, store):
+    def months_written(batch_id: str, *rows: dict) -> list[str]:
+        folder = ingest.ingest_batch(batch(spark, *rows), store, batch_id).folders(ingest.ALL_CASES)[-1]
+        return sorted(month.name[-2:] for month in Path(folder).glob("*=*"))
+
+    sheet = [sheet_row(1, "twice"), sheet_row(2, "twice", hearing_date="2/2/20", room="old")]
+    ingest.import_sheet(table(spark, "stored_cases", [*sheet, sheet_row(3, hearing_date="")]), store, "monday")
+    new = [record(month, f"C{month}", hearing_date=f"{month}/1/20") for month in (5, 6, 7)]
+    assert months_written("a", *new) == ["03", "05", "06", "07"]
+    # Both rows of the repeated case are now on its last day, so they are counted once more.
+    assert months_written("b") == ["03"]
+    assert months_written("c", record(1, "C5", hearing_date="7/9/20")) == ["07"]
+    assert months_written("d") == []
+    assert tuples(Snapshot(spark, store).read(ingest.ALL_CASES), "case_number", "hearing_month", "num_hearings") == [
+        ("C5", 7, 1),
+        ("C6", 6, 1),
+        ("C7", 7, 1),
+        *[("twice", 3, 2)] * 2,
+    ]
+
+
 def test_a_batch_may_bring_its_dates_as_text(spark, store):
     rows = [record(1, hearing_date="10/1/20"), record(2, hearing_date="9/1/20"), record(3, "B", hearing_date="TBD")]
     published = ingest.ingest_batch(with_outcome_flags(table(spark, "case_records", rows)), store, "first")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.sources import store as store_module
 from docketry.sources.store import TableStore
-from tests.support.results import tuples
+from tests.support.results import plan_of, tuples
 
 
 @pytest.fixture
@@ -69,6 +69,23 @@ def test_upserts_and_appends_survive_being_packed_into_fewer_folders(spark, tabl
     assert len(published.folders("log")) == 3
 
 
+def test_a_lookup_of_few_keys_gives_them_to_the_scan(spark, tables, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    with tables.transaction() as transaction:
+        transaction.upsert("numbers", spark.range(1000), ["id"])
+    assert "EqualTo(id,7)" in plan_of(transaction.lookup("numbers", spark.range(7, 8)))
+    assert transaction.lookup("numbers", spark.range(400, 2000)).count() == 600
+
+
+def test_a_crowded_folder_is_read_without_a_shuffle(spark, tables, as_if_large):
+    for rooms in (["a"] * 50 + ["b"], ["b", "b"]):
+        with tables.transaction() as transaction:
+            rows = spark.createDataFrame(list(enumerate(rooms)), "id long, room string")
+            transaction.upsert("dockets", rows, ["room"], partition_by=["room"])
+    assert tuples(tables.read("dockets").groupBy("room").count()) == [("a", 50), ("b", 2)]
+    assert "hashpartitioning" not in plan_of(tables.read("dockets"))
+
+
 def test_of_two_upserts_in_one_transaction_the_second_wins(spark, tables):
     with tables.transaction() as transaction:
         for turn in range(4):

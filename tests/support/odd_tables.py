@@ -86,6 +86,11 @@ class _Draws(random.Random):
         notes = {name: self.choice(_NOTES) for name in ("outreach", "volunteer", "remarks")}
         return {"row_id": row_id} | self.case() | self.saved_columns() | notes
 
+    def edited_sheet(self, sheet: list[dict]) -> list[dict]:
+        rows = [row | dict(self.sample(list(self.sheet_row(0).items()), 2)) for row in self.choices(sheet, k=80)]
+        rows += [self.sheet_row(0) | {"case_number": self.number(60)} for _ in range(20)]
+        return [row | {"row_id": number, "unit_address": self.choice(_NOTES)} for number, row in enumerate(rows)]
+
     def party(self) -> tuple[str, str, str]:
         role = self.pick("PLAINTIFF", "PLAINTIFF", "DEFENDANT", "DEFENDANT", "Defendant")
         name = self.choice(_LANDLORDS if role == "PLAINTIFF" else _TENANTS)
@@ -185,6 +190,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "terminal_pages": [draws.terminal_page(number) for number in range(50)],
         "counties": [dict(zip(("county_code", "county", "endpoint_id"), county)) for county in _COUNTIES],
     }
+    tables["edited_cases"] = draws.edited_sheet(tables["stored_cases"])
     return {name: draws.sample(rows, len(rows)) for name, rows in tables.items()}
 
 

@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.classic import dataframe as classic
 
 from docketry.schema import INPUT_SCHEMAS
 
@@ -67,3 +70,21 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all frames that are checkpointed or written in the block."""
+    plans = []
+
+    def recording(method: Callable) -> Callable:
+        def record(frame: DataFrame, *arguments):
+            plans.append(plan_of(frame))
+            return method(frame, *arguments)
+
+        return record
+
+    frame_type = classic.DataFrame
+    recorders = {"checkpoint": recording(frame_type.checkpoint), "write": property(recording(frame_type.write.fget))}
+    with patch.multiple(frame_type, **recorders):
+        yield plans

@@ -4,7 +4,7 @@ import pytest
 
 from docketry.cli.main import build_parser, main
 from docketry.sources.store import TableStore
-from tests.support.builders import case, case_page, csv_text, docket_page, write_table
+from tests.support.builders import EVICTED, case, case_page, csv_text, docket_page, sheet_row, write_table
 from tests.support.odd_tables import write_odd_tables
 from tests.support.results import tuples
 
@@ -30,6 +30,8 @@ def test_a_day_of_work_from_the_downloaded_sheet_to_notes_edited_in_the_exported
     assert len(run(f"superseded --store {store}").splitlines()) == 3
 
     [exported] = Path(run(f"export-sheet --store {store}").strip()).glob("*.csv")
+    assert "2020-03-02" in run(f"show --store {store} --table weekly_sheet")
+    handed_out = exported.read_text()
     exported.write_text(exported.read_text().replace("called", "called twice"))
     run(f"import-notes --csv {exported} --store {store} --batch-id tuesday")
     assert tuples(TableStore(spark, store).read("all_cases"), "case_number", "hearing_month", "outreach") == [
@@ -37,6 +39,27 @@ def test_a_day_of_work_from_the_downloaded_sheet_to_notes_edited_in_the_exported
         ("B", 3, ""),
     ]
 
+    (tmp_path / "before.csv").write_text(handed_out)
+    exported.write_text(handed_out.replace('"B"', '"C"'))
+    run(f"sync-sheet --handed-out {tmp_path}/before.csv --csv {exported} --store {store} --batch-id wednesday")
+    assert tuples(TableStore(spark, store).read("all_cases"), "case_number") == [("A",), ("C",)]
+
+
+@pytest.mark.parametrize(
+    ("command", "evicted"),
+    [
+        ("upload --folder", True),
+        ("upload --keep-saved-flags --folder", False),
+        ("backfill-store --batch-id b --backups", False),
+    ],
+)
+def test_saved_flags_can_be_kept_when_backups_go_into_a_store(spark, run, tmp_path, store, command, evicted):
+    (tmp_path / "sheet.csv").write_text(csv_text([case()]))
+    (tmp_path / "saved.csv").write_text(csv_text([sheet_row(1, action_history=EVICTED)], without=["row_id"]))
+    run(f"import-sheet --csv {tmp_path}/sheet.csv --store {store} --batch-id a")
+    run(f"{command} {tmp_path}/saved.csv --store {store} --run-date 2022-04-01")
+    assert tuples(TableStore(spark, store).read("all_cases"), "evicted_flag") == [(evicted,)]
+
 
 def test_a_query_is_written_to_a_new_folder_only(spark, run, tmp_path):
     write_odd_tables(tmp_path)

@@ -10,7 +10,7 @@ from docketry.queries.catalog import QUERIES
 from docketry.schema import INPUT_SCHEMAS
 from tests.support.builders import write_table
 from tests.support.odd_tables import write_odd_tables
-from tests.support.results import bag, plan_of, run_sql
+from tests.support.results import bag, plan_of, recorded_plans, run_sql
 
 STATEMENTS = {
     name: getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
@@ -30,6 +30,8 @@ ON_SAMPLES = (
     "county_cases_with_parties",
     "action_outcome_flags",
     "landlord_name_clusters",
+    "docket_dispositions",
+    "sync_edited_sheet",
 )
 
 # These loop, sample, fit or read back what they wrote, which is where having no rows can go wrong.
@@ -40,6 +42,9 @@ ON_EMPTY_TABLES = (
     "export_case_sheet",
     "write_docket_backups",
     "replay_backup_files",
+    "backfill_existing_store",
+    "sync_edited_sheet",
+    "regional_case_table",
     "county_docket_upsert",
     "county_payload_export",
     "household_case_groups",
@@ -59,10 +64,11 @@ def odd_data(tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql_on_odd_rows(spark, odd_data, as_if_large, name):
-    result, expected = QUERIES[name](spark, str(odd_data)), run_sql(STATEMENTS[name], odd_data)
+    with recorded_plans() as plans:
+        result, expected = QUERIES[name](spark, str(odd_data)), run_sql(STATEMENTS[name], odd_data)
     assert expected.num_rows > 0
     assert bag(result) == bag(expected)
-    plan = plan_of(result)
+    plan = "".join([*plans, plan_of(result)])
     assert not [step for step in ("Python", "CartesianProduct", "NestedLoopJoin") if step in plan]
 
 

@@ -53,7 +53,8 @@ def test_stops_before_and_after_a_commit_lose_nothing_and_repeat_nothing(tmp_pat
 
     expected = run_sql(statement, tmp_path)
     assert published.increments == 3
-    assert bag(published.read(result).select(*expected.column_names)) == bag(expected)
+    table = cases.read_case_table(published) if job is cases.keep_case_table else published.read(result)
+    assert bag(table.select(*expected.column_names)) == bag(expected)
 
 
 def test_page_intake_sets_failures_aside_and_keeps_nothing_of_other_cases(tmp_path, catch_up):
