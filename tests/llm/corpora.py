@@ -3,10 +3,15 @@
 import itertools
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.llm.corpus import arrow_schema
+from docketry.llm.inputs import SCHEMAS
+
 WORDS = ["".join(parts) for parts in itertools.product(["ba", "ke", "mi", "no", "ru", "sha", "te", "vé"], repeat=4)]
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "One", "a b c", "😀 ß İ\x00", "x" * 70, "x" * 70 + "y"]
 
@@ -29,3 +34,11 @@ def corpus(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int |
     ids = range(len(texts)) if ids is None else ids
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     return spark.createDataFrame(table).repartition(3, "doc_id")
+
+
+def write_corpus_tables(data_dir: Path, **tables: Sequence[tuple]) -> None:
+    """Write all input tables. Those not given are empty, and columns beyond the end of a row are null."""
+    for name, columns in SCHEMAS.items():
+        schema = arrow_schema(columns)
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(rows, schema), data_dir / f"{name}.parquet")
