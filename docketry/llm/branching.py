@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from docketry.llm.arrays import combine, mix, owners_of, ranges, runs, window_hashes
 from docketry.llm.corpus import map_chunks, text_bytes
-from docketry.llm.packets import PACKETS, Layout, group_of, groups_for
+from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for
 from docketry.llm.words import Words
 
 _HEADS = Layout(head=np.uint32, before=np.uint32, doc_id=np.int64, place=np.uint32, rising=("doc_id", "place"))
@@ -33,6 +33,7 @@ def branching_suffixes(docs: DataFrame, depth: int) -> DataFrame:
     for the repeated heads that follow it without a gap, up to the next needed suffix, and is cut off after them.
     """
     groups = groups_for(text_bytes(docs))
+    outward, back = Shuffle(_HEADS, groups), Shuffle(_MARKS, groups)
 
     def heads(doc_ids: pa.Array, texts: pa.Array) -> dict:
         words, doc_ids = Words(texts), doc_ids.to_numpy()
@@ -49,7 +50,7 @@ def branching_suffixes(docs: DataFrame, depth: int) -> DataFrame:
         places = firsts - words.offsets[owner]
         before = np.where(follows & (places > 0), hashes[firsts - 1], _NOTHING_BEFORE)
         places[len(plain) :] += _SALTED
-        return _HEADS.pack(group_of(keys, groups), keys, before, doc_ids[owner], places)
+        return outward.send(group_of(keys, groups), keys, before, doc_ids[owner], places)
 
     def marks(_: int, keys: np.ndarray, before: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> dict:
         order = np.argsort(keys)
@@ -59,11 +60,11 @@ def branching_suffixes(docs: DataFrame, depth: int) -> DataFrame:
         least, most = (bound.reduceat(before[repeated], starts) for bound in (np.minimum, np.maximum))
         branches = np.repeat((least < most) | (least == _NOTHING_BEFORE), sizes)
         doc_ids = doc_ids[repeated]
-        return _MARKS.pack(group_of(mix(doc_ids.view(np.uint64)), groups), doc_ids, places[repeated], branches)
+        return back.send(group_of(mix(doc_ids.view(np.uint64)), groups), doc_ids, places[repeated], branches)
 
     # What a chunk sends depends on its rows, so a retried task must cut the same chunks.
     sent = map_chunks(docs.sortWithinPartitions("doc_id"), heads, PACKETS)
-    return _MARKS.reduce(_HEADS.reduce(sent, marks, PACKETS), _suffixes, _SUFFIXES)
+    return back.reduce(outward.reduce(sent, marks, PACKETS), _suffixes, _SUFFIXES)
 
 
 def _split_off_copies(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import HashLookup, owners_of
 from docketry.llm.corpus import chunks, map_chunks, settle, text_bytes, text_rows
-from docketry.llm.packets import PACKETS, Layout, group_of, groups_for, sum_vectors, vector_packets
+from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for, sum_vectors, vector_packets
 from docketry.llm.window_network import Trainer, WindowNetwork
 from docketry.llm.words import Words
 
@@ -33,16 +33,17 @@ def _keys(words: Words) -> np.ndarray:
 def word_counts(texts: DataFrame) -> DataFrame:
     """The ``key`` and ``count`` of every word of a frame of ``text``."""
     groups = groups_for(text_bytes(texts))
+    shuffle = Shuffle(_COUNTS, groups)
 
     def tally(chunk: pa.Array) -> dict:
         keys, counts = np.unique(_keys(Words(chunk)), return_counts=True)
-        return _COUNTS.pack(group_of(keys, groups), keys, counts)
+        return shuffle.send(group_of(keys, groups), keys, counts)
 
     def add_up(_: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         keys, which = np.unique(keys, return_inverse=True)
         return {"key": keys.view(np.int64), "count": np.bincount(which, counts).astype(np.int64)}
 
-    return _COUNTS.reduce(map_chunks(texts.select("text"), tally, PACKETS), add_up, "key long, count long")
+    return shuffle.reduce(map_chunks(texts.select("text"), tally, PACKETS), add_up, "key long, count long")
 
 
 class Lexicon:

@@ -5,17 +5,22 @@ packets, and each group is handed to array code as a whole. Callers choose the n
 their input, and merge or salt repeated keys first, so that every group fits in memory.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from docketry.llm.arrays import runs
+from docketry.llm.arrays import portions, runs
 from docketry.llm.corpus import map_groups
+from docketry.operators.joins import shuffle_width
 
-PACKETS = "group long, packet array<binary>"
+PACKETS = "group long, records long, packet array<binary>"
+_SCHEMA = pa.schema({"group": pa.int64(), "records": pa.int64(), "packet": pa.list_(pa.binary())})
+FAN_OUT = 1 << 13
 RECORDS_PER_GROUP = 1 << 20
 # A low estimate for prose, by which groups are sized before any word is counted. No text has three times as many.
 BYTES_PER_WORD = 6
@@ -35,7 +40,11 @@ class Layout:
     """The columns of a kind of record, by name and numpy type. Those in ``rising`` are stored as differences."""
 
     def __init__(self, rising: tuple[str, ...] = (), **columns: type):
-        self._columns = [(kind, name in rising) for name, kind in columns.items()]
+        self._rising, self._columns = rising, columns
+
+    def with_address(self) -> "Layout":
+        """The same records followed by the number of their group."""
+        return Layout(self._rising, **self._columns, address=np.uint32)
 
     def pack(self, groups: np.ndarray, *columns: np.ndarray) -> dict:
         """The ``PACKETS`` columns for records and their groups. The records of a packet keep their order."""
@@ -43,30 +52,73 @@ class Layout:
         starts, sizes = runs(groups := groups[order])
         compress = zstandard.ZstdCompressor(level=1).compress
         packets = [[] for _ in starts]
-        for column, (kind, rising) in zip(columns, self._columns, strict=True):
+        for column, (name, kind) in zip(columns, self._columns.items(), strict=True):
             stored = values = column.astype(kind, copy=False)[order]
-            if rising:
+            if name in self._rising:
                 stored = np.diff(values, prepend=kind(0))
                 stored[starts] = values[starts]
             for packet, start, size in zip(packets, starts.tolist(), sizes.tolist()):
                 packet.append(compress(stored[start : start + size].tobytes()))
-        return {"group": groups[starts], "packet": packets}
+        return {"group": groups[starts], "records": sizes, "packet": packets}
 
-    def unpack(self, packets: pa.Table) -> list[np.ndarray]:
+    def unpack(self, packets: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
         """The columns of the records in some packets."""
         decompress = zstandard.ZstdDecompressor().decompress
-        pieces = [[np.empty(0, kind)] for kind, _ in self._columns]
+        pieces = [[np.empty(0, kind)] for kind in self._columns.values()]
         for packet in packets["packet"].to_pylist():
-            for stored, column, (kind, rising) in zip(packet, pieces, self._columns):
+            for stored, column, (name, kind) in zip(packet, pieces, self._columns.items()):
                 values = np.frombuffer(decompress(stored), kind)
-                column.append(values.cumsum(dtype=kind) if rising else values)
+                column.append(values.cumsum(dtype=kind) if name in self._rising else values)
         return [np.concatenate(column) for column in pieces]
 
+
+class Shuffle:
+    """Takes records of one layout to so many groups.
+
+    A chunk that addressed millions of groups at once would send packets of single records. So no step addresses
+    more than ``FAN_OUT``: beyond that, records first go to ranges of groups, where they are packed again.
+    """
+
+    def __init__(self, layout: Layout, groups: int):
+        self._layout, self._groups, self._fan_out, self._widest = layout, groups, FAN_OUT, 1
+        while self._widest * FAN_OUT < groups:
+            self._widest *= FAN_OUT
+
+    def send(self, groups: np.ndarray, *columns: np.ndarray) -> dict:
+        """The ``PACKETS`` columns for records and their groups."""
+        return self._pack(self._widest, *columns, groups)
+
+    def gather(self, packets: DataFrame) -> GroupedData:
+        """What was sent, as each group's packets of the plain layout."""
+        width = self._widest
+        while width > 1:
+            # Salts give each range its share of the tasks, and the order makes a retried task pack the same packets.
+            salt, salts = F.xxhash64("packet"), 4 * shuffle_width(packets.sparkSession) * width // self._groups + 1
+            ranges = packets.repartition("group", F.pmod(salt, salts)).sortWithinPartitions("group", salt)
+            width //= self._fan_out
+            packets = ranges.mapInArrow(partial(self._repack, width), PACKETS)
+        return packets.groupBy("group")
+
     def reduce(self, packets: DataFrame, function: Callable[..., dict], columns: str) -> DataFrame:
         """Call ``function`` with the number and the record columns of each group. It returns ``columns`` by name."""
-        return map_groups(
-            packets.groupBy("group"), lambda rows: function(rows["group"][0].as_py(), *self.unpack(rows)), columns
-        )
+        unpack = self._layout.unpack
+        return map_groups(self.gather(packets), lambda rows: function(rows["group"][0].as_py(), *unpack(rows)), columns)
+
+    def _pack(self, width: int, *addressed: np.ndarray) -> dict:
+        if width == 1:
+            return self._layout.pack(addressed[-1], *addressed[:-1])
+        return self._layout.with_address().pack(addressed[-1] // width, *addressed)
+
+    def _repack(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _loads(batches):
+            yield pa.RecordBatch.from_pydict(self._pack(width, *self._layout.with_address().unpack(some)), _SCHEMA)
+
+
+def _loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The packets in runs of about as many records as a group has."""
+    for batch in batches:
+        for some in portions(batch["records"].to_numpy(), RECORDS_PER_GROUP):
+            yield batch[some]
 
 
 _TERMS = Layout(place=np.int32, value=np.float64, rising=("place",))
@@ -76,8 +128,7 @@ _PLACES_PER_GROUP = 1 << 12
 def vector_packets(vector: np.ndarray) -> pa.RecordBatch:
     """A task's contribution to ``sum_vectors``."""
     places = np.flatnonzero(vector)
-    schema = pa.schema({"group": pa.int64(), "packet": pa.list_(pa.binary())})
-    return pa.RecordBatch.from_pydict(_TERMS.pack(places // _PLACES_PER_GROUP, places, vector[places]), schema)
+    return pa.RecordBatch.from_pydict(_TERMS.pack(places // _PLACES_PER_GROUP, places, vector[places]), _SCHEMA)
 
 
 def sum_vectors(packets: DataFrame, size: int) -> np.ndarray:
@@ -85,9 +136,8 @@ def sum_vectors(packets: DataFrame, size: int) -> np.ndarray:
 
     def add_up(batches):
         total = np.zeros(size)
-        for batch in batches:
-            for start in range(0, len(batch), RECORDS_PER_GROUP // _PLACES_PER_GROUP):
-                np.add.at(total, *_TERMS.unpack(batch.slice(start, RECORDS_PER_GROUP // _PLACES_PER_GROUP)))
+        for some in _loads(batches):
+            np.add.at(total, *_TERMS.unpack(some))
         yield vector_packets(total)
 
     places, values = _TERMS.unpack(packets.repartition("group").mapInArrow(add_up, PACKETS).toArrow())

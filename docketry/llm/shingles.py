@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import HashLookup, distinct_per_row, mix, offsets_of, owners_of, ranges, window_hashes
 from docketry.llm.corpus import CHUNK_BYTES, arrow_schema, map_groups, text_bytes
-from docketry.llm.packets import PACKETS, Layout, group_of, groups_for
+from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for
 from docketry.llm.signatures import PrefixScheme
 from docketry.llm.words import Words
 
@@ -43,8 +43,9 @@ def signed_sets(docs: DataFrame, width: int, scheme: PrefixScheme) -> DataFrame:
     collisions only move a shingle back in the order.
     """
     size = text_bytes(docs)
-    groups = groups_for(size)
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1))).groupBy("block")
+    groups, n_blocks = groups_for(size), size // CHUNK_BYTES + 1
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
+    outward, back = Shuffle(_QUESTIONS, groups), Shuffle(_ANSWERS, n_blocks)
 
     def read(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shingles, sizes = shingle_sets(block["text"].combine_chunks(), width)
@@ -54,13 +55,13 @@ def signed_sets(docs: DataFrame, width: int, scheme: PrefixScheme) -> DataFrame:
     def ask(block: pa.Table) -> dict:
         keys, counts = np.unique(read(block)[2], return_counts=True)
         asker = np.full(len(keys), block["block"][0].as_py())
-        return _QUESTIONS.pack((keys >> np.uint64(32)).view(np.int64), keys, counts, asker)
+        return outward.send((keys >> np.uint64(32)).view(np.int64), keys, counts, asker)
 
     def answer(group: int, keys: np.ndarray, counts: np.ndarray, askers: np.ndarray) -> dict:
         _, which = np.unique(keys, return_inverse=True)
         totals = np.bincount(which, counts)[which]
         shared = np.flatnonzero(totals > 1)
-        return _ANSWERS.pack(askers[shared], keys[shared] | np.uint64(group << 32), totals[shared])
+        return back.send(askers[shared], keys[shared] | np.uint64(group << 32), totals[shared])
 
     schema = arrow_schema(_SIGNED)
 
@@ -71,8 +72,8 @@ def signed_sets(docs: DataFrame, width: int, scheme: PrefixScheme) -> DataFrame:
         linkable = _linkable(shingles, counts, sizes, scheme)
         return pa.table([block["doc_id"], sizes, linkable], schema.names).cast(schema)
 
-    answers = _QUESTIONS.reduce(map_groups(blocks, ask, PACKETS), answer, PACKETS)
-    return blocks.cogroup(answers.groupBy("group")).applyInArrow(sign, _SIGNED)
+    answers = outward.reduce(map_groups(blocks, ask, PACKETS), answer, PACKETS)
+    return blocks.cogroup(back.gather(answers)).applyInArrow(sign, _SIGNED)
 
 
 def _linkable(shingles: np.ndarray, counts: np.ndarray, sizes: np.ndarray, scheme: PrefixScheme) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docketry.llm.arrays import HashLookup, distinct_per_row, offsets_of, owners_of
 from docketry.llm.corpus import documents, map_chunks, settle, text_rows
 from docketry.llm.deobfuscation import Deobfuscator
-from docketry.llm.packets import PACKETS, Layout, group_of, groups_for
+from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for
 from docketry.llm.words import Words
 
 _STEM_BYTES = (4, 5, 6)
@@ -100,13 +100,14 @@ def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
     if not 0 < toxic < texts:
         return np.empty(0, np.uint64)
     groups, usual_share, least_evidence = groups_for(2 * size), toxic / texts, math.log(20 * texts)
+    shuffle = Shuffle(_TALLIES, groups)
 
     def tally(restored: pa.Array, is_toxic: pa.Array) -> dict:
         features, sizes = distinct_per_row(*_features(restored))
         is_toxic = np.repeat(is_toxic.to_numpy(zero_copy_only=False), sizes)
         sides = [np.unique(features[is_toxic == side], return_counts=True) for side in (False, True)]
         features, counts = map(np.concatenate, zip(*sides))
-        return _TALLIES.pack(group_of(features, groups), features, counts, np.arange(len(counts)) >= len(sides[0][0]))
+        return shuffle.send(group_of(features, groups), features, counts, np.arange(len(counts)) >= len(sides[0][0]))
 
     def judge(_: int, features: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray) -> dict:
         features, which = np.unique(features, return_inverse=True)
@@ -116,7 +117,7 @@ def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
         telling = (share > max(usual_share, 0.5)) & (evidence >= least_evidence)
         return {"feature": features[telling].view(np.int64), "evidence": evidence[telling]}
 
-    telling = _TALLIES.reduce(map_chunks(examples, tally, PACKETS), judge, "feature long, evidence double")
+    telling = shuffle.reduce(map_chunks(examples, tally, PACKETS), judge, "feature long, evidence double")
     best = telling.orderBy(F.desc("evidence"), "feature").limit(max_cues)
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
 

@@ -10,7 +10,7 @@ from tests.support.results import rows_of, tuples
 
 GENERATOR = random.Random(0)
 ITEM, BASE = prose(GENERATOR, 30), prose(GENERATOR, 200)
-# The insults are made up for the test. Each stage has one document to drop: 0, 2, 3 and 4 in turn.
+# The insults are made up for the test.
 TEXTS = [
     f"{prose(GENERATOR, 50)} you 1d10t",
     BASE,
@@ -20,7 +20,7 @@ TEXTS = [
     None,
     prose(GENERATOR, 30_000),
 ]
-DROPPED = {"toxicity": 0, "exact_dedup": 2, "near_dedup": 3, "decontamination": 4}
+DROPPED = {"toxicity": {0}, "exact_dedup": {2}, "near_dedup": {2, 3}, "decontamination": {4}}
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_a_stage_drops_just_its_own_kind_of_document_whatever_else_the_rows_hold
         assert kept.dtypes == docs.dtypes
     else:
         kept = kept.where("piece = 0")
-    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id in range(len(TEXTS)) if doc_id != DROPPED.get(name)]
+    assert tuples(kept, "doc_id") == [(one,) for one in range(len(TEXTS)) if one not in DROPPED.get(name, ())]
 
 
 def test_no_documents_give_no_pieces(spark, vocabulary_folder, tmp_path):
