@@ -150,8 +150,8 @@ class Deobfuscator:
 
     def restore_rows(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the lower-case ``restored_text`` of every row. A null text is empty."""
-        columns = "doc_id long, restored_text string"
-        return map_chunks(text_rows(docs), lambda ids, text: {"doc_id": ids, "restored_text": self.restore(text)}, columns)
+        rows, columns = text_rows(docs), "doc_id long, restored_text string"
+        return map_chunks(rows, lambda ids, texts: {"doc_id": ids, "restored_text": self.restore(texts)}, columns)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest lower-case text behind each text."""

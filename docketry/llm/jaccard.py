@@ -83,8 +83,8 @@ class JaccardJoin:
 
         Unlike ``components``, this grows with the square of a family of near copies, as its result does.
         """
-        own = _own("strips")
-        tiles = F.transform(_all("strips"), lambda other: F.greatest(own, other) * F.col("strips") + F.least(own, other))
+        own, strips = _own("strips"), F.col("strips")
+        tiles = F.transform(_all("strips"), lambda other: F.greatest(own, other) * strips + F.least(own, other))
         links = self._verify(self._members.withColumn("tile", F.explode(tiles)), _all_links)
         return links.distinct().toDF("class_id", "other_class_id")
 

@@ -24,14 +24,15 @@ KNOWN_FORMS = {
 }
 RANDOM = "random"
 
+_NAMED_DIGEST = re.compile("(?:md5|sha1|sha256|sha384|sha512)-")
 _HARMLESS = re.compile(
     r"""
       (?:0x)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})
-    | (?:md5|sha1|sha256|sha384|sha512)-.*                             # a digest that names its function
     | [0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}             # UUID
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                      # ULID
-    | [0-9T_/+-]+Z?                                                    # numbers and times
-    | [_/+-]*+(?:(?:[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+)*+|[A-Z]++)[0-9]*+(?:[_/+-]++|$))++   # words, names and paths
+    | [0-9TeE_/+-]+Z?                                                  # numbers and times
+    | .*(?i:abcdefghij).*                                              # alphabets
+    | [_/+-]*+(?:(?:[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+)*+|[A-Z]++[a-z]?)[0-9]*+(?:[_/+-]++|$))++  # words, names, paths
     """,
     re.VERBOSE,
 )
@@ -42,12 +43,14 @@ class SecretScanner:
     """Scans texts with the ``tiktoken`` rank file ``vocabulary``.
 
     A run of at least ``min_length`` characters of the Base64 alphabets is ``random`` if it has at most
-    ``max_chars_per_token``, is no digest or identifier, and does not lie inside a secret of a known form.
+    ``max_chars_per_token``, is no digest or identifier, and does not lie inside a secret of a known form. A run
+    that is not may be a path with a key in it, so its steps are tested as well.
     """
 
     def __init__(self, vocabulary: str, min_length: int = 20, max_chars_per_token: float = 1.9):
         self._counter = TokenCounter(vocabulary)
-        self._candidate = rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"
+        self._run = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
+        self._path_step = re.compile(rf"[A-Za-z0-9+_-]{{{min_length},}}")
         self._max_chars_per_token = max_chars_per_token
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ class SecretScanner:
         for kind, (pattern, group, length) in KNOWN_FORMS.items():
             for row, text in _texts_with(texts, pattern):
                 matches = re.finditer(pattern, text, re.ASCII)
-                found[row] += [self._span(kind, match) for match in matches if len(match[group]) >= length]
-        for row, text in _texts_with(texts, self._candidate):
+                found[row] += [self._span(kind, text, *one.span()) for one in matches if len(one[group]) >= length]
+        for row, text in _texts_with(texts, self._run.pattern):
             found[row] += self._random_spans(text, found[row])
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
@@ -81,15 +84,22 @@ class SecretScanner:
         is_known = bytearray(len(text))
         for _, start, end, _ in known:
             is_known[start:end] = b"\1" * (end - start)
-        spans = [
-            self._span(RANDOM, match)
-            for match in re.finditer(self._candidate, text)
-            if is_known.find(0, *match.span()) >= 0 and not _HARMLESS.fullmatch(match[0].rstrip("="))
-        ]
-        return [span for span in spans if span[3] <= self._max_chars_per_token]
-
-    def _span(self, kind: str, match: re.Match) -> tuple:
-        return kind, *match.span(), len(match[0]) / self._counter.count(match[0])
+
+        def if_random(match: re.Match) -> list[tuple]:
+            if is_known.find(0, *match.span()) < 0 or _HARMLESS.fullmatch(match[0].rstrip("=")):
+                return []
+            span = self._span(RANDOM, text, *match.span())
+            return [span] if span[-1] <= self._max_chars_per_token else []
+
+        spans = []
+        for run in self._run.finditer(text):
+            if not _NAMED_DIGEST.match(run[0]):
+                steps = self._path_step.finditer(text, *run.span())
+                spans += if_random(run) or [span for step in steps for span in if_random(step)]
+        return spans
+
+    def _span(self, kind: str, text: str, start: int, end: int) -> tuple:
+        return kind, start, end, (end - start) / self._counter.count(text[start:end])
 
 
 def _texts_with(texts: pa.Array, pattern: str) -> zip:

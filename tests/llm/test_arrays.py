@@ -49,7 +49,8 @@ def test_every_record_reaches_its_group_in_one_step_or_several(spark, monkeypatc
     ids = [-(2**63), 2**63 - 1, *range(-50, 150)]
     docs = corpus(spark, ["text"] * len(ids), ids)
     sent = map_chunks(docs, lambda some, _: shuffle.send(some.to_numpy() % 20, some.to_numpy()), PACKETS, size=100)
-    got = shuffle.reduce(sent, lambda group, own: {"group": [group], "ids": [np.sort(own)]}, "group int, ids array<long>")
+    columns = "group int, ids array<long>"
+    got = shuffle.reduce(sent, lambda group, own: {"group": [group], "ids": [np.sort(own)]}, columns)
     assert tuples(got) == [(group, sorted(one for one in ids if one % 20 == group)) for group in range(20)]
 
 

@@ -60,7 +60,8 @@ def test_held_out_toxic_documents_are_found(spark, sample_data):
     scored = by_key(queries.toxicity_scores(spark, data_dir), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in scored.items())
     labels = column_by_id(data_dir, "labels", "toxic").items()
-    toxic, predicted = np.array([(label, scored[one]["predicted"]) for one, label in labels if scored[one]["held_out"]]).T
+    held_out = [(label, scored[doc_id]["predicted"]) for doc_id, label in labels if scored[doc_id]["held_out"]]
+    toxic, predicted = np.array(held_out).T
     # About a tenth of the texts that the samples label toxic show no sign of it.
     assert toxic @ predicted >= max(0.9 * predicted.sum(), 0.8 * toxic.sum())
 

@@ -40,6 +40,11 @@ def test_random_strings_of_no_known_form_are_found(spark, scanner):
     assert sum(spans == [(RANDOM, 6, 38)] for spans in found) >= 0.97 * len(keys)
 
 
+def test_a_key_is_found_among_the_plain_words_of_a_path(spark, scanner):
+    path = "https://example.org/services/notifications/channels/general/"
+    assert spans_of(spark, scanner, [f"{path}q8x1pw0k7t3mb5h2z9c4vd6n"]) == [[(RANDOM, len(path), len(path) + 24)]]
+
+
 def test_digests_and_identifiers_are_not_called_random(spark, scanner):
     texts = [
         "123e4567-e89b-12d3-a456-426614174000",
@@ -50,6 +55,8 @@ def test_digests_and_identifiers_are_not_called_random(spark, scanner):
         "MAX_RETRY_COUNT_PER_HOST_V2",
         "ungschtzpfkeitenbeachlichtzsch",
         "20210301T120000-20210302T120000",
+        "50908_09287_30122_6727e+3",
+        "abcdefghijklmnopqrstuvwxyzABCDEFGHIJ",
     ]
     assert spans_of(spark, scanner, texts) == [[]] * len(texts)
 
