@@ -45,12 +45,12 @@ def regional_cases(city_cases: DataFrame, county_pages: DataFrame, terminal_page
     cases and courts of the whole region whose plaintiff has the same code; they are null where none is named.
     """
     rows = _city_rows(city_cases).unionByName(_county_rows(county_pages, terminal_pages), allowMissingColumns=True)
-    landlord = F.col("landlord")
+    is_named, courts = F.col("landlord") != "", F.collect_set(F.struct("court", "county"))
     counted = with_group_values(
         checkpoint(rows.withColumn("landlord", code("plaintiff"))),
         ["landlord"],
-        F.when(landlord != "", F.count("*")).alias("plaintiff_cases"),
-        F.when(landlord != "", F.size(F.collect_set(F.struct("court", "county")))).cast("long").alias("plaintiff_courts"),
+        F.when(is_named, F.count("*")).alias("plaintiff_cases"),
+        F.when(is_named, F.size(courts)).cast("long").alias("plaintiff_courts"),
         spread_by=["case_number"],
     )
     return counted.drop("landlord")

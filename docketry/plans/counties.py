@@ -61,7 +61,9 @@ def publish_terminal_parties(pages: DataFrame, location: str) -> Snapshot:
     return TableStore(pages.sparkSession, location).publish(tables)
 
 
-def publish_region(city_cases: DataFrame, county_pages: DataFrame, terminal_pages: DataFrame, location: str) -> Snapshot:
+def publish_region(
+    city_cases: DataFrame, county_pages: DataFrame, terminal_pages: DataFrame, location: str
+) -> Snapshot:
     """Replace ``regional_cases``, the eviction cases of all courts, which has a folder per court and county."""
     cases = regional_cases(city_cases, county_pages, terminal_pages).withColumn(_FOLDER, folder_name("county"))
     with TableStore(city_cases.sparkSession, location).transaction() as transaction:
