@@ -71,7 +71,7 @@ class ToxicityModel:
             return {"cues": pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), found), "toxic": toxic}
 
         kinds = map_chunks(examples, describe, "cues array<int>, toxic boolean").groupBy("cues", "toxic").count()
-        return cls(deobfuscator, cues, *_fit_noisy_or(kinds.toArrow(), len(cue_hashes)))
+        return cls(deobfuscator, cues, *_fit_noisy_or(kinds.orderBy("cues", "toxic").toArrow(), len(cue_hashes)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, from its whole text and nothing else.
