@@ -19,6 +19,8 @@ _SETTINGS = {
     # Successive batches and increments run the same plans, and so can share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A case table has a folder per month, and a job of its own to list so few would take longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 _LOCAL_SETTINGS = {
