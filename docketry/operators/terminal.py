@@ -7,10 +7,10 @@ from docketry.functions import case_numbers, html
 from docketry.functions.columns import let
 from docketry.functions.dates import readable_day
 from docketry.functions.parties import in_role
-from docketry.functions.text import code, unless_blank
+from docketry.functions.text import code, is_filled_in, unless_blank
 from docketry.operators.county import COUNTY_CASE_KEY
 from docketry.operators.joins import directory_join
-from docketry.operators.latest import latest_rows
+from docketry.operators.latest import latest_rows, latest_values
 
 # The id of the party table, the headings of its columns and its names for the two sides.
 PARTY_TABLE = "partyTable"
@@ -45,6 +45,16 @@ def case_parties(pages: DataFrame) -> DataFrame:
     return _lookups(pages).where("has_parties").select("case_number", "page_id", path, *ROLES)
 
 
+def known_parties(pages: DataFrame, copied: DataFrame) -> DataFrame:
+    """Both sides of each case that has a page or that volunteers ``copied`` by hand, with a ``lookup_id``.
+
+    Each side is taken from the case's page, or failing that from the last copy that names anyone.
+    """
+    rows = case_parties(pages).unionByName(copied.where(case_numbers.is_case_number()), allowMissingColumns=True)
+    named = rows.withColumns({side: F.when(is_filled_in(side), F.col(side)) for side in ROLES})
+    return latest_values(named, ["case_number"], list(ROLES), F.struct("page_id", "lookup_id"))
+
+
 def filing_days(pages: DataFrame) -> DataFrame:
     """Per case number: ``filed_on``, the first day on which any of its pages shows a complaint."""
     table = html.first_table_with_id(html.visible("html"), HISTORY_TABLE)

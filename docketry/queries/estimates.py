@@ -47,3 +47,9 @@ def tenant_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tenant named in a city or county case, with an id that is the same wherever it is the same person."""
     county_cases = terminal.case_parties(read_table(spark, data_dir, "terminal_pages"))
     return linkage.link_tenants(linkage.tenant_mentions(sheet_cases(spark, data_dir), county_cases))
+
+
+def tenant_linkage_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``tenant_record_linkage``, with the county cases that volunteers copied by hand at the terminal as well."""
+    sources = read_table(spark, data_dir, "terminal_pages"), read_table(spark, data_dir, "terminal_lookups")
+    return linkage.link_tenants(linkage.tenant_mentions(sheet_cases(spark, data_dir), terminal.known_parties(*sources)))

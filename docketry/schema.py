@@ -66,5 +66,6 @@ INPUT_SCHEMAS = {
     + _texts("case_number", "party_type", "party_name", "attorney_name", "scraped_on"),
     "county_pages": "page_id bigint, " + _texts("county", "court_location", "scraped_on", "html"),
     "terminal_pages": "page_id bigint, " + _texts("case_number", "scraped_on", "html"),
+    "terminal_lookups": "lookup_id bigint, " + _texts("case_number", "plaintiff", "defendant", "looked_up_on"),
     "counties": _texts("county_code", "county", "endpoint_id"),
 }

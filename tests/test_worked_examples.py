@@ -179,3 +179,12 @@ def test_a_tenant_is_followed_from_the_city_to_a_county(ask):
         ("B", 1, False),
         ("C112020C1", 2, True),
     ]
+
+
+def test_a_case_that_was_copied_twice_by_hand_is_linked_once(ask):
+    sheet = [sheet_row(1, "A", defendant="QUILLFEATHER, ODALYS")]
+    copies = [("C1", "oak flats llc", "Quil, O"), ("C1", "", "odalys quillfeather"), (None, "ELM", "ROE, BO")]
+    fields = "lookup_id", "case_number", "plaintiff", "defendant"
+    lookups = [dict(zip(fields, (number, *copy))) for number, copy in enumerate(copies)]
+    found = ask("tenant_linkage_with_lookups", "case_number", "num_cases", stored_cases=sheet, terminal_lookups=lookups)
+    assert found == [("A", 2), ("C1", 2)]
