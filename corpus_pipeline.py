@@ -5,6 +5,9 @@ filters return whole rows with all their columns. In every stage a null text cou
 ``doc_id`` is left out, and of rows that share an id only that whose text sorts last goes on.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from docketry.llm.decontamination import ContaminationSearch
 from docketry.llm.exact import DigestIndex
 from docketry.llm.inputs import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOXIC_FROM, read_corpus_table, training_vocabulary
 from docketry.llm.jaccard import JaccardJoin
-from docketry.llm.packing import pack_documents
+from docketry.llm.packing import assemble_sequences, pack_documents
 from docketry.llm.toxicity import ToxicityModel
 from docketry.scratch import new_folder
+from docketry.session import get_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write it as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(argv)
+    assemble_sequences(run(get_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
