@@ -32,8 +32,9 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_only_clean_documents_are_packed(spark, vocabulary_folder, data_dir):
-    packed = {piece["doc_id"] for piece in rows_of(corpus_pipeline.run(spark, data_dir))}
+def test_only_clean_documents_are_packed(spark, vocabulary_folder, data_dir, store):
+    corpus_pipeline.main([data_dir, store])
+    packed = {doc_id for sequence in rows_of(spark.read.parquet(store)) for doc_id in sequence["doc_ids"]}
     assert packed == {1, 5, 6, *[doc_id for doc_id in range(100, 200) if doc_id % 5]}
 
 
