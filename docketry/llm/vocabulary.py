@@ -2,6 +2,7 @@
 
 import base64
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from docketry.llm.words import utf8
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _BYTES_PER_CALL = 1 << 12
 
 TOKEN_ID = np.dtype("<u4")
@@ -60,12 +62,14 @@ class BytePairs:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each encoded on its own, and the offsets of the texts in them.
 
-        No token reaches over the start of a space that leads a word. So the texts are cut there, and a word that
-        occurs many times is encoded once, which is several times faster and gives the same ids.
+        No token reaches over the start of a space that leads a word, or from a letter on to another kind of ASCII
+        character. So the texts are cut there, and a word that occurs many times is encoded once, which is several
+        times faster and gives the same ids.
         """
         data, bounds = utf8(texts)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+        is_edge[1:-1] |= _IS_ASCII_LETTER[data[:-1]] & ~_IS_ASCII_LETTER[data[1:]] & (data[1:] < 0x80)
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))

@@ -14,10 +14,11 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose
 from tests.support.results import rows_of
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'", "the", "é", "😀", "12", "!"]
+FRAGMENTS += ["<|endoftext|>", "'r", "e", ".", "\u0301"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=12).map("".join) | st.text()))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text()))
 def test_encoding_words_once_gives_the_ids_of_whole_texts(vocabulary, tokenizer, texts):
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
