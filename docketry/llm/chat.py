@@ -22,10 +22,10 @@ from docketry.llm.vocabulary import BytePairs
 from docketry.operators.joins import sift_by_keys
 from docketry.operators.numbering import number_rows
 
-_FORMATTED = "conv_id long, part long, token_ids array<int>, loss_mask array<boolean>"
-_READ_BACK = (
-    "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
-)
+_PLACE = ["conv_id", "part", "n_parts"]
+_FORMATTED = "conv_id long, part long, n_parts long, token_ids array<int>, loss_mask array<boolean>"
+_READ_BACK = """conv_id long, part long, n_parts long, turns array<struct<role: string, text: string>>,
+    loss_text string, formatted string"""
 _PARTS_PER_STEP = 512
 
 
@@ -75,7 +75,7 @@ class ChatTemplate:
 
 
 def conversation_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conv_id``, ``part`` from 0 and the ``turns`` of that part in order. Only long conversations have several.
+    """``conv_id``, ``part`` from 0, ``n_parts`` and the part's ``turns`` in order.
 
     Long conversations are numbered in sorted ranges, so even one that holds most rows is spread over all tasks.
     """
@@ -87,12 +87,13 @@ def conversation_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn")).dropna(subset="conv_id")
     long_ones = settle(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
-    parted = turns.withColumn("part", F.lit(0).cast("long"))
+    parted = turns.selectExpr("*", "0L AS part", "1L AS n_parts")
     if not long_ones.isEmpty():
         maybe_long, short = sift_by_keys(parted, long_ones, ["conv_id"])
         numbered = number_rows(maybe_long, ["turn"], within=["conv_id"])
-        parted = short.union(numbered.selectExpr("conv_id", "turn", f"(row_no - 1) div {turns_per_part}"))
-    return parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        place = f"(row_no - 1) div {turns_per_part}", f"ceil(group_size / {turns_per_part})"
+        parted = short.union(numbered.selectExpr("conv_id", "turn", *place))
+    return parted.groupBy(_PLACE).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 class ChatFormatter:
@@ -108,13 +109,13 @@ class ChatFormatter:
 
         Every row is a turn, repeated ones included. Turns go by number, null last, then by role and text. A null
         role or text is empty, and a row without a ``conv_id`` belongs to no conversation. A conversation of more
-        than ``turns_per_part`` turns continues in further parts.
+        than ``turns_per_part`` turns continues in further parts, and ``n_parts`` says how many it has.
         """
         schema = arrow_schema(_FORMATTED)
 
         def assemble(batches):
             for parts in _steps(batches):
-                yield pa.record_batch([parts["conv_id"], parts["part"], *self._assemble(parts)], schema)
+                yield pa.record_batch([*parts.select(_PLACE).columns, *self._assemble(parts)], schema)
 
         return conversation_parts(turns, turns_per_part).mapInArrow(assemble, _FORMATTED)
 
@@ -149,19 +150,19 @@ class ChatFormatter:
     def read_back(self, formatted: DataFrame) -> DataFrame:
         """Decode the rows of ``format`` from their ids and masks alone.
 
-        Returns ``conv_id``, ``part``, the ``turns`` with ``role`` and ``text``, the unescaped ``loss_text`` under
+        In their place come the ``turns`` with ``role`` and ``text``, the unescaped ``loss_text`` under
         the mask, and the whole ``formatted`` text with its marks and escapes.
         """
         schema = arrow_schema(_READ_BACK)
 
         def decode(batches):
             for parts in _steps(batches):
-                rows = parts.select(["conv_id", "part"]).to_pylist()
+                rows = parts.select(_PLACE).to_pylist()
                 for row, ids, mask in zip(rows, parts["token_ids"], parts["loss_mask"]):
                     row |= self._decode(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-        return formatted.select("conv_id", "part", "token_ids", "loss_mask").mapInArrow(decode, _READ_BACK)
+        return formatted.select(*_PLACE, "token_ids", "loss_mask").mapInArrow(decode, _READ_BACK)
 
     def _decode(self, ids: np.ndarray, mask: np.ndarray) -> dict:
         template, vocabulary = self._template, self._vocabulary

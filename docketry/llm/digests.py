@@ -40,16 +40,20 @@ def span_digests(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 def chat_digests(read_back: DataFrame) -> DataFrame:
     """Per conversation that was read back: the number and digest of its turns and of the characters under its loss.
 
-    A turn is digested as role, line break, text, line break. SHA-256 cannot be split, so the parts of a long
-    conversation stream through one task in order, but are never held together.
+    A turn is digested as role, line break, text, line break. A conversation of one part is digested where it is.
+    SHA-256 cannot be split, so the parts of a longer one stream through one task in order, but are never held
+    together.
     """
     transcript = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    transcript, is_whole = F.concat_ws("", transcript), F.col("n_parts") == 1
     parts = read_back.select(
         "conv_id",
         "part",
+        F.when(is_whole, F.array(F.sha2(transcript, 256), F.sha2("loss_text", 256))).alias("digests"),
+        F.when(is_whole, "").otherwise(transcript).alias("text"),
+        F.when(is_whole, "").otherwise(F.col("loss_text")).alias("loss_text"),
         F.size("turns").alias("n_turns"),
-        F.concat_ws("", transcript).alias("text"),
-        "loss_text",
+        F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
     )
     schema = arrow_schema(_CHAT_DIGESTS)
@@ -60,10 +64,10 @@ def chat_digests(read_back: DataFrame) -> DataFrame:
             turns.update(row["text"].encode())
             loss.update(row["loss_text"].encode())
             n_turns += row["n_turns"]
-            loss_chars += len(row["loss_text"])
+            loss_chars += row["loss_chars"]
             formatted_chars += row["formatted_chars"]
-        values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-        return dict(zip(schema.names, values))
+        turns_sha256, loss_sha256 = row["digests"] or (turns.hexdigest(), loss.hexdigest())
+        return dict(zip(schema.names, (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars)))
 
     def fold(batches):
         rows = itertools.chain.from_iterable(chunk.to_pylist() for chunk in chunks(batches))
