@@ -7,7 +7,7 @@ decoded conversation unambiguous.
 
 import itertools
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -26,7 +26,7 @@ _PLACE = ["conv_id", "part", "n_parts"]
 _FORMATTED = "conv_id long, part long, n_parts long, token_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = """conv_id long, part long, n_parts long, turns array<struct<role: string, text: string>>,
     loss_text string, formatted string"""
-_PARTS_PER_STEP = 512
+_BYTES_PER_STEP = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,8 @@ class ChatFormatter:
         return {"turns": turns, "loss_text": "".join(map(template.unescape, learned)), "formatted": formatted}
 
 
-def _steps(batches):
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _PARTS_PER_STEP):
-            yield batch.slice(start, _PARTS_PER_STEP)
+        rows = len(batch) // (batch.nbytes // _BYTES_PER_STEP + 1) + 1
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

@@ -16,6 +16,8 @@ from docketry.llm.words import utf8
 
 # How byte-level BPE vocabularies cut a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# They spell the bytes that Latin-1 does not show, in order, with the characters from U+0100 on.
+_SPELLED_BYTES = dict(enumerate([byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()], 0x100))
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -55,9 +57,15 @@ class BytePairs:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _tokens(self) -> np.ndarray:
+        """The bytes of each id."""
+        spellings = (self._tokenizer.id_to_token(token).translate(_SPELLED_BYTES) for token in range(self.size))
+        return np.array([spelling.encode("latin-1", "replace") for spelling in spellings], object)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        return np.array([len(self._tokenizer.id_to_token(token)) for token in range(self.size)])
+        return np.fromiter(map(len, self._tokens), np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each encoded on its own, and the offsets of the texts in them.
@@ -93,7 +101,7 @@ class BytePairs:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._tokens[ids]).decode(errors="replace")
 
 
 def id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

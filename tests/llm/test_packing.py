@@ -23,6 +23,7 @@ def test_encoding_words_once_gives_the_ids_of_whole_texts(vocabulary, tokenizer,
     ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert vocabulary.decode(ids) == "".join(texts)
 
 
 def test_other_kinds_of_vocabulary_are_refused(vocabulary_folder):
