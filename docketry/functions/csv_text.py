@@ -14,6 +14,7 @@ _QUOTED = r'"(?>[^"]*)(?:""[^"]*)*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+"
 # A record starts anywhere but at a byte order mark, a line end or the end of the text.
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 def records(text: ColumnOrName) -> Column:
@@ -32,6 +33,11 @@ def header(text: ColumnOrName) -> Column:
     return F.coalesce(fields(F.lower(first)), F.array())
 
 
+def ends_in_quotes(line: ColumnOrName, *, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field goes on after this line. A quote opens a field only at that field's start."""
+    return F.concat(F.lit('"' if starts_in_quotes else ""), line).rlike(_ENDS_IN_QUOTES)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -1,11 +1,16 @@
-"""CSV files that share one header, such as a download of the case sheet or a county's saved docket."""
+"""CSV files that share one header, such as a download of the case sheet or a county's saved docket.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's CSV reader gives a file whose fields span lines to a single task. Here files are read as lines, in blocks.
+Each block is summed up both as if it began between records and as if it began inside quotes, and these summaries,
+one row per block, settle which it is and how many records come before.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docketry.functions.columns import named
+from docketry.functions import csv_text
 from docketry.functions.text import or_blank
-from docketry.operators.numbering import number_rows
+from docketry.scratch import checkpoint
 
 # With these, commas, quotes, line breaks and outer spaces survive writing and reading.
 CSV_OPTIONS = {
@@ -16,7 +21,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A file whose fields span lines cannot be split between tasks, so a large table gets several.
+    # A large table gets several files, each small enough for a spreadsheet.
     "maxRecordsPerFile": "100000",
     # People edit these files. On a local disk, Hadoop would keep a checksum beside each and reject it after an edit.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -27,13 +32,72 @@ CSV_OPTIONS = {
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A file, or the files of a folder, as text columns with ``''`` for empty cells.
 
-    ``row_id`` numbers the rows in order of file name and line. Files whose headers differ raise an error;
-    ``docketry.sources.backups`` reads those. Lines may end in LF or CRLF.
+    ``row_id`` numbers the rows in order of file name and line. Lines may end in LF or CRLF, and empty ones are
+    skipped. Raises ``ValueError`` if a file is cut off inside quotes, or if the files' headers differ;
+    ``docketry.sources.backups`` reads such files.
     """
+    records = checkpoint(_records(spark.read.options(**CSV_OPTIONS).text(str(path))))
+    headers = records.where("is_header").select(csv_text.header("text")).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files of {path} have different headers, such as {headers[0][0]} and {headers[1][0]}.")
+
     any_line_end = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
-    rows = spark.read.options(**any_line_end).csv(str(path), enforceSchema=False)
-    cells = [or_blank(named(name)).alias(name) for name in rows.columns if name.lower() != "row_id"]
-    # Each file is read whole by one task, so ids rise with its lines, also when the task is retried.
-    placed = rows.select(*cells, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_line"))
-    numbered = number_rows(placed, ["_file", "_line"])
-    return numbered.select(F.col("row_no").alias("row_id"), *map(named, placed.columns[:-2]))
+    names = spark.read.options(**any_line_end).csv(str(path)).columns
+    cells = [or_blank(F.get("cells", at)).alias(name) for at, name in enumerate(names) if name.lower() != "row_id"]
+    return records.where(~F.col("is_header")).withColumn("cells", csv_text.fields("text")).select("row_id", *cells)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """``row_id``, ``is_header`` and the whole ``text`` of each record, from a scan of lines."""
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # A block is read by one task, so ids rise with its lines, also when the task is retried.
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        csv_text.ends_in_quotes("value", starts_in_quotes=False).alias("from_outside"),
+        csv_text.ends_in_quotes("value", starts_in_quotes=True).alias("from_inside"),
+        (~F.col("value").isin("", "\r")).alias("has_text"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = _quoting_so_far(lines, in_block)
+
+    goes_on = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    lines = lines.join(_block_starts(lines), ["file", "block"]).where(goes_on | F.col("has_text"))
+    place = F.col("records_before") + F.count_if(~goes_on).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    placed = lines.withColumns({"row_id": F.col("rows_of_earlier_files") + place, "is_header": place == 0})
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
+    return placed.groupBy("file", "row_id", "is_header").agg(F.regexp_replace(text, r"\r\z", "").alias("text"))
+
+
+def _quoting_so_far(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Make ``from_outside`` and ``from_inside``, whether a piece ends in quotes, speak of all pieces up to it.
+
+    A piece keeps the state, flips it, or fixes it whatever it was. Only the flips after the last fixing one count.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    pieces = pieces.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+    fixed = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True).over(so_far)
+    starts = {"from_outside": F.lit(False), "from_inside": F.lit(True)}
+    return pieces.withColumns({name: F.coalesce(fixed, start) != F.col("flipped") for name, start in starts.items()})
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: ``starts_inside`` quotes, the ``records_before`` it in its file, and ``rows_of_earlier_files``."""
+    starts = ("from_outside", "from_inside")
+    blocks = lines.groupBy("file", "block").agg(
+        *[F.max_by(start, "line").alias(start) for start in starts],
+        *[F.count_if(~F.col(start) & F.col("has_text")).alias(f"records_{start}") for start in starts],
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = checkpoint(_quoting_so_far(blocks, in_file))
+    if cut_off := blocks.groupBy("file").agg(F.max_by("from_outside", "block").alias("open")).where("open").first():
+        raise ValueError(f"{cut_off.file} ends inside a quoted field.")
+
+    records = F.when(F.col("starts_inside"), F.col("records_from_inside")).otherwise(F.col("records_from_outside"))
+    blocks = blocks.withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
+    blocks = blocks.withColumn("records_before", F.sum(records).over(in_file) - records)
+    rows = records - ((F.col("records_before") == 0) & (records > 0)).cast("long")
+    of_earlier_files = F.sum(rows).over(Window.orderBy("file")) - F.sum(rows).over(Window.partitionBy("file"))
+    blocks = blocks.withColumn("rows_of_earlier_files", of_earlier_files)
+    return blocks.select("file", "block", "starts_inside", "records_before", "rows_of_earlier_files")
