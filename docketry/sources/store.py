@@ -15,6 +15,7 @@ import itertools
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -76,9 +77,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        newest = Location(spark, f"{literally(self.location)}/_commits/*.json").last_match()
-        self.version = int(newest.removesuffix(".json")) if newest else 0
-        state = json.loads(self._commit_file(self.version).read_text()) if newest else {}
+        self.version = self._newest_version()
+        state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.applied: list[str] = state.get("applied", [])
         self.increments: int = state.get("increments", 0)
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
@@ -125,6 +125,20 @@ class Snapshot:
         age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc(_SEGMENT)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _SEGMENT)
 
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last, however many a stream has made.
+
+        They are listed only if the first is missing: the store is new, or its oldest commits have expired.
+        """
+        if not self._commit_file(1).is_file():
+            newest = Location(self.spark, f"{literally(self.location)}/_commits/*.json").last_match()
+            return int(newest.removesuffix(".json")) if newest else 0
+        missing = 2
+        while self._commit_file(missing).is_file():
+            missing *= 2
+        versions = range(missing // 2 + 1, missing)
+        return missing // 2 + bisect_left(versions, True, key=lambda version: not self._commit_file(version).is_file())
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/_commits/{version:010d}.json")
 

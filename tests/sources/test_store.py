@@ -1,9 +1,11 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from docketry.sources import store as store_module
+from docketry.sources.files import Location
 from docketry.sources.store import TableStore
 from tests.support.results import plan_of, tuples
 
@@ -39,6 +41,19 @@ def test_the_slower_of_two_writers_is_refused(spark, tables):
     assert tables.read("a").count() == 1
 
 
+@pytest.mark.parametrize(("oldest", "newest"), [(1, 1), (1, 2), (1, 3), (1, 512), (1, 777), (1, 1023), (40, 50)])
+def test_the_newest_commit_is_found_in_a_few_probes(tables, store, oldest, newest):
+    Path(store, "_commits").mkdir(parents=True)
+    for version in range(oldest, newest + 1):
+        Path(store, "_commits", f"{version:010d}.json").write_text("{}")
+    with (
+        patch.object(Location, "is_file", autospec=True, side_effect=Location.is_file) as probe,
+        patch.object(Location, "last_match", autospec=True, side_effect=Location.last_match) as listing,
+    ):
+        assert tables.snapshot().version == newest
+    assert probe.call_count <= 20 and listing.called == (oldest > 1)
+
+
 def test_an_unknown_table_is_named_with_those_that_exist(spark, tables):
     tables.publish({"numbers": spark.range(1)})
     with pytest.raises(KeyError, match="numbers"):
