@@ -10,6 +10,7 @@ from docketry.functions import cells, history
 from docketry.functions.columns import named
 from docketry.functions.text import or_blank, unless_blank
 from docketry.operators.derive import eviction_hearings, with_calendar, with_outcome_flags
+from docketry.operators.joins import sift_by_keys
 from docketry.operators.latest import latest_values, recency
 from docketry.operators.merge import (
     IS_NEW,
@@ -21,7 +22,7 @@ from docketry.operators.merge import (
     pool,
 )
 from docketry.operators.notes import NOTES, spread_notes
-from docketry.plans.ingest import ALL_CASES, stored_cases, write_case_table
+from docketry.plans.ingest import ALL_CASES, replace_cases, stored_cases, write_case_table
 from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
 from docketry.scratch import checkpoint
 from docketry.sources import backups, workbook
@@ -64,16 +65,26 @@ def replay_files(files: DataFrame, location: str, run_date: date | str) -> Snaps
 
     A file with all six extra columns keeps its own flags, which may have been corrected by hand; others
     get them from their histories. Files without ``scraped_on`` get ``run_date``. Each file is parsed once,
-    into ``replayed_rows``, and the table is built from all those rows, so it does not matter in which
-    order or in how many runs the files arrive. Raises ``ValueError`` if the store holds cases of any other
-    origin, which rebuilding would lose.
+    into ``replayed_rows``. The cases that new files mention are built anew from all their rows there, so it
+    does not matter in which order or in how many runs the files arrive. Raises ``ValueError`` if the store
+    holds cases of any other origin, which rebuilding would lose.
     """
 
+    def with_earlier(new_rows: DataFrame, transaction: Transaction) -> DataFrame:
+        transaction.append(REPLAYED_ROWS, new_rows)
+        return spread_notes(transaction.read(REPLAYED_ROWS))
+
     def apply(new_files: DataFrame, transaction: Transaction) -> None:
         if transaction.applied or UPLOADED_FILES in transaction:
             raise ValueError(f"{location} holds cases that no replay brought; upload the files to it instead.")
-        transaction.append(REPLAYED_ROWS, _with_flags(_usable_rows(new_files, run_date), keep_saved=True))
-        write_case_table(transaction, _collapsed(spread_notes(transaction.read(REPLAYED_ROWS))))
+        new_rows = _with_flags(_usable_rows(new_files, run_date), keep_saved=True)
+        if REPLAYED_ROWS in transaction:
+            new_rows = checkpoint(new_rows)
+            # A case that is sifted in by chance comes with all its rows, and so is rebuilt as it was.
+            touched, _ = sift_by_keys(with_earlier(new_rows, transaction), new_rows, ["case_number"])
+            replace_cases(transaction, _collapsed(touched))
+        else:
+            write_case_table(transaction, _collapsed(with_earlier(new_rows, transaction)))
 
     return TableStore(files.sparkSession, location).apply_unseen(files, "file_name", REPLAYED_FILES, apply)
 

@@ -11,6 +11,7 @@ from docketry.functions.dates import month_label
 from docketry.operators import totals
 from docketry.operators.derive import with_hearing_day
 from docketry.operators.headers import with_table_names
+from docketry.operators.joins import rows_with_keys, sift_by_keys
 from docketry.operators.merge import DELIVERY_COLUMNS, changing_cases, in_table_order, merge_batch
 from docketry.operators.numbering import number_rows
 from docketry.operators.upkeep import with_notes_of
@@ -74,6 +75,21 @@ def merge_into(transaction: Transaction, batch: DataFrame, row_id: str) -> None:
     _write_with_totals(transaction, _by_hearing_date(merge_batch(stored, batch, row_id, changing)), kept_months)
 
 
+def replace_cases(transaction: Transaction, cases: DataFrame) -> None:
+    """Let these rows stand for their cases in a table of one row per case, and replace its totals.
+
+    Only the months that the cases leave or enter are shuffled and written again.
+    """
+    cases, key = checkpoint(cases), ["case_number"]
+    replaced = rows_with_keys(transaction.read(ALL_CASES), cases, key)
+    days = replaced.select("hearing_date").union(cases.select("hearing_date"))
+    months = {month for [month] in days.select(month_label("hearing_date")).distinct().collect()}
+    suspects, others = sift_by_keys(transaction.read(ALL_CASES, months), cases, key)
+    others = others.unionByName(suspects.join(cases.select(key), key, "left_anti"))
+    table = _by_hearing_date(cases.unionByName(others, allowMissingColumns=True))
+    _write_with_totals(transaction, table, kept_months=set(transaction.parts(ALL_CASES)) - months)
+
+
 def import_sheet(sheet: DataFrame, location: str, download_id: str) -> Snapshot:
     """Make a download of the case sheet the store's case table, logging what it drops or cannot read.
 

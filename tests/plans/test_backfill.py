@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,24 @@ def test_a_replay_takes_each_file_once_whenever_it_arrives(spark, folder, store)
     assert tuples(published.read(ingest.MONTHLY_TOTALS), "num_fed_hearings", "num_evictions") == [(2, 1)]
 
 
+def test_a_later_replay_rewrites_only_its_cases_months_and_ends_as_one_replay_would(spark, folder, tmp_path):
+    first = [case(name, hearing_date=f"{month}/1/20") for name, month in [("A", 1), ("B", 2), ("C", 2), ("D", 3)]]
+    (folder / "b.csv").write_text(csv_text(first))
+    backfill.replay_folder(spark, str(folder), str(tmp_path / "stepwise"), RUN_DATE)
+    later = [case("B", hearing_date="5/1/20", pets="dog"), case("D", hearing_date="5/2/20", pets="")]
+    (folder / "a.csv").write_text(csv_text(later))
+
+    stepwise = backfill.replay_folder(spark, str(folder), str(tmp_path / "stepwise"), RUN_DATE)
+    written = Path(stepwise.folders(ingest.ALL_CASES)[-1]).glob("_part=*")
+    assert sorted(month.name for month in written) == ["_part=2020-02", "_part=2020-05"]
+
+    (folder / "c.csv").write_text(csv_text([case("A", case_type="MONEY")]))
+    stepwise = backfill.replay_folder(spark, str(folder), str(tmp_path / "stepwise"), RUN_DATE)
+    at_once = backfill.replay_folder(spark, str(folder), str(tmp_path / "at_once"), RUN_DATE)
+    for name in (ingest.ALL_CASES, ingest.WEEKLY_TOTALS, ingest.MONTHLY_TOTALS):
+        assert bag(stepwise.read(name)) == bag(at_once.read(name))
+
+
 def test_a_store_can_be_rebuilt_from_the_backups_that_it_wrote(spark, tmp_path):
     rows = [record(1, "A"), record(2, "A", hearing_date="4/1/20", action_history=EVICTED), record(3, "B", room="170")]
     derived = derive_columns(table(spark, "case_records", rows))
