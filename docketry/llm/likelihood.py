@@ -1,103 +1,43 @@
 """Scoring how natural texts are by their masked pseudo-likelihood under a model of the corpus itself.
 
-A window network predicts every word from the words on both sides, and a text's score is the sum of these
-log-probabilities. The commonest words are tokens of their own. Any other word is the token of its first two
-bytes, and then takes its share of all words with that token.
+A window network predicts the token of every word from the words on both sides, and the word takes its share of
+that token by the counts of the whole corpus. A text's score is the sum of these log-probabilities.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import HashLookup, owners_of
-from docketry.llm.corpus import chunks, map_chunks, settle, text_bytes, text_rows
-from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for, sum_vectors, vector_packets
+from docketry.llm.arrays import owners_of
+from docketry.llm.corpus import chunks, map_chunks, settle, text_rows
+from docketry.llm.lexicon import OUTSIDE, Lexicon, with_log_counts, word_counts
+from docketry.llm.packets import PACKETS, sum_vectors, vector_packets
 from docketry.llm.window_network import Trainer, WindowNetwork
 from docketry.llm.words import Words
 
-# The first tokens stand for spellings, and the next for what lies beyond the ends of a text.
-_SPELLINGS = 256
-_OUTSIDE = _SPELLINGS
-_COUNTS = Layout(key=np.uint64, count=np.uint32)
+_PREDICTED = "doc_id long, n_tokens long, log_chances double, unlisted array<long>"
 _WORDS_PER_STEP = 8192
 
 
-def _keys(words: Words) -> np.ndarray:
-    """Hashes of the words whose remainder by ``_SPELLINGS`` is the token of their spelling."""
-    return words.hashes() & ~np.uint64(_SPELLINGS - 1) | words.hashes(first_bytes=2) & np.uint64(_SPELLINGS - 1)
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """The ``key`` and ``count`` of every word of a frame of ``text``."""
-    groups = groups_for(text_bytes(texts))
-    shuffle = Shuffle(_COUNTS, groups)
-
-    def tally(chunk: pa.Array) -> dict:
-        keys, counts = np.unique(_keys(Words(chunk)), return_counts=True)
-        return shuffle.send(group_of(keys, groups), keys, counts)
-
-    def add_up(_: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-        keys, which = np.unique(keys, return_inverse=True)
-        return {"key": keys.view(np.int64), "count": np.bincount(which, counts).astype(np.int64)}
-
-    return shuffle.reduce(map_chunks(texts.select("text"), tally, PACKETS), add_up, "key long, count long")
-
-
-class Lexicon:
-    """The token of each word and its share of that token, from the counts of all words.
-
-    At most ``max_words`` words are listed, the commonest. The others of a spelling share their total count evenly.
-    """
-
-    def __init__(self, counts: DataFrame, tokens: int, max_words: int):
-        # Different counts add up to at most the number of words, so there are fewer than the root of twice that.
-        levels = sorted(counts.groupBy(F.col("count").alias("level")).count().collect(), reverse=True)
-        listed_levels = np.searchsorted(np.cumsum([words for _, words in levels]), max_words, "right")
-        is_listed = F.col("count") > (levels[listed_levels][0] if listed_levels < len(levels) else 0)
-        listed = counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-        keys, listed_counts = listed["key"].to_numpy().view(np.uint64), listed["count"].to_numpy()
-
-        # Each spelling keeps room for one word that the corpus lacks.
-        rest_words, rest_counts = np.ones((2, _SPELLINGS))
-        rest = counts.where(~is_listed).groupBy(F.pmod("key", F.lit(_SPELLINGS))).agg(F.count("*"), F.sum("count"))
-        for spelling, words, count in rest.collect():
-            rest_words[spelling] += words
-            rest_counts[spelling] += count
-
-        own_tokens = np.arange(len(keys)) + _OUTSIDE + 1
-        listed_tokens = np.where(own_tokens < tokens, own_tokens, (keys % _SPELLINGS).astype(np.int64))
-        self.token_counts = np.bincount(listed_tokens, listed_counts, tokens).astype(np.float64)
-        self.token_counts[:_SPELLINGS] += rest_counts
-        self._listed = HashLookup(keys)
-        self._tokens = np.append(listed_tokens, np.arange(_SPELLINGS)).astype(np.int32)
-        self._log_shares = np.log(np.append(listed_counts, rest_counts / rest_words) / self.token_counts[self._tokens])
-
-    def read(self, words: Words, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A stream of the texts' tokens with ``gap`` others around each text, the words' places in it and shares."""
-        keys = _keys(words)
-        entries = self._listed.places(keys)
-        entries = np.where(entries < 0, keys.view(np.int64) % _SPELLINGS - _SPELLINGS, entries)
-        places = np.arange(len(keys)) + gap * (owners_of(words.counts) + 1)
-        stream = np.full(len(keys) + gap * (len(words.counts) + 1), _OUTSIDE, np.int32)
-        stream[places] = self._tokens[entries]
-        return stream, places, self._log_shares[entries]
-
-
+@dataclass(frozen=True, eq=False)
 class MaskedModel:
-    """A lexicon, a window network and its parameters."""
+    """The ``counts`` of all words, the ``lexicon`` that tasks carry, a window ``network`` and its parameters."""
 
-    def __init__(self, lexicon: Lexicon, network: WindowNetwork, vector: np.ndarray):
-        self._lexicon, self._network, self._vector = lexicon, network, vector
+    counts: DataFrame
+    lexicon: Lexicon
+    network: WindowNetwork
+    vector: np.ndarray
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         network: WindowNetwork = WindowNetwork(),
-        max_words: int = 200_000,
+        listed_words: int = 200_000,
         merges: int = 3,
         rate: float = 0.01,
         seed: int = 0,
@@ -105,44 +45,50 @@ class MaskedModel:
         """Count and learn from every word of every row once. Words are split at white space and left unchanged.
 
         The rows are taken in ``merges`` slices. All tasks train the model so far on their part of a slice, and
-        their results are averaged by the number of words that each saw.
+        their results are averaged by the number of words that each saw. Tasks carry the counts of ``listed_words``
+        words, or of as many as the network has tokens; that number changes the work but never a score.
         """
-        if network.tokens <= _OUTSIDE:
-            raise ValueError(f"The network needs more than {_OUTSIDE} tokens.")
+        if network.tokens <= OUTSIDE:
+            raise ValueError(f"The network needs more than {OUTSIDE} tokens.")
         rows = text_rows(docs)
-        lexicon = Lexicon(settle(word_counts(rows)), network.tokens, max_words)
-        model = cls(lexicon, network, network.initial(lexicon.token_counts, seed))
+        counts = settle(word_counts(rows))
+        lexicon = Lexicon(counts, network.tokens, max(listed_words, network.tokens))
+        model = cls(counts, lexicon, network, network.initial(lexicon.token_counts, seed))
         for merge in range(merges):
             part = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(merges)) == merge).select("text")
             model = model._trained(part, rate / (merge + 1), seed + merge)
         return model
 
     def _trained(self, texts: DataFrame, rate: float, seed: int) -> "MaskedModel":
+        lexicon, network, vector = self.lexicon, self.network, self.vector
+
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer = Trainer(self._network, self._vector, rate, seed)
+            trainer = Trainer(network, vector, rate, seed)
             for chunk in chunks(batches):
-                stream, places, _ = self._lexicon.read(Words(chunk["text"]), self._network.reach)
+                stream, places, *_ = lexicon.read(Words(chunk["text"]), network.reach)
                 trainer.learn(stream, places)
-            yield vector_packets(np.append(trainer.vector - self._vector, 1.0) * trainer.seen)
+            yield vector_packets(np.append(trainer.vector - vector, 1.0) * trainer.seen)
 
-        total = sum_vectors(texts.mapInArrow(train, PACKETS), len(self._vector) + 1)
-        change = (total[:-1] / max(total[-1], 1)).astype(np.float32)
-        return MaskedModel(self._lexicon, self._network, self._vector + change)
+        total = sum_vectors(texts.mapInArrow(train, PACKETS), len(vector) + 1)
+        return replace(self, vector=vector + (total[:-1] / max(total[-1], 1)).astype(np.float32))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, the summed ``log_likelihood`` in nats and ``pseudo_perplexity``.
 
-        A null, empty or blank text has no tokens, a log-likelihood of 0 and no perplexity.
+        A null, empty or blank text has no tokens, a log-likelihood of 0 and no perplexity. A word that the model's
+        corpus lacks counts as seen once. No text is shuffled, only the hashes of the words that tasks do not carry.
         """
+        lexicon, network, vector = self.lexicon, self.network, self.vector
 
-        def score(doc_ids: pa.Array, texts: pa.Array) -> dict:
+        def predict(doc_ids: pa.Array, texts: pa.Array) -> dict:
             words = Words(texts)
-            stream, places, terms = self._lexicon.read(words, self._network.reach)
+            stream, places, terms, unlisted = lexicon.read(words, network.reach)
             for start in range(0, len(places), _WORDS_PER_STEP):
                 some = slice(start, start + _WORDS_PER_STEP)
-                terms[some] += self._network.log_chances(self._vector, stream, places[some])
+                terms[some] += network.log_chances(vector, stream, places[some])
             sums = np.bincount(owners_of(words.counts), terms, len(texts))
-            return {"doc_id": doc_ids, "n_tokens": words.counts, "log_likelihood": sums}
+            return {"doc_id": doc_ids, "n_tokens": words.counts, "log_chances": sums, "unlisted": unlisted}
 
-        scored = map_chunks(text_rows(docs), score, "doc_id long, n_tokens long, log_likelihood double")
+        scored = with_log_counts(map_chunks(text_rows(docs), predict, _PREDICTED), self.counts)
+        scored = scored.selectExpr("doc_id", "n_tokens", "log_chances + log_counts AS log_likelihood")
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

@@ -1,12 +1,15 @@
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from docketry.llm.likelihood import MaskedModel, word_counts
+from docketry.llm import lexicon
+from docketry.llm.lexicon import Lexicon, word_counts
+from docketry.llm.likelihood import MaskedModel
 from docketry.llm.window_network import WindowNetwork
-from tests.llm.corpora import ODD_TEXTS, WORDS, corpus
+from tests.llm.corpora import ODD_TEXTS, WORDS, corpus, prose
 from tests.support.results import by_key, tuples
 
 NETWORK = WindowNetwork(embedding=3, hidden=4, branching=3)
@@ -26,7 +29,7 @@ def chain(generator: random.Random, length: int) -> list[str]:
 def model(spark):
     generator = random.Random(0)
     texts = [" ".join(chain(generator, 500)) for _ in range(400)]
-    return MaskedModel.fit(corpus(spark, [*texts, *ODD_TEXTS]), max_words=41)
+    return MaskedModel.fit(corpus(spark, [*texts, *ODD_TEXTS]), listed_words=41)
 
 
 def test_the_chances_of_all_tokens_add_up_to_one():
@@ -62,5 +65,22 @@ def test_a_score_depends_on_its_own_text_alone(spark, model):
     assert scored[2]["pseudo_perplexity"] == pytest.approx(math.exp(-scored[2]["log_likelihood"] / 9))
 
 
+def test_words_that_tasks_do_not_carry_score_by_their_exact_counts(spark, monkeypatch, as_if_large):
+    generator = random.Random(3)
+    texts = [prose(generator, 200) for _ in range(60)]
+    whole = MaskedModel.fit(corpus(spark, texts), merges=1)
+    tokens = whole.network.tokens
+    partial = replace(whole, lexicon=Lexicon(whole.counts, tokens, listed_words=tokens))
+    assert whole.counts.count() > 3 * tokens
+
+    texts += [*ODD_TEXTS, texts[0], texts[1]]
+    docs = corpus(spark, texts, [*range(len(texts) - 2), 0, None])
+    expected = tuples(whole.score(docs), "doc_id", "n_tokens", "log_likelihood")
+    monkeypatch.setattr(lexicon, "RECORDS_PER_GROUP", 1000)
+    found = tuples(partial.score(docs), "doc_id", "n_tokens", "log_likelihood")
+    assert found == [(*row, pytest.approx(log_likelihood)) for *row, log_likelihood in expected]
+    assert len(found) == len(texts)
+
+
 def test_every_word_is_counted(spark):
     assert tuples(word_counts(corpus(spark, ["a b a", "", "a\nc b", "A"])), "count") == [(1,), (1,), (2,), (3,)]
