@@ -18,6 +18,7 @@ from docketry.llm.deobfuscation import Deobfuscator
 from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for
 from docketry.llm.words import Words
 
+_EXAMPLES = "text string, toxic boolean"
 _STEM_BYTES = (4, 5, 6)
 _TALLIES = Layout(feature=np.uint64, texts=np.uint32, toxic=np.bool_)
 # Each cue is fitted as if so many more clean texts had it, which fades out those that others explain.
@@ -55,15 +56,30 @@ class ToxicityModel:
         The classifier takes at most ``max_examples`` labelled documents, chosen by a hash of their ids. Labels
         other than 0 and 1, and those of unknown documents, are ignored. Equal texts are one example, which is
         toxic if at least half of its labels are. Without any toxic example every score is 0.
+
+        Cues are sought twice: in all examples, then in those that the first cues do not make toxic. Few of these
+        are toxic, so rarer cues stand out among them.
         """
         deobfuscator = Deobfuscator.fit(docs)
         examples = map_chunks(
             _examples(documents(docs), labels, max_examples),
             lambda texts, toxic: {"text": deobfuscator.restore(texts), "toxic": toxic},
-            "text string, toxic boolean",
+            _EXAMPLES,
         )
         examples = settle(examples)
-        cue_hashes = _telling_features(examples, max_cues)
+        found = _telling_features(examples, max_cues)
+        model = cls._with_cues(deobfuscator, examples, found)
+
+        def unexplained(restored: pa.Array, toxic: pa.Array) -> dict:
+            is_open = model._scores(restored) < 0.5
+            return {"text": restored.filter(is_open), "toxic": toxic.filter(is_open)}
+
+        more = _telling_features(map_chunks(examples, unexplained, _EXAMPLES), max_cues)
+        more = more[~np.isin(more, found)][: max_cues - len(found)]
+        return cls._with_cues(deobfuscator, examples, np.append(found, more)) if len(more) else model
+
+    @classmethod
+    def _with_cues(cls, deobfuscator: Deobfuscator, examples: DataFrame, cue_hashes: np.ndarray) -> "ToxicityModel":
         cues = HashLookup(cue_hashes)
 
         def describe(restored: pa.Array, toxic: pa.Array) -> dict:
@@ -80,12 +96,15 @@ class ToxicityModel:
         """
 
         def score(doc_ids: pa.Array, texts: pa.Array) -> dict:
-            found, sizes = _cues_in(self.deobfuscator.restore(texts), self._cues)
-            weight = self._baseline + np.bincount(owners_of(sizes), self._weights[found], len(sizes))
-            return {"doc_id": doc_ids, "score": np.round(1 - np.exp(-weight), 9)}
+            return {"doc_id": doc_ids, "score": self._scores(self.deobfuscator.restore(texts))}
 
         return map_chunks(text_rows(docs), score, "doc_id long, score double")
 
+    def _scores(self, restored: pa.Array) -> np.ndarray:
+        found, sizes = _cues_in(restored, self._cues)
+        weight = self._baseline + np.bincount(owners_of(sizes), self._weights[found], len(sizes))
+        return np.round(1 - np.exp(-weight), 9)
+
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))

@@ -56,6 +56,15 @@ def test_unseen_texts_are_told_apart_whatever_their_disguise_and_length(spark, m
     assert 0.7 <= min(found := scores(spark, model, toxic)) and max(found) <= 1
 
 
+def test_a_rare_insult_is_learnt_beside_a_common_one(spark):
+    generator = random.Random(2)
+    endings = ["idiot"] * 100 + ["twerp"] * 4 + [""] * 300
+    texts = [f"{prose(generator, 20)} {ending}" for ending in endings]
+    labels = spark.createDataFrame(list(enumerate(int(bool(ending)) for ending in endings)), "doc_id long, toxic int")
+    rare, clean = scores(spark, ToxicityModel.fit(corpus(spark, texts), labels), ["you twerp", prose(generator, 500)])
+    assert rare >= 0.7 and clean < 0.2
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(corpus(spark, ["fine", None]), spark.createDataFrame([(0, 0)], "doc_id long, toxic int"))
     assert scores(spark, model, ["fine", "idiot", None]) == [0, 0, 0]
