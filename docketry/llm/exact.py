@@ -53,6 +53,18 @@ class DigestIndex:
         """The rows whose ``digest`` is not in the index, partitioned as its buckets are."""
         return texts.repartition(self.buckets, "digest").join(self.entries(), "digest", "left_anti")
 
+    def compacted(self, location: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder, with one sorted file per bucket and, for an index that has grown, more ``buckets``.
+
+        Every delivery adds a file to each bucket, so copy the index now and then. A stopped copy can be run again.
+        """
+        copy = DigestIndex(self._spark, location, buckets or self.buckets)
+        copy._append(self.entries())
+        return copy
+
+    def _append(self, entries: DataFrame) -> None:
+        self.unseen(entries.select("digest", "keep_id")).write.insertInto(self._table)
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of a delivery, and say for each of its documents which one stays.
 
@@ -70,7 +82,7 @@ class DigestIndex:
             F.collect_set(SALT).alias(SALT),
         )
         texts = settle(texts)
-        self.unseen(texts.select("digest", "keep_id")).write.insertInto(self._table)
+        self._append(texts)
 
         decided = texts.drop("keep_id").repartition(self.buckets, "digest").join(self.entries(), "digest")
         return digests.join(decided.withColumn(SALT, F.explode(SALT)), ["digest", SALT]).select(

@@ -36,6 +36,17 @@ def test_a_later_job_knows_earlier_texts_and_a_rerun_adds_nothing(spark, tmp_pat
     assert index.buckets == 3
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_all_texts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for ids in (range(40), range(40, 80)):
+        index.add(corpus(spark, [f"text {doc_id}" for doc_id in ids], ids))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), buckets=3)
+        assert len(list((tmp_path / "compact").glob("*.parquet"))) == 3
+        assert tuples(copy.entries()) == tuples(index.entries())
+    assert tuples(copy.add(corpus(spark, ["text 7"], [99])), *DECISION) == [(99, 7, 1, False)]
+
+
 def test_only_the_delivery_is_shuffled_for_the_anti_join(spark, store):
     index = DigestIndex(spark, store, buckets=5)
     index.add(corpus(spark, ["a", "b"]))
