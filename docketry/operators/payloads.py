@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.columns import named
+from docketry.operators.joins import shuffle_width
 from docketry.operators.numbering import number_rows
+from docketry.scratch import checkpoint
 
 RECORDS_PER_PAYLOAD = 10
 
@@ -24,18 +26,50 @@ def build_payloads(
     No body mixes values of the ``within`` columns, and only the last of each has fewer than ``size``
     records. The result is sorted and has ``within``, ``payload_no`` from 0, ``members`` (the ``order``
     columns of its records) and ``payload``. Null fields are written as JSON null.
+
+    The sort keys alone are numbered, to cut the records into runs of whole bodies. Each record is then shuffled
+    once, to the task of its run. ``records`` is read several times.
     """
     if size < 1:
         raise ValueError("A payload must hold at least one record.")
     element = F.to_json(F.struct(F.struct(*map(named, fields)).alias("fields")), {"ignoreNullFields": "false"})
-    numbered = number_rows(records, order, within=within).select(
-        *within,
-        F.expr(f"(row_no - 1) div {size:d}").alias("payload_no"),
-        F.struct("row_no", F.struct(*order).alias("member"), element.alias("element")).alias("record"),
-    )
+    place = F.struct(*within, *order).alias("place")
+    rows = records.select(*within, place, F.struct(*order).alias("member"), element.alias("element"))
+
+    nth = F.row_number().over(Window.partitionBy("run", *within).orderBy("place")) - 1
+    numbered = _in_runs(rows, within, size).withColumn("payload_no", F.col("first_payload") + F.floor(nth / size))
     key = [*within, "payload_no"]
-    in_order = F.sort_array(F.collect_list("record")).alias("records")
-    # Grouping by ranges leaves the bodies in order without a further shuffle.
-    grouped = numbered.repartitionByRange(*key).groupBy(*key).agg(in_order).sortWithinPartitions(*key)
+    in_order = F.sort_array(F.collect_list(F.struct("member", "element"))).alias("records")
+    grouped = numbered.groupBy("run", *key).agg(in_order).sortWithinPartitions(*key)
     body = F.concat(F.lit('{"records":['), F.array_join(F.col("records.element"), ","), F.lit("]}"))
     return grouped.select(*key, F.col("records.member").alias("members"), body.alias("payload"))
+
+
+def _in_runs(rows: DataFrame, within: Sequence[str], size: int) -> DataFrame:
+    """The rows in one partition per ``run``, with the number of their group's ``first_payload`` in that run."""
+    runs = shuffle_width(rows.sparkSession)
+    starts = checkpoint(_run_starts(rows.select(*within, "place"), within, size, runs)).scalar()
+    # A binary search for the last start that is not after the row.
+    rows = rows.withColumn("run", F.lit(0))
+    for bit in reversed(range((runs - 1).bit_length())):
+        ahead = F.col("run") + (1 << bit)
+        is_reached = F.get(starts, ahead)["place"] <= F.col("place")
+        rows = rows.withColumn("run", F.when(is_reached, ahead).otherwise(F.col("run")))
+
+    start, continues_group = F.get(starts, "run"), F.lit(True)
+    for name in within:
+        continues_group &= start["place"][name] == F.col(name)
+    first_payload = F.when(continues_group, start["payload_no"]).otherwise(0)
+    return rows.withColumn("first_payload", first_payload).repartitionById(runs, "run")
+
+
+def _run_starts(places: DataFrame, within: Sequence[str], size: int, runs: int) -> DataFrame:
+    """One sorted array with the ``place`` and ``payload_no`` of the first body that starts in each of so many ranges.
+
+    A body that starts amid records with the same place starts no run, since these cannot be told apart.
+    """
+    numbered = number_rows(places, ["place"], within=within).repartitionByRange(runs, "place")
+    starts = numbered.groupBy("place").agg((F.min("row_no") - 1).alias("before")).where(F.col("before") % size == 0)
+    start = F.struct("place", F.expr(f"before div {size:d}").alias("payload_no"))
+    firsts = starts.groupBy(F.spark_partition_id()).agg(F.min(start).alias("start"))
+    return firsts.agg(F.sort_array(F.collect_list("start")))
