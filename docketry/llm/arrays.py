@@ -71,11 +71,17 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_per_row(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of each row in ascending order, and the rows' new sizes."""
+    values, _, sizes = counts_per_row(values, sizes)
+    return values, sizes
+
+
+def counts_per_row(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each row in ascending order, how often the row has each, and the rows' new sizes."""
     values, offsets = values.copy(), offsets_of(sizes).tolist()
     for start, end in zip(offsets, offsets[1:]):
         values[start:end].sort()
-    firsts, _ = runs(values, owners_of(sizes))
-    return values[firsts], np.diff(np.searchsorted(firsts, offsets))
+    firsts, counts = runs(values, owners_of(sizes))
+    return values[firsts], counts, np.diff(np.searchsorted(firsts, offsets))
 
 
 class HashLookup:

@@ -1,7 +1,8 @@
 """Scoring the toxicity of texts after their disguised words have been restored.
 
-One insult makes a long text as toxic as a short one, so the classifier is a noisy OR: every cue, a word or the
-start of a word, has its own chance of making a text toxic. Cues and chances are learnt from labels alone.
+One insult makes a long text as toxic as a short one, so nothing in a text lowers its score. Every cue, a word or
+the start of a word, adds its weight, and the sum is squared: a word that also has harmless uses means little alone
+and much beside another. Cues and weights are learnt from labels alone.
 """
 
 import math
@@ -12,15 +13,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import HashLookup, distinct_per_row, offsets_of, owners_of
+from docketry.llm.arrays import HashLookup, counts_per_row, offsets_of, owners_of
 from docketry.llm.corpus import documents, map_chunks, settle, text_rows
 from docketry.llm.deobfuscation import Deobfuscator
 from docketry.llm.packets import PACKETS, Layout, Shuffle, group_of, groups_for
 from docketry.llm.words import Words
 
 _EXAMPLES = "text string, toxic boolean"
-_STEM_BYTES = (4, 5, 6)
-_TALLIES = Layout(feature=np.uint64, texts=np.uint32, toxic=np.bool_)
+# In bytes, of which a Greek, Cyrillic or accented letter takes two.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 20
+# Saying a word more often than this makes a text no more toxic.
+_MOST_USES = 4
+_FEWEST_TOXIC_TEXTS = 3
+_TALLIES = Layout(feature=np.uint64, texts=np.uint32, uses=np.uint32, toxic=np.bool_)
 # Each cue is fitted as if so many more clean texts had it, which fades out those that others explain.
 _PENALTY = 0.1
 _MOST_OVERLOOKED = 0.1
@@ -29,21 +34,21 @@ _STEPS, _DAMPING = 300, 0.15
 
 def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words and stems of each text, and how many each text has."""
-    words = Words(restored, plain=True)
-    features = np.column_stack([words.hashes(), *map(words.hashes, _STEM_BYTES)])
-    return features.ravel(), words.counts * features.shape[1]
+    return Words(restored, plain=True).with_stems(_SHORTEST_STEM, _LONGEST_STEM)
 
 
 def _cues_in(restored: pa.Array, cues: HashLookup) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the distinct cues of each text, and how many each text has."""
+    """The numbers of each text's cues, once for each use that counts, and how many each text has."""
     features, sizes = _features(restored)
     places = cues.places(features)
     found = np.flatnonzero(places >= 0)
-    return distinct_per_row(places[found], np.diff(np.searchsorted(found, offsets_of(sizes))))
+    numbers, uses, sizes = counts_per_row(places[found], np.diff(np.searchsorted(found, offsets_of(sizes))))
+    uses = np.minimum(uses, _MOST_USES)
+    return np.repeat(numbers, uses), np.diff(offsets_of(uses)[offsets_of(sizes)])
 
 
 class ToxicityModel:
-    """A deobfuscator, the weights of the cues and a baseline. A text's sum z of these scores 1 - exp(-z)."""
+    """A deobfuscator, the weights of the cues and a baseline b. Weights that add up to z score 1 - exp(-b - z²)."""
 
     def __init__(self, deobfuscator: Deobfuscator, cues: HashLookup, weights: np.ndarray, baseline: float):
         self.deobfuscator = deobfuscator
@@ -87,7 +92,7 @@ class ToxicityModel:
             return {"cues": pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), found), "toxic": toxic}
 
         kinds = map_chunks(examples, describe, "cues array<int>, toxic boolean").groupBy("cues", "toxic").count()
-        return cls(deobfuscator, cues, *_fit_noisy_or(kinds.orderBy("cues", "toxic").toArrow(), len(cue_hashes)))
+        return cls(deobfuscator, cues, *_fit_weights(kinds.orderBy("cues", "toxic").toArrow(), len(cue_hashes)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` from 0 to 1 for every row, from its whole text and nothing else.
@@ -102,8 +107,8 @@ class ToxicityModel:
 
     def _scores(self, restored: pa.Array) -> np.ndarray:
         found, sizes = _cues_in(restored, self._cues)
-        weight = self._baseline + np.bincount(owners_of(sizes), self._weights[found], len(sizes))
-        return np.round(1 - np.exp(-weight), 9)
+        weight = np.bincount(owners_of(sizes), self._weights[found], len(sizes))
+        return np.round(1 - np.exp(-self._baseline - weight**2), 9)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -114,7 +119,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features whose texts are mostly toxic, and more often than chance would have it for any feature."""
+    """The features that are mostly used in toxic texts, more often than chance would have it for any feature."""
     texts, toxic, size = examples.agg(F.count("*"), F.count_if("toxic"), F.sum(F.octet_length("text"))).first()
     if not 0 < toxic < texts:
         return np.empty(0, np.uint64)
@@ -122,18 +127,22 @@ def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
     shuffle = Shuffle(_TALLIES, groups)
 
     def tally(restored: pa.Array, is_toxic: pa.Array) -> dict:
-        features, sizes = distinct_per_row(*_features(restored))
+        features, uses, sizes = counts_per_row(*_features(restored))
         is_toxic = np.repeat(is_toxic.to_numpy(zero_copy_only=False), sizes)
-        sides = [np.unique(features[is_toxic == side], return_counts=True) for side in (False, True)]
-        features, counts = map(np.concatenate, zip(*sides))
-        return shuffle.send(group_of(features, groups), features, counts, np.arange(len(counts)) >= len(sides[0][0]))
+        features, which = np.unique(features, return_inverse=True)
+        cells = 2 * which + is_toxic
+        texts, uses = np.bincount(cells), np.bincount(cells, np.minimum(uses, _MOST_USES))
+        cells = np.flatnonzero(texts)
+        features = features[cells // 2]
+        return shuffle.send(group_of(features, groups), features, texts[cells], uses[cells], cells % 2)
 
-    def judge(_: int, features: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray) -> dict:
+    def judge(_: int, features: np.ndarray, texts: np.ndarray, uses: np.ndarray, is_toxic: np.ndarray) -> dict:
         features, which = np.unique(features, return_inverse=True)
-        in_toxic, in_clean = np.bincount(which, counts * is_toxic), np.bincount(which, counts * ~is_toxic)
+        in_toxic, in_clean = np.bincount(which, uses * is_toxic), np.bincount(which, uses * ~is_toxic)
         share = (in_toxic / (in_toxic + in_clean)).clip(1e-9, 1 - 1e-9)
         evidence = in_toxic * np.log(share / usual_share) + in_clean * np.log((1 - share) / (1 - usual_share))
         telling = (share > max(usual_share, 0.5)) & (evidence >= least_evidence)
+        telling &= np.bincount(which, texts * is_toxic) >= _FEWEST_TOXIC_TEXTS
         return {"feature": features[telling].view(np.int64), "evidence": evidence[telling]}
 
     telling = shuffle.reduce(map_chunks(examples, tally, PACKETS), judge, "feature long, evidence double")
@@ -141,25 +150,26 @@ def _telling_features(examples: DataFrame, max_cues: int) -> np.ndarray:
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
 
 
-def _fit_noisy_or(kinds: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_weights(kinds: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
     """The likeliest weights, given the ``count`` of examples of each ``cues`` and ``toxic``.
 
-    At the likelihood's peak, a weight's pull from the toxic texts with its cue equals the number of clean ones.
+    At the likelihood's peak, a weight's pull from the toxic texts with its cue equals the push of the clean ones.
     Labellers overlook some toxic texts. Their share is estimated along the way, and a text labelled clean counts
     as toxic by the chance that it is one of them, or else a few of them would hold all weights down.
     """
     cues, counts, labelled = kinds["cues"].combine_chunks(), kinds["count"].to_numpy(), kinds["toxic"].to_numpy()
-    # The baseline is fitted as one more cue that every example has.
-    row = np.append(pc.list_parent_indices(cues).to_numpy(), np.arange(len(kinds)))
-    cue = np.append(cues.flatten().to_numpy(), np.full(len(kinds), n_cues))
+    row, cue = pc.list_parent_indices(cues).to_numpy(), cues.flatten().to_numpy()
     if not labelled.any():
         return np.zeros(n_cues), 0.0
 
-    weights, overlooked = np.full(n_cues + 1, 0.1), _MOST_OVERLOOKED / 2
+    weights, baseline, overlooked = np.full(n_cues, 0.1), 0.1, _MOST_OVERLOOKED / 2
     for _ in range(_STEPS):
-        odds = np.expm1(np.bincount(row, weights[cue]).clip(1e-12, 50))
+        sums = np.bincount(row, weights[cue], len(kinds))
+        odds = np.expm1((baseline + sums**2).clip(1e-12, 50))
         toxic = counts * np.where(labelled, 1, overlooked * odds / (overlooked * odds + 1))
         overlooked = min(toxic[~labelled].sum() / toxic.sum(), _MOST_OVERLOOKED)
-        pull, push = np.bincount(cue, (toxic / odds)[row]), np.bincount(cue, (counts - toxic)[row]) + _PENALTY
-        weights *= (pull / push) ** _DAMPING
-    return weights[:-1], float(weights[-1])
+        pull, push = toxic / odds, counts - toxic
+        baseline *= (pull.sum() / (push.sum() + _PENALTY)) ** _DAMPING
+        pull, push = (np.bincount(cue, (2 * sums * force)[row], n_cues) for force in (pull, push))
+        weights *= (pull / (push + _PENALTY)) ** (_DAMPING / 2)
+    return weights, float(baseline)

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from docketry.llm.arrays import combine, mix, offsets_of, true_runs
+from docketry.llm.arrays import combine, mix, offsets_of, ranges, true_runs
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Words of up to this many bytes are hashed together, eight bytes at a time, and longer ones one by one.
@@ -41,19 +41,27 @@ class Words:
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first bytes."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         sizes = self.ends - self.starts
-        if first_bytes:
-            sizes = np.minimum(sizes, first_bytes)
+        return self._hashes(self.starts, np.minimum(sizes, first_bytes) if first_bytes else sizes)
+
+    def with_stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each word's starts of so many bytes and of the word itself, and how many each text has."""
+        lengths = self.ends - self.starts
+        counts = (np.minimum(lengths, longest + 1) - shortest).clip(0) + 1
+        sizes, offsets = ranges(np.full_like(counts, shortest), counts), offsets_of(counts)
+        sizes[offsets[1:] - 1] = lengths
+        return self._hashes(np.repeat(self.starts, counts), sizes), np.diff(offsets[self.offsets])
 
-        hashes = combine(sizes.view(np.uint64), mix(eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
+    def _hashes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        hashes = combine(sizes.view(np.uint64), mix(eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _SHORT_WORD, 8):
             rest = sizes[longer] - done
-            hashes[longer] = combine(hashes[longer], eights[self.starts[longer] + done] & _LOW_BYTES[rest.clip(max=8)])
+            hashes[longer] = combine(hashes[longer], eights[starts[longer] + done] & _LOW_BYTES[rest.clip(max=8)])
             longer = longer[rest > 8]
-        for word, start, size in zip(longer, self.starts[longer], sizes[longer]):
+        for word, start, size in zip(longer, starts[longer], sizes[longer]):
             hashes[word] = xxhash.xxh3_64_intdigest(padded[start : start + size])
         return hashes
 

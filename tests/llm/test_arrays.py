@@ -29,6 +29,19 @@ def test_runs_of_words_have_equal_hashes_just_if_they_are_equal(texts, width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_stems_have_equal_hashes_just_if_they_are_equal(texts):
+    def stems(word: bytes) -> list[bytes]:
+        return [*(word[:size] for size in range(3, 13) if size < len(word)), word]
+
+    expected = [[stem for word in plain.words(text) for stem in stems(word.encode())] for text in texts]
+    hashes, sizes = Words(pa.array(texts, pa.string())).with_stems(3, 12)
+    flat = sum(expected, [])
+    assert sizes.tolist() == list(map(len, expected))
+    assert len(set(zip(flat, hashes.tolist(), strict=True))) == len(set(flat)) == len(set(hashes.tolist()))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 2**64 - 1), unique=True), st.lists(st.integers(0, 2**64 - 1)))
 def test_a_lookup_gives_places_in_the_list(listed, others):

@@ -65,6 +65,27 @@ def test_a_rare_insult_is_learnt_beside_a_common_one(spark):
     assert rare >= 0.7 and clean < 0.2
 
 
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """A model of texts that end in these words."""
+    generator = random.Random(3)
+    texts = [f"{prose(generator, 20)} {ending}" for ending in [*toxic, *clean]]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    return ToxicityModel.fit(corpus(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+
+
+def test_words_with_harmless_uses_are_toxic_only_together(spark):
+    model = fitted(spark, ["trash clown"] * 120, ["trash"] * 25 + ["clown"] * 25 + [""] * 400)
+    both, *alone = scores(spark, model, ["what a clown, what trash", "take out the trash", "a clown at the circus"])
+    assert both >= 0.7 and max(alone) < 0.5
+
+
+def test_a_long_stem_is_learnt_from_its_inflections(spark):
+    toxic = [f"придурк{ending}" for ending in ("а", "у", "е", "и", "ом", "ов", "ам", "ах")]
+    model = fitted(spark, toxic, ["придумать", "приду", ""] * 60)
+    unseen_form, harmless = scores(spark, model, ["придурками", "придумал"])
+    assert unseen_form >= 0.7 and harmless < 0.2
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(corpus(spark, ["fine", None]), spark.createDataFrame([(0, 0)], "doc_id long, toxic int"))
     assert scores(spark, model, ["fine", "idiot", None]) == [0, 0, 0]
