@@ -3,6 +3,9 @@
 The text is taken for the output of a noisy channel. Each character of a suspicious word has a few readings, with
 the cost of the disguise that each implies, and the Viterbi algorithm finds the path through this lattice that is
 cheapest under the channel and a character language model together. All other words have one path and stay.
+
+A word is suspicious if it has leetspeak, spaced letters, an invisible character, a letter three times in a row,
+or doubled letters that are all that the language model finds odd in it.
 """
 
 import numpy as np
@@ -35,9 +38,12 @@ LEETSPEAK = {
 # These are punctuation unless a letter or digit follows.
 _ONLY_BEFORE_LETTERS = "!|+"
 _SPACERS = " .-_*~"
+_INVISIBLE = "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # The channel's costs in nats, for reading a character as a letter, a repetition or a spacer, or not doing so.
 _AS_LETTER, _AS_REPETITION, _AS_SPACER, _AS_WRITTEN = 1.0, 1.5, 0.2, 4.0
+# A letter is unexpected if it costs more nats than this under the language model.
+_UNEXPECTED = 7.0
 
 # The model's symbols: 0 ends a word, 1 to 26 are a to z, and all other letters share the rest.
 _BITS, _ORDER = 5, 4
@@ -77,11 +83,34 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
     return np.concatenate([filling, values])[: len(values)] if by > 0 else np.concatenate([values, filling])[-by:]
 
 
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol together with those that the model sees before it in its word, as one number."""
+    grams, in_word = symbols.astype(np.int32), True
+    for back in range(1, _ORDER):
+        earlier = _shifted(symbols, back) * in_word
+        grams |= earlier.astype(np.int32) << back * _BITS
+        in_word = earlier > 0
+    return grams
+
+
+def _odd_repeats(symbols: np.ndarray, repeats: np.ndarray, model_costs: np.ndarray) -> np.ndarray:
+    """The places of the repeated letters that the model does not expect, in words that it expects without them."""
+
+    def words_at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.flatnonzero(text == 0), places)
+
+    odd = repeats[(symbols[repeats] > 0) & (model_costs[_grams(symbols)[repeats]] > _UNEXPECTED)]
+    rest = np.delete(symbols, odd)
+    foreign = np.flatnonzero((model_costs > _UNEXPECTED)[_grams(rest)])
+    return odd[~np.isin(words_at(symbols, odd), words_at(rest, foreign))]
+
+
 class _Lattice:
     """The suspicious words of some text, and the readings of their characters."""
 
-    def __init__(self, points: np.ndarray):
-        is_letter = _SYMBOL.take(points, mode="clip") > 0
+    def __init__(self, points: np.ndarray, model_costs: np.ndarray):
+        symbols = _SYMBOL.take(points, mode="clip")
+        is_letter = symbols > 0
         ascii_points = np.minimum(points, 127).astype(np.uint8)
         is_leet, is_punctuation = _IS_LEET[ascii_points], _IS_PUNCTUATION[ascii_points]
         is_leet &= ~is_punctuation | _shifted(is_letter | is_leet & ~is_punctuation, -1)
@@ -89,10 +118,13 @@ class _Lattice:
         is_alone = in_word & ~_shifted(in_word, 1) & ~_shifted(in_word, -1)
         is_spacer = _IS_SPACER[ascii_points] & _shifted(is_alone, 1) & _shifted(is_alone, -1)
         is_spacer &= _shifted(is_spacer, 2) | _shifted(is_spacer, -2)
+        between = np.flatnonzero((points > 127) & _shifted(in_word, 1) & _shifted(in_word, -1))
+        is_spacer[between] = np.isin(points[between], list(map(ord, _INVISIBLE)))
         is_repeat = in_word & (points == _shifted(points, 1))
 
         starts, ends = true_runs(in_word | is_spacer)
         clues = np.flatnonzero(is_leet | is_spacer | is_repeat & _shifted(is_repeat, 1))
+        clues = np.append(clues, _odd_repeats(symbols, np.flatnonzero(is_repeat), model_costs))
         suspicious = np.unique(np.searchsorted(ends, clues, "right"))
         starts, sizes = starts[suspicious], (ends - starts)[suspicious]
         has_letter = np.logical_or.reduceat(is_letter[ranges(starts, sizes)], offsets_of(sizes)[:-1])
@@ -137,12 +169,7 @@ class Deobfuscator:
             counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
             for chunk in chunks(batches):
                 symbols = _SYMBOL.take(_code_points(chunk["text"])[0], mode="clip")
-                grams, in_word = symbols.astype(np.int32), True
-                for back in range(1, _ORDER):
-                    earlier = _shifted(symbols, back) * in_word
-                    grams |= earlier.astype(np.int32) << back * _BITS
-                    in_word = earlier > 0
-                counts += np.bincount(grams, minlength=len(counts))
+                counts += np.bincount(_grams(symbols), minlength=len(counts))
             counts[0] = 0
             yield vector_packets(counts)
 
@@ -156,7 +183,7 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest lower-case text behind each text."""
         points, bounds = _code_points(texts)
-        lattice, points = _Lattice(points), points.copy()
+        lattice, points = _Lattice(points, self._costs), points.copy()
         for some in portions(lattice.sizes, _CHARACTERS_PER_STEP):
             for at, outputs in self._best_paths(lattice, lattice.starts[some], lattice.sizes[some]):
                 points[lattice.places[at]] = outputs

@@ -42,6 +42,13 @@ def test_disguised_words_are_restored(model):
     assert restored.to_pylist() == [f"bake {word}, mino" for word in DISGUISES.values()]
 
 
+def test_doubled_letters_and_invisible_characters_are_undone(spark, model):
+    disguises = {"iddiot": "idiot", "stuupidd": "stupid", "mo\u200bron": "moron", "l\u00ado\u00ads\u2060er": "loser"}
+    restored = model.deobfuscator.restore(pa.array([*disguises, "buffoon", "\u200bmino"]))
+    assert restored.to_pylist() == [*disguises.values(), "buffoon", "\u200bmino"]
+    assert min(scores(spark, model, list(disguises))) >= 0.7
+
+
 def test_undisguised_text_only_loses_its_case(spark, model):
     texts = [None, "", "Hello, world!! It costs $15 in 2021.", "a b", "Straße 😀 ÉTÉ", "1 2 3"]
     restored = tuples(model.deobfuscator.restore_rows(corpus(spark, texts)))
