@@ -70,13 +70,8 @@ class JaccardJoin:
         if stragglers is not None:
             components = connected_components(self._verify(stragglers, _stars).union(components))
 
-        labels = self._classes.select("digest", "node", "salts").join(components, "node", "left")
-        return self._sets.join(labels.withColumn(SALT, F.explode("salts")), ["digest", SALT], "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component", "node", "doc_id").alias("component_id"),
-            F.coalesce("node", "doc_id").alias("class_id"),
-        )
+        component = F.coalesce("component", "class_id").alias("component_id")
+        return self._per_document(components).select("doc_id", "n_shingles", component, "class_id")
 
     def pairs(self) -> DataFrame:
         """Every link between two classes once, as ``class_id`` and the smaller ``other_class_id``.
@@ -88,6 +83,25 @@ class JaccardJoin:
         links = self._verify(self._members.withColumn("tile", F.explode(tiles)), _all_links)
         return links.distinct().toDF("class_id", "other_class_id")
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``class_id`` and ``n_links``, the number of other documents that are similar to it.
+
+        Copies are counted by the size of their class and never paired. Near copies cost what ``pairs`` does.
+        """
+        sizes = self._sets.dropna(subset="digest").groupBy("digest")
+        sizes = settle(sizes.agg(F.min("doc_id").alias("other"), F.count("*").alias("copies")).drop("digest"))
+        one, other = F.col("class_id"), F.col("other_class_id")
+        links = settle(self.pairs()).select(F.stack(F.lit(2), one, other, other, one).alias("node", "other"))
+        linked = spread_join(links, sizes, ["other"], spread_by=["node"]).select("node", "copies")
+        totals = linked.union(sizes).groupBy("node").agg((F.sum("copies") - 1).alias("n_links"))
+        return self._per_document(totals).select("doc_id", "class_id", F.zeroifnull("n_links").alias("n_links"))
+
+    def _per_document(self, values: DataFrame) -> DataFrame:
+        """Each document with its ``class_id`` and the values, if any, of the ``node`` that stands for its class."""
+        labels = self._classes.select("digest", "node", "salts").join(values, "node", "left")
+        labelled = self._sets.join(labels.withColumn(SALT, F.explode("salts")), ["digest", SALT], "left")
+        return labelled.withColumn("class_id", F.coalesce("node", "doc_id"))
+
     def _verify(self, tiled: DataFrame, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
         """The links ``node`` and ``other`` that ``choose`` takes from the matrix of the similar sets in each tile."""
         scheme = self._scheme

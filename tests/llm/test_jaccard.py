@@ -45,6 +45,8 @@ def test_components_and_pairs_are_those_of_all_pairs(spark, as_if_large, width,
     found = tuples(join.components(), "doc_id", "n_shingles", "component_id")
     assert found == [(doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id in sets]
     assert tuples(join.pairs()) == sorted(pair for pair in pairs if copies.isdisjoint(pair))
+    links = Counter(itertools.chain(*pairs))
+    assert tuples(join.link_counts(), "doc_id", "n_links") == [(doc_id, links[doc_id]) for doc_id in sets]
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
