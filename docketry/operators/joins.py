@@ -18,8 +18,9 @@ SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 50_000
 ROWS_PER_GRID_SIDE = 5_000
-# A key bitmap has at most 2**20 words of 64 bits, however many keys are set in it.
-_BITMAP_ADDRESS_BITS = 20
+# A key bitmap has at most 2**bits words of 64 bits, however many keys are set in it. A session may choose the bits.
+BITMAP_SETTING = "spark.docketry.bitmapAddressBits"
+_BITMAP_ADDRESS_BITS, _MOST_ADDRESS_BITS = 20, 25
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -90,10 +91,14 @@ def sift_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tup
     """Split rows, where they are read, into those whose key may occur in ``wanted`` and those whose key does not.
 
     The wanted keys are hashed into a bitmap of bounded size, which is broadcast. The more of them there are,
-    the more rows that are not wanted fall into the first part.
+    the more rows that are not wanted fall into the first part: by default a seventh at ten million keys. Each
+    further bit of ``BITMAP_SETTING`` doubles that number, and the memory that the bitmap can take.
     """
+    address_bits = int(rows.sparkSession.conf.get(BITMAP_SETTING, str(_BITMAP_ADDRESS_BITS)))
+    if not 1 <= address_bits <= _MOST_ADDRESS_BITS:
+        raise ValueError(f"{BITMAP_SETTING} must be between 1 and {_MOST_ADDRESS_BITS}.")
     digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
-    word, bit = f"shiftrightunsigned({digest}, {64 - _BITMAP_ADDRESS_BITS})", f"int(pmod({digest}, 64))"
+    word, bit = f"shiftrightunsigned({digest}, {64 - address_bits})", f"int(pmod({digest}, 64))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
     is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
     return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")

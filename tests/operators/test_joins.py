@@ -55,6 +55,17 @@ def test_rows_with_keys_is_exact_however_crowded_the_bitmap(rows, lookup, monkey
     assert bag(joins.rows_with_keys(rows, wanted, ["key"])) == bag(rows.join(lookup, "key", "left_semi"))
 
 
+def test_a_session_chooses_the_size_of_the_bitmap_within_a_bound(spark, settings):
+    def sifted(address_bits: int) -> int:
+        settings({joins.BITMAP_SETTING: str(address_bits)})
+        return joins.sift_by_keys(spark.range(20_000), spark.range(2000), ["id"])[0].count()
+
+    assert sifted(1) == 20_000
+    assert 2000 <= sifted(25) < 2005
+    with pytest.raises(ValueError, match="between 1 and 25"):
+        sifted(26)
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(200, True), (199, False)])
 def test_a_directory_is_broadcast_only_if_counted_small(rows, lookup, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
