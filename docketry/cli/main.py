@@ -33,7 +33,7 @@ _OPTIONS = {
     "handed_out": {"help": "the sheet as it was before the edits, as CSV"},
     "backups": {"help": "folder of CSV backups, or a store that has some", "default": None},
     "workbook": {"help": "folder of old_tabs.parquet and old_tab_rows.parquet", "default": None},
-    "folder": {"help": "folder of CSV files, each with a header of its own"},
+    "folder": {"help": "folder of CSV files, each with a header of its own, or one such file"},
     "pattern": {"help": "pattern of the file names to read", "default": "*.csv"},
     "skip": {"help": "names of files to leave out", "nargs": "*", "default": ()},
     "keep_saved_flags": {"help": "trust the flags of files that have them", "action": "store_true", "default": False},

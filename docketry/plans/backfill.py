@@ -26,6 +26,7 @@ from docketry.plans.ingest import ALL_CASES, replace_cases, stored_cases, write_
 from docketry.schema import CASE_COLUMNS, FLAG_COLUMNS
 from docketry.scratch import checkpoint
 from docketry.sources import backups, workbook
+from docketry.sources.files import Location
 from docketry.sources.store import Snapshot, TableStore, Transaction
 from docketry.threads import side_by_side
 
@@ -126,8 +127,9 @@ def upload_folder(
     *,
     keep_saved_flags: bool = False,
 ) -> Snapshot:
-    """``upload_files`` for the matching files of a folder."""
-    files = backups.files_in_folder(spark, folder, pattern)
+    """``upload_files`` for the matching files of a folder, or for the one file, of any size, that it names."""
+    is_one_file = Location(spark, str(folder)).is_file()
+    files = backups.file_in_pieces(spark, folder) if is_one_file else backups.files_in_folder(spark, folder, pattern)
     return upload_files(files, location, run_date, skip, keep_saved_flags=keep_saved_flags)
 
 

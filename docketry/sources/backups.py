@@ -1,7 +1,8 @@
 """CSV backups: reading files of any layout, and writing one backup per docket.
 
 Files are handled as a frame of ``file_name`` and ``csv_text``, one row per file, so that each is read by
-its own header and a million of them still make one scan.
+its own header and a million of them still make one scan. A file that is too large for one task takes
+several rows, each with the header and the number of ``records_before`` it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from docketry.operators.joins import directory_join, shuffle_width
 from docketry.operators.notes import NOTES
 from docketry.schema import CASE_COLUMNS, EXTRA_COLUMNS, FLAG_COLUMNS, TABLE_COLUMNS, header_name
 from docketry.scratch import checkpoint
-from docketry.sources.csv_files import CSV_OPTIONS
+from docketry.sources.csv_files import CSV_OPTIONS, csv_pieces
 from docketry.sources.files import Location, literally
 from docketry.sources.store import Snapshot, Transaction
 
@@ -52,6 +53,14 @@ def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     return files
 
 
+def file_in_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """One file of any size, read by many tasks, under the ``file_name`` that ``files_in_folder`` gives it."""
+    if not Location(spark, str(path)).is_file():
+        raise ValueError(f"{path} is not a file.")
+    pieces = csv_pieces(spark.read.options(**CSV_OPTIONS).text(literally(str(path))))
+    return pieces.select(F.lit(str(path).rpartition("/")[2]).alias("file_name"), "csv_text", "records_before")
+
+
 def _files(spark: SparkSession, paths: list[str], above: str, pattern: str) -> DataFrame:
     files = spark.read.load(list(map(literally, paths)), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string"))
@@ -93,6 +102,8 @@ def _all_lines(files: DataFrame, missing_as_blank: bool = False) -> DataFrame:
 
     records = F.posexplode_outer(csv_text.records("csv_text")).alias("line_no", "record")
     lines = _with_layouts(files).select("*", records).withColumn("fields", csv_text.fields("record"))
+    if "records_before" in files.columns:
+        lines = lines.withColumn("line_no", F.expr("IF(line_no > 0, line_no + records_before, line_no)").cast("int"))
     return lines.select("*", once(values=F.transform("places", field))).select(
         "file_name",
         "line_no",

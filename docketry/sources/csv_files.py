@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions import csv_text
 from docketry.functions.text import or_blank
+from docketry.operators.joins import directory_join
 from docketry.scratch import checkpoint
 
 # With these, commas, quotes, line breaks and outer spaces survive writing and reading.
@@ -47,8 +48,26 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.where(~F.col("is_header")).withColumn("cells", csv_text.fields("text")).select("row_id", *cells)
 
 
+def csv_pieces(lines: DataFrame, records_per_piece: int = 1000) -> DataFrame:
+    """Cut a text scan of files of any size and header into small CSV texts, each under its own file's header.
+
+    Returns the ``file``'s URI, the ``csv_text`` and the ``records_before`` it in its file. Raises ``ValueError`` if
+    a file is cut off inside quotes.
+    """
+    records = checkpoint(_records(lines))
+    # A header has the number of the last row of the files before it.
+    headers = records.where("is_header").selectExpr("file", "row_id AS header_id", "text AS header")
+    texts = F.sort_array(F.collect_list(F.when(~F.col("is_header"), F.struct("row_id", "text"))))["text"]
+    pieces = records.groupBy("file", F.expr(f"row_id div {records_per_piece} AS piece")).agg(texts.alias("texts"))
+    return directory_join(pieces, headers, "file", spread_by=["piece"]).select(
+        "file",
+        F.concat_ws("\n", "header", "texts").alias("csv_text"),
+        F.greatest(F.col("piece") * records_per_piece - F.col("header_id") - 1, F.lit(0)).alias("records_before"),
+    )
+
+
 def _records(files: DataFrame) -> DataFrame:
-    """``row_id``, ``is_header`` and the whole ``text`` of each record, from a scan of lines."""
+    """``file``, ``row_id``, ``is_header`` and the whole ``text`` of each record, from a scan of lines."""
     lines = files.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -267,7 +267,7 @@ class TableStore:
     def apply_unseen(
         self, inputs: DataFrame, key: str, ledger: str, write: Callable[[DataFrame, Transaction], None]
     ) -> Snapshot:
-        """Run and publish ``write`` for the inputs, such as files or pages, whose unique ``key`` is new.
+        """Run and publish ``write`` for the inputs, such as files or pages, whose ``key`` is new.
 
         The same commit enters their keys in the table ``ledger``. Keys alone are compared first, so that a
         few new inputs are picked out without shuffling the text of the old.
@@ -278,7 +278,8 @@ class TableStore:
             if new_keys.isEmpty():
                 return transaction
             inputs = rows_with_keys(inputs, new_keys, [key])
-        side_by_side(lambda: write(inputs, transaction), lambda: transaction.append(ledger, inputs.select(key)))
+        keys = inputs.select(key).distinct()
+        side_by_side(lambda: write(inputs, transaction), lambda: transaction.append(ledger, keys))
         transaction.commit()
         return transaction
 

@@ -36,6 +36,25 @@ def test_a_folder_is_read_like_a_table_of_its_files(spark, folder):
     ]
 
 
+def test_a_large_file_is_uploaded_in_pieces_as_if_it_were_whole(spark, folder, tmp_path, settings):
+    rows = [case(f"20C{number % 70}", case_title=f'"{number}",\nx') | {"remarks": str(number)} for number in range(2500)]
+    (large := folder / "all cases [1].csv").write_bytes(csv_text(rows).encode("utf-8-sig"))
+    settings({"spark.sql.files.maxPartitionBytes": "50000"})
+
+    pieces = backups.file_in_pieces(spark, str(large))
+    assert tuples(pieces, "records_before") == [(0,), (999,), (1999,)]
+    places = ("file_name", "line_no", "case_number", "case_title")
+    whole = backups.backup_rows(backups.files_in_folder(spark, str(folder)))
+    assert tuples(backups.backup_rows(pieces), *places) == tuples(whole, *places)
+
+    expected = backfill.upload_folder(spark, str(folder), str(tmp_path / "whole"), RUN_DATE)
+    for _ in range(2):
+        published = backfill.upload_folder(spark, str(large), str(tmp_path / "split"), RUN_DATE)
+    assert published.version == 1
+    assert tuples(published.read(backfill.UPLOADED_FILES)) == [(large.name,)]
+    assert bag(published.read(ingest.ALL_CASES)) == bag(expected.read(ingest.ALL_CASES))
+
+
 def test_a_replay_takes_each_file_once_whenever_it_arrives(spark, folder, store):
     corrected = sheet_row(1, "A", action_history=EVICTED, evicted_flag="False", outreach="called")
     (folder / "b.csv").write_text(csv_text([corrected], without=["row_id"]))

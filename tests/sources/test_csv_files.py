@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from docketry.sources.csv_files import read_csv
+from docketry.sources.csv_files import csv_pieces, read_csv
 from tests.support.results import tuples
 
 
@@ -35,6 +35,13 @@ def test_files_cut_into_many_blocks_are_read_as_plain_python_reads_them(spark, t
     assert rows == [(row_id, *row) for row_id, row in enumerate(expected, 1)]
 
 
+def test_each_piece_has_the_header_of_its_own_file(spark, tmp_path):
+    for number, text in enumerate(['a\n1\n"2\n"\n3\n', "b\n", "c\n4\n5\n6"]):
+        (tmp_path / f"{number}.csv").write_text(text)
+    pieces = tuples(csv_pieces(spark.read.text(str(tmp_path)), 2), "csv_text", "records_before")
+    assert set(pieces) == {("a\n1", 0), ('a\n"2\n"\n3', 1), ("b", 0), ("c", 0), ("c\n4\n5", 0), ("c\n6", 2)}
+
+
 @pytest.mark.parametrize(("second", "complaint"), [("a,c\n1,2\n", "different headers"), ('a,b\n1,"2\n', "ends inside")])
 def test_files_that_would_be_misread_are_refused(spark, tmp_path, second, complaint):
     (tmp_path / "1.csv").write_text("A,b\n1,2\n")
