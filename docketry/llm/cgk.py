@@ -12,6 +12,7 @@ from docketry.llm.arrays import combine
 _SAMPLED_COORDINATES = 3
 _TRIALS = 400
 _MOST_WALKS = 1024
+_WORD_SLOTS = 1 << 12
 
 
 class WalkHashes:
@@ -65,6 +66,14 @@ def _edited(words: list[int], length: int, edits: int, random: np.random.Generat
     return words
 
 
+def lacking_words(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A cheap lower bound on the edits of each pattern in its row of ``texts``: the words that this surely lacks."""
+    is_present = np.zeros((len(texts), _WORD_SLOTS), bool)
+    is_present[np.arange(len(texts))[:, None], texts % _WORD_SLOTS] = True
+    is_word = np.arange(patterns.shape[1]) < lengths[:, None]
+    return (is_word & ~is_present[rows[:, None], patterns % _WORD_SLOTS]).sum(axis=1)
+
+
 def best_alignments(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the fewest edits that turn the pattern into some stretch of the text, and where that ends.
 

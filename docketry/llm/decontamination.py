@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import HashLookup, offsets_of, owners_of, ranges, runs, window_hashes
-from docketry.llm.cgk import WalkHashes, best_alignments
+from docketry.llm.arrays import HashLookup, offsets_of, owners_of, portions, ranges, runs, window_hashes
+from docketry.llm.cgk import WalkHashes, best_alignments, lacking_words
 from docketry.llm.corpus import documents, map_chunks, settle, text_bytes
 from docketry.llm.words import Words
 
@@ -24,6 +24,7 @@ _LONGEST_PASSAGE = 64
 # Passages share a window size if the longest has at most this many times the words of the shortest.
 _SIZE_SPREAD = 1.25
 _ROWS_PER_STEP = 1024
+_HITS_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -89,12 +90,16 @@ class _SizeClass:
         self._keys = HashLookup(keys[order[self._starts]])
         self._passages = passages[order // self.hashes.walks].astype(np.int32)
 
-    def hits(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row of a window and the number of a passage, for each hash that they share."""
+    def hits(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row of a window and the number of a passage, for each hash that they share.
+
+        Items made from one template crowd the same buckets, so the hits come in portions of bounded size.
+        """
         buckets = self._keys.places(self.hashes.keys(windows).ravel())
         found = np.flatnonzero(buckets >= 0)
-        sizes = self._sizes[buckets[found]]
-        return np.repeat(found // self.hashes.walks, sizes), self._passages[ranges(self._starts[buckets[found]], sizes)]
+        rows, starts, sizes = found // self.hashes.walks, self._starts[buckets[found]], self._sizes[buckets[found]]
+        for some in portions(sizes, _HITS_PER_STEP):
+            yield np.repeat(rows[some], sizes[some]), self._passages[ranges(starts[some], sizes[some])]
 
 
 class _Index:
@@ -124,7 +129,7 @@ class _Index:
         found = [np.empty((0, 4), np.int64)]
         for size_class in self._classes:
             candidates = self._candidates(size_class, hashes, known_pairs, words.offsets)
-            found += [self._verify(some, size_class.longest, hashes, words.offsets) for some in _steps(candidates)]
+            found += [self._verify(some, size_class.longest, hashes, words.offsets) for some in candidates]
         found = np.unique(np.concatenate(found), axis=0)
         row, passage, edits, end = found[runs(found[:, 0], found[:, 1])[0]].T
         return {
@@ -137,29 +142,31 @@ class _Index:
 
     @staticmethod
     def _candidates(size_class: _SizeClass, hashes: np.ndarray, known_pairs: np.ndarray, offsets: np.ndarray):
-        """Rows of a text, a passage and roughly the word at which a window shares a hash with the passage.
+        """Steps of rows of a text, a passage and roughly the word at which a window shares a hash with the passage.
 
         An edit spoils at most two pairs of neighbouring words. A window with too few of the benchmark's pairs thus
         starts no occurrence, and is spared the walks.
         """
         width, count = size_class.hashes.width, offsets[-1]
         pairs = known_pairs[width - 1 : width - 1 + count] - known_pairs[:count]
-        found = [np.empty((0, 3), np.int64)]
         for starts in _steps(np.flatnonzero(pairs >= width - 1 - 2 * size_class.edits)):
-            window, passage = size_class.hits(hashes[starts[:, None] + np.arange(width)])
-            passage, window = np.divmod(np.unique(passage.astype(np.int64) * len(starts) + window), len(starts))
-            row = np.searchsorted(offsets, starts[window], "right") - 1
-            near = starts[window] // size_class.longest * size_class.longest
-            found.append(np.column_stack([row, passage, near])[runs(row, passage, near)[0]])
-        return np.concatenate(found)
+            for window, passage in size_class.hits(hashes[starts[:, None] + np.arange(width)]):
+                passage, window = np.divmod(np.unique(passage.astype(np.int64) * len(starts) + window), len(starts))
+                row = np.searchsorted(offsets, starts[window], "right") - 1
+                near = starts[window] // size_class.longest * size_class.longest
+                yield from _steps(np.column_stack([row, passage, near])[runs(row, passage, near)[0]])
 
     def _verify(self, candidates: np.ndarray, longest: int, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows of a text, a passage that occurs near the candidate word, its edits and the word after it."""
         row, passage, near = candidates.T
         first = np.maximum(near - longest, offsets[row])
-        places = first[:, None] + np.arange(5 * longest)
-        around = np.where(places < offsets[row + 1, None], hashes.take(places, mode="clip"), 0)
-        edits, ends = best_alignments(self._words[passage], self._lengths[passage], around)
+        _, distinct, stretch = np.unique(first, return_index=True, return_inverse=True)
+        places = first[distinct, None] + np.arange(5 * longest)
+        around = np.where(places < offsets[row[distinct] + 1, None], hashes.take(places, mode="clip"), 0)
+
+        lacking = lacking_words(self._words[passage, :longest], self._lengths[passage], around, stretch)
+        row, passage, first, stretch = np.stack([row, passage, first, stretch])[:, lacking <= self._allowed[passage]]
+        edits, ends = best_alignments(self._words[passage], self._lengths[passage], around[stretch])
         return np.column_stack([row, passage, edits, first + ends])[edits <= self._allowed[passage]]
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from docketry.llm.cgk import WalkHashes, best_alignments
+from docketry.llm.cgk import WalkHashes, best_alignments, lacking_words
 from docketry.llm.decontamination import ContaminationSearch
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
@@ -49,6 +49,23 @@ def test_case_and_punctuation_hide_nothing_and_clean_texts_stay(spark):
     ]
 
 
+def test_items_of_one_template_are_told_apart(spark):
+    generator = random.Random(2)
+    template = prose(generator, 20)
+    items = [f"{template} {prose(generator, 12)}" for _ in range(6000)]
+    texts = [f"{prose(generator, 20)} {quoted} {prose(generator, 20)}" for quoted in [*items[:30], *[template] * 30]]
+    matches = ContaminationSearch().matches(corpus(spark, texts).coalesce(1), benchmark(spark, items))
+    assert tuples(matches, "doc_id", "item_id", "edits") == [(number, number, 0) for number in range(30)]
+
+
+def test_lacking_words_never_exceed_the_edits():
+    generator = np.random.default_rng(1)
+    patterns, texts = generator.integers(0, 12, (300, 9)), generator.integers(0, 12, (20, 14))
+    lengths, rows = generator.integers(1, 10, 300), generator.integers(0, 20, 300)
+    lacking = lacking_words(patterns, lengths, texts, rows)
+    assert lacking.any() and (lacking <= best_alignments(patterns, lengths, texts[rows])[0]).all()
+
+
 def test_alignments_have_the_fewest_edits():
     generator = np.random.default_rng(0)
     patterns, texts = generator.integers(0, 4, (200, 9)), generator.integers(0, 4, (200, 14))
