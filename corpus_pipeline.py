@@ -20,6 +20,7 @@ from docketry.llm.packing import assemble_sequences, pack_documents
 from docketry.llm.toxicity import ToxicityModel
 from docketry.scratch import new_folder
 from docketry.session import get_session
+from docketry.sources.store import TableStore
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written under ``spark.checkpoint.dir`` and reread."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    return run_in_store(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_in_store(spark: SparkSession, sf_dir: str, location: str) -> DataFrame:
+    """Publish each stage's result as the Parquet table of its name, and hand that table to the next stage.
+
+    A stopped run goes on after its last finished stage. Raises ``ValueError`` if the store holds other work.
+    """
+    store, steps = TableStore(spark, location), {name: f"{name}:{sf_dir}" for name, _ in STAGES}
+    finished = set(store.snapshot().applied)
+    if not finished.issubset(steps.values()):
+        raise ValueError(f"{location} holds work that was not done on {sf_dir}.")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if steps[name] not in finished:
+            with store.transaction() as transaction:
+                transaction.replace(name, stage(spark, docs, sf_dir))
+                transaction.applied.append(steps[name])
+        docs = store.read(name)
     return docs
 
 
@@ -76,8 +91,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    options = parser.parse_args(argv)
-    assemble_sequences(run(get_session(), options.tables)).write.parquet(options.output)
+    parser.add_argument("--store", help="folder that keeps each stage's result, so that a stopped run can go on")
+    options, spark = parser.parse_args(argv), get_session()
+    pieces = run_in_store(spark, options.tables, options.store) if options.store else run(spark, options.tables)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

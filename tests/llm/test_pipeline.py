@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docketry.llm.corpus import documents
+from docketry.sources.store import TableStore
 from tests.llm.corpora import corpus, prose, write_corpus_tables
+from tests.support.failures import stopped_at_commit
 from tests.support.results import rows_of, tuples
 
 GENERATOR = random.Random(0)
@@ -38,6 +40,19 @@ def test_only_clean_documents_are_packed(spark, vocabulary_folder, data_dir, sto
     assert packed == {1, 5, 6, *[doc_id for doc_id in range(100, 200) if doc_id % 5]}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, vocabulary_folder, data_dir, store):
+    with stopped_at_commit(2):
+        corpus_pipeline.run_in_store(spark, data_dir, store)
+    stopped = TableStore(spark, store).snapshot()
+    assert list(stopped) == ["toxicity"]
+
+    packed = {doc_id for [doc_id] in tuples(corpus_pipeline.run_in_store(spark, data_dir, store), "doc_id")}
+    assert packed == {1, 5, 6, *[doc_id for doc_id in range(100, 200) if doc_id % 5]}
+    assert TableStore(spark, store).snapshot().folders("toxicity") == stopped.folders("toxicity")
+    with pytest.raises(ValueError, match="not done on"):
+        corpus_pipeline.run_in_store(spark, f"{data_dir}-other", store)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_drops_just_its_own_kind_of_document_whatever_else_the_rows_hold(
     spark, vocabulary_folder, data_dir, name, stage
