@@ -37,7 +37,7 @@ def test_a_folder_is_read_like_a_table_of_its_files(spark, folder):
 
 
 def test_a_large_file_is_uploaded_in_pieces_as_if_it_were_whole(spark, folder, tmp_path, settings):
-    rows = [case(f"20C{number % 70}", case_title=f'"{number}",\nx') | {"remarks": str(number)} for number in range(2500)]
+    rows = [case(f"20C{number % 70}", case_title=f'"{number}",\nx', remarks=str(number)) for number in range(2500)]
     (large := folder / "all cases [1].csv").write_bytes(csv_text(rows).encode("utf-8-sig"))
     settings({"spark.sql.files.maxPartitionBytes": "50000"})
 
