@@ -49,7 +49,8 @@ def outcome_totals(groups: GroupedData, *leading: Column) -> DataFrame:
 def daily_counts(cases: DataFrame) -> DataFrame:
     """The three counts per ``hearing_date``. Days are few, so they are in one partition and are not shuffled again."""
     days = cases.where(F.col("hearing_date").isNotNull()).groupBy("hearing_date")
-    return days.agg(*outcome_counts()).coalesce(1)
+    # With ``coalesce``, one task would do the summing too, and build a hash table for every shuffle partition.
+    return days.agg(*outcome_counts()).repartition(1)
 
 
 def _summed(days: GroupedData, *leading: Column) -> DataFrame:

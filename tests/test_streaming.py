@@ -11,7 +11,7 @@ from docketry.streaming import actions, cases, pages
 from tests.support.builders import action, case_html, case_page, record, write_table
 from tests.support.failures import stopped_at_commit
 from tests.support.odd_tables import odd_tables
-from tests.support.results import bag, run_sql, tuples
+from tests.support.results import bag, recorded_plans, run_sql, tuples
 
 JOBS = {
     cases.keep_case_table: (cases.CASES, streams_sql.STREAM_CASE_UPSERT, "case_records"),
@@ -75,6 +75,17 @@ def test_a_continued_case_leaves_its_old_month(tmp_path, catch_up):
     assert months == [[(3,)], [(4,)]]
 
 
+def test_days_are_summed_by_all_tasks_before_one_totals_the_months(tmp_path, catch_up):
+    days = ["2020-03-03", "2020-03-03", "2020-03-04", "2020-04-07"]
+    write_table(tmp_path, "case_records", [record(n, f"20C{n}", hearing_date=day) for n, day in enumerate(days)])
+    with recorded_plans() as plans:
+        published = catch_up(cases.keep_monthly_totals)
+    assert tuples(published.read(cases.MONTHLY_TOTALS), "hearing_month", "num_fed_hearings") == [(3, 3), (4, 1)]
+    [plan] = [plan for plan in plans if "eviction_rate" in plan]
+    assert "Coalesce" not in plan
+    assert plan.index("Exchange SinglePartition") < plan.index("HashAggregate(keys=[hearing_date")
+
+
 def test_a_late_dismissal_undoes_an_eviction_and_a_later_writ_restores_it(tmp_path, catch_up):
     evicted = []
     for day, description in enumerate(["Writ of Restitution", "Dismissed With Prejudice", "Writ of Restitution"], 1):
