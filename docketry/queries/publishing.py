@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators.derive import derive_columns, flagged_hearings
-from docketry.operators.joins import spread_join
+from docketry.operators.joins import sift_by_keys, spread_join
 from docketry.operators.merge import preview_merge
 from docketry.operators.totals import stack_totals
 from docketry.plans import daily, ingest, sync
@@ -67,5 +67,7 @@ def sync_edited_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     published = sync.sync_sheet(*sheets, _after_one_merge(spark, data_dir).location, download_id="edited_cases")
     columns = ["row_id", *TABLE_COLUMNS, *FILE_NOTES]
     cases, report = published.read(ingest.ALL_CASES).select(columns), published.read(sync.SYNC_REPORT)
-    reported = spread_join(cases, report, ["case_number"], spread_by=["row_id"], how="left")
-    return reported.select(*columns, F.coalesce("conflicts", F.array()).alias("conflicts"))
+    suspects, others = sift_by_keys(cases, report.where(F.size("conflicts") > 0), ["case_number"])
+    reported = spread_join(suspects, report, ["case_number"], spread_by=["row_id"], how="left")
+    table = reported.unionByName(others, allowMissingColumns=True)
+    return table.select(*columns, F.coalesce("conflicts", F.array()).alias("conflicts"))

@@ -1,8 +1,13 @@
+import pytest
+
 from docketry.operators.derive import flagged_hearings
+from docketry.operators.sync import decide_cases
 from docketry.plans import ingest, sync
+from docketry.scratch import checkpoint
+from docketry.sources.sheet import load_sheet
 from tests.support.builders import record, sheet_row, table
 from tests.support.failures import stopped_at_commit
-from tests.support.results import tuples
+from tests.support.results import shuffled_rows, tuples
 
 
 def test_edits_and_merges_both_survive_and_a_restart_applies_them_once(spark, store):
@@ -42,3 +47,41 @@ def test_edits_and_merges_both_survive_and_a_restart_applies_them_once(spark, st
     ]
     assert tuples(published.read(sync.SET_ASIDE_ROWS), "row_id", "reason") == [(5, "no_date"), (6, "no_case_number")]
     assert tuples(published.read(ingest.MONTHLY_TOTALS), "num_fed_hearings") == [(6,)]
+
+
+def test_the_rows_of_ordinary_cases_are_shuffled_once_to_be_compared(spark, as_if_large):
+    sheet = checkpoint(load_sheet(table(spark, "stored_cases", [sheet_row(n, f"20C{n}") for n in range(50)])))
+    assert shuffled_rows(decide_cases(sheet, sheet, sheet)) == 3 * 50
+
+
+@pytest.mark.parametrize("repeats", [0, 200], ids=["few rows", "many rows"])
+def test_a_case_is_decided_alike_however_many_rows_it_has(spark, as_if_large, repeats):
+    def typed(*rows: dict):
+        return load_sheet(table(spark, "stored_cases", [*rows, sheet_row(1000, "plain")]))
+
+    def both(row_id: int, **values) -> list[dict]:
+        return [sheet_row(row_id, "kept", **values), sheet_row(-row_id, "gone", **values)]
+
+    filler = [row for number in range(repeats) for row in both(10 + number)]
+    handed_out = typed(*both(1), *both(2, room="170", defendant=None), *filler)
+    stored = typed(
+        sheet_row(1, "kept", hearing_date="2020-01-07", case_title="EARLIER"),
+        sheet_row(2, "kept", defendant="ROE", total_amount="$1.00", plaintiff=None, num_hearings="2", remarks="call"),
+        sheet_row(3, "gone", room="170", case_title=""),
+    )
+    edited = typed(
+        sheet_row(1, "kept", room="175", defendant="POE", total_amount="$2.00"),
+        sheet_row(2, "kept", room="186", evicted_flag="True"),
+        sheet_row(3, "kept", room="170", case_title=""),
+    ).drop("remarks")
+
+    cases = checkpoint(decide_cases(stored, handed_out, edited))
+    assert tuples(cases, "case_number", "_stays", "_conflicts") == [
+        ("gone", False, []),
+        ("kept", True, ["defendant", "total_amount"]),
+        ("plain", True, []),
+    ]
+    shown = ("room", "case_title", "plaintiff", "defendant", "evicted_flag", "num_hearings", "remarks")
+    assert tuples(cases.where("case_number = 'kept'"), *shown) == [
+        ("186", "OAK V DOE", "OAK FLATS LLC", "ROE", True, 2, "call")
+    ]

@@ -72,6 +72,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and count the rows that all its shuffles wrote."""
+
+    def written(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(place)) for place in range(step.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The plans of all frames that are checkpointed or written in the block."""
